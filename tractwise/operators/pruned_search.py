@@ -1,0 +1,52 @@
+"""Approximate search through an inverted index without its least telling entries.
+
+Nearly all the work of exact search goes into dimensions that almost every chunk has. Here such a dimension
+lists only the chunks where it weighs most; the others are taken to have its usual weight (static index
+pruning, Carmel et al., 2001). The lists give a shortlist, and only that is scored exactly.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tractwise.operators.retrieval import CHUNK, best_matches, dot_with, join_scores, postings, rank_hits
+from tractwise.storage.folders import materialize
+
+_QUANTILES = 100
+
+
+def pruned_postings(chunks: DataFrame, kept_share: float = 0.15) -> DataFrame:
+    """``(dimension, file_name, pos, weight)`` with about ``kept_share`` of all chunks at most per dimension.
+
+    The weight is what the chunk has above the mean of the chunks that the dimension doesn't list.
+    """
+    entries, n_chunks = postings(chunks.select(*CHUNK, "dimensions", "weights")), chunks.count()
+    levels = [level / _QUANTILES for level in range(_QUANTILES)]
+    spreads = entries.groupBy("dimension").agg(
+        F.count("*").alias("n_entries"), F.percentile_approx("weight", levels, 2 * _QUANTILES).alias("quantiles")
+    )
+    n_entries = F.col("n_entries")
+    dropped = F.floor(F.greatest(1 - kept_share * n_chunks / n_entries, F.lit(0.0)) * _QUANTILES).cast("int")
+    dropped_sum = F.aggregate(F.slice("quantiles", 1, dropped), F.lit(0.0), lambda total, weight: total + weight)
+    usual = dropped_sum / _QUANTILES * n_entries / max((1 - kept_share) * n_chunks, 1)
+    cuts = materialize(spreads.select("dimension", F.get("quantiles", dropped).alias("cut"), usual.alias("usual")))
+    kept = entries.join(cuts, "dimension").where(F.col("weight") >= F.col("cut"))
+    return kept.select("dimension", *CHUNK, (F.col("weight") - F.col("usual")).alias("weight"))
+
+
+def approximate_matches(chunks: DataFrame, pruned: DataFrame, requests: DataFrame, oversampling: int = 12) -> DataFrame:
+    """Hits with their true scores, chosen from ``oversampling`` times as many candidates as were asked for.
+
+    A request whose lists hold too few chunks is answered exactly, so none gets fewer hits than it should.
+    """
+    requests = materialize(requests)
+    most_hits = max(requests.agg(F.max("max_hits")).first()[0] or 0, 1)
+    widened = requests.withColumn("max_hits", F.col("max_hits").cast("bigint") * oversampling)
+    shortlist = rank_hits(join_scores(pruned, widened), most_hits * oversampling)
+    shortlist = materialize(shortlist.select("request_id", *CHUNK))
+    requests = requests.join(shortlist.groupBy("request_id").count(), "request_id", "left")
+    served = F.zeroifnull("count") >= F.col("max_hits")
+
+    wanted = F.map_from_arrays("dimensions", "weights").alias("wanted")
+    pairs = chunks.join(shortlist, CHUNK).join(requests.where(served).select("request_id", "max_hits", wanted), "request_id")
+    hits = rank_hits(pairs.select("request_id", "max_hits", *CHUNK, dot_with(F.col("wanted")).alias("score")), most_hits)
+    return hits.unionByName(best_matches(chunks, requests.where(~served).drop("count")))
