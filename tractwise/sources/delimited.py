@@ -51,7 +51,7 @@ def read_lines(
     lines = blocks.repartition("relative_path", "first_line").select(
         "relative_path", "modified_at", "first_line", F.posexplode_outer(F.split("lines", "\n")).alias("pos", "line")
     )
-    line, line_no = F.col("line"), F.col("first_line") + F.col("pos")
+    line, line_no = F.col("line"), F.col("first_line") + F.zeroifnull("pos")
     # A line feed can't be part of a line, so as one more field it shows where the real ones ended.
     marked = F.concat(line, F.lit(",\n,"))
     cells = F.regexp_extract_all(marked, F.lit(_FIELD)) if csv_format.quoted else F.split(marked, ",")
