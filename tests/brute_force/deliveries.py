@@ -15,9 +15,13 @@ from tractwise.plans.needs import NEEDS
 _CODES = dict.fromkeys(("tract_id", "state2kx", "cnty2kx", "tract2kx"), str)
 _FLOOD = {"land_m": int, "land_p": float, "imp_m": int, "imp_p": float, "pop_c": float, "pop_p": float}
 LAYOUTS = {
-    "life_expectancy_load": _CODES | {"life_expectancy": float, "std_error_life_expectancy": float, "life_table_flag": int},
-    "life_table_details": _CODES | {"age_group": str} | dict.fromkeys("nqx lx ndx nlx tx ex se_nqx se_ex".split(), float),
-    "floodplain_load": {"bgrp": str} | {f"{fp}_{name}": kind for fp in ("fp1", "fp02") for name, kind in _FLOOD.items()},
+    "life_expectancy_load": _CODES
+    | {"life_expectancy": float, "std_error_life_expectancy": float, "life_table_flag": int},
+    "life_table_details": _CODES
+    | {"age_group": str}
+    | dict.fromkeys("nqx lx ndx nlx tx ex se_nqx se_ex".split(), float),
+    "floodplain_load": {"bgrp": str}
+    | {f"{fp}_{name}": kind for fp in ("fp1", "fp02") for name, kind in _FLOOD.items()},
     "neighborhood_needs": {"nhd_name": str} | dict.fromkeys(NEEDS, int),
 }
 _SELECTS = {
@@ -34,7 +38,9 @@ def _record(load, line):
     try:
         cells = next(csv.reader([line], strict=True)) if quoted else line.split(",")
         cells = [None if cell == "" or quoted and cell == "NULL" else cell for cell in cells]
-        record = {name: cell if kind is str else number(cell, kind) for (name, kind), cell in zip(layout.items(), cells)}
+        record = {
+            name: cell if kind is str else number(cell, kind) for (name, kind), cell in zip(layout.items(), cells)
+        }
     except (csv.Error, Refused):
         return None
     return record if len(cells) == len(layout) and len(record.get("bgrp") or "") <= 12 else None
@@ -156,7 +162,9 @@ def county_life_expectancy(data_dir):
             "max_years": years[high],
             "lowest_tract": low[6:],
             "highest_tract": high[6:],
-            "weighted_years": sum(years[t] * w for t, w in weights.items()) / sum(weights.values()) if weights else None,
+            "weighted_years": sum(years[t] * w for t, w in weights.items()) / sum(weights.values())
+            if weights
+            else None,
         }
 
 
@@ -217,7 +225,9 @@ def flood_exposure_rollup(data_dir):
 
 
 def neighborhoods(data_dir):
-    rows = grouped(neighborhood_needs(data_dir), lambda r: (r["relative_path"], (r["nhd_name"] or "").lower().strip(" ")))
+    rows = grouped(
+        neighborhood_needs(data_dir), lambda r: (r["relative_path"], (r["nhd_name"] or "").lower().strip(" "))
+    )
     return {key: {need: sum(known(rows[key], need)) for need in NEEDS} for key in rows if key[1]}
 
 
@@ -239,4 +249,9 @@ def needs_arrival_stream(data_dir):
     records = _records(file for file in _files(data_dir, "neighborhood_needs") if not file["faulty"])
     for month, rows in grouped(records, lambda row: row["modified_at"].date().replace(day=1)).items():
         for need in NEEDS:
-            yield {"month": month, "need": need, "requests": sum(known(rows, need)), "n_records": len(known(rows, need))}
+            yield {
+                "month": month,
+                "need": need,
+                "requests": sum(known(rows, need)),
+                "n_records": len(known(rows, need)),
+            }

@@ -86,7 +86,9 @@ def ranked(data_dir, score, prefix=None):
 def _answers(data_dir, scorer):
     for request in table(data_dir, "search_requests"):
         limit = 5 if request["max_hits"] is None else max(request["max_hits"], 0)
-        yield from (request | hit for hit in ranked(data_dir, scorer(request["query_text"]), request["path_prefix"])[:limit])
+        yield from (
+            request | hit for hit in ranked(data_dir, scorer(request["query_text"]), request["path_prefix"])[:limit]
+        )
 
 
 def report_search(data_dir):

@@ -14,7 +14,9 @@ class Page:
         self.key = {"file_name": file_name, "page_number": page_number}
         self.words = [word for word in distinct(words) if (word["text"] or "").strip()]
         places = [(word["x0"], word["x1"], word["top"]) for word in self.words]
-        self.failed = any(None in place or not all(map(math.isfinite, place)) or place[1] < place[0] for place in places)
+        self.failed = any(
+            None in place or not all(map(math.isfinite, place)) or place[1] < place[0] for place in places
+        )
         self.lines = [] if self.failed else self._lines()
         self.cells, self.headers, self.names, self.body = {}, [], [], []
         if len(self.lines) >= 10:
@@ -59,7 +61,10 @@ class Page:
     def long_form(self, first_row=0):
         for row_no, row in enumerate(self.body, first_row):
             for col_idx, value in enumerate(row):
-                yield self.key | {"row_no": row_no, "col_idx": col_idx, "column_name": self.names[col_idx], "value": value}
+                yield (
+                    self.key
+                    | {"row_no": row_no, "col_idx": col_idx, "column_name": self.names[col_idx], "value": value}
+                )
 
 
 @cache
@@ -77,7 +82,10 @@ def report_table_grid(data_dir):
 def report_table_headers(data_dir):
     for page in pages(data_dir):
         for column, (header, name) in enumerate(zip(page.headers, page.names)):
-            yield page.key | {"col_idx": column, "last_header_row": page.header_end, "header": header, "column_name": name}
+            yield (
+                page.key
+                | {"col_idx": column, "last_header_row": page.header_end, "header": header, "column_name": name}
+            )
 
 
 def report_tables(data_dir):
@@ -89,7 +97,10 @@ def report_tables(data_dir):
 def report_page_outcomes(data_dir):
     for page in pages(data_dir):
         outcome = "error" if page.failed else "extracted" if page.cells else "skipped"
-        yield page.key | {"outcome": outcome, "n_words": len(page.words), "n_rows": None if page.failed else len(page.lines)}
+        yield (
+            page.key
+            | {"outcome": outcome, "n_words": len(page.words), "n_rows": None if page.failed else len(page.lines)}
+        )
 
 
 def report_import_summary(data_dir):

@@ -64,7 +64,9 @@ def feature_pages_fetch(data_dir):
             outcome = "failed" if page is None else "more" if more else "complete"
             request = {"dataset": dataset, "service_url": url, "page_no": page_no, "result_offset": offset}
             n_features = None if page is None else len(page)
-            requests.append(request | {"fetch_id": answer.get("fetch_id"), "n_features": n_features, "outcome": outcome})
+            requests.append(
+                request | {"fetch_id": answer.get("fetch_id"), "n_features": n_features, "outcome": outcome}
+            )
             offset, page_no = offset + (n_features or 0), page_no + 1
     return requests
 
@@ -151,7 +153,11 @@ def fetch_health_stream(data_dir):
     for run in runs:
         pages = known(run, "features")
         span = {"run_start": run[0]["fetched_at"], "run_end": run[-1]["fetched_at"]}
-        yield run[0] | span | {"n_requests": len(run), "n_failed": len(run) - len(pages), "n_features": sum(map(len, pages))}
+        yield run[0] | span | {
+            "n_requests": len(run),
+            "n_failed": len(run) - len(pages),
+            "n_features": sum(map(len, pages)),
+        }
 
 
 def radon_merge(data_dir):
@@ -171,7 +177,11 @@ def _summary(tests):
 
 def eligible_zip_radon(data_dir):
     tests = grouped(valid_tests(data_dir), lambda test: (test["zip_code"] or "")[:5])
-    for label, codes in (("North Varren", range(101, 116)), ("Varren City", (116, 117)), ("Varren Shore", range(127, 131))):
+    for label, codes in (
+        ("North Varren", range(101, 116)),
+        ("Varren City", (116, 117)),
+        ("Varren Shore", range(127, 131)),
+    ):
         for code in codes:
             yield {"zip_code": f"00{code}", "region_label": label, **_summary(tests[f"00{code}"])}
 

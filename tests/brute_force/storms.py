@@ -150,7 +150,13 @@ def storm_swaths(data_dir):
             if spots := [spot for spot in spots if None not in spot]:
                 hull = shapes.hull(spots)
                 area = float(sum(shapes.turn(hull[0], *edge) for edge in shapes.edges([hull]))) / 2
-                yield {"event_id": event_id, "min_ef": min_ef, "n_spots": len(spots), "area_sq_degrees": area, "hull": hull}
+                yield {
+                    "event_id": event_id,
+                    "min_ef": min_ef,
+                    "n_spots": len(spots),
+                    "area_sq_degrees": area,
+                    "hull": hull,
+                }
 
 
 def storm_daily_stream(data_dir):

@@ -6,7 +6,9 @@ from urllib.parse import urljoin, urlsplit
 from tests.brute_force.common import by, grouped, table
 
 _HIDDEN = re.compile(r"<!--.*?-->|<script.*?</script>", re.DOTALL | re.IGNORECASE)
-_ANCHOR = re.compile(r"""<a\s[^>]*?href=(?:"([^"]*)"|'([^']*)'|([^\s>]*))[^>]*>(.*?)</a>""", re.DOTALL | re.IGNORECASE)
+_ANCHOR = re.compile(
+    r"""<a\s(?:"[^"]*"|[^">])*?href=(?:"([^"]*)"|'([^']*)'|([^\s>]*))[^>]*>(.*?)</a>""", re.DOTALL | re.IGNORECASE
+)
 
 
 @cache

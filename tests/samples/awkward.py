@@ -50,7 +50,9 @@ def _survey(rng):
     catalogue = {f"{code}_{n}YR": f"{label}, {n}yr Estimate" for code, label in labels.items() for n in (1, 5)}
     catalogue |= {"B02001_010E_1YR": None, "B02001_011E_1YR": "No levels, 1yr Estimate", "B02001_012E_5YR": "A, b | c"}
     places = ["geoId/03901", "geoId/03903", "geoId/5203901", "GEOID/03901", "geoId/0390100001", "zip/00101"]
-    places += [f"geoId/{tract}" for tract in TRACTS][:8] + [f"censusBlockGroup/03901000000{n}" for n in ("0", "9", "12")]
+    places += (
+        [f"geoId/{tract}" for tract in TRACTS][:8] + [f"censusBlockGroup/03901000000{n}" for n in ("0", "9", "12")]
+    )
     series = [
         (place, code, label, date(year, 12, 31), rng.choice([None, 0.0, 5.0, 5.0, 10.0, rng.randrange(900) / 2]))
         for place in places
@@ -67,7 +69,9 @@ def _geography():
 
     hole, island = square(10 + SIDE / 4, 50 + SIDE / 4, SIDE / 4), square(10.25, 50.25, SIDE)
     shapes = [shape(code, polygon_json(square(*corner, SIDE))) for code, corner in TRACTS.items()]
-    shapes[0] = shape("03901000000", json.dumps({"type": "MultiPolygon", "coordinates": [[square(10, 50, SIDE), hole], [island]]}))
+    shapes[0] = shape(
+        "03901000000", json.dumps({"type": "MultiPolygon", "coordinates": [[square(10, 50, SIDE), hole], [island]]})
+    )
     shapes += [
         shapes[1],
         shape("03901000001", polygon_json(square(11, 51, SIDE))),
@@ -88,15 +92,27 @@ def _geography():
         ("geoId/03901000000", "Tract 0", "fips_code", "03901000000"),
     ]
     chain = [(f"geoId/{n}", f"geoId/{n + 1}") for n in range(20)]
-    contains = [*chain, chain[0], ("geoId/3", "geoId/9"), ("geoId/12", "geoId/10"), ("geoId/5", "geoId/5"), ("geoId/5", None)]
-    overlaps = [("zip/00101", "geoId/03901000000"), ("geoId/03901000000", "zip/00101"), ("geoId/03901000000", "zip/00102")]
+    contains = [
+        *chain,
+        chain[0],
+        ("geoId/3", "geoId/9"),
+        ("geoId/12", "geoId/10"),
+        ("geoId/5", "geoId/5"),
+        ("geoId/5", None),
+    ]
+    overlaps = [
+        ("zip/00101", "geoId/03901000000"),
+        ("geoId/03901000000", "zip/00101"),
+        ("geoId/03901000000", "zip/00102"),
+    ]
     overlaps += [("zip/00102", "geoId/03901000001"), ("zip/00102", "geoId/03901"), ("zip/00103", None)]
     names = ["St. Varren", "EAST ST. VARREN", "Stx Varren", "St.  Varren", "St. Várren", None]
     return {
         "geography_index": [(f"geoId/{code}", names[at % 6], "CensusTract") for at, code in enumerate(TRACTS)]
         + [("geoId/03901", "st. varren county", "County")],
         "geography_characteristics": shapes,
-        "geography_relationships": [(*pair, "Contains") for pair in contains] + [(*pair, "Overlaps") for pair in overlaps],
+        "geography_relationships": [(*pair, "Contains") for pair in contains]
+        + [(*pair, "Overlaps") for pair in overlaps],
     }
 
 
@@ -105,13 +121,27 @@ def _life_files():
         return f"{tract},03,901,{tract[5:]},{years},0.004,{flag}"
 
     def life_table(tract, ages=("Under 1", "1-4", *(f"{n}-{n + 9}" for n in range(5, 85, 10)), '"85, ""open"""')):
-        return [f"{tract},03,901,1,{age},0.01,{1000 - 10 * n},{10 + 5 * (n == 3)},900,1,1,,NULL" for n, age in enumerate(ages)]
+        return [
+            f"{tract},03,901,1,{age},0.01,{1000 - 10 * n},{10 + 5 * (n == 3)},900,1,1,,NULL"
+            for n, age in enumerate(ages)
+        ]
 
-    first = csv_bytes(life("03901000000", 77.5), life("03901000000", "NULL"), "", life("3901000001", '""', "2.5"), life("", 70))
-    revised = csv_bytes(life("03901000000", '"8e1"', "-2.5"), life("03903000042", "+.7e2"), life("03903000041", "70."), ending="\r\n")
+    first = csv_bytes(
+        life("03901000000", 77.5), life("03901000000", "NULL"), "", life("3901000001", '""', "2.5"), life("", 70)
+    )
+    revised = csv_bytes(
+        life("03901000000", '"8e1"', "-2.5"), life("03903000042", "+.7e2"), life("03903000041", "70."), ending="\r\n"
+    )
     tables = life_table("03901000000") * 2 + life_table("03901000001")[1:] + life_table("")
     tables += [line.replace("0.01,1000", ",0") for line in life_table("03901000002")]
-    faults = ["1,2,3,4,5,6", life("1", 70) + ",", life("1", "n/a"), life("1", "NaN"), life("1", "1e999"), life("1", " 70")]
+    faults = [
+        "1,2,3,4,5,6",
+        life("1", 70) + ",",
+        life("1", "n/a"),
+        life("1", "NaN"),
+        life("1", "1e999"),
+        life("1", " 70"),
+    ]
     faults += [life("1", 70, "9223372036854775807.5"), life('"1"x', 70), life('"1', 70), life("1", "7d"), " "]
     return [
         ("d1/X_A.CSV", at(1), first),
@@ -135,7 +165,11 @@ def _floodplain_files():
         return f"{code},{land},1,2,3,{people},4,5,6,7,8,{people},9"
 
     first = [group("039010000001"), group("039010000001"), group("039010000002", "-99997", "-99999"), group("NULL")]
-    first += [group('"039010000011"', "0.5", "-99997"), group("03901000012", "", ""), group("520010000011", "-99999", "")]
+    first += [
+        group('"039010000011"', "0.5", "-99997"),
+        group("03901000012", "", ""),
+        group("520010000011", "-99999", ""),
+    ]
     return [
         ("d1/a_Floodplain.csv", at(5), csv_bytes(*first)),
         ("d2/a_Floodplain.csv", at(4), csv_bytes(group("039010000001", "99"), group("039030000421"), ending="\r\n")),
@@ -147,10 +181,14 @@ def _floodplain_files():
 
 def _needs_files(rng):
     def area(name, kind):
-        return ",".join([name, *(rng.choice(["", "0", "1"]) if n % 4 != kind else str(rng.randint(5, 9)) for n in range(16))])
+        return ",".join(
+            [name, *(rng.choice(["", "0", "1"]) if n % 4 != kind else str(rng.randint(5, 9)) for n in range(16))]
+        )
 
     names = ['The "Flats"', '"Quoted', "NULL", " Old Town ", "OLD TOWN", "", "  ", *(f"Ward {n}" for n in range(30))]
-    lines = [area(name, number % 4) for number, name in enumerate(names)] + ["Quiet" + "," * 16, "Owed,-3,1.5" + ",0" * 14]
+    lines = (
+        [area(name, number % 4) for number, name in enumerate(names)] + ["Quiet" + "," * 16, "Owed,-3,1.5" + ",0" * 14]
+    )
     return [
         ("d1/needs/May (1).csv", at(31, 1), csv_bytes(*lines, lines[8], ending="\r\n")),
         ("d2/needs/good.csv", at(31, -1), csv_bytes(*lines[:9])),
@@ -167,7 +205,9 @@ def _archives():
 
     lake, pond = square(10 + SIDE / 2, 50 + SIDE / 2, SIDE), square(10 + SIDE * 7 / 8, 50 + SIDE * 7 / 8, SIDE / 4)
     isle = square(10 + SIDE * 3 / 4, 50 + SIDE * 3 / 4, SIDE / 2)
-    circle = [(10.06 + 0.012 * math.sin(n * math.tau / 90), 50.02 + 0.012 * math.cos(n * math.tau / 90)) for n in range(90)]
+    circle = [
+        (10.06 + 0.012 * math.sin(n * math.tau / 90), 50.02 + 0.012 * math.cos(n * math.tau / 90)) for n in range(90)
+    ]
     areas = [
         area(pond[::-1], square(10, 50, 2 * SIDE), lake[::-1], isle, FLD_AR_ID="007", STATIC_BFE=512.5),
         area(),
@@ -202,16 +242,27 @@ def _feature_pages(rng):
         ]
 
     odd_tests = [radon_test(900, "<0.3"), radon_test(2**63), radon_test(901, True, Test_Year=[1]), radon_test(None)]
-    odd_tests += [radon_test(902, x="10.01"), radon_test(903, ""), radon_test(904, "1e999"), radon_test(905, zip="1", Extra={})]
+    odd_tests += [
+        radon_test(902, x="10.01"),
+        radon_test(903, ""),
+        radon_test(904, "1e999"),
+        radon_test(905, zip="1", Extra={}),
+    ]
     odd_tests += [None, 5, {}, {"attributes": []}, {"attributes": {"OBJECTID": "906"}, "geometry": None}]
     odd_tests += [radon_test(907, 1.0, 10.255, 50.255), radon_test(907, 2.0, 10.255, 50.255), radon_test(908, 3, 0, 0)]
 
     houses = [building(n, *spot(), rng.choice([0, 1, 1, None]), damage_pct_10m=rng.random()) for n in range(120)]
     row = [building(200 + n, 10.02 + n * 0.00069 + (n > 30) * 1e-4, 50.03, damage_pct_0m=2.5e-05) for n in range(50)]
     odd_houses = [building(2**63 - 1, Shape__Area="0.0000005"), building(-7, -0.001, -0.001, 2), building(None)]
-    odd_houses += [building(300, Shape__Area=999999.9999995), building(301, damaged="unsure"), building(302, 10.07, 50.04, size=0.01)]
+    odd_houses += [
+        building(300, Shape__Area=999999.9999995),
+        building(301, damaged="unsure"),
+        building(302, 10.07, 50.04, size=0.01),
+    ]
     odd_houses += [building(303, 10 - 2**-14, 50 + 2 * SIDE + 2**-14), building(304), building(305)]
-    for number, rings in enumerate([[], [[]], [[[10, "50"]]], [[[10, None]]], [[[10.01, 50.01, "high"]]], [[], square(1, 1, 1)]]):
+    for number, rings in enumerate(
+        [[], [[]], [[[10, "50"]]], [[[10, None]]], [[[10.01, 50.01, "high"]]], [[], square(1, 1, 1)]]
+    ):
         odd_houses.append(building(310 + number) | {"geometry": {"rings": rings}})
 
     answers = [
@@ -238,29 +289,80 @@ def _feature_pages(rng):
 
 
 def _storm_files(rng):
-    texts = {"EF0": "Small limbs down", "EF1": "Roof peeled (<25%)", "EF3": "Walls collapsed", "EF5": "House swept away"}
+    texts = {
+        "EF0": "Small limbs down",
+        "EF1": "Roof peeled (<25%)",
+        "EF3": "Walls collapsed",
+        "EF5": "House swept away",
+    }
 
     def point(number):
         rating = rng.choice([*texts, "EFU"])
         fields = {"Point_ID": f"P{number}", "Event_ID": rng.choice(["EV-1", "EV-1", "EV-2", ""]), "EF_Rating": rating}
         fields |= {"Lon": 10 + rng.randrange(8) * SIDE / 8 + 3e-4, "Lat": rng.choice([50, 50 + SIDE / 8, 50.03, ""])}
-        fields |= {"Degree_of_Damage": texts.get(rating, ""), "Comments": rng.choice(["", " a <i>b</i> &amp; c < 5 m "])}
-        fields |= {"Deaths": rng.choice([0, "", "1.5"]), "Estimated_Windspeed_(mph)": rng.choice([90, "007", "<65", 1000])}
-        days = ["4/13/2025 0:05 UTC", "04/13/2025 23:59 UTC", "3/9/2025 02:30 UTC", "2/30/2025 1:00 UTC", "4/13/2025 24:00 UTC"]
+        fields |= {
+            "Degree_of_Damage": texts.get(rating, ""),
+            "Comments": rng.choice(["", " a <i>b</i> &amp; c < 5 m "]),
+        }
+        fields |= {
+            "Deaths": rng.choice([0, "", "1.5"]),
+            "Estimated_Windspeed_(mph)": rng.choice([90, "007", "<65", 1000]),
+        }
+        days = [
+            "4/13/2025 0:05 UTC",
+            "04/13/2025 23:59 UTC",
+            "3/9/2025 02:30 UTC",
+            "2/30/2025 1:00 UTC",
+            "4/13/2025 24:00 UTC",
+        ]
         fields["Survey_Date"] = rng.choice([*days, "4/13/25 1:00 UTC", "4/13/2025 1:00 CST", "4/13/2025 1:5 UTC"])
         kept = {name: value for name, value in fields.items() if rng.random() < 0.93}
         return storm_feature(markup(**kept), Name=rating, tessellate=-1, visibility=True)
 
     good = markup(Point_ID="Q", Event_ID="EV-3", EF_Rating="EF2", Lon=1, Lat=1)
-    descriptions = [None, "", f"  {good}\n", good + " edited", good[:-8], good + good, "<table/>", markup(Point_ID="a & b")]
-    descriptions += [f"<?xml version='1.0'?>{good}", f"{good}<!-- note -->", f"<!DOCTYPE table>{good}", markup(Note="&nbsp;")]
-    descriptions += [markup(EF_Rating="EF1", EF_RATING="EF2"), markup(Injuries="several"), markup(Lat="1e999"), markup(Point_ID="")]
-    descriptions += ["<t><tr><td>lone</td></tr><tr><td> </td><td>x</td></tr><tbody><tr><td>a</td><td>b</td></tr></tbody></t>"]
+    descriptions = [
+        None,
+        "",
+        f"  {good}\n",
+        good + " edited",
+        good[:-8],
+        good + good,
+        "<table/>",
+        markup(Point_ID="a & b"),
+    ]
+    descriptions += [
+        f"<?xml version='1.0'?>{good}",
+        f"{good}<!-- note -->",
+        f"<!DOCTYPE table>{good}",
+        markup(Note="&nbsp;"),
+    ]
+    descriptions += [
+        markup(EF_Rating="EF1", EF_RATING="EF2"),
+        markup(Injuries="several"),
+        markup(Lat="1e999"),
+        markup(Point_ID=""),
+    ]
+    descriptions += [
+        "<t><tr><td>lone</td></tr><tr><td> </td><td>x</td></tr><tbody><tr><td>a</td><td>b</td></tr></tbody></t>"
+    ]
     descriptions += ["<t><tr><th>h</th><td><b>Photo  Ref</b></td><td><![CDATA[007]]></td><td>more</td></tr></t>"]
     descriptions += [markup(Point_ID=f"L{n}", Event_ID="EV-4", EF_Rating="EF1", Lon=n, Lat=2 * n) for n in range(3)]
-    geometries = [{"type": "LineString", "coordinates": square(0, 0, 1)}, {"type": "MultiPolygon", "coordinates": [[square(0, 0, 1)]]}]
-    geometries += [{"type": "Point", "coordinates": ["1", 2]}, {"type": "Point", "coordinates": [1]}, {"type": "Blob"}, "here"]
-    odd = [*map(storm_feature, descriptions), *(storm_feature(good, geometry) for geometry in geometries), None, {"geometry": None}]
+    geometries = [
+        {"type": "LineString", "coordinates": square(0, 0, 1)},
+        {"type": "MultiPolygon", "coordinates": [[square(0, 0, 1)]]},
+    ]
+    geometries += [
+        {"type": "Point", "coordinates": ["1", 2]},
+        {"type": "Point", "coordinates": [1]},
+        {"type": "Blob"},
+        "here",
+    ]
+    odd = [
+        *map(storm_feature, descriptions),
+        *(storm_feature(good, geometry) for geometry in geometries),
+        None,
+        {"geometry": None},
+    ]
     exports = [storm_export(*(point(rng.randrange(40)) for _ in range(60))) for _ in range(4)]
     return [
         *zip(["s/b.json", "s/B.json", "s/Ａ.json", "s/\U0001f32a.json"], [at(2), at(2), at(1), at(3)], exports),
@@ -275,7 +377,8 @@ def _web_responses():
     index = """<html><script>document.write('<a href="lifetab_script.csv">x</a>')</script>
         <!-- <a href="lifetab_old.csv">old</a> --><a name="top">Top</a><a href="mailto:desk@a.example">Write</a>
         <A CLASS=x HREF=' ../LifeTab/a.csv '> <b>CSV</b> file &amp; 1 < 2 </A><a href=../LifeTab/a.csv>again</a>
-        <a href="../LifeTab/a.csv#rows"></a><a href="get?set=lifetab&amp;f=1.CSV">query</a><a href="lifetab.csv/">folder</a>
+        <a href="../LifeTab/a.csv#rows"></a><a href="get?set=lifetab&amp;f=1.CSV">query</a>
+        <a title="a > b" href="lifetab.csv/">folder</a>
         <a href="//b.example/LifeTab/a.csv">elsewhere</a><a href="/lifetab%20é.CSV?v=1">escaped</a>
         <a href="lifetab_gone.csv">gone</a><a href="lifetab_slow.csv">slow</a><a href="lifetab_unknown.csv">unknown</a>
         <a href="lifetab.xlsx">other</a><a href="p0.html#top">next</a><a href="error.html">error</a>"""
@@ -283,7 +386,13 @@ def _web_responses():
     rows = [
         (f"{site}/x/index.html", 200, "text/html; charset=utf-8", index, None),
         (f"{site}/x/error.html", 500, "text/html", '<a href="lifetab_hidden.csv">x</a>', None),
-        (f"{site}/unlinked.html", 200, "text/html", '<a href="get?lifetab.csv">first</a><a href="LifeTab/a.csv">A</a>', None),
+        (
+            f"{site}/unlinked.html",
+            200,
+            "text/html",
+            '<a href="get?lifetab.csv">first</a><a href="LifeTab/a.csv">A</a>',
+            None,
+        ),
         ("https://b.example/index.html", 200, "text/html", None, None),
         ("https://c.example/index.html", None, None, None, "refused"),
         (f"{site}/LifeTab/a.csv", 200, "text/csv", 'é <a href="x">y</a>', None),
@@ -293,7 +402,10 @@ def _web_responses():
         (f"{site}/lifetab%20é.CSV?v=1", 200, "text/csv", "2", None),
         (f"{site}/x/lifetab_gone.csv", 404, "text/html", "Gone", None),
         (f"{site}/x/lifetab_slow.csv", None, None, None, "no answer " * 40),
-        *((f"{site}/x/p{n}.html", 200, "text/html", f'<a href="p{n + 1}.html">on</a><a href="p1.html">back</a>', None) for n in range(30)),
+        *(
+            (f"{site}/x/p{n}.html", 200, "text/html", f'<a href="p{n + 1}.html">on</a><a href="p1.html">back</a>', None)
+            for n in range(30)
+        ),
     ]
     return [(url, at(), *rest) for url, *rest in rows]
 
@@ -303,17 +415,47 @@ def _reports(rng):
 
     def prose(paragraphs):
         return "".join(
-            rng.choice(["\n# ", "\n\n", "\n\n\n", "\r\n", "\n"]) + " ".join(rng.choices(words, k=rng.choice([3, 30, 400]))) + "."
+            rng.choice(["\n# ", "\n\n", "\n\n\n", "\r\n", "\n"])
+            + " ".join(rng.choices(words, k=rng.choice([3, 30, 400])))
+            + "."
             for _ in range(paragraphs)
         )
 
     shared, ids = prose(12), count(1)
-    uploads = [("reports/a/1.pdf", at(2), prose(30)), ("reports/a/1.pdf", at(1), prose(5)), ("reports/a/2.pdf", at(1), prose(3))]
-    uploads += [("reports/a/2.pdf", at(1), shared), ("reports/b_/3.pdf", at(1), shared), ("Reports/4.pdf", at(1), shared)]
-    uploads += [("reports/b/gone.pdf", at(2), None), ("reports/b/gone.pdf", at(1), shared), ("reports/b/blank.pdf", at(1), " \n" * 900)]
-    uploads += [("reports/b/solid.pdf", at(1), "𝔸" * 3001), ("reports/b/fits.pdf", at(1), "so " * 500), ("reports/b/marks.pdf", at(1), "?! --")]
-    requests = [("soil CREEK", None, None), ("Soil, creek?", "reports/b_", 3), ("radium radium éden", "reports/a/", 2000)]
-    requests += [(None, None, 5), ("?!", None, 5), ("soil", None, 0), ("soil", None, -1), ("soil", "nowhere", 5), ("zzz", "", 5), ("so", "", 1)]
+    uploads = [
+        ("reports/a/1.pdf", at(2), prose(30)),
+        ("reports/a/1.pdf", at(1), prose(5)),
+        ("reports/a/2.pdf", at(1), prose(3)),
+    ]
+    uploads += [
+        ("reports/a/2.pdf", at(1), shared),
+        ("reports/b_/3.pdf", at(1), shared),
+        ("Reports/4.pdf", at(1), shared),
+    ]
+    uploads += [
+        ("reports/b/gone.pdf", at(2), None),
+        ("reports/b/gone.pdf", at(1), shared),
+        ("reports/b/blank.pdf", at(1), " \n" * 900),
+    ]
+    uploads += [
+        ("reports/b/solid.pdf", at(1), "𝔸" * 3001),
+        ("reports/b/fits.pdf", at(1), "so " * 500),
+        ("reports/b/marks.pdf", at(1), "?! --"),
+    ]
+    requests = [
+        ("soil CREEK", None, None),
+        ("Soil, creek?", "reports/b_", 3),
+        ("radium radium éden", "reports/a/", 2000),
+    ]
+    requests += [
+        (None, None, 5),
+        ("?!", None, 5),
+        ("soil", None, 0),
+        ("soil", None, -1),
+        ("soil", "nowhere", 5),
+        ("zzz", "", 5),
+        ("so", "", 1),
+    ]
     return {
         "report_texts": [(next(ids), *upload) for upload in uploads],
         "search_requests": [(next(ids), *request) for request in requests],
@@ -323,11 +465,32 @@ def _reports(rng):
 def _report_words():
     header = [["", "Sample", "", ""], ["Analyte", "Date", "Result", "Units"]]
     results = ["1,204.5", "<0.50", "ND", "-3", "n/a", "", "1.", "7"]
-    body = [["Ra\n226" if n % 2 else "Th 230", "2020", result, "pCi/g"] for n, result in enumerate(results)] + [["", "footer"]]
+    body = (
+        [["Ra\n226" if n % 2 else "Th 230", "2020", result, "pCi/g"] for n, result in enumerate(results)]
+        + [["", "footer"]]
+    )
     titled = [["Table 1. " + "wide " * 80], [], *header, *body]
-    clashing = [["Title"], [], ["Site", "result", "RESULT", "", "n" * 79 + " tail", "n" * 79 + " rest"], *([list("abcdef")] * 8)]
-    layouts = {261: titled, 262: titled, 263: header + body, 264: clashing, 265: titled, 267: titled, 268: titled[:9], 269: titled[:10]}
-    layouts |= {270: [["prose"]] * 9 + [[]] + header + body, 271: [["prose"]] * 9 + [[], ["only", "header"]], 502: titled}
+    clashing = [
+        ["Title"],
+        [],
+        ["Site", "result", "RESULT", "", "n" * 79 + " tail", "n" * 79 + " rest"],
+        *([list("abcdef")] * 8),
+    ]
+    layouts = {
+        261: titled,
+        262: titled,
+        263: header + body,
+        264: clashing,
+        265: titled,
+        267: titled,
+        268: titled[:9],
+        269: titled[:10],
+    }
+    layouts |= {
+        270: [["prose"]] * 9 + [[]] + header + body,
+        271: [["prose"]] * 9 + [[], ["only", "header"]],
+        502: titled,
+    }
     layouts |= {272: [["", "never", "labelled"]] * 11 + body, 273: header + body + [[], ["late gap"]]}
     words = [word for page, rows in layouts.items() for word in page_words("reports/a.pdf", page, rows)]
     faults = [(None, 1.0, 1.0), (2.0, 1.0, 1.0), (1.0, math.inf, 1.0), (1.0, 2.0, math.nan), (1.0, 2.0, None)]

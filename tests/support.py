@@ -56,7 +56,9 @@ def assert_same_rows(result, expected, ignore=()) -> list[dict]:
     compared = [(name, kind) for name, kind in result.dtypes if name not in ignore]
     names = [name for name, kind in sorted(compared, key=lambda column: column[1] == "double")]
     rows = rows_of(result)
-    got, wanted = (sorted(([row[name] for name in names] for row in side), key=_nulls_first) for side in (rows, expected))
+    got, wanted = (
+        sorted(([row[name] for name in names] for row in side), key=_nulls_first) for side in (rows, expected)
+    )
     for mine, theirs in zip(got, wanted):
         assert all(map(_agree, mine, theirs)), f"{dict(zip(names, mine))} != {dict(zip(names, theirs))}"
     assert len(got) == len(wanted)

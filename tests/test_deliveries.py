@@ -120,7 +120,9 @@ def test_replaying_deliveries_changes_nothing(spark, awkward_dir, warehouse):
 
 
 def test_needs_clusters_are_stable_and_tight(spark, data_dir):
-    counts = {key: list(row.values()) for key, row in brute_force.neighborhoods(data_dir).items() if sum(row.values()) >= 20}
+    counts = {
+        key: list(row.values()) for key, row in brute_force.neighborhoods(data_dir).items() if sum(row.values()) >= 20
+    }
     rows = rows_of(needs.needs_clusters(spark, data_dir))
     keys = [(row["relative_path"], row["neighborhood"]) for row in rows]
     assert sorted(keys) == sorted(counts)

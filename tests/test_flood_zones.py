@@ -4,11 +4,13 @@ import struct
 import pytest
 
 from tests.brute_force import flood_zones as brute_force
+from tests.brute_force.common import by, grouped, known, table
 from tests.brute_force.shapes import wkb_hex
 from tests.samples.builders import shape_record, shapefile_zip, square
-from tests.support import assert_matches, rows_of, tuples_of
+from tests.support import assert_matches, assert_same_rows, rows_of, tuples_of
 from tractwise.plans import flood_zones
-from tractwise.sources.shapefile import layer_records
+from tractwise.sources.inputs import read_input
+from tractwise.sources.shapefile import layer_records, read_layer
 
 JOBS = [
     flood_zones.flood_zones_load,
@@ -24,7 +26,10 @@ def test_job_matches_brute_force(spark, data_dir, job):
 
 
 def test_flood_shares_are_close_to_the_exact_ones(spark, data_dir):
-    exact, estimated = brute_force.flood_shares(data_dir), dict(tuples_of(flood_zones.tract_flood_overlay(spark, data_dir)))
+    exact, estimated = (
+        brute_force.flood_shares(data_dir),
+        dict(tuples_of(flood_zones.tract_flood_overlay(spark, data_dir))),
+    )
     assert estimated == pytest.approx(exact, abs=0.01)
     assert all(estimated[tract] == 0 for tract in exact if exact[tract] == 0)
 
@@ -37,7 +42,8 @@ def test_load_keeps_all_attributes_reports_bad_archives_and_serves_sql(spark, aw
     reported = sorted(row["relative_path"] for row in rows_of(warehouse.table("flood_zone_errors").read()))
     assert reported == [f"d2/flood/{name}.zip" for name in ("cut archive", "cut layer", "other layer")]
 
-    from_sql = spark.sql("SELECT record_no, hex(wkb) FROM read_shapefile('d2/flood/other layer.zip', 'S_STREAM_LN.shp')")
+    address = warehouse.files("landing").url("d2/flood/other layer.zip")
+    from_sql = spark.sql(f"SELECT record_no, hex(wkb) FROM read_shapefile('{address}', 'S_STREAM_LN.shp')")
     assert tuples_of(from_sql) == tuples_of(zones.select("record_no", "wkb_hex"))
 
 
@@ -48,11 +54,38 @@ def test_load_keeps_all_attributes_reports_bad_archives_and_serves_sql(spark, aw
         (struct.pack("<idddd", 11, 1, 2, 3, 4), "Point", (1, 2)),
         (struct.pack("<i32xi4d", 8, 2, 1, 2, 3, 4), "MultiPoint", [(1, 2), (3, 4)]),
         (shape_record([[(0, 0), (1, 1)]], 3), "LineString", [(0, 0), (1, 1)]),
-        (shape_record([[(0, 0), (1, 1)], [(2, 2), (3, 3)]], 23), "MultiLineString", [[(0, 0), (1, 1)], [(2, 2), (3, 3)]]),
-        (shape_record([square(0, 0, 2), square(5, 5, 1)[::-1]]), "MultiPolygon", [[square(0, 0, 2)], [square(5, 5, 1)[::-1]]]),
+        (
+            shape_record([[(0, 0), (1, 1)], [(2, 2), (3, 3)]], 23),
+            "MultiLineString",
+            [[(0, 0), (1, 1)], [(2, 2), (3, 3)]],
+        ),
+        (
+            shape_record([square(0, 0, 2), square(5, 5, 1)[::-1]]),
+            "MultiPolygon",
+            [[square(0, 0, 2)], [square(5, 5, 1)[::-1]]],
+        ),
     ],
     ids=["point", "point with height", "points", "line", "lines with measures", "hole outside every ring"],
 )
 def test_other_shape_types_are_read(record, kind, coordinates):
-    ((_, wkb, _),) = layer_records(shapefile_zip([(record, {"A": "b"})], "layer"), "layer.shp")
+    ((_, wkb, _, _),) = layer_records(shapefile_zip([(record, {"A": "b"})], "layer"), "layer.shp")
     assert wkb.hex().upper() == wkb_hex(kind, coordinates)
+
+
+def test_inventory_counts_what_a_load_would_store(spark, data_dir):
+    loaded = grouped(brute_force.flood_zones_load(data_dir), by("relative_path"))
+    rows = rows_of(flood_zones.flood_archive_inventory(spark, data_dir))
+    assert len(rows) == sum(file["relative_path"].endswith(".zip") for file in table(data_dir, "staged_files"))
+    for row in rows:
+        areas = loaded[row["relative_path"]]
+        counts = len(areas), sum(len(area["polygons"]) > 1 for area in areas), known(areas, "sfha_tf").count("T")
+        assert by("n_areas", "n_multipart", "n_high_hazard")(row) == (
+            (None,) * 3 if row["error"] and not areas else counts
+        )
+
+
+def test_an_archive_that_breaks_off_in_a_late_block_gives_no_records(spark, awkward_dir):
+    archives = read_input(spark, awkward_dir, "staged_files").where("relative_path LIKE '%.zip'")
+    records, _ = read_layer(archives, flood_zones.HAZARD_LAYER, block_records=2)
+    found = records.selectExpr("relative_path", "record_no", "hex(wkb) AS wkb_hex")
+    assert_same_rows(found, brute_force.flood_zones_load(awkward_dir))

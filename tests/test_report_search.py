@@ -63,13 +63,17 @@ def test_question_columns_and_limit_can_be_chosen(spark, awkward_dir):
 
 def test_requests_too_many_to_broadcast_get_the_same_hits(spark, data_dir, as_if_large):
     chunks = report_index.with_vectors(report_index.current_chunks(spark, data_dir), "chunk_text", HashingEmbedder())
-    requests = report_index.with_vectors(report_search.search_requests(spark, data_dir), "query_text", HashingEmbedder())
+    requests = report_index.with_vectors(
+        report_search.search_requests(spark, data_dir), "query_text", HashingEmbedder()
+    )
     assert_same_rows(best_matches(chunks, requests, max_broadcast=0), brute_force.batch_search(data_dir))
 
 
 def test_approximate_search_gives_true_scores_and_most_of_the_best_hits(spark, data_dir):
     exact = grouped(brute_force.batch_search(data_dir), by("request_id"))
-    found = grouped(sorted(rows_of(report_search.batch_search_approx(spark, data_dir)), key=by("hit_no")), by("request_id"))
+    found = grouped(
+        sorted(rows_of(report_search.batch_search_approx(spark, data_dir)), key=by("hit_no")), by("request_id")
+    )
     assert found.keys() == exact.keys()
     good = 0
     for request_id, hits in found.items():
@@ -88,7 +92,9 @@ def test_semantic_search_mostly_finds_chunks_that_share_a_word(spark, data_dir):
     answerable = {hit["request_id"]: hit for hit in brute_force.keyword_search(data_dir)}
     hits = rows_of(report_search.report_semantic_search(spark, data_dir).where("hit_no = 1"))
     best = {hit["request_id"]: chunks[chunk_of(hit)] for hit in hits}
-    related = [best[key]["counts"].keys() & brute_force.terms(request["query_text"]) for key, request in answerable.items()]
+    related = [
+        best[key]["counts"].keys() & brute_force.terms(request["query_text"]) for key, request in answerable.items()
+    ]
     assert sum(map(bool, related)) >= 0.8 * len(answerable)
 
 
@@ -108,7 +114,9 @@ def test_answers_quote_the_files_they_cite(spark, data_dir):
         assert row["n_passages"] == len(passages)
         if passages:
             quote, first_file = row["answer"].split(" [")[0], row["cited_files"].split(", ")[0]
-            assert any(quote in " ".join(hit["chunk_text"].split()) for hit in passages if hit["file_name"] == first_file)
+            assert any(
+                quote in " ".join(hit["chunk_text"].split()) for hit in passages if hit["file_name"] == first_file
+            )
         else:
             assert (row["answer"], row["cited_files"]) == (NO_ANSWER, "")
 

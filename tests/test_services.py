@@ -46,7 +46,9 @@ def test_every_landed_feature_is_typed_or_quarantined(spark, data_dir, warehouse
     expected = getattr(brute_force, job.__name__)(data_dir)
     rows = assert_same_rows(job(spark, data_dir, warehouse.root), expected, ignore=["geometry_data"])
     place = by("fetch_id", "pos")
-    assert {place(row): parse_json(row["geometry_data"]) for row in rows} == {place(row): row["geometry"] for row in expected}
+    assert {place(row): parse_json(row["geometry_data"]) for row in rows} == {
+        place(row): row["geometry"] for row in expected
+    }
 
     requests = [request for request in brute_force.feature_pages_fetch(data_dir) if request["dataset"] == dataset]
     quarantined = set(map(place, rows_of(warehouse.table(f"{dataset}_quarantine").read())))
@@ -76,7 +78,9 @@ def test_http_paging_gets_every_feature_once_despite_short_pages_and_failures(sp
         page = {"features": [f"{name} {n}" for n in ids], "exceededTransferLimit": offset + len(ids) < total}
         return Response(200, json.dumps(page).encode())
 
-    names = literal_rows(spark, [("d", name) for name in ("empty", "exact", "long", "broken")], "dataset string, service_url string")
+    names = literal_rows(
+        spark, [("d", name) for name in ("empty", "exact", "long", "broken")], "dataset string, service_url string"
+    )
     requests = land_pages(names, HttpPages(page_size=10, connections=2, get=get), warehouse.files("pages"))
     ends = requests.where("outcome != 'more'").select("service_url", "page_no", "result_offset", "outcome")
     assert tuples_of(ends) == [
@@ -93,7 +97,9 @@ def test_http_paging_gets_every_feature_once_despite_short_pages_and_failures(sp
 @pytest.mark.parametrize("job", [radon.radon_merge, buildings.building_merge])
 def test_replaying_pages_in_other_batches_changes_nothing(spark, awkward_dir, warehouse, job):
     for batches in (2, 1):
-        assert_same_rows(job(spark, awkward_dir, warehouse.root, batches), getattr(brute_force, job.__name__)(awkward_dir))
+        assert_same_rows(
+            job(spark, awkward_dir, warehouse.root, batches), getattr(brute_force, job.__name__)(awkward_dir)
+        )
 
 
 def test_zip_lookup_has_the_same_rows_after_a_second_run(spark, awkward_dir, warehouse):
@@ -106,7 +112,9 @@ def test_radon_percentiles_are_values_of_about_the_right_rank(spark, data_dir):
     tests = brute_force.valid_tests(data_dir)
     groups = grouped(tests, lambda test: ("floor", test["loc_code"] or "")) | {("all", ""): tests}
     result = rows_of(radon.radon_quantiles(spark, data_dir))
-    assert sorted(map(by("scope", "loc_code", "percentile"), result)) == [(*key, p) for key in sorted(groups) for p in (50, 90, 99)]
+    assert sorted(map(by("scope", "loc_code", "percentile"), result)) == [
+        (*key, p) for key in sorted(groups) for p in (50, 90, 99)
+    ]
     for row in result:
         values, share = sorted(known(groups[row["scope"], row["loc_code"]], "final_result")), row["percentile"] / 100
         assert row["n_tests"] == len(values) and row["result"] in values

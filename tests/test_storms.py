@@ -1,3 +1,4 @@
+import gzip
 import re
 from decimal import Decimal
 
@@ -5,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import storms as brute_force
-from tests.brute_force.common import by, mean
+from tests.brute_force.common import by, mean, table
 from tests.support import assert_matches, assert_same_rows, plan_of, rows_of, tuples_of
-from tractwise.models.severity import INSTRUCTION, severity
+from tractwise.models.severity import INSTRUCTION, with_severity
 from tractwise.plans import storm_analysis, storms
 from tractwise.sources.inputs import literal_rows
+from tractwise.sources.landing import list_files, read_texts
 
 JOBS = [
     storms.storm_features,
@@ -80,7 +82,7 @@ def test_only_bare_numbers_in_range_count_as_replies(spark):
     expected = {"0.755": Decimal("0.76"), " 1\n": Decimal(1), "0": Decimal(0)}
     expected |= dict.fromkeys(("1.004", "-0.001", "5", "about 0.7", "", "fail"))
     replies = literal_rows(spark, [(reply,) for reply in expected], "reply string")
-    assert dict(tuples_of(replies.select("reply", severity(F.col("reply"), echo)))) == expected
+    assert dict(tuples_of(with_severity(replies, F.col("reply"), echo))) == expected
 
 
 def test_model_is_asked_once_per_distinct_pair(spark, awkward_dir):
@@ -91,3 +93,24 @@ def test_model_is_asked_once_per_distinct_pair(spark, awkward_dir):
         return "0.5"
 
     assert len(rows_of(storm_analysis.damage_severity(spark, awkward_dir, model=model))) == calls.value
+
+
+def test_degrees_are_rated_without_their_comments(spark, awkward_dir):
+    rows = rows_of(storm_analysis.damage_degree_severity(spark, awkward_dir))
+    ratings = {row["degree_of_damage"]: row["damage_estimate"] for row in rows}
+    assert (
+        sum(row["n_points"] for row in rows) == len(brute_force.storm_survey(awkward_dir)) and len(rows) == len(ratings)
+    )
+    assert (
+        ratings[None] is None and ratings["Small limbs down"] < ratings["Walls collapsed"] < ratings["House swept away"]
+    )
+
+
+def test_exports_load_from_a_folder_of_plain_and_compressed_files(spark, awkward_dir, warehouse):
+    folder = warehouse.files("exports")
+    for number, file in enumerate(table(awkward_dir, "storm_files")):
+        folder.write(file["relative_path"], (gzip.compress if number % 2 else bytes)(file["body"].encode()))
+    folder.write("s/cut.json.gz", gzip.compress(b"{}")[:-4])
+    points = storms.load_exports(read_texts(list_files(spark, folder), folder), warehouse)
+    assert_same_rows(points, brute_force.storm_survey(awkward_dir), ignore=["location", "properties"])
+    assert warehouse.table("storm_unreadable_files").read().count() == 2

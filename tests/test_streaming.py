@@ -33,7 +33,9 @@ def arrive(spark, tmp_path):
 
 
 @pytest.mark.parametrize("job", STREAMS)
-def test_stream_stopped_in_the_middle_of_a_batch_resumes_to_the_right_result(spark, data_dir, warehouse, monkeypatch, job):
+def test_stream_stopped_in_the_middle_of_a_batch_resumes_to_the_right_result(
+    spark, data_dir, warehouse, monkeypatch, job
+):
     write = Table._write
 
     def write_then_stop(self, rows, kind, version):
@@ -51,8 +53,8 @@ def test_stream_stopped_in_the_middle_of_a_batch_resumes_to_the_right_result(spa
 def test_refused_needs_files_are_quarantined_once(spark, awkward_dir, warehouse):
     for _ in range(2):
         needs_totals.needs_arrival_stream(spark, awkward_dir, warehouse.root)
-    quarantined = warehouse.table("needs_quarantine").read().select("relative_path", "first_bad_line")
-    assert tuples_of(quarantined) == [("d2/needs/bad.csv", 3), ("d4/needs/latin.csv", 1)]
+    quarantined = warehouse.table("needs_quarantine").read().select("relative_path", "readable", "first_bad_line")
+    assert tuples_of(quarantined) == [("d2/needs/bad.csv", True, 3), ("d4/needs/latin.csv", False, None)]
 
 
 def test_index_embeds_only_newer_uploads_and_forgets_removed_files(spark, warehouse, arrive):
@@ -67,7 +69,10 @@ def test_index_embeds_only_newer_uploads_and_forgets_removed_files(spark, wareho
         return [text for (text,) in tuples_of(search_index.live_index(warehouse).select("chunk_text"))]
 
     first = (1, "reports/a", at(5), "first")
-    assert refresh(first, (2, "reports/b", at(5), "second"), (3, "reports/c", at(5), "third")) == ["first", "second", "third"]
+    assert (
+        refresh(first, (2, "reports/b", at(5), "second"), (3, "reports/c", at(5), "third"))
+        == ["first", "second", "third"]
+    )
     assert refresh((4, "reports/b", at(6), "newer"), (5, "reports/c", at(7), None), first) == ["first", "newer"]
     assert refresh((6, "reports/a", at(4), "late"), (7, "reports/c", at(6), "late")) == ["first", "newer"]
     assert embedded.value == 4
@@ -87,7 +92,9 @@ def test_a_late_request_unites_two_runs(warehouse, arrive):
     def runs(*minutes):
         log = arrive("feature_pages", *((minute, "radon", "s", 0, at(0, minute), None) for minute in minutes))
         fetch_runs.start_fetch_slots(log, warehouse).awaitTermination()
-        return tuples_of(fetch_runs.fetch_runs(fetch_runs.slots_table(warehouse).read()).select("run_start", "n_requests"))
+        return tuples_of(
+            fetch_runs.fetch_runs(fetch_runs.slots_table(warehouse).read()).select("run_start", "n_requests")
+        )
 
     assert runs(0, 60) == [(at(0, 0), 1), (at(0, 60), 1)]
     assert runs(30) == [(at(0, 0), 3)]

@@ -1,7 +1,6 @@
 """Bridges to Python for the few steps that Spark has no expression for. Rows travel as Arrow batches."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -9,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
+_BATCH_ROWS, _BATCH_BYTES = 2048, 16 << 20
+
 
 def per_value(function: Callable, return_type: str, *columns: Column | str) -> Column:
     """``function`` applied to the values of ``columns``; null where the first of them is null."""
@@ -16,23 +17,36 @@ def per_value(function: Callable, return_type: str, *columns: Column | str) -> C
     arrow_type = to_arrow_type(spark_type)
 
     def apply(*arrays: pa.Array) -> pa.Array:
-        rows = zip(*(array.to_pylist() for array in arrays))
-        return pa.array([None if row[0] is None else function(*row) for row in rows], arrow_type)
+        return pa.array([None if row[0] is None else function(*row) for row in python_rows(arrays)], arrow_type)
 
     return F.arrow_udf(apply, spark_type)(*columns)
 
 
-def flat_map_rows(
-    rows: DataFrame, expand: Callable[..., Iterable[tuple]], schema: str, batch_rows: int = 4096
-) -> DataFrame:
-    """The tuples that ``expand(*row)`` yields for each row, handed back ``batch_rows`` at a time."""
+def flat_map_rows(rows: DataFrame, expand: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+    """The tuples that ``expand(*row)`` yields for each row. They are streamed, so a row may yield any number."""
     spark_schema = DataType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
 
     def expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        inputs = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        for outputs in batched((output for row in inputs for output in expand(*row)), batch_rows):
+        inputs = (row for batch in batches for row in python_rows(batch.columns))
+        for outputs in _bounded_batches(output for row in inputs for output in expand(*row)):
             arrays = [pa.array(values, field.type) for values, field in zip(zip(*outputs), arrow_schema)]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
     return rows.mapInArrow(expand_batches, spark_schema)
+
+
+def python_rows(columns: Iterable[pa.Array]) -> Iterator[tuple]:
+    return zip(*(column.to_pylist() for column in columns))
+
+
+def _bounded_batches(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+    batch, size = [], 0
+    for row in rows:
+        batch.append(row)
+        size += sum(len(value) for value in row if isinstance(value, str | bytes))
+        if len(batch) >= _BATCH_ROWS or size >= _BATCH_BYTES:
+            yield batch
+            batch, size = [], 0
+    if batch:
+        yield batch

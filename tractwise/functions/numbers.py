@@ -1,40 +1,51 @@
-"""Strict reading of numbers from text. A plain cast would also take padding, ``NaN`` and ``1d``."""
+"""Strict reading of numbers from text. A plain cast would also take padding, ``NaN`` and ``1d``.
+
+These run on every field of wide records, so they take SQL expressions, such as column names, and build
+one expression each. Composing them from ``Column`` calls takes longer than reading a small delivery.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_IS_NUMBER = r"RLIKE r'\A[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z'"
 # Below this a number is zero at any decimal scale, and rescaling one like 1e-99999999 takes minutes.
 _NEGLIGIBLE = 1e-40
 
 
-def is_number(text: Column) -> Column:
+def is_number(text: str) -> Column:
     """Whether ``text`` is a decimal number, with or without an exponent."""
-    return text.rlike(_DECIMAL_NUMBER)
+    return F.expr(f"{text} {_IS_NUMBER}")
 
 
-def parse_as(text: Column, data_type: str) -> Column:
+def parse_as(text: str, data_type: str) -> Column:
     """``text`` as a ``string``, ``double``, ``bigint`` or ``decimal(p,s)``.
 
     Numbers are rounded as written, half away from zero. The result is null if the text is no decimal
     number or doesn't fit the type.
     """
     if data_type == "string":
-        return text
-    approximate = text.try_cast("double")
+        return F.expr(text)
+    rough = f"try_cast({text} AS double)"
     if data_type == "double":
-        return F.when(is_number(text) & (F.abs(approximate) < float("inf")), approximate)
-    digits = F.when(is_number(text), F.when(F.abs(approximate) < _NEGLIGIBLE, "0").otherwise(text))
+        return F.expr(f"CASE WHEN {text} {_IS_NUMBER} AND abs({rough}) < double('inf') THEN {rough} END")
+    digits = f"CASE WHEN {text} {_IS_NUMBER} THEN if(abs({rough}) < {_NEGLIGIBLE}, '0', {text}) END"
     if data_type == "bigint":
-        digits = digits.try_cast("decimal(38,0)")
-    return digits.try_cast(data_type)
+        digits = f"try_cast({digits} AS decimal(38, 0))"
+    return F.expr(f"try_cast({digits} AS {data_type})")
 
 
-def is_refused(text: Column, parsed: Column) -> Column:
-    """Whether a value was present but ``parse_as`` could not take it."""
-    return text.isNotNull() & parsed.isNull()
+def any_refused(parsed_from: Mapping[str, str]) -> Column:
+    """Whether any parsed column is null although the text that it was parsed from is not."""
+    return F.expr(" OR ".join(f"{parsed} IS NULL AND {text} IS NOT NULL" for parsed, text in parsed_from.items()))
 
 
 def percent(part: Column, whole: Column) -> Column:
     """``100 * part / whole``; null if ``whole`` is zero."""
     return F.try_divide(part * 100.0, whole)
+
+
+def array_sum(values: Column | str, data_type: str = "double") -> Column:
+    """The sum of an array; null if any element is."""
+    return F.aggregate(values, F.lit(0).cast(data_type), lambda total, value: total + value)

@@ -1,6 +1,7 @@
 """Geometry with longitude and latitude as plane coordinates, in native expressions.
 
-A ring is an array of ``(x, y)`` structs and a polygon is an array of rings, the outer one first.
+A ring is an array of ``(x, y)`` structs and a polygon is an array of rings, the outer one first. A box is
+``(west, south, east, north)``. Arguments are SQL expressions, usually column names.
 """
 
 from pyspark.sql import Column
@@ -19,89 +20,86 @@ def is_located(points: Column) -> Column:
     return (F.array_size(points) > 0) & F.forall(points, lambda p: p.x.isNotNull() & p.y.isNotNull())
 
 
-def box_of(points: Column) -> Column:
-    """The bounding box ``(west, south, east, north)`` of an array of points."""
-    return F.struct(
-        F.array_min(points.x).alias("west"),
-        F.array_min(points.y).alias("south"),
-        F.array_max(points.x).alias("east"),
-        F.array_max(points.y).alias("north"),
+def box_of(points: str) -> Column:
+    """The bounding box of an array of points."""
+    return F.expr(
+        f"struct(array_min({points}.x) AS west, array_min({points}.y) AS south, "
+        f"array_max({points}.x) AS east, array_max({points}.y) AS north)"
     )
 
 
-def centre_of(box: Column) -> dict[str, Column]:
-    return {"lon": (box.west + box.east) / 2, "lat": (box.south + box.north) / 2}
+def centre_of(box: str) -> dict[str, Column]:
+    return {"lon": F.expr(f"({box}.west + {box}.east) / 2"), "lat": F.expr(f"({box}.south + {box}.north) / 2")}
 
 
-def boxes_meet(a: Column, b: Column) -> Column:
-    return (a.west <= b.east) & (b.west <= a.east) & (a.south <= b.north) & (b.south <= a.north)
+def boxes_meet(a: str, b: str) -> Column:
+    return F.expr(
+        f"{a}.west <= {b}.east AND {b}.west <= {a}.east AND {a}.south <= {b}.north AND {b}.south <= {a}.north"
+    )
+
 
+def along_ring(ring: str, per_edge: str) -> str:
+    """SQL for an array with one value per edge, given in terms of its ends ``a`` and ``b``. Open rings are closed."""
+    return f"zip_with({ring}, concat(slice({ring}, 2, size({ring})), slice({ring}, 1, 1)), (a, b) -> {per_edge})"
 
-def edges_of(polygon: Column) -> Column:
-    """The edges ``(x1, y1, x2, y2)`` of all rings, each pointing upwards. Open rings are closed.
+
+def edges_of(rings: str) -> Column:
+    """The edges ``(x1, y1, x2, y2)`` of all rings, each pointing upwards.
 
     Because the direction is fixed, two neighbours compute the same numbers for a shared border, and no
     point can fall between them.
     """
+    upwards = """if(a.y <= b.y, struct(a.x AS x1, a.y AS y1, b.x AS x2, b.y AS y2),
+                                struct(b.x AS x1, b.y AS y1, a.x AS x2, a.y AS y2))"""
+    return F.expr(f"flatten(transform({rings}, ring -> {along_ring('ring', upwards)}))")
 
-    def upwards(a: Column, b: Column) -> Column:
-        def edge(low: Column, high: Column) -> Column:
-            return F.struct(low.x.alias("x1"), low.y.alias("y1"), high.x.alias("x2"), high.y.alias("y2"))
-
-        return F.when(a.y <= b.y, edge(a, b)).otherwise(edge(b, a))
 
-    return F.flatten(F.transform(polygon, lambda ring: F.zip_with(ring, following(ring), upwards)))
+def edges_between(edges: str, south: str, north: str) -> Column:
+    """The edges that reach into a band of latitude. No others matter to a point inside the band."""
+    return F.expr(_between(edges, south, north))
 
 
-def following(ring: Column) -> Column:
-    """For each point of a ring the next one, and for the last point the first."""
-    return F.concat(F.slice(ring, 2, F.array_size(ring)), F.slice(ring, 1, 1))
-
-
-def covers(edges: Column, x: Column, y: Column) -> Column:
+def covers(edges: str, x: str, y: str) -> Column:
     """Whether a point lies inside a polygon or on its border, by counting the crossings of a ray."""
+    return F.expr(_covers(edges, x, y))
 
-    def cross(state: Column, edge: Column) -> Column:
-        side = _side(edge, x, y)
-        return (
-            F.when((y < edge.y1) | (y > edge.y2), state)
-            .when((side == 0) & x.between(_west(edge), _east(edge)), state.bitwiseOR(_ON_BORDER))
-            .when((side > 0) & (y < edge.y2), state.bitwiseXOR(_INSIDE))
-            .otherwise(state)
-        )
 
-    return F.aggregate(edges, F.lit(0), cross) != 0
+def polygons_meet(small: str, large: str) -> Column:
+    """Whether two polygons, each a struct with ``edges`` and ``box``, share a point.
 
+    Unless their borders meet, they do only if one holds every corner of the other, so one corner tells.
+    """
+    borders_meet = f"""
+        exists(near, e -> least(e.x1, e.x2) <= {small}.box.east AND greatest(e.x1, e.x2) >= {small}.box.west
+            AND exists({small}.edges, f -> e.y1 <= f.y2 AND f.y1 <= e.y2
+                AND least(e.x1, e.x2) <= greatest(f.x1, f.x2) AND least(f.x1, f.x2) <= greatest(e.x1, e.x2)
+                AND {_straddles("e", "f")} AND {_straddles("f", "e")}))"""
+    return F.expr(f"""
+        exists(array({_between(f"{large}.edges", f"{small}.box.south", f"{small}.box.north")}), near ->
+            {_covers("near", f"{small}.edges[0].x1", f"{small}.edges[0].y1")}
+            OR {_covers(f"{small}.edges", f"{large}.edges[0].x1", f"{large}.edges[0].y1")}
+            OR {borders_meet})""")
 
-def borders_meet(edges: Column, other_edges: Column, other_box: Column) -> Column:
-    """Whether any two edges cross or touch. Edges outside the other shape's box are passed over."""
 
-    def meet(a: Column, b: Column) -> Column:
-        return _in_reach(a, _west(b), b.y1, _east(b), b.y2) & _straddles(a, b) & _straddles(b, a)
+def _between(edges: str, south: str, north: str) -> str:
+    return f"filter({edges}, e -> e.y2 >= {south} AND e.y1 <= {north})"
 
-    def meets_other(edge: Column) -> Column:
-        near = _in_reach(edge, other_box.west, other_box.south, other_box.east, other_box.north)
-        return near & F.exists(other_edges, lambda other: meet(edge, other))
 
-    return F.exists(edges, meets_other)
+def _covers(edges: str, x: str, y: str) -> str:
+    return f"""
+        aggregate({edges}, 0, (state, e) -> CASE
+            WHEN {y} < e.y1 OR {y} > e.y2 THEN state
+            WHEN {_side("e", x, y)} = 0 AND {x} >= least(e.x1, e.x2) AND {x} <= greatest(e.x1, e.x2)
+                THEN state | {_ON_BORDER}
+            WHEN {_side("e", x, y)} > 0 AND {y} < e.y2 THEN state ^ {_INSIDE}
+            ELSE state END) != 0"""
 
 
-def _side(edge: Column, x: Column, y: Column) -> Column:
+def _side(edge: str, x: str, y: str) -> str:
     """Positive to the left of the edge's line, negative to its right, zero on it."""
-    return (edge.x2 - edge.x1) * (y - edge.y1) - (edge.y2 - edge.y1) * (x - edge.x1)
-
-
-def _straddles(edge: Column, line: Column) -> Column:
-    return F.signum(_side(line, edge.x1, edge.y1)) * F.signum(_side(line, edge.x2, edge.y2)) <= 0
-
-
-def _in_reach(edge: Column, west: Column, south: Column, east: Column, north: Column) -> Column:
-    return (edge.y1 <= north) & (edge.y2 >= south) & (_west(edge) <= east) & (_east(edge) >= west)
-
-
-def _west(edge: Column) -> Column:
-    return F.least(edge.x1, edge.x2)
+    return f"(({edge}.x2 - {edge}.x1) * ({y} - {edge}.y1) - ({edge}.y2 - {edge}.y1) * ({x} - {edge}.x1))"
 
 
-def _east(edge: Column) -> Column:
-    return F.greatest(edge.x1, edge.x2)
+def _straddles(edge: str, line: str) -> str:
+    ends = (_side(line, f"{edge}.x{end}", f"{edge}.y{end}") for end in (1, 2))
+    return " * ".join(f"signum({side})" for side in ends) + " <= 0"

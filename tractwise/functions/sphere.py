@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tractwise.functions.plane import following
+from tractwise.functions.numbers import array_sum
+from tractwise.functions.plane import along_ring
 
 EARTH_RADIUS_M = 6_371_000.0
 
@@ -15,25 +16,13 @@ def distance_m(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column
     return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(across + along, F.lit(1.0))))
 
 
-def area_km2(polygons: Column) -> Column:
-    """The area of outer rings less their holes, with edges that run straight in longitude and latitude."""
+def area_km2(polygons: str) -> Column:
+    """The area of outer rings less their holes, with edges that run straight in longitude and latitude.
 
-    def polygon_area(polygon: Column) -> Column:
-        return _total(F.transform(polygon, lambda ring, i: F.when(i == 0, 1).otherwise(-1) * _ring_area(ring)))
-
-    return _total(F.transform(polygons, polygon_area)) * (EARTH_RADIUS_M / 1000) ** 2
-
-
-def _ring_area(ring: Column) -> Column:
-    """The area on the unit sphere: the integral of sin(latitude) over longitude along the ring."""
-
-    def strip(a: Column, b: Column) -> Column:
-        half_rise = F.radians(b.y - a.y) / 2
-        bend = F.when(half_rise == 0, 1.0).otherwise(F.sin(half_rise) / half_rise)
-        return F.radians(b.x - a.x) * F.sin(F.radians(a.y + b.y) / 2) * bend
-
-    return F.abs(_total(F.zip_with(ring, following(ring), strip)))
-
-
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+    A ring's area on the unit sphere is the integral of sin(latitude) over longitude along it.
+    """
+    half_rise = "(radians(b.y - a.y) / 2)"
+    strip = f"radians(b.x - a.x) * sin(radians(a.y + b.y) / 2) * coalesce(try_divide(sin{half_rise}, {half_rise}), 1)"
+    ring_area = f"abs(aggregate({along_ring('ring', strip)}, 0D, (total, part) -> total + part))"
+    signed = f"transform({polygons}, rings -> transform(rings, (ring, no) -> if(no = 0, 1, -1) * {ring_area}))"
+    return array_sum(F.flatten(F.expr(signed))) * (EARTH_RADIUS_M / 1000) ** 2

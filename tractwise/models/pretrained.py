@@ -23,7 +23,9 @@ class OnnxEmbedder:
             self._load()
         encoded = enumerate(self._tokenizer.encode_batch(texts))
         windows = [(row, part.ids) for row, first in encoded for part in (first, *first.overflowing)]
-        sums = np.concatenate([self._token_sums([ids for _, ids in call]) for call in batched(windows, self._windows_per_call)])
+        sums = np.concatenate(
+            [self._token_sums([ids for _, ids in call]) for call in batched(windows, self._windows_per_call)]
+        )
         vectors = np.zeros((len(texts), sums.shape[1]))
         np.add.at(vectors, [row for row, _ in windows], sums)
         return vectors * np.array([[bool(text.strip())] for text in texts])
@@ -46,5 +48,7 @@ class OnnxEmbedder:
         for row, window in enumerate(windows):
             ids[row, : len(window)], mask[row, : len(window)] = window, 1
         offered = {"input_ids": ids, "attention_mask": mask, "token_type_ids": np.zeros_like(ids)}
-        tokens = self._session.run(None, {wanted.name: offered[wanted.name] for wanted in self._session.get_inputs()})[0]
+        tokens = self._session.run(
+            None, {wanted.name: offered[wanted.name] for wanted in self._session.get_inputs()}
+        )[0]
         return (tokens * mask[:, :, None]).sum(axis=1)

@@ -1,6 +1,6 @@
 """Rating how severe a description of storm damage is."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.functions.numbers import parse_as
@@ -23,10 +23,11 @@ SEVERITY_STEMS = {
 }
 
 
-def severity(description: Column, model: TextModel) -> Column:
-    """The model's rating as ``decimal(3,2)``; null unless its reply is a bare number from 0 to 1."""
-    reply = strip(complete(F.concat(F.lit(INSTRUCTION), description), model))
-    return F.when(parse_as(reply, "double").between(0, 1), parse_as(reply, "decimal(3,2)"))
+def with_severity(rows: DataFrame, description: Column, model: TextModel) -> DataFrame:
+    """Add the model's rating as ``damage_estimate``; null unless its reply is a bare number from 0 to 1."""
+    replies = rows.withColumn("_reply", strip(complete(F.concat(F.lit(INSTRUCTION), description), model)))
+    rating = F.when(parse_as("_reply", "double").between(0, 1), parse_as("_reply", "decimal(3,2)"))
+    return replies.withColumn("damage_estimate", rating).drop("_reply")
 
 
 def keyword_severity(prompt: str) -> str:

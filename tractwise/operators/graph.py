@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tractwise.operators.lookups import attach
 from tractwise.operators.partitioning import in_blocks
 from tractwise.storage.folders import materialize
 
@@ -79,7 +80,7 @@ def connected_components(links: DataFrame, block_links: int = BLOCK_LINKS) -> Da
 
 
 def _relabel(coarse: DataFrame, fine: DataFrame) -> DataFrame:
-    renamed = fine.join(coarse.toDF("component", "merged"), "component", "left")
+    renamed = attach(fine, coarse.toDF("component", "merged"), ["component"], "left")
     return renamed.select("node", F.coalesce("merged", "component").alias("component"))
 
 

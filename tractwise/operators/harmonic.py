@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.operators.graph import connected_components
+from tractwise.operators.lookups import attach
 from tractwise.operators.partitioning import in_blocks
 from tractwise.storage.folders import materialize
 
@@ -37,7 +38,7 @@ def fill_from_neighbors(links: DataFrame, known: DataFrame, block_nodes: int = 1
     )
     nodes = nodes.join(gaps, "node", "left").withColumn("block", F.coalesce("component", "node"))
     sizes = nodes.groupBy("block").agg(F.count("*").alias("size"), (F.sum("n_known") > 0).alias("anchored"))
-    nodes = materialize(nodes.join(sizes, "block"))
+    nodes = materialize(attach(nodes, sizes, ["block"]))
 
     solvable, fits = nodes.where("anchored"), F.col("size") <= block_nodes
     small = solvable.where(fits)

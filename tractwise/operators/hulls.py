@@ -1,13 +1,17 @@
 """Convex hulls of groups of points of any size."""
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import batched, groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from tractwise.functions.plane import following
+from tractwise.functions.arrow import python_rows
+from tractwise.functions.numbers import array_sum
+from tractwise.functions.plane import along_ring
 
 _POINTS_AT_ONCE = 50_000
 
@@ -19,19 +23,14 @@ def convex_hulls(points: DataFrame, keys: list[str]) -> DataFrame:
     shuffled. A task holds one hull and a bounded number of new points at a time.
     """
     singles = points.select(*keys, F.lit(1).cast("bigint").alias("n_points"), F.array(F.struct("x", "y")).alias("hull"))
-    partial_hulls = singles.sortWithinPartitions(*keys).mapInArrow(_merge_neighbours, singles.schema)
-    grouped = partial_hulls.repartition(*keys).sortWithinPartitions(*keys)
-    return grouped.mapInArrow(_merge_neighbours, singles.schema)
+    merge = partial(_merge_neighbours, schema=to_arrow_schema(singles.schema))
+    partial_hulls = singles.sortWithinPartitions(*keys).mapInArrow(merge, singles.schema)
+    return partial_hulls.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(merge, singles.schema)
 
 
-def hull_area(hull: Column) -> Column:
-    origin = hull[0]
-    triangles = F.zip_with(
-        hull,
-        following(hull),
-        lambda a, b: (a.x - origin.x) * (b.y - origin.y) - (a.y - origin.y) * (b.x - origin.x),
-    )
-    return F.aggregate(triangles, F.lit(0.0), lambda total, twice_area: total + twice_area) / 2
+def hull_area(hull: str) -> Column:
+    x, y = f"{hull}[0].x", f"{hull}[0].y"
+    return array_sum(F.expr(along_ring(hull, f"(a.x - {x}) * (b.y - {y}) - (a.y - {y}) * (b.x - {x})"))) / 2
 
 
 def hull_wkt(hull: Column) -> Column:
@@ -47,17 +46,10 @@ def hull_wkt(hull: Column) -> Column:
     )
 
 
-def _merge_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_neighbours(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Merge consecutive rows ``(*keys, n_points, hull)`` that have equal keys."""
-    schema = None
-
-    def rows() -> Iterator[tuple]:
-        nonlocal schema
-        for batch in batches:
-            schema = batch.schema
-            yield from zip(*(column.to_pylist() for column in batch.columns))
-
-    merged = ((*key, *_merge(group)) for key, group in groupby(rows(), lambda row: row[:-2]))
+    rows = (row for batch in batches for row in python_rows(batch.columns))
+    merged = ((*key, *_merge(group)) for key, group in groupby(rows, lambda row: row[:-2]))
     for outputs in batched(merged, 1024):
         yield pa.record_batch([list(values) for values in zip(*outputs)], schema=schema)
 

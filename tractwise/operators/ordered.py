@@ -10,6 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tractwise.operators.lookups import attach
 from tractwise.storage.folders import materialize
 
 _EARLIER = (Window.unboundedPreceding, -1)
@@ -79,7 +80,7 @@ def exact_medians(rows: DataFrame, keys: list[str], value: str, name: str) -> Da
     ranked = OrderedGroups.of(counts, keys, [value]).with_running_total(F.col("_count"), "_below").rows
     sizes = ranked.groupBy(*keys).agg(F.sum("_count").alias("_size"))
     half = F.col("_size") / 2
-    middle = ranked.join(sizes, keys).where(half.between(F.col("_below"), F.col("_below") + F.col("_count")))
+    middle = attach(ranked, sizes, keys).where(half.between(F.col("_below"), F.col("_below") + F.col("_count")))
     return middle.groupBy(*keys).agg(F.avg(value).alias(name))
 
 

@@ -19,8 +19,8 @@ _SHIFTS = (0.5 + np.arange(_LINES)[:, None] * (5**0.5 - 1) / 2) % 1
 
 def covered_shares(shapes: DataFrame, areas: DataFrame) -> DataFrame:
     """``(shape_id, share)`` for the shapes that the areas cover in part. Both need ``edges`` and ``box``."""
-    cover = F.arrow_udf(_cover_words, "array<bigint>")(F.col("left.edges"), F.col("right.edges"))
-    words = box_join(shapes, areas).select("left.shape_id", F.posexplode(cover).alias("line", "word"))
+    cover = F.arrow_udf(_cover_words, "array<bigint>")("a.edges", "b.edges")
+    words = box_join(shapes, areas).select("a.shape_id", F.posexplode(cover).alias("line", "word"))
     united = words.where(F.col("word") != 0).groupBy("shape_id", "line").agg(F.bit_or("word").alias("word"))
     return united.groupBy("shape_id").agg((F.sum(F.bit_count("word")) / (_LINES * _POINTS_PER_LINE)).alias("share"))
 

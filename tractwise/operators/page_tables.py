@@ -7,6 +7,7 @@ by page; every window and grouping here keeps to that partitioning.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tractwise.functions.evaluation import once
 from tractwise.functions.text import has_text, strip
 
 PAGE = ["file_name", "page_number"]
@@ -78,57 +79,60 @@ def table_grid(words: DataFrame) -> DataFrame:
     )
 
 
-def table_columns(words: DataFrame) -> DataFrame:
-    """One row per page and column: ``last_header_row``, ``header``, ``column_name`` and the ``body`` cells.
+def page_tables(words: DataFrame) -> DataFrame:
+    """One row per page with a table: ``last_header_row``, ``headers``, ``column_names`` and the body's ``rows``.
 
-    A header runs down to its first row with a cell in column 0. Names are made non-empty and, ignoring
-    case, distinct. ``body`` maps ``row_idx`` to the cell's text.
+    A header runs down to its first row with a cell in column 0. A body row is an array with a text for every
+    column, empty where the page has none.
     """
-    row, start, col_idx = F.col("row_idx"), F.col("header_start"), F.col("col_idx")
-    first_label = F.min(F.when((col_idx == 0) & (row >= start), row)).over(Window.partitionBy(*PAGE))
-    last_header_row = F.greatest(start, F.least(first_label, F.lit(MIN_ROWS - 1)))
-    cell, in_body = F.struct("row_idx", "value"), row > F.col("last_header_row")
-    cleaned = F.substring(strip(F.translate("header", "\n", " ")), 1, MAX_NAME_LENGTH)
-    last_namesake = F.max(col_idx).over(Window.partitionBy(*PAGE, F.lower("name")))
+    page, row, start = Window.partitionBy(*PAGE), F.col("row_idx"), F.col("header_start")
+    first_label = F.min(F.when(F.array_contains("filled", 0), row)).over(page)
+    texts = F.expr(
+        "transform(sequence(0, last_column), col -> coalesce(get(texts, int(array_position(filled, col)) - 1), ''))"
+    )
+    in_body = row > F.col("last_header_row")
+    lines = F.col("header_lines.texts")
+
+    def header(_: Column, col_idx: Column) -> Column:
+        return F.array_join(F.array_remove(F.transform(lines, lambda line: line[col_idx]), ""), " ")
+
     return (
         table_grid(words)
-        .withColumn("last_header_row", last_header_row)
-        .groupBy(*PAGE, "col_idx", "last_header_row")
+        .where(row >= start)
+        .groupBy(*PAGE, start, row)
+        # Neither column has nulls, so the two lists line up.
+        .agg(F.collect_list("col_idx").alias("filled"), F.collect_list("value").alias("texts"))
+        .withColumn("last_column", F.max(F.array_max("filled")).over(page))
+        .withColumn("last_header_row", F.greatest(start, F.least(first_label, F.lit(MIN_ROWS - 1))))
+        .withColumn("line", F.struct(row, texts.alias("texts")))
+        .groupBy(*PAGE, "last_header_row")
         .agg(
-            F.array_join(_in_order(F.when((row >= start) & ~in_body, cell)).value, " ").alias("header"),
-            F.map_from_entries(F.collect_list(F.when(in_body, cell))).alias("body"),
+            _in_order(F.when(~in_body, F.col("line"))).alias("header_lines"),
+            _in_order(F.when(in_body, F.col("line"))).texts.alias("rows"),
         )
-        .withColumn("name", F.coalesce(F.nullif(cleaned, F.lit("")), F.format_string("COL%03d", col_idx)))
-        .withColumn(
-            "column_name",
-            F.when(col_idx == last_namesake, F.col("name")).otherwise(F.format_string("c_%03d", col_idx)),
-        )
-        .drop("name")
+        .select(*PAGE, "last_header_row", "rows", once(F.transform(lines[0], header)).alias("headers"))
+        .withColumn("names", F.transform("headers", _usable_name))
+        .withColumn("column_names", _distinct_names(F.col("names")))
+        .drop("names")
     )
 
 
-def page_tables(words: DataFrame) -> DataFrame:
-    """One row per page with a table: its ``column_names``, and its body as ``rows``, an array of arrays."""
-    pages = table_columns(words).groupBy(*PAGE)
-    pages = pages.agg(
-        F.array_sort(
-            F.collect_list(F.struct("col_idx", "column_name", "body")), lambda a, b: a.col_idx - b.col_idx
-        ).alias("columns")
-    ).select(*PAGE, F.col("columns.column_name").alias("column_names"), F.col("columns.body").alias("bodies"))
-    occupied = F.sort_array(F.array_distinct(F.flatten(F.transform("bodies", F.map_keys))))
+def table_cells(tables: DataFrame) -> DataFrame:
+    """Page tables in long form: ``row_no``, ``col_idx``, ``column_name`` and ``value``, empty cells included."""
+    others = tables.drop("last_header_row", "headers", "column_names", "rows").columns
+    cells = table_rows(tables).select("*", F.posexplode("cells").alias("col_idx", "value"))
+    name = F.get("column_names", "col_idx").alias("column_name")
+    return cells.select(*others, "row_no", "col_idx", name, on_one_line(F.col("value")).alias("value"))
 
-    def values_of(row_idx: Column) -> Column:
-        return F.transform("bodies", lambda body: F.coalesce(F.replace(body[row_idx], F.lit("\n"), F.lit(" ")), F.lit("")))
 
-    return pages.select(*PAGE, "column_names", F.transform(occupied, values_of).alias("rows"))
+def table_rows(tables: DataFrame) -> DataFrame:
+    """One row per body row of the page tables, with its ``row_no`` and its ``cells``."""
+    rows = tables.select("*", F.posexplode_outer("rows").alias("row_no", "cells")).drop("rows")
+    return rows.where(F.col("row_no").isNotNull())
 
 
-def table_cells(tables: DataFrame) -> DataFrame:
-    """Page tables in long form: ``row_no``, ``col_idx``, ``column_name`` and ``value``, empty cells included."""
-    others = [name for name in tables.columns if name not in ("column_names", "rows")]
-    rows = tables.select(*others, "column_names", F.posexplode_outer("rows").alias("row_no", "cells"))
-    cells = rows.select("*", F.posexplode("cells").alias("col_idx", "value"))
-    return cells.select(*others, "row_no", "col_idx", F.get("column_names", "col_idx").alias("column_name"), "value")
+def on_one_line(text: Column) -> Column:
+    return F.replace(text, F.lit("\n"), F.lit(" "))
 
 
 def wide_table(cells: DataFrame) -> DataFrame:
@@ -141,6 +145,22 @@ def wide_table(cells: DataFrame) -> DataFrame:
     return wide.orderBy("row_no").drop("row_no").toDF(*(name for _, name in columns))
 
 
+def _usable_name(header: Column, col_idx: Column) -> Column:
+    cleaned = F.substring(strip(on_one_line(header)), 1, MAX_NAME_LENGTH)
+    return F.when(has_text(header), cleaned).otherwise(F.format_string("COL%03d", col_idx))
+
+
+def _distinct_names(names: Column) -> Column:
+    """Of names that are equal ignoring case only the last stays; the others are named by their position."""
+
+    def distinct_name(name: Column, col_idx: Column) -> Column:
+        later = F.slice(names, col_idx + 2, F.array_size(names))
+        repeated = F.exists(later, lambda other: F.lower(other) == F.lower(name))
+        return F.when(repeated, F.format_string("c_%03d", col_idx)).otherwise(name)
+
+    return F.transform(names, distinct_name)
+
+
 def _in_order(item: Column) -> Column:
     return F.sort_array(F.collect_list(item))
 

@@ -15,6 +15,20 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out evenly ahead of work that costs far more than their bytes suggest.
+
+    Adaptive execution would size the tasks by bytes, so their number is fixed here: one per core or, for a
+    large input, one per file that the rows came from.
+    """
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, count_input_files(rows)), *keys)
+
+
+def count_input_files(rows: DataFrame) -> int:
+    """The length of ``inputFiles()`` without fetching each name from the JVM; 0 for a stream."""
+    return 0 if rows.isStreaming else len(rows._jdf.inputFiles())
+
+
 def in_blocks(rows: DataFrame, order: list[str], block_rows: int) -> DataFrame:
     """Add ``block``, an id shared by at most ``block_rows`` rows that are neighbours in the order."""
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tractwise.functions.sphere import EARTH_RADIUS_M, distance_m
 from tractwise.operators.graph import connected_components
-from tractwise.operators.ranking import top_per_group
+from tractwise.operators.lookups import attach
+from tractwise.operators.ranking import first_per_group
 from tractwise.storage.folders import materialize
 
 CROWDED_CELL = 256
@@ -83,11 +84,11 @@ def nearest_within(
 ) -> DataFrame:
     """Each query with the nearest site in range and ``distance_m``, or nulls. The least ``tie_break`` wins."""
     grid = _Grid(2 * radius_m)
-    sites = top_per_group(sites, ["site_lon", "site_lat"], [tie_break], 1, "_rank").drop("_rank")
+    sites = first_per_group(sites, ["site_lon", "site_lat"], [tie_break])
     probes = grid.with_cells_within(queries.select("lon", "lat").distinct(), radius_m)
     pairs = _nearest_candidates(probes, materialize(_filed(sites, grid)), grid, radius_m, crowded)
-    nearest = top_per_group(pairs, ["lon", "lat"], ["distance_m", tie_break], 1, "_rank")
-    return queries.join(nearest.drop("_rank", "cell"), ["lon", "lat"], "left")
+    nearest = first_per_group(pairs, ["lon", "lat"], ["distance_m", tie_break])
+    return attach(queries, nearest.drop("cell"), ["lon", "lat"], "left")
 
 
 def linked_groups(points: DataFrame, radius_m: float, crowded: int = CROWDED_CELL) -> DataFrame:
@@ -102,7 +103,7 @@ def linked_groups(points: DataFrame, radius_m: float, crowded: int = CROWDED_CEL
     probes = grid.with_cells_within(spots, radius_m).where(F.col("cell") > F.col("node"))
     pairs = _nearest_candidates(probes, spots.toDF("site_lon", "site_lat", "cell"), grid, radius_m, crowded)
     components = connected_components(pairs.select("node", "cell").toDF("source", "target").distinct())
-    grouped = points.join(components, "node", "left")
+    grouped = attach(points, components, ["node"], "left")
     return grouped.withColumn("group", F.coalesce("component", "node")).drop("node", "component")
 
 
@@ -121,12 +122,13 @@ def _nearest_candidates(
         full = sites.groupBy(*keys).count().where(F.col("count") > crowded).select(*keys)
         if full.isEmpty():
             break
+        full = materialize(full)
         pairs.append(probes.join(sites.join(full, keys, "left_anti"), keys))
         position = grid.position(F.col("site_lon"), F.col("site_lat"))
         finer = F.array(*(F.floor(axis * 4.0**splits) for axis in position))
         sites = materialize(sites.join(full, keys, "left_semi").withColumn("finer", finer))
         samples = sites.groupBy(*keys, "finer").agg(F.min(F.struct("site_lon", "site_lat")).alias("sample"))
-        sampled = probes.join(samples.select(*keys, "finer", "sample.*"), keys)
+        sampled = attach(probes, samples.select(*keys, "finer", "sample.*"), keys)
         # No site is more than a part's diagonal nearer than that part's sample.
         slack_m = 1.5 * grid.size_m / 4**splits + 1e-6
         best = F.min("distance_m").over(Window.partitionBy("lon", "lat", "cell"))

@@ -8,6 +8,7 @@ pruning, Carmel et al., 2001). The lists give a shortlist, and only that is scor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tractwise.functions.numbers import array_sum
 from tractwise.operators.retrieval import CHUNK, best_matches, dot_with, join_scores, postings, rank_hits
 from tractwise.storage.folders import materialize
 
@@ -26,7 +27,7 @@ def pruned_postings(chunks: DataFrame, kept_share: float = 0.15) -> DataFrame:
     )
     n_entries = F.col("n_entries")
     dropped = F.floor(F.greatest(1 - kept_share * n_chunks / n_entries, F.lit(0.0)) * _QUANTILES).cast("int")
-    dropped_sum = F.aggregate(F.slice("quantiles", 1, dropped), F.lit(0.0), lambda total, weight: total + weight)
+    dropped_sum = array_sum(F.slice("quantiles", 1, dropped))
     usual = dropped_sum / _QUANTILES * n_entries / max((1 - kept_share) * n_chunks, 1)
     cuts = materialize(spreads.select("dimension", F.get("quantiles", dropped).alias("cut"), usual.alias("usual")))
     kept = entries.join(cuts, "dimension").where(F.col("weight") >= F.col("cut"))
@@ -47,6 +48,10 @@ def approximate_matches(chunks: DataFrame, pruned: DataFrame, requests: DataFram
     served = F.zeroifnull("count") >= F.col("max_hits")
 
     wanted = F.map_from_arrays("dimensions", "weights").alias("wanted")
-    pairs = chunks.join(shortlist, CHUNK).join(requests.where(served).select("request_id", "max_hits", wanted), "request_id")
-    hits = rank_hits(pairs.select("request_id", "max_hits", *CHUNK, dot_with(F.col("wanted")).alias("score")), most_hits)
+    pairs = chunks.join(shortlist, CHUNK).join(
+        requests.where(served).select("request_id", "max_hits", wanted), "request_id"
+    )
+    hits = rank_hits(
+        pairs.select("request_id", "max_hits", *CHUNK, dot_with(F.col("wanted")).alias("score")), most_hits
+    )
     return hits.unionByName(best_matches(chunks, requests.where(~served).drop("count")))

@@ -19,13 +19,17 @@ def top_per_group(
     return first_rows(rows, *keys)
 
 
+def first_per_group(rows: DataFrame, keys: list[str], order: list[Column | str]) -> DataFrame:
+    return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")
+
+
 def latest(rows: DataFrame, keys: list[str], version: list[str], **tallies: Column) -> DataFrame:
     """For each key the whole row whose ``version`` columns are greatest, nulls lowest.
 
     ``tallies`` are aggregates over all rows of the key. They replace columns of the same name.
     """
     if not tallies:
-        return top_per_group(rows, keys, [F.desc(name) for name in version], 1, "_rank").drop("_rank")
+        return first_per_group(rows, keys, [F.desc(name) for name in version])
     rest = [name for name in rows.columns if name not in (*keys, *version, *tallies)]
     newest = F.max(F.struct(*version, *rest)).alias("_newest")
     totals = rows.groupBy(*keys).agg(newest, *(tally.alias(name) for name, tally in tallies.items()))

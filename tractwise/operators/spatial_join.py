@@ -5,13 +5,12 @@ river across a state nor a city block makes many rows or crowds a cell. A spot t
 of the rows is an ordinary skewed join key, which adaptive execution splits.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tractwise.functions.plane import box_of, boxes_meet, covers, edges_of
-from tractwise.operators.ranking import top_per_group
+from tractwise.concurrency import run_together
+from tractwise.functions.plane import box_of, boxes_meet, covers, edges_between, edges_of
+from tractwise.operators.ranking import first_per_group
 from tractwise.storage.folders import materialize
 
 # The cells of level n are 4 ** n degrees wide. The finest are about 1.7 m.
@@ -20,8 +19,8 @@ _FINEST_LEVEL = -8
 
 def polygon_parts(shapes: DataFrame) -> DataFrame:
     """Replace ``polygons`` by one row per polygon with its ``edges`` and its bounding ``box``."""
-    parts = shapes.withColumn("polygon", F.explode_outer("polygons")).where(F.array_size("polygon") > 0)
-    outline = {"edges": edges_of(F.col("polygon")), "box": box_of(F.flatten("polygon"))}
+    parts = shapes.withColumn("polygon", F.explode_outer("polygons")).where("size(flatten(polygon)) > 0")
+    outline = {"edges": edges_of("polygon"), "box": box_of("flatten(polygon)")}
     return parts.withColumns(outline).drop("polygons", "polygon")
 
 
@@ -29,12 +28,9 @@ class PolygonIndex:
     """Shapes ``(shape_id, polygons)`` filed by grid cell once, for any number of point lookups."""
 
     def __init__(self, shapes: DataFrame):
-        parts = polygon_parts(shapes).withColumn("level", _level(F.col("box")))
-        cells = parts.withColumn("cell", F.explode(_cells(F.col("box"), F.col("level"))))
-        # A ray cast eastwards from a point only meets the edges at its own latitude.
-        height, row = _cell_size(F.col("level")), F.col("cell.y")
-        in_row = F.filter("edges", lambda edge: (edge.y2 >= row * height) & (edge.y1 <= row * height + height))
-        self._cells = materialize(cells.select("cell", "shape_id", "box", in_row.alias("edges")))
+        cells = _with_cells(_with_level(polygon_parts(shapes)))
+        edges = edges_between("edges", "cell.y * cell_size", "(cell.y + 1) * cell_size")
+        self._cells = materialize(cells.select("cell", "shape_id", "box", edges.alias("edges")))
         self._levels = _levels_in_use(self._cells.select("cell.level"))
 
     def locate(self, points: DataFrame, keys: list[str]) -> DataFrame:
@@ -42,55 +38,50 @@ class PolygonIndex:
 
         Borders belong to a shape and holes don't. ``keys`` must identify the rows.
         """
-        lon, lat, box = F.col("lon"), F.col("lat"), F.col("box")
-        cells = [_cell(F.lit(level), lon, lat) for level in self._levels or [0]]
-        inside = lon.between(box.west, box.east) & lat.between(box.south, box.north)
-        matches = points.withColumn("probe", F.explode(F.array(*cells))).join(
-            self._cells, (F.col("probe") == F.col("cell")) & inside & covers(F.col("edges"), lon, lat), "left"
-        )
-        matches = matches.select(*points.columns, "shape_id")
-        return top_per_group(matches, keys, [F.asc_nulls_last("shape_id")], 1, "_rank").drop("_rank")
+        probes = F.explode(F.array(*(_cell(str(level), "lon", "lat") for level in self._levels or [0])))
+        near = F.expr("probe = cell AND lon >= box.west AND lon <= box.east AND lat >= box.south AND lat <= box.north")
+        matches = points.withColumn("probe", probes).join(self._cells, near & covers("edges", "lon", "lat"), "left")
+        return first_per_group(matches.select(*points.columns, "shape_id"), keys, [F.asc_nulls_last("shape_id")])
 
 
-def box_join(
-    left: DataFrame, right: DataFrame, condition: Callable[[Column, Column], Column] | None = None
-) -> DataFrame:
-    """Each pair of rows whose ``box`` columns meet, once, as the structs ``left`` and ``right``.
+def box_join(left: DataFrame, right: DataFrame, condition: Column | None = None) -> DataFrame:
+    """Each pair of rows whose ``box`` columns meet, once, as the structs ``a`` and ``b``.
 
     ``condition`` is an exact test on such a pair; it runs only after the boxes have matched. A pair meets
     on the grid of its larger member, which is the host there while the smaller one visits.
     """
-    left, right = (materialize(rows.withColumn("level", _level(F.col("box")))) for rows in (left, right))
-    left_levels, right_levels = _levels_in_use(left), _levels_in_use(right)
-    meetings = [(a, b, max(a, b), a > b) for a in left_levels for b in right_levels]
-    left = _filed(left, "left", {(own, level, left_hosts) for own, _, level, left_hosts in meetings})
-    right = _filed(right, "right", {(own, level, left_hosts) for _, own, level, left_hosts in meetings})
 
-    a, b, cell = F.col("left.box"), F.col("right.box"), F.col("left_cell")
-    same_cell = (cell == F.col("right_cell")) & (F.col("left_role") == F.col("right_role"))
+    def graded(rows: DataFrame) -> tuple[DataFrame, list[int]]:
+        rows = materialize(_with_level(rows))
+        return rows, _levels_in_use(rows)
+
+    (left, left_levels), (right, right_levels) = run_together(
+        left.sparkSession, [lambda: graded(left), lambda: graded(right)]
+    )
+    meetings = [(a, b, max(a, b), a > b) for a in left_levels for b in right_levels]
+    left = _filed(left, "a", {(own, level, left_hosts) for own, _, level, left_hosts in meetings})
+    right = _filed(right, "b", {(own, level, left_hosts) for _, own, level, left_hosts in meetings})
     # Of all the cells that two boxes share, only the one with the corner of their overlap reports them.
-    corner = _cell(cell.level, F.greatest(a.west, b.west), F.greatest(a.south, b.south))
-    matched = same_cell & boxes_meet(a, b) & (corner == cell)
-    if condition:
-        matched &= condition(F.col("left"), F.col("right"))
-    return left.join(right, matched).select("left", "right")
+    corner = _cell("a_cell.level", "greatest(a.box.west, b.box.west)", "greatest(a.box.south, b.box.south)")
+    matched = F.expr("a_cell = b_cell AND a_role = b_role") & boxes_meet("a.box", "b.box") & (corner == F.col("a_cell"))
+    return left.join(right, matched if condition is None else matched & condition).select("a", "b")
 
 
 def _filed(rows: DataFrame, side: str, meetings: set[tuple[int, int, bool]]) -> DataFrame:
     """The rows in the cells of each grid on which rows of their own level can meet the other side."""
     listed = ", ".join(f"struct({own}, {level}, {role})" for own, level, role in sorted(meetings))
     all_meetings = F.expr(f"array({listed})").cast("array<struct<own: int, level: int, role: boolean>>")
-    visits = rows.withColumn("meeting", F.explode(all_meetings)).where(F.col("meeting.own") == F.col("level"))
-    return visits.select(
-        F.struct(*rows.columns).alias(side),
+    visits = rows.withColumn("meeting", F.explode(all_meetings)).where("meeting.own = level")
+    return _with_cells(visits.withColumn("level", F.col("meeting.level"))).select(
+        F.struct(*rows.drop("level").columns).alias(side),
         F.col("meeting.role").alias(f"{side}_role"),
-        F.explode(_cells(F.col("box"), F.col("meeting.level"))).alias(f"{side}_cell"),
+        F.col("cell").alias(f"{side}_cell"),
     )
 
 
-def _level(box: Column) -> Column:
-    extent = F.greatest(box.east - box.west, box.north - box.south)
-    return F.greatest(F.ceil(F.log2(extent / 4) / 2), F.lit(_FINEST_LEVEL)).cast("int")
+def _with_level(rows: DataFrame) -> DataFrame:
+    extent = "greatest(box.east - box.west, box.north - box.south)"
+    return rows.withColumn("level", F.expr(f"int(greatest(ceil(log2({extent} / 4) / 2), {_FINEST_LEVEL}))"))
 
 
 def _levels_in_use(rows: DataFrame) -> list[int]:
@@ -98,20 +89,15 @@ def _levels_in_use(rows: DataFrame) -> list[int]:
     return sorted(row.level for row in rows.select("level").distinct().collect())
 
 
-def _cell_size(level: Column) -> Column:
-    return F.pow(4.0, level)
-
-
-def _cell(level: Column, x: Column, y: Column) -> Column:
-    size = _cell_size(level)
-    return F.struct(level.alias("level"), F.floor(x / size).alias("x"), F.floor(y / size).alias("y"))
-
-
-def _cells(box: Column, level: Column) -> Column:
-    first, last = _cell(level, box.west, box.south), _cell(level, box.east, box.north)
+def _with_cells(rows: DataFrame) -> DataFrame:
+    """One row per ``cell`` of the row's ``level`` that its ``box`` reaches."""
+    return (
+        rows.selectExpr("*", "pow(4, level) AS cell_size")
+        .selectExpr("*", "explode(sequence(floor(box.south / cell_size), floor(box.north / cell_size))) AS cell_y")
+        .selectExpr("*", "explode(sequence(floor(box.west / cell_size), floor(box.east / cell_size))) AS cell_x")
+        .selectExpr("*", "struct(level, cell_x AS x, cell_y AS y) AS cell")
+    )
 
-    def column_of_cells(x: Column) -> Column:
-        rows = F.sequence(first.y, last.y)
-        return F.transform(rows, lambda y: F.struct(level.alias("level"), x.alias("x"), y.alias("y")))
 
-    return F.flatten(F.transform(F.sequence(first.x, last.x), column_of_cells))
+def _cell(level: str, x: str, y: str) -> Column:
+    return F.expr(f"struct({level} AS level, floor({x} / pow(4, {level})) AS x, floor({y} / pow(4, {level})) AS y)")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tractwise.functions.documents import json_positions
 from tractwise.functions.plane import box_of, centre_of, is_located, ring_of
+from tractwise.jobs import job
 from tractwise.operators.partitioning import in_batches
 from tractwise.operators.ranking import latest
 from tractwise.plans.features import FEATURE_VERSION, Attribute, FeatureDataset, load_logged_features, page_log
@@ -13,12 +14,11 @@ from tractwise.storage.warehouse import Warehouse
 
 
 def _with_centre(features: DataFrame) -> DataFrame:
-    points = F.col("points")
     return (
         features.withColumn("rings", F.try_variant_get("geometry", "$.rings", "variant"))
         .withColumn("points", ring_of(F.flatten(json_positions(F.col("rings"), 2))))
-        .withColumn("box", F.when(is_located(points), box_of(points)))
-        .withColumns(centre_of(F.col("box")))
+        .withColumn("box", F.when(is_located(F.col("points")), box_of("points")))
+        .withColumns(centre_of("box"))
         .drop("rings", "points", "box")
     )
 
@@ -40,6 +40,7 @@ BUILDINGS = FeatureDataset(
 )
 
 
+@job
 def building_damage(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, transport: PageTransport | None = None
 ) -> DataFrame:
@@ -56,6 +57,7 @@ def current_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest(building_versions(page_log(spark, data_dir)), ["id"], FEATURE_VERSION)
 
 
+@job
 def building_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
     """Upsert every logged damage page into one current row per building, and mark changed verdicts.
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tractwise.concurrency import run_together
 from tractwise.functions.numbers import percent
+from tractwise.jobs import job
+from tractwise.operators.lookups import attach
 from tractwise.operators.proximity import linked_groups, nearest_within
 from tractwise.operators.ranking import top_per_group
 from tractwise.plans.buildings import current_buildings
@@ -30,11 +32,13 @@ def damage_per_tract(buildings: DataFrame, tracts: TractLocator) -> DataFrame:
     )
 
 
+@job
 def damage_by_tract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every assessed building in its tract by its centre, and measure the damage per tract."""
     return damage_per_tract(current_buildings(spark, data_dir), TractLocator(tract_shapes(spark, data_dir)))
 
 
+@job
 def damage_grid(spark: SparkSession, data_dir: str, cells_per_degree: Sequence[int] = (16, 128, 1024)) -> DataFrame:
     """Assessed and damaged buildings per map cell at several zoom levels, for a heat map."""
     zoom = F.col("cells_per_degree")
@@ -51,16 +55,18 @@ def damage_grid(spark: SparkSession, data_dir: str, cells_per_degree: Sequence[i
     )
 
 
+@job
 def damage_clusters(spark: SparkSession, data_dir: str, link_m: float = 50) -> DataFrame:
     """Connected areas of damaged buildings for recovery crews, each named after its smallest building id."""
     damaged = materialize(current_buildings(spark, data_dir).where(is_damaged()).select("id", "lon", "lat").dropna())
     members = linked_groups(damaged, link_m)
-    clusters = members.groupBy("group").agg(F.min("id").alias("first_id"), F.count("*").alias("size"))
-    return members.join(clusters, "group", "left").select(
+    clusters = members.dropna().groupBy("group").agg(F.min("id").alias("first_id"), F.count("*").alias("size"))
+    return attach(members, clusters, ["group"], "left").select(
         "id", F.coalesce("first_id", "id").alias("cluster_id"), F.coalesce("size", F.lit(1)).alias("cluster_size")
     )
 
 
+@job
 def nearest_storm_point(spark: SparkSession, data_dir: str, radius_m: float = 100) -> DataFrame:
     """Each building with the nearest point rated on the ground, to compare the two kinds of assessment."""
     site = ["point_id", "ef_rating", F.col("lon").alias("site_lon"), F.col("lat").alias("site_lat")]
@@ -75,13 +81,16 @@ def nearest_storm_point(spark: SparkSession, data_dir: str, radius_m: float = 10
     return nearest.select("id", "damaged", "point_id", "ef_rating", "distance_m")
 
 
+@job
 def damage_inspection_sample(spark: SparkSession, data_dir: str, per_stratum: int = 20, seed: int = 0) -> DataFrame:
     """A random sample of buildings per service and verdict, weighted to stand for all of them.
 
     The draw is a hash of the building's id and the seed, so it is the same on any cluster.
     """
     stratum = ["service_url", "damaged"]
-    buildings = materialize(current_buildings(spark, data_dir).where(F.col("damaged").isin(0, 1)).select("id", *stratum))
+    buildings = materialize(
+        current_buildings(spark, data_dir).where(F.col("damaged").isin(0, 1)).select("id", *stratum)
+    )
     drawn = top_per_group(buildings, stratum, [F.xxhash64(F.lit(seed), "id"), "id"], per_stratum)
     size = F.col("stratum_size")
     return drawn.join(buildings.groupBy(*stratum).agg(F.count("*").alias("stratum_size")), stratum).select(

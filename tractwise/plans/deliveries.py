@@ -8,9 +8,10 @@ is tried again by the next run, in case it has been repaired.
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tractwise.operators.lookups import KeySet
 from tractwise.operators.partitioning import in_batches, spread
 from tractwise.operators.ranking import latest
 from tractwise.sources.delimited import BAD, GOOD, UNREADABLE, CsvFormat, read_lines
@@ -54,22 +55,23 @@ class CheckedFiles:
 
     def __init__(self, dataset: CsvDataset, files: DataFrame):
         self._lines = materialize(dataset.lines(files)).withColumn("delivery", delivery_of(F.col("relative_path")))
-        faults = self._lines.where(F.col("status").isin(BAD, UNREADABLE))
-        self._aborted = materialize(faults.select("delivery", F.lit(True).alias("load_aborts")).distinct())
+        self._aborted = KeySet(self._lines.where(F.col("status").isin(BAD, UNREADABLE)).select("delivery"))
 
     def records(self) -> DataFrame:
         """``(relative_path, modified_at, *fields)`` for the records of the deliveries that load."""
-        good = self._lines.where(F.col("status") == GOOD)
-        return good.join(self._aborted, "delivery", "left_anti").drop("delivery", "line_no", "status")
+        return self._aborted.exclude(self._lines.where(F.col("status") == GOOD)).drop("delivery", "line_no", "status")
 
     def report(self) -> DataFrame:
         """``file_findings`` with ``load_aborts`` for each file."""
         files = file_findings(self._lines).withColumn("delivery", delivery_of(F.col("relative_path")))
-        return files.join(self._aborted, "delivery", "left").drop("delivery").fillna({"load_aborts": False})
+        return self._aborted.mark(files, "load_aborts").drop("delivery")
 
 
-def file_findings(lines: DataFrame) -> DataFrame:
-    """Per file: whether it is ``readable`` and, if so, ``n_records``, ``n_bad`` and ``first_bad_line``."""
+def file_findings(lines: DataFrame, *more: Column) -> DataFrame:
+    """Per file: whether it is ``readable`` and, if so, ``n_records``, ``n_bad`` and ``first_bad_line``.
+
+    ``more`` are further aggregates over the file's lines.
+    """
     status = F.col("status")
     readable = ~F.bool_or(status == UNREADABLE)
     return lines.groupBy("relative_path").agg(
@@ -77,9 +79,15 @@ def file_findings(lines: DataFrame) -> DataFrame:
         F.when(readable, F.count_if(status.isin(GOOD, BAD))).alias("n_records"),
         F.when(readable, F.count_if(status == BAD)).alias("n_bad"),
         F.when(readable, F.min(F.when(status == BAD, F.col("line_no")))).alias("first_bad_line"),
+        *more,
     )
 
 
+def is_faulty() -> Column:
+    """Whether a file's findings keep it from being loaded."""
+    return ~F.col("readable") | (F.col("n_bad") > 0)
+
+
 def staged_records(spark: SparkSession, data_dir: str, dataset: CsvDataset) -> DataFrame:
     """The records that a load would add, read straight from the archive of the landing folder."""
     return CheckedFiles(dataset, read_input(spark, data_dir, "staged_files")).records()
@@ -108,7 +116,9 @@ def current_records(records: DataFrame, dataset: CsvDataset) -> DataFrame:
     The newest file wins, then the greatest path, then the greatest record of that file.
     """
     keyed = records.where(F.col(dataset.key).isNotNull())
-    return latest(keyed, [dataset.key], _FILE_VERSION, n_files=F.count_distinct("relative_path"), n_records=F.count("*"))
+    return latest(
+        keyed, [dataset.key], _FILE_VERSION, n_files=F.count_distinct("relative_path"), n_records=F.count("*")
+    )
 
 
 def current_table(dataset: CsvDataset, warehouse: Warehouse) -> MergedTable:
@@ -125,7 +135,9 @@ def merge_deliveries(dataset: CsvDataset, files: DataFrame, warehouse: Warehouse
     _load(checked, table, log, lambda records: table.upsert(current_records(records, dataset)))
 
 
-def merge_staged(spark: SparkSession, data_dir: str, output_dir: str | None, dataset: CsvDataset, batches: int) -> DataFrame:
+def merge_staged(
+    spark: SparkSession, data_dir: str, output_dir: str | None, dataset: CsvDataset, batches: int
+) -> DataFrame:
     """Upsert all archived deliveries, a batch at a time, and return the table of current records."""
     warehouse = Warehouse(spark, output_dir)
     for files in in_batches(read_input(spark, data_dir, "staged_files"), delivery_of(F.col("relative_path")), batches):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tractwise.functions.documents import features_of, json_text, parse_document
 from tractwise.functions.evaluation import all_once
-from tractwise.functions.numbers import is_number, is_refused, parse_as
+from tractwise.functions.numbers import any_refused, is_number, parse_as
 from tractwise.operators.partitioning import spread
 from tractwise.sources.feature_service import PageTransport, RecordedPages, land_pages, read_landed_pages
 from tractwise.sources.inputs import read_input
@@ -24,6 +24,11 @@ class Attribute(NamedTuple):
     column: str
     data_type: str
 
+    @property
+    def text(self) -> str:
+        """Where the attribute's raw value is found in an exploded feature."""
+        return f"feature.attributes.`{self.source}`"
+
 
 @dataclass(frozen=True)
 class FeatureDataset:
@@ -47,8 +52,8 @@ class FeatureDataset:
 
     def features(self, pages: DataFrame) -> DataFrame:
         """The features whose attributes all fit their columns, with ``pos``, ``geometry_data`` and position."""
-        any_refused = F.array_contains(F.array(*map(_is_refused, self._numeric)), True)
-        accepted = self._typed(pages).where(~any_refused).withColumn("geometry", F.col("feature.geometry"))
+        refused = any_refused({attribute.column: attribute.text for attribute in self._numeric})
+        accepted = self._typed(pages).where(~refused).withColumn("geometry", F.col("feature.geometry"))
         located = self.with_position(accepted.withColumn("geometry_data", json_text(F.col("geometry"))))
         return located.drop("feature", "geometry")
 
@@ -56,8 +61,9 @@ class FeatureDataset:
         """``(pos, attribute, value, reason)`` for each value that keeps its feature out of ``features``."""
 
         def refusal(attribute: Attribute) -> Column:
-            reason = F.when(is_number(_text(attribute)), "too_large").otherwise("not_a_number")
-            return F.when(_is_refused(attribute), F.struct(F.lit(attribute.source), _text(attribute).alias("text"), reason))
+            reason = F.when(is_number(attribute.text), "too_large").otherwise("not_a_number")
+            found = F.struct(F.lit(attribute.source), F.col(attribute.text).alias("text"), reason)
+            return F.when(any_refused({attribute.column: attribute.text}), found)
 
         refusals = F.inline(F.array_compact(F.array(*map(refusal, self._numeric))))
         kept = pages.drop("document").columns
@@ -70,15 +76,21 @@ class FeatureDataset:
     def _typed(self, pages: DataFrame) -> DataFrame:
         texts = ", ".join(f"`{attribute.source}`: string" for attribute in self.attributes)
         features = features_of(F.col("document"), f"struct<attributes: struct<{texts}>, geometry: variant>")
-        values = {attribute.column: parse_as(_text(attribute), attribute.data_type) for attribute in self.attributes}
-        return pages.select("*", F.posexplode(features).alias("pos", "feature")).drop("document").select("*", all_once(values))
+        values = {attribute.column: parse_as(attribute.text, attribute.data_type) for attribute in self.attributes}
+        return (
+            pages.select("*", F.posexplode(features).alias("pos", "feature"))
+            .drop("document")
+            .select("*", all_once(values))
+        )
 
 
 def page_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_input(spark, data_dir, "feature_pages"))
 
 
-def load_features(dataset: FeatureDataset, services: DataFrame, transport: PageTransport, warehouse: Warehouse) -> DataFrame:
+def load_features(
+    dataset: FeatureDataset, services: DataFrame, transport: PageTransport, warehouse: Warehouse
+) -> DataFrame:
     """Fetch the dataset's services and rebuild its tables from the landed pages. Returns the typed table.
 
     The tables are ``<name>_raw`` with one document per page, ``<name>_results`` and ``<name>_quarantine``.
@@ -87,7 +99,9 @@ def load_features(dataset: FeatureDataset, services: DataFrame, transport: PageT
     requests = land_pages(services.where(F.col("dataset") == dataset.name), transport, store)
     fetched = {f"{dataset.name}_requests": requests, f"{dataset.name}_raw": read_landed_pages(requests, store)}
     pages = warehouse.replace_all(**fetched)[f"{dataset.name}_raw"]
-    typed = dataset.features(pages).select("fetch_id", "pos", "service_url", *dataset.columns, "geometry_data", "lon", "lat")
+    typed = dataset.features(pages).select(
+        "fetch_id", "pos", "service_url", *dataset.columns, "geometry_data", "lon", "lat"
+    )
     tables = {f"{dataset.name}_results": typed, f"{dataset.name}_quarantine": dataset.refusals(pages)}
     return warehouse.replace_all(**tables)[f"{dataset.name}_results"]
 
@@ -98,11 +112,3 @@ def load_logged_features(
     """``load_features`` for the services in the log, answered by the log unless a transport is given."""
     services = read_input(spark, data_dir, "feature_pages")
     return load_features(dataset, services, transport or RecordedPages(spread(services)), Warehouse(spark, output_dir))
-
-
-def _text(attribute: Attribute) -> Column:
-    return F.col(f"feature.attributes.`{attribute.source}`")
-
-
-def _is_refused(attribute: Attribute) -> Column:
-    return is_refused(_text(attribute), F.col(attribute.column))

@@ -1,14 +1,15 @@
 """Flood hazard areas from zipped shapefiles, and what lies in them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.concurrency import run_together
-from tractwise.functions.plane import borders_meet, box_of, covers, edges_of
+from tractwise.functions.plane import box_of, edges_of, polygons_meet
 from tractwise.functions.sphere import area_km2
 from tractwise.functions.wkb import polygons_from_wkb
+from tractwise.jobs import job
 from tractwise.operators.overlay import covered_shares
-from tractwise.operators.partitioning import spread
+from tractwise.operators.partitioning import spread, spread_by
 from tractwise.operators.spatial_join import box_join, polygon_parts
 from tractwise.plans.buildings import current_buildings, footprints
 from tractwise.plans.geography import tract_shapes
@@ -31,63 +32,104 @@ def load_flood_zones(landing: FileStore, warehouse: Warehouse, layer: str = HAZA
 
     It also registers ``read_shapefile(path, layer)``, through which SQL can look into any of the archives.
     """
-    register_shapefile_reader(warehouse.spark, landing)
+    register_shapefile_reader(warehouse.spark)
     archives = list_files(warehouse.spark, landing).where(path_matches(ARCHIVE_PATTERN)).select("relative_path")
     records, errors = read_layer(read_files(archives, landing), layer)
     return warehouse.replace_all(flood_zones=_with_zone_columns(records), flood_zone_errors=errors)["flood_zones"]
 
 
-def flood_zones_load(spark: SparkSession, data_dir: str, output_dir: str | None = None, layer: str = HAZARD_LAYER) -> DataFrame:
+@job
+def flood_zones_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, layer: str = HAZARD_LAYER
+) -> DataFrame:
     """Load the flood hazard layer of every archive in the landing folder: geometries and attributes."""
     warehouse = Warehouse(spark, output_dir)
-    write_files(_archives(spark, data_dir), warehouse.files("landing"))
+    write_files(spread(_archives(spark, data_dir)), warehouse.files("landing"))
     zones = load_flood_zones(warehouse.files("landing"), warehouse, layer)
     return zones.withColumn("wkb", F.hex("wkb")).withColumnRenamed("wkb", "wkb_hex")
 
 
+@job
+def flood_archive_inventory(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, layer: str = HAZARD_LAYER
+) -> DataFrame:
+    """What each landed archive holds, read through the SQL table function without loading anything.
+
+    An archive that is unreadable or lacks the layer has an ``error`` and no counts.
+    """
+    landing = Warehouse(spark, output_dir).files("landing")
+    write_files(spread(_archives(spark, data_dir)), landing)
+    register_shapefile_reader(spark)
+    records = spark.sql(
+        "SELECT * FROM {archives} LEFT JOIN LATERAL read_shapefile(file_url, {layer})",
+        archives=spread_by(list_files(spark, landing).where(path_matches(ARCHIVE_PATTERN)), "relative_path"),
+        layer=layer,
+    )
+    counted = {
+        "n_areas": F.col("wkb").isNotNull(),
+        "n_multipart": F.array_size(polygons_from_wkb(F.col("wkb"))) > 1,
+        "n_high_hazard": F.get_json_object("properties", "$.SFHA_TF") == HIGH_HAZARD,
+    }
+    counts = (F.when(F.count("error") == 0, F.count_if(name)).alias(name) for name in counted)
+    return records.withColumns(counted).groupBy("relative_path", "size_bytes").agg(
+        *counts, F.min("error").alias("error")
+    )
+
+
 def staged_flood_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The areas that a load would store, with their ``polygons``, read straight from the archive table."""
     records, _ = read_layer(_archives(spark, data_dir), HAZARD_LAYER)
     return _with_zone_columns(records).withColumn("polygons", polygons_from_wkb(F.col("wkb")))
 
 
+@job
 def flood_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of flood hazard areas per zone and subtype."""
     return staged_flood_zones(spark, data_dir).groupBy("fld_zone", "zone_subty").agg(F.count("*").alias("row_count"))
 
 
+@job
 def flood_zone_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mapped square kilometres of each flood zone. Overlapping areas each count in full."""
-    areas = staged_flood_zones(spark, data_dir).select("fld_zone", area_km2(F.col("polygons")).alias("km2"))
+    areas = staged_flood_zones(spark, data_dir).select("fld_zone", area_km2("polygons").alias("km2"))
     return areas.groupBy("fld_zone").agg(
         F.count("*").alias("n_areas"), F.sum("km2").alias("total_km2"), F.max("km2").alias("largest_km2")
     )
 
 
+@job
 def buildings_in_flood_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buildings whose footprint shares any point with a flood hazard area, and the zones they meet."""
     buildings = polygon_parts(footprints(current_buildings(spark, data_dir)).select("id", "damaged", "polygons"))
     zones = staged_flood_zones(spark, data_dir)
     areas = polygon_parts(zones.select("relative_path", "record_no", "fld_zone", "sfha_tf", "polygons"))
-    record = F.struct("right.relative_path", "right.record_no")
+    record = F.struct("b.relative_path", "b.record_no")
     return (
-        box_join(buildings, areas, _shapes_meet)
-        .groupBy("left.id", "left.damaged")
+        box_join(buildings, areas, polygons_meet("a", "b"))
+        .groupBy("a.id", "a.damaged")
         .agg(
             F.count_distinct(record).alias("n_areas"),
-            F.array_join(F.sort_array(F.collect_set("right.fld_zone")), ",").alias("zones"),
-            F.bool_or(F.col("right.sfha_tf").eqNullSafe(HIGH_HAZARD)).alias("high_hazard"),
+            F.array_join(F.sort_array(F.collect_set("b.fld_zone")), ",").alias("zones"),
+            F.bool_or(F.col("b.sfha_tf").eqNullSafe(HIGH_HAZARD)).alias("high_hazard"),
         )
     )
 
 
+@job
 def tract_flood_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the share of each tract's area that lies in any high-hazard flood area."""
-    rings = F.flatten("polygons")
-    outline = F.col("geo_id").alias("shape_id"), edges_of(rings).alias("edges"), box_of(F.flatten(rings)).alias("box")
+    rings = "flatten(polygons)"
+    outline = (
+        F.col("geo_id").alias("shape_id"),
+        edges_of(rings).alias("edges"),
+        box_of(f"flatten({rings})").alias("box"),
+    )
     tracts, zones = run_together(
         spark,
-        [lambda: materialize(tract_shapes(spark, data_dir).select(*outline)), lambda: staged_flood_zones(spark, data_dir)],
+        [
+            lambda: materialize(tract_shapes(spark, data_dir).select(*outline)),
+            lambda: staged_flood_zones(spark, data_dir),
+        ],
     )
     hazards = zones.where(F.col("sfha_tf") == HIGH_HAZARD).select("wkb").distinct()
     shares = covered_shares(tracts, polygon_parts(hazards.select(polygons_from_wkb(F.col("wkb")).alias("polygons"))))
@@ -97,23 +139,9 @@ def tract_flood_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_input(spark, data_dir, "staged_files")).where(path_matches(ARCHIVE_PATTERN))
+    return read_input(spark, data_dir, "staged_files").where(path_matches(ARCHIVE_PATTERN))
 
 
 def _with_zone_columns(records: DataFrame) -> DataFrame:
     attributes = F.json_tuple("properties", *ZONE_ATTRIBUTES).alias(*map(str.lower, ZONE_ATTRIBUTES))
     return records.select("relative_path", "record_no", "wkb", attributes, F.col("properties").alias("raw_metadata"))
-
-
-def _shapes_meet(building: Column, area: Column) -> Column:
-    """Unless their borders meet, two polygons share a point only if one holds any corner of the other."""
-
-    def holds_corner(outer: Column, inner: Column) -> Column:
-        corner = F.get(inner.edges, 0)
-        return covers(outer.edges, corner.x1, corner.y1)
-
-    return (
-        holds_corner(area, building)
-        | holds_corner(building, area)
-        | borders_meet(area.edges, building.edges, building.box)
-    )

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.functions.places import BLOCK_GROUP_DIGITS, COUNTY_DIGITS, STATE_DIGITS, TRACT_DIGITS, is_code, place_id
+from tractwise.jobs import job
 from tractwise.plans.deliveries import CsvDataset, current_records, load_staged, merge_staged, staged_records
 from tractwise.plans.geography import GEOJSON_BOUNDARY
 from tractwise.sources.delimited import CsvFormat
@@ -40,11 +41,13 @@ FLOODPLAIN = CsvDataset(
 _AREA_DIGITS = {"tract": TRACT_DIGITS, "county": COUNTY_DIGITS, "state": STATE_DIGITS, "all": 0}
 
 
+@job
 def floodplain_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the floodplain files of the landing folder, markers unchanged. A bad record aborts its delivery."""
     return load_staged(spark, data_dir, output_dir, FLOODPLAIN)
 
 
+@job
 def floodplain_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
     """Enforce the table's key: one current row per block group, with the number of rows it replaced."""
     current = merge_staged(spark, data_dir, output_dir, FLOODPLAIN, batches)
@@ -52,6 +55,7 @@ def floodplain_merge(spark: SparkSession, data_dir: str, output_dir: str | None
     return current.select(*FLOODPLAIN.columns, "relative_path", (F.col("n_records") - 1).alias("n_replaced"))
 
 
+@job
 def floodplain_with_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loaded block group with the GeoJSON boundary of its tract, sorted by block group."""
     records = staged_records(spark, data_dir, FLOODPLAIN).select(*FLOODPLAIN.columns)
@@ -73,6 +77,7 @@ def tract_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def flood_exposure_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """People and land in floodplains per tract, county, state and in all."""
     tracts = tract_exposure(spark, data_dir)

@@ -11,9 +11,10 @@ from tractwise.functions.evaluation import once
 from tractwise.functions.places import COUNTY_DIGITS, code_of, is_tract
 from tractwise.functions.plane import box_of, is_located, ring_of
 from tractwise.functions.wkb import wkb_from_geojson
+from tractwise.jobs import job
 from tractwise.operators.graph import transitive_closure
 from tractwise.operators.partitioning import spread
-from tractwise.operators.ranking import top_per_group
+from tractwise.operators.ranking import first_per_group
 from tractwise.operators.spatial_join import PolygonIndex
 from tractwise.sources.inputs import read_input
 from tractwise.storage.warehouse import Warehouse
@@ -28,6 +29,7 @@ GEOJSON_BOUNDARY = "coordinates_geojson"
 NO_TRACT = "none"
 
 
+@job
 def place_lookup(spark: SparkSession, data_dir: str, name: str = "St. Varren") -> DataFrame:
     """The places whose name contains ``name``, ignoring case."""
     return read_input(spark, data_dir, "geography_index").where(F.lower("geo_name").contains(name.lower()))
@@ -38,6 +40,7 @@ def copy_table(spark: SparkSession, data_dir: str, output_dir: str | None, table
     return Warehouse(spark, output_dir).table(table).replace(read_input(spark, data_dir, table))
 
 
+@job
 def geography_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Copy the geography tables, and count the rows and places of each kind in the copies."""
     root = Warehouse(spark, output_dir).root
@@ -77,7 +80,7 @@ def read_boundaries(characteristics: DataFrame) -> DataFrame:
         .select("geo_id", "value", kind, once(polygons).alias("polygons"))
         .where((F.array_size("polygons") > 0) & valid)
     )
-    return top_per_group(shapes, ["geo_id"], ["value"], 1).drop("rank")
+    return first_per_group(shapes, ["geo_id"], ["value"])
 
 
 def tract_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,24 +101,25 @@ class TractLocator:
         return located.select(*points.columns, F.coalesce("shape_id", F.lit(NO_TRACT)).alias("geo_id"))
 
 
+@job
 def boundary_geometries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place's valid boundary as well-known binary, with its size and bounding box."""
     shapes = read_boundaries(spread(read_input(spark, data_dir, "geography_characteristics")))
-    rings = F.flatten("polygons")
-    box = box_of(F.flatten(rings))
-    return shapes.select(
+    shapes = shapes.withColumn("rings", F.flatten("polygons")).withColumn("points", F.flatten("rings"))
+    return shapes.withColumn("box", box_of("points")).select(
         "geo_id",
         "geometry_type",
         F.hex(wkb_from_geojson(F.col("value"))).alias("wkb_hex"),
-        F.array_size(rings).alias("n_rings"),
-        F.array_size(F.flatten(rings)).alias("n_points"),
-        box.west.alias("min_lon"),
-        box.south.alias("min_lat"),
-        box.east.alias("max_lon"),
-        box.north.alias("max_lat"),
+        F.array_size("rings").alias("n_rings"),
+        F.array_size("points").alias("n_points"),
+        F.col("box.west").alias("min_lon"),
+        F.col("box.south").alias("min_lat"),
+        F.col("box.east").alias("max_lon"),
+        F.col("box.north").alias("max_lat"),
     )
 
 
+@job
 def tract_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of tracts whose boundaries have a position in common. A shared corner is enough."""
     positions = F.inline(F.flatten(F.flatten("polygons")))
@@ -130,6 +134,7 @@ def tract_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def geography_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every place with each place that contains it, however indirectly, and the fewest steps between them."""
     relationships = read_input(spark, data_dir, "geography_relationships")

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tractwise.concurrency import run_together
 from tractwise.functions.places import BLOCK_GROUP_NAMESPACE, place_id
+from tractwise.jobs import job
+from tractwise.operators.lookups import attach
 from tractwise.operators.partitioning import spread
-from tractwise.plans.deliveries import file_findings, staged_records
+from tractwise.plans.deliveries import file_findings, is_faulty, staged_records
 from tractwise.plans.floodplain import FLOODPLAIN
 from tractwise.plans.life import LIFE_EXPECTANCY, LIFE_TABLES
 from tractwise.plans.needs import NEIGHBORHOOD_NEEDS
@@ -25,7 +27,10 @@ CSV_LOADS = {
 }
 
 
-def stage_listing(spark: SparkSession, data_dir: str, output_dir: str | None = None, pattern: str = ".*A.CSV.*") -> DataFrame:
+@job
+def stage_listing(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pattern: str = ".*A.CSV.*"
+) -> DataFrame:
     """Restore the landing folder from its archive, list it, and mark the paths that match a pattern.
 
     Object stores stamp a restored file with the time of the upload, so ``modified_at`` comes from the archive.
@@ -46,6 +51,7 @@ def stage_listing(spark: SparkSession, data_dir: str, output_dir: str | None = N
     )
 
 
+@job
 def csv_load_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of all CSV loads: each file's records and faults, and whether its delivery would abort."""
     files = read_input(spark, data_dir, "staged_files")
@@ -55,11 +61,11 @@ def csv_load_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     findings = materialize(reduce(DataFrame.union, findings))
     by_load = findings.withColumn("delivery", delivery_of(F.col("relative_path")))
-    is_faulty = ~F.col("readable") | (F.col("n_bad") > 0)
-    verdicts = by_load.groupBy("dataset", "delivery").agg(F.bool_or(is_faulty).alias("load_aborts"))
-    return by_load.join(verdicts, ["dataset", "delivery"]).select(*findings.columns, "load_aborts")
+    verdicts = by_load.groupBy("dataset", "delivery").agg(F.bool_or(is_faulty()).alias("load_aborts"))
+    return attach(by_load, verdicts, ["dataset", "delivery"]).select(*findings.columns, "load_aborts")
 
 
+@job
 def geo_code_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place ids in each dataset that the geography doesn't know, which a join with it would silently drop."""
     life, flood = run_together(

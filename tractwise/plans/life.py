@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tractwise.functions.numbers import array_sum
 from tractwise.functions.places import COUNTY_DIGITS, PLACE_NAMESPACE, TRACT_DIGITS, is_code, place_id
+from tractwise.jobs import job
 from tractwise.operators.harmonic import fill_from_neighbors
 from tractwise.plans.deliveries import CsvDataset, current_records, load_staged, merge_staged, staged_records
 from tractwise.plans.geography import tract_neighbors
@@ -56,17 +58,22 @@ AGES = (0, 1, 5, 15, 25, 35, 45, 55, 65, 75, 85)
 SURVIVOR_TOLERANCE = 2
 
 
+@job
 def life_expectancy_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the life expectancy files of the landing folder. A bad record aborts its delivery."""
     return load_staged(spark, data_dir, output_dir, LIFE_EXPECTANCY)
 
 
+@job
 def life_table_details(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the life table files of the landing folder, plain or gzip. A bad record aborts its delivery."""
     return load_staged(spark, data_dir, output_dir, LIFE_TABLES)
 
 
-def life_expectancy_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+@job
+def life_expectancy_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Apply revised deliveries so that each tract has one current row, with the number of files that held it."""
     current = merge_staged(spark, data_dir, output_dir, LIFE_EXPECTANCY, batches)
     return current.select(*LIFE_EXPECTANCY.columns, "relative_path", "n_files")
@@ -79,6 +86,7 @@ def current_life_expectancy(spark: SparkSession, data_dir: str) -> DataFrame:
     return known.select(place_id(F.col("tract_id")).alias("geo_id"), "tract_id", "life_expectancy")
 
 
+@job
 def life_expectancy_by_tract(
     spark: SparkSession, data_dir: str, county: str = HOME_COUNTY, relationship_type: str | None = None
 ) -> DataFrame:
@@ -91,6 +99,7 @@ def life_expectancy_by_tract(
     return records.select(*LIFE_EXPECTANCY.columns).join(facts, place_id(F.col("tract_id")) == F.col("geo_id"))
 
 
+@job
 def county_life_expectancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Life expectancy per county, weighted by each tract's latest population, with the best and worst tract."""
     populations = tract_populations(read_input(spark, data_dir, "survey_series"))
@@ -112,6 +121,7 @@ def county_life_expectancy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def life_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each loaded life table for missing ages and broken arithmetic, and recompute its summary figures."""
     label = F.col("age_group")
@@ -132,12 +142,13 @@ def life_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     figures = {
         "n_broken": F.array_size(broken).cast("bigint"),
         "survival_to_65": F.aggregate(F.slice("nqx", 1, AGES.index(65)), F.lit(1.0), lambda p, q: p * (1 - q)),
-        "years_at_birth": F.try_divide(F.aggregate("nlx", F.lit(0.0), lambda a, b: a + b), lx[0]),
+        "years_at_birth": F.try_divide(array_sum("nlx"), lx[0]),
     }
     if_complete = (F.when(F.col("is_complete"), figure).alias(name) for name, figure in figures.items())
     return tables.select("relative_path", "tract_id", "n_rows", "is_complete", *if_complete)
 
 
+@job
 def life_expectancy_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate life expectancy where it is missing, so that each estimate is the mean of the bordering tracts."""
     borders = tract_neighbors(spark, data_dir).select("geo_id", "neighbor_id").toDF("source", "target")

@@ -4,10 +4,12 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.concurrency import run_together
+from tractwise.functions.numbers import array_sum
+from tractwise.jobs import job
 from tractwise.plans.deliveries import CsvDataset, load_staged, staged_records
 from tractwise.sources.delimited import CsvFormat
 from tractwise.storage.declared import Field
@@ -45,6 +47,7 @@ NEIGHBORHOOD_NEEDS = CsvDataset(
 _NEIGHBORHOOD = ["relative_path", "neighborhood"]
 
 
+@job
 def neighborhood_needs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the relief request files of the landing folder. A bad record aborts its delivery.
 
@@ -57,9 +60,10 @@ def neighborhood_totals(records: DataFrame) -> DataFrame:
     """Per file and neighborhood, whatever its case and padding, the ``counts`` of all needs and their ``total``."""
     named = records.withColumn("neighborhood", F.lower(F.trim("nhd_name"))).where(F.col("neighborhood") != "")
     counts = F.array(*(F.zeroifnull(F.sum(need)) for need in NEEDS))
-    return named.groupBy(*_NEIGHBORHOOD).agg(counts.alias("counts")).withColumn("total", _sum(F.col("counts")))
+    return named.groupBy(*_NEIGHBORHOOD).agg(counts.alias("counts")).withColumn("total", array_sum("counts", "bigint"))
 
 
+@job
 def needs_ranking(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
     """The most requested kinds of relief in every neighborhood, with their share of its requests."""
     needs = F.zip_with("counts", F.lit(list(NEEDS)), lambda n, need: F.struct((-n).alias("minus"), need.alias("need")))
@@ -67,7 +71,7 @@ def needs_ranking(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame
     return (
         neighborhood_totals(staged_records(spark, data_dir, NEIGHBORHOOD_NEEDS))
         .withColumn("ranked", ranked)
-        .withColumn("all_minus", _sum(F.col("ranked.minus")))
+        .withColumn("all_minus", array_sum("ranked.minus", "bigint"))
         .select("*", F.posexplode(F.slice("ranked", 1, top)).alias("pos", "entry"))
         .select(
             *_NEIGHBORHOOD,
@@ -79,6 +83,7 @@ def needs_ranking(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame
     )
 
 
+@job
 def needs_clusters(
     spark: SparkSession, data_dir: str, clusters: int = 4, min_requests: int = 20, starts: int = 6
 ) -> DataFrame:
@@ -101,9 +106,5 @@ def needs_clusters(
     # There is one mean per cluster, whatever the number of neighborhoods.
     means = F.broadcast(grouped.groupBy("cluster_no").agg(mean.alias("mean")))
     return grouped.join(means, "cluster_no").select(
-        *_NEIGHBORHOOD, F.col("total").alias("requests"), "cluster_no", F.sqrt(_sum(squares, "double")).alias("distance")
+        *_NEIGHBORHOOD, F.col("total").alias("requests"), "cluster_no", F.sqrt(array_sum(squares)).alias("distance")
     )
-
-
-def _sum(values: Column, data_type: str = "bigint") -> Column:
-    return F.aggregate(values, F.lit(0).cast(data_type), lambda total, value: total + value)

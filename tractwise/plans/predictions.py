@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.functions.text import terms
+from tractwise.jobs import job
 from tractwise.plans.buildings import current_buildings
 from tractwise.plans.life import current_life_expectancy
 from tractwise.plans.risk import tract_profiles
@@ -23,6 +24,7 @@ from tractwise.storage.folders import materialize
 UNINFORMED_PROBABILITY, UNINFORMED_RATING, UNINFORMED_YEARS = 0.5, "EF0", 78.0
 
 
+@job
 def damage_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that a building is damaged, by logistic regression on its size and its surroundings."""
     shares = [_clipped(name, 1) for name in ("damage_pct_10m", "damage_pct_20m", "unknown_pct")]
@@ -34,13 +36,21 @@ def damage_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     else:
         learner = LogisticRegression(labelCol="damaged", family="binomial", regParam=1e-3, maxIter=25, tol=1e-4)
         scored, probability = learner.fit(training).transform(scored), vector_to_array("probability")[1]
-    return scored.select("id", "damaged", probability.alias("probability"), (probability >= 0.5).cast("int").alias("predicted"))
+    return scored.select(
+        "id", "damaged", probability.alias("probability"), (probability >= 0.5).cast("int").alias("predicted")
+    )
 
 
+@job
 def life_expectancy_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A tract's life expectancy, by ridge regression on its population, income, employment and poverty."""
     tracts = tract_profiles(spark, data_dir).join(current_life_expectancy(spark, data_dir), "geo_id", "left")
-    inputs = [_magnitude("population"), _magnitude("median_income"), _clipped("pct_employed", 100), _clipped("pct_poor", 100)]
+    inputs = [
+        _magnitude("population"),
+        _magnitude("median_income"),
+        _clipped("pct_employed", 100),
+        _clipped("pct_poor", 100),
+    ]
     trains = F.col("life_expectancy").isNotNull() & ~_is_held_out("geo_id")
     training, scored = _split(tracts, ["geo_id", "life_expectancy"], inputs, trains)
     if training.isEmpty():
@@ -51,11 +61,14 @@ def life_expectancy_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("geo_id", "life_expectancy", F.col("prediction").alias("predicted_years", metadata={}))
 
 
+@job
 def storm_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A point's storm rating, by naive Bayes on the words of its damage description and comments."""
     words = F.array_distinct(terms(F.concat_ws(" ", "degree_of_damage", "comments")))
     trains = ef_number().isNotNull() & ~_is_held_out("point_id")
-    points = current_points(spark, data_dir).select("point_id", "ef_rating", words.alias("words"), trains.alias("trains"))
+    points = current_points(spark, data_dir).select(
+        "point_id", "ef_rating", words.alias("words"), trains.alias("trains")
+    )
     points = HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 14).transform(materialize(points))
     training, scored = points.where("trains"), points.where(~F.col("trains"))
     ratings = sorted(row.ef_rating for row in training.select("ef_rating").distinct().collect())

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tractwise.functions.documents import json_number
 from tractwise.functions.numbers import percent
 from tractwise.functions.plane import box_of, centre_of
+from tractwise.jobs import job
+from tractwise.operators.lookups import attach
 from tractwise.operators.ordered import exact_medians
 from tractwise.operators.partitioning import in_batches
 from tractwise.operators.proximity import within_distance
@@ -35,7 +37,8 @@ ELIGIBLE_ZIPS = Declaration(
 # The eligible ZIP codes, in the two batches in which they were designated.
 ELIGIBLE_BATCHES = (
     [(f"{code:05d}", "North Varren") for code in range(101, 116)],
-    [(f"{code:05d}", "Varren City") for code in (116, 117)] + [(f"{code:05d}", "Varren Shore") for code in range(127, 131)],
+    [(f"{code:05d}", "Varren City") for code in (116, 117)]
+    + [(f"{code:05d}", "Varren Shore") for code in range(127, 131)],
 )
 
 
@@ -62,6 +65,7 @@ RADON = FeatureDataset(
 )
 
 
+@job
 def radon_results(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, transport: PageTransport | None = None
 ) -> DataFrame:
@@ -76,6 +80,7 @@ def latest_tests(versions: DataFrame) -> DataFrame:
     return latest(versions.where(F.col("object_id").isNotNull()), TEST_KEY, FEATURE_VERSION)
 
 
+@job
 def radon_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
     """Upsert every logged radon page, reached by paging or not, into one current row per test."""
     table = Warehouse(spark, output_dir).merged_table("radon_current", latest_tests)
@@ -94,6 +99,7 @@ def valid_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_tests(RADON.features(RADON.pages(page_log(spark, data_dir)))).where(is_valid_test())
 
 
+@job
 def eligible_zip_radon(
     spark: SparkSession,
     data_dir: str,
@@ -111,6 +117,7 @@ def eligible_zip_radon(
     return lookup.read().join(results, "zip_code", "left").fillna(0, ["n_tests", "n_high"])
 
 
+@job
 def radon_county_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Radon levels per county and test year, with the exact median and the share at or above the action level."""
     keys, result = ["county", "test_year"], F.col("final_result")
@@ -128,6 +135,7 @@ def radon_county_years(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def radon_quantiles(spark: SparkSession, data_dir: str, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Percentiles of the readings per floor of the home and overall, to a rank error of 0.1%."""
     scopes = F.stack(F.lit(2), F.lit("floor"), F.coalesce("loc_code", F.lit("")), F.lit("all"), F.lit(""))
@@ -147,18 +155,20 @@ def radon_per_tract(tests: DataFrame, tracts: TractLocator) -> DataFrame:
     return located.groupBy("geo_id").agg(*_result_summary())
 
 
+@job
 def radon_by_tract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every valid test in its tract by its coordinates, and summarize each tract."""
     return radon_per_tract(valid_tests(spark, data_dir), TractLocator(tract_shapes(spark, data_dir)))
 
 
+@job
 def radon_interpolation(spark: SparkSession, data_dir: str, radius_m: float = 2000, nearest_m: float = 50) -> DataFrame:
     """Estimate the radon level at the middle of every tract from the tests around it.
 
     Tests weigh by the inverse square of their distance, taken as at least ``nearest_m``.
     """
-    middle = centre_of(box_of(F.flatten(F.flatten("polygons"))))
-    middles = materialize(tract_shapes(spark, data_dir).withColumns(middle).drop("polygons"))
+    boxes = tract_shapes(spark, data_dir).select("geo_id", box_of("flatten(flatten(polygons))").alias("box"))
+    middles = materialize(boxes.withColumns(centre_of("box")).drop("box"))
     spots = valid_tests(spark, data_dir).groupBy(F.col("lon").alias("site_lon"), F.col("lat").alias("site_lat"))
     spots = spots.agg(F.count("*").alias("n_tests"), F.sum("final_result").alias("total"))
     weight = F.greatest("distance_m", F.lit(nearest_m)) ** -2
@@ -167,7 +177,7 @@ def radon_interpolation(spark: SparkSession, data_dir: str, radius_m: float = 20
         F.sum("n_tests").alias("n_tests"),
         (F.sum(weight * F.col("total")) / F.sum(weight * F.col("n_tests"))).alias("estimate"),
     )
-    located = middles.join(estimates, ["lon", "lat"], "left")
+    located = attach(middles, estimates, ["lon", "lat"], "left")
     return located.select("geo_id", F.zeroifnull("n_tests").alias("n_tests"), "estimate")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.concurrency import run_together
+from tractwise.jobs import job
 from tractwise.plans.buildings import building_damage
 from tractwise.plans.flood_zones import flood_zones_load
 from tractwise.plans.floodplain import floodplain_load
@@ -43,17 +44,19 @@ DATASETS = {
     "survey_region_extract": survey_region_extract,
     **{table: partial(copy_table, table=table) for table in GEOGRAPHY_TABLES},
 }
+FIRST_RUN = "initial"
 FINISHED, FAILED = "finished", "failed"
 
 _LOG_ENTRY = "run_id string, dataset string, outcome string, row_count bigint, message string, logged_at timestamp"
 
 
+@job
 def rebuild_all_datasets(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     datasets: Sequence[str] = tuple(DATASETS),
-    run_id: str = "initial",
+    run_id: str = FIRST_RUN,
     at_once: int = 6,
 ) -> DataFrame:
     """Build the datasets and return each one's ``row_count``, which is null if it failed.

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tractwise.jobs import job
 from tractwise.models.embedding import Embedder, HashingEmbedder, embed
 from tractwise.operators.chunking import CHUNK_OVERLAP, CHUNK_SIZE, chunk_texts
 from tractwise.operators.partitioning import spread
@@ -53,6 +54,7 @@ def build_index(chunks: DataFrame, warehouse: Warehouse, embedder: Embedder, nam
     return warehouse.table(name).replace(with_vectors(chunks, "chunk_text", embedder))
 
 
+@job
 def report_chunks(
     spark: SparkSession,
     data_dir: str,
@@ -66,6 +68,7 @@ def report_chunks(
     return Warehouse(spark, output_dir).table("report_chunks").replace(chunks)
 
 
+@job
 def report_search_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, embedder: Embedder = DEFAULT_EMBEDDER
 ) -> DataFrame:

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.functions.evaluation import once
+from tractwise.jobs import job
 from tractwise.models.answering import NO_ANSWER, answer, cited, quote_best_sentences
 from tractwise.models.completion import TextModel
 from tractwise.models.embedding import Embedder
 from tractwise.models.topics import fit_topics
 from tractwise.operators.keywords import keyword_matches
+from tractwise.operators.partitioning import spread_by
 from tractwise.operators.pruned_search import approximate_matches, pruned_postings
 from tractwise.operators.retrieval import CHUNK, best_matches, dot_with, hit_order
 from tractwise.plans.report_index import DEFAULT_EMBEDDER, build_index, current_chunks, with_vectors
@@ -42,6 +44,7 @@ def search(
     return best.select(F.posexplode("hits").alias("rank", "hit")).select((F.col("rank") + 1).alias("hit_no"), "hit.*")
 
 
+@job
 def report_search(
     spark: SparkSession,
     data_dir: str,
@@ -59,12 +62,14 @@ def search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "search_requests").fillna({"max_hits": DEFAULT_HITS})
 
 
+@job
 def batch_search(spark: SparkSession, data_dir: str, embedder: Embedder = DEFAULT_EMBEDDER) -> DataFrame:
     """Answer the whole table of requests exactly, each with its own path prefix and number of hits."""
     chunks = with_vectors(current_chunks(spark, data_dir), "chunk_text", embedder)
     return best_matches(chunks, _request_vectors(spark, data_dir, embedder))
 
 
+@job
 def batch_search_approx(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer the requests from a stored, pruned inverted index, scoring only a shortlist of chunks for each."""
     warehouse = Warehouse(spark, output_dir)
@@ -73,11 +78,13 @@ def batch_search_approx(spark: SparkSession, data_dir: str, output_dir: str | No
     return approximate_matches(index, pruned, _request_vectors(spark, data_dir, DEFAULT_EMBEDDER))
 
 
+@job
 def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the chunks for every request by BM25, so that rare words weigh most."""
     return keyword_matches(current_chunks(spark, data_dir), search_requests(spark, data_dir))
 
 
+@job
 def report_semantic_search(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, embedder: Embedder | None = None
 ) -> DataFrame:
@@ -93,6 +100,7 @@ def report_semantic_search(
     return best_matches(index, _request_vectors(spark, data_dir, embedder))
 
 
+@job
 def report_question_answering(
     spark: SparkSession,
     data_dir: str,
@@ -108,7 +116,7 @@ def report_question_answering(
     hits = keyword_matches(chunks, requests.withColumn("max_hits", F.least("max_hits", F.lit(max_passages))))
     passages = chunks.join(materialize(hits), CHUNK).groupBy("request_id")
     passages = passages.agg(F.sort_array(F.collect_list(F.struct("hit_no", "file_name", "chunk_text"))).alias("found"))
-    questions = requests.join(passages, "request_id", "left").repartition(spark.sparkContext.defaultParallelism)
+    questions = spread_by(requests.join(passages, "request_id", "left"), "request_id", "query_text")
     reply = answer(F.col("query_text"), F.col("found.chunk_text"), model)
     answers = questions.withColumn("reply", reply).select(
         "request_id",

@@ -6,16 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.functions.text import has_text
+from tractwise.jobs import job
+from tractwise.operators.lookups import attach
 from tractwise.operators.ordered import OrderedGroups
 from tractwise.operators.page_tables import (
     MIN_ROWS,
     PAGE,
     is_misplaced,
+    on_one_line,
     page_tables,
     place_in_rows,
     table_cells,
-    table_columns,
     table_grid,
+    table_rows,
     wide_table,
 )
 from tractwise.sources.inputs import read_input
@@ -23,6 +26,14 @@ from tractwise.storage.folders import materialize
 from tractwise.storage.warehouse import Warehouse
 
 APPENDIX_PAGES = range(262, 502)
+# The headers of a table of measurements, and the columns that take them.
+SAMPLE_COLUMNS = {
+    "Site": "site",
+    "Sample Date": "sample_date",
+    "Analyte": "analyte",
+    "Result": "result",
+    "Units": "units",
+}
 PAGE_ERROR = "A word on the page has a missing, infinite or reversed coordinate."
 
 
@@ -35,16 +46,22 @@ def report_words(spark: SparkSession, data_dir: str, pages: Sequence[int] = ())
     return words if len(set(pages)) > max(pages) - min(pages) else words.where(page.isin(*pages))
 
 
+@job
 def report_table_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and columns of the table on every page, as its non-empty cells."""
     return table_grid(report_words(spark, data_dir)).drop("header_start")
 
 
+@job
 def report_table_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged header of every page table's columns, and a usable, distinct name for each."""
-    return table_columns(report_words(spark, data_dir)).drop("body")
+    tables = page_tables(report_words(spark, data_dir))
+    columns = tables.select("*", F.posexplode("headers").alias("col_idx", "header"))
+    name = F.get("column_names", "col_idx").alias("column_name")
+    return columns.select(*PAGE, "col_idx", "last_header_row", "header", name)
 
 
+@job
 def report_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pages: Sequence[int] = APPENDIX_PAGES
 ) -> DataFrame:
@@ -53,7 +70,8 @@ def report_tables(
     All page tables share that one long table; ``read_report_table`` gives any of them in wide form.
     """
     words = report_words(spark, data_dir, pages)
-    cells = table_cells(page_tables(words).select("file_name", _table_name().alias("table_name"), "page_number", "column_names", "rows"))
+    cells = table_cells(page_tables(words).withColumn("table_name", _table_name()))
+    cells = cells.select("file_name", "table_name", "page_number", "row_no", "col_idx", "column_name", "value")
     failed = words.where(is_misplaced() & has_text(F.col("text"))).select(*PAGE).distinct()
     errors = failed.withColumn("message", F.lit(PAGE_ERROR))
     return Warehouse(spark, output_dir).replace_all(report_cells=cells, report_errors=errors)["report_cells"]
@@ -68,7 +86,9 @@ def read_report_table(warehouse: Warehouse, file_name: str, table_name: str) ->
 def page_outcomes(words: DataFrame) -> DataFrame:
     """Per page its ``outcome`` (``extracted``, ``skipped`` or ``error``), ``n_words``, ``n_rows`` and ``message``."""
     pages = place_in_rows(words).groupBy(*PAGE)
-    pages = pages.agg(F.count("*").alias("n_words"), F.max("n_rows").alias("n_rows"), F.bool_or("failed").alias("failed"))
+    pages = pages.agg(
+        F.count("*").alias("n_words"), F.max("n_rows").alias("n_rows"), F.bool_or("failed").alias("failed")
+    )
     failed, n_rows = F.col("failed"), F.zeroifnull("n_rows")
     return (
         words.select(*PAGE)
@@ -84,11 +104,13 @@ def page_outcomes(words: DataFrame) -> DataFrame:
     )
 
 
+@job
 def report_page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every report page, whether its table was extracted, skipped as too short, or failed."""
     return page_outcomes(report_words(spark, data_dir))
 
 
+@job
 def report_import_summary(spark: SparkSession, data_dir: str, pages: range = APPENDIX_PAGES) -> DataFrame:
     """For each report, the tables that a range of pages produces and how many of those pages give none."""
     if not pages:
@@ -109,10 +131,13 @@ def report_import_summary(spark: SparkSession, data_dir: str, pages: range = APP
     )
 
 
+@job
 def report_tables_stitched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of all tables, with consecutive pages that repeat the same column names joined into one table."""
     page, names, n_rows = F.col("page_number"), F.col("column_names"), F.col("n_rows")
-    tables = page_tables(report_words(spark, data_dir)).withColumn("n_rows", F.array_size("rows"))
+    tables = page_tables(report_words(spark, data_dir)).select(
+        *PAGE, names, "rows", F.array_size("rows").alias("n_rows")
+    )
     tables = materialize(tables).where(n_rows > 0)
     pages = (
         OrderedGroups.of(tables.drop("rows"), ["file_name"], ["page_number"])
@@ -124,38 +149,51 @@ def report_tables_stitched(spark: SparkSession, data_dir: str) -> DataFrame:
     spans = pages.groupBy("file_name", "table_no").agg(
         F.min(page).alias("first_page"), F.max(page).alias("last_page"), F.min("rows_before").alias("first_row")
     )
-    cells = table_cells(tables.join(pages.join(spans, ["file_name", "table_no"]), PAGE))
+    cells = table_cells(tables.join(attach(pages, spans, ["file_name", "table_no"]), PAGE))
     row_no = (F.col("rows_before") - F.col("first_row") + F.col("row_no")).cast("int")
-    return cells.select("file_name", "first_page", "last_page", page, row_no.alias("row_no"), "col_idx", "column_name", "value")
+    return cells.select(
+        "file_name", "first_page", "last_page", page, row_no.alias("row_no"), "col_idx", "column_name", "value"
+    )
 
 
-def report_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The contaminant measurements in each report's tables, per substance and unit.
+@job
+def report_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed row per measurement, from all page tables that have the columns Analyte, Result and Units.
 
-    A result is a number, or not detected (``ND`` or below a limit, like ``<0.50``), or unreadable.
+    Columns are matched by name, so tables of different layouts fall into one. The ``finding`` is ``detected``
+    for a number, ``not_detected`` for ``ND`` or a limit like ``<0.50``, and otherwise ``unreadable``.
     """
 
     def cell(name: str) -> Column:
-        return F.get("cells", (F.array_position("column_names", name) - 1).cast("int")).alias(name.lower())
+        return on_one_line(F.get("cells", (F.array_position("column_names", name) - 1).cast("int")))
+
+    def number(prefix: str) -> Column:
+        digits = F.regexp_extract(F.replace("result", F.lit(",")), rf"\A{prefix}(-?[0-9]+(\.[0-9]+)?)\z", 1)
+        return F.nullif(digits, F.lit("")).cast("double")
 
-    result, digits = F.col("result"), F.translate("result", ",", "")
-    detected = F.when(digits.rlike(r"\A-?[0-9]+(\.[0-9]+)?\z"), digits.cast("double"))
-    not_detected = (result == "ND") | result.startswith("<")
+    finding = (
+        F.when(F.col("amount").isNotNull(), "detected")
+        .when((F.col("result") == "ND") | F.col("result").startswith("<"), "not_detected")
+        .otherwise("unreadable")
+    )
     return (
-        page_tables(report_words(spark, data_dir))
-        .withColumn("cells", F.explode_outer("rows"))
-        .select("file_name", cell("Analyte"), cell("Result"), cell("Units"))
-        .dropna()
-        .where(F.col("analyte") != "")
-        .withColumn("detected", detected)
-        .groupBy("file_name", "analyte", "units")
-        .agg(
-            F.count("detected").alias("n_detected"),
-            F.count_if(not_detected).alias("n_not_detected"),
-            F.count_if(F.col("detected").isNull() & ~not_detected).alias("n_unreadable"),
-            F.avg("detected").alias("mean_result"),
-            F.max("detected").alias("max_result"),
-        )
+        table_rows(page_tables(report_words(spark, data_dir)))
+        .select(*PAGE, "row_no", *(cell(name).alias(column) for name, column in SAMPLE_COLUMNS.items()))
+        .where((F.col("analyte") != "") & F.col("result").isNotNull() & F.col("units").isNotNull())
+        .withColumns({"amount": number(""), "detection_limit": number("< ?")})
+        .withColumns({"finding": finding, "sample_date": F.col("sample_date").try_cast("date")})
+    )
+
+
+@job
+def report_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contaminant measurements in each report's tables, summarized per substance and unit."""
+    findings = ("detected", "not_detected", "unreadable")
+    substances = report_samples(spark, data_dir).groupBy("file_name", "analyte", "units")
+    return substances.agg(
+        *(F.count_if(F.col("finding") == finding).alias(f"n_{finding}") for finding in findings),
+        F.avg("amount").alias("mean_result"),
+        F.max("amount").alias("max_result"),
     )
 
 

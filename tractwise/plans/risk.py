@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tractwise.concurrency import run_together
 from tractwise.functions.places import COUNTY_DIGITS, code_of, is_tract, place_id
+from tractwise.jobs import job
 from tractwise.plans.buildings import current_buildings
 from tractwise.plans.damage import damage_per_tract
 from tractwise.plans.floodplain import tract_exposure
@@ -24,6 +25,7 @@ def tract_profiles(spark: SparkSession, data_dir: str, release: date = LATEST_RE
     return survey_place_profile(spark, data_dir).where(is_tract(F.col("geo_id")) & (F.col("date") == release))
 
 
+@job
 def tract_risk_profile(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, release: date = LATEST_RELEASE
 ) -> DataFrame:

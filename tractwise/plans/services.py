@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tractwise.functions.documents import count_features, features_of, json_type, parse_document
 from tractwise.functions.evaluation import once
+from tractwise.jobs import job
 from tractwise.plans.buildings import BUILDINGS
 from tractwise.plans.features import page_log
 from tractwise.plans.radon import RADON
@@ -13,6 +14,7 @@ from tractwise.sources.inputs import read_input
 from tractwise.storage.warehouse import Warehouse
 
 
+@job
 def feature_pages_fetch(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, transport: PageTransport | None = None
 ) -> DataFrame:
@@ -25,6 +27,7 @@ def feature_pages_fetch(
     return warehouse.table("page_requests").replace(requests).drop("relative_path")
 
 
+@job
 def feature_attribute_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which attributes and JSON types the logged pages hold, and since when, to spot drift before typing."""
     features = features_of(parse_document(F.col("body")), "struct<attributes: map<string, variant>>")
@@ -42,6 +45,7 @@ def feature_attribute_census(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def feature_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged answers that are no pages (``pos`` -1) and the attribute values that strict typing refuses."""
     log = page_log(spark, data_dir)

@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tractwise.jobs import job
 from tractwise.models.completion import TextModel
-from tractwise.models.severity import keyword_severity, severity
+from tractwise.models.severity import keyword_severity, with_severity
 from tractwise.operators.hulls import convex_hulls, hull_area, hull_wkt
 from tractwise.operators.ordered import OrderedGroups
+from tractwise.operators.partitioning import spread_by
 from tractwise.plans.storms import (
     POINT_VERSION,
     current_points,
@@ -25,6 +27,7 @@ def ef_number() -> Column:
     return F.regexp_extract("ef_rating", r"\AEF([0-5])\z", 1).try_cast("int")
 
 
+@job
 def storm_event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each storm's worst rating, top wind speed and casualties, from the current version of its points."""
     wind_mph = F.regexp_extract("estimated_windspeed_mph", r"\A[0-9]{1,3}\z", 0).try_cast("int")
@@ -40,6 +43,7 @@ def storm_event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def storm_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rating that a point has had across exports, with the period for which it held."""
     rating = F.col("ef_rating")
@@ -60,6 +64,7 @@ def storm_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def storm_swaths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ground that each storm damaged: the convex hull of its points at or above each rating."""
     rated = current_points(spark, data_dir).where(F.col("event_id") != "")
@@ -70,25 +75,31 @@ def storm_swaths(spark: SparkSession, data_dir: str) -> DataFrame:
         "event_id",
         "min_ef",
         F.col("n_points").alias("n_spots"),
-        hull_area(F.col("hull")).alias("area_sq_degrees"),
+        hull_area("hull").alias("area_sq_degrees"),
         hull_wkt(F.col("hull")).alias("outline_wkt"),
     )
 
 
+@job
 def damage_severity(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    model: TextModel = keyword_severity,
-    texts: tuple[str, ...] = ("degree_of_damage", "comments"),
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: TextModel = keyword_severity
 ) -> DataFrame:
-    """Have a text model rate each distinct damage description from 0 to 1, and store the ratings.
-
-    The model is asked once per distinct combination of the ``texts`` columns.
-    """
-    points = read_points(export_features(parse_exports(storm_files(spark, data_dir)))).where(F.col("reason").isNull())
-    descriptions = points.groupBy(*texts).agg(F.count("*").alias("n_points"))
-    # Model calls are slow for their few bytes, so adaptive execution must not choose the number of tasks.
-    descriptions = descriptions.repartition(spark.sparkContext.defaultParallelism, *texts)
-    rated = descriptions.withColumn("damage_estimate", severity(F.concat_ws(" + ", *texts), model))
+    """Have a text model rate each distinct damage description and comment from 0 to 1, and store the ratings."""
+    rated = _rated_descriptions(storm_files(spark, data_dir), ["degree_of_damage", "comments"], model)
     return Warehouse(spark, output_dir).table("damage_severity").replace(rated)
+
+
+@job
+def damage_degree_severity(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: TextModel = keyword_severity
+) -> DataFrame:
+    """Have a text model rate each degree of damage without the comments, which takes far fewer calls."""
+    rated = _rated_descriptions(storm_files(spark, data_dir), ["degree_of_damage"], model)
+    return Warehouse(spark, output_dir).table("damage_degree_severity").replace(rated)
+
+
+def _rated_descriptions(files: DataFrame, texts: list[str], model: TextModel) -> DataFrame:
+    """Each distinct combination of the text columns with ``n_points``, and the model's one rating of it."""
+    points = read_points(export_features(parse_exports(files))).where(F.col("reason").isNull())
+    descriptions = spread_by(points.groupBy(*texts).agg(F.count("*").alias("n_points")), *texts, "n_points")
+    return with_severity(descriptions, F.concat_ws(" + ", *texts), model)

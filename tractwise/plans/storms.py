@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from tractwise.functions.documents import count_features, features_of, parse_document
 from tractwise.functions.evaluation import all_once
 from tractwise.functions.markup import is_well_formed, markup_properties, repair_markup
-from tractwise.functions.numbers import is_refused, parse_as
+from tractwise.functions.numbers import any_refused, parse_as
 from tractwise.functions.times import parse_utc_time
 from tractwise.functions.wkb import wkb_from_geojson
+from tractwise.jobs import job
 from tractwise.operators.ordered import with_offsets
-from tractwise.operators.partitioning import in_batches, spread
+from tractwise.operators.partitioning import in_batches, spread, spread_by
 from tractwise.operators.ranking import latest
 from tractwise.sources.inputs import read_input
 from tractwise.storage.folders import materialize
@@ -69,11 +70,15 @@ def parse_exports(files: DataFrame) -> DataFrame:
 
 
 def export_features(exports: DataFrame) -> DataFrame:
-    """One row per feature: ``pos``, its ``location`` as WKB, its properties and the repaired ``description_str``."""
+    """One row per feature: ``pos``, its ``location`` as WKB, its properties and the repaired ``description_str``.
+
+    The features are shuffled, so that the markup of one very large export is parsed by many tasks.
+    """
     texts = ", ".join(f"{name}: string" for name in (*FEATURE_PROPERTIES, "description"))
     features = features_of(F.col("document"), f"struct<properties: struct<{texts}>, geometry: variant>")
     kept = exports.drop("document").columns
-    return exports.select(*kept, F.posexplode(features).alias("pos", "feature")).select(
+    exploded = exports.select(*kept, F.posexplode(features).alias("pos", "feature"))
+    return spread_by(exploded, "relative_path", "pos").select(
         *kept,
         "pos",
         wkb_from_geojson(F.to_json("feature.geometry")).alias("location"),
@@ -85,7 +90,7 @@ def export_features(exports: DataFrame) -> DataFrame:
 def numbered_features(exports: DataFrame) -> DataFrame:
     """``export_features`` with an ``item_number`` that runs from 1 by path and position.
 
-    Only the files' feature counts are sorted for this; the features themselves stay where they are.
+    Only the files' feature counts are sorted for this, not the features.
     """
     counts = exports.groupBy("relative_path").agg(F.sum(count_features(F.col("document"))).alias("n_features"))
     offsets = with_offsets(counts, ["relative_path"], F.col("n_features"), "offset").drop("n_features")
@@ -102,19 +107,21 @@ def read_points(features: DataFrame) -> DataFrame:
         .when(F.array_size(F.array_distinct(keys)) < F.array_size(keys), "repeated_key")
         .when(F.array_size(keys) == 0, "no_pairs")
     )
-    values, bad_number = {}, F.lit(False)
+    values, numbers = {}, {}
     for column, data_type in POINT_FIELDS.items():
-        text = F.col("properties")[MARKUP_KEYS.get(column, column)]
-        values[column] = parse_utc_time(text) if data_type == "timestamp" else parse_as(text, data_type)
+        text = f"properties['{MARKUP_KEYS.get(column, column)}']"
+        values[column] = parse_utc_time(F.expr(text)) if data_type == "timestamp" else parse_as(text, data_type)
         if data_type in ("bigint", "double"):
-            bad_number |= is_refused(text, F.col(column)) & (text != "")
-    reason = F.coalesce("markup_fault", F.when(bad_number, "bad_number"))
+            numbers[column] = f"nullif({text}, '')"
+    reason = F.coalesce("markup_fault", F.when(any_refused(numbers), "bad_number"))
     return (
         features.withColumn("table", markup_properties(F.col("description_str")))
         .withColumn("markup_fault", markup_fault)
         .withColumn("properties", F.when(F.col("markup_fault").isNull(), F.map_from_arrays(keys, "table.values")))
         .withColumns(values)
-        .select(*features.columns, all_once({name: F.col(name) for name in (*values, "properties")} | {"reason": reason}))
+        .select(
+            *features.columns, all_once({name: F.col(name) for name in (*values, "properties")} | {"reason": reason})
+        )
     )
 
 
@@ -125,13 +132,14 @@ def point_versions(files: DataFrame) -> DataFrame:
 
 
 def storm_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_input(spark, data_dir, "storm_files"))
+    return read_input(spark, data_dir, "storm_files")
 
 
 def current_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest(point_versions(storm_files(spark, data_dir)), ["point_id"], POINT_VERSION)
 
 
+@job
 def storm_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exports flattened into numbered features, with geometry and with repaired, checked markup."""
     return numbered_features(parse_exports(storm_files(spark, data_dir))).select(
@@ -145,36 +153,47 @@ def storm_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def storm_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key and value pairs in each feature's markup. A feature that repeats a key gives none."""
     points = read_points(numbered_features(parse_exports(storm_files(spark, data_dir))))
     return points.select("item_number", F.explode("properties").alias("property_key", "property_value"))
 
 
+@job
 def storm_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature that doesn't reach the typed table, with the reason."""
     points = read_points(numbered_features(parse_exports(storm_files(spark, data_dir))))
     return _rejects(points)
 
 
-def storm_survey(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild the typed table ``storm_points`` from the exports. Points exported repeatedly stay repeated.
+def load_exports(files: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Rebuild the typed table ``storm_points`` from ``(relative_path, modified_at, body)`` files and return it.
 
     It also stores ``storm_raw`` with one document per file, ``storm_quarantine`` with the rejected features
     and ``storm_unreadable_files``.
     """
-    warehouse = Warehouse(spark, output_dir)
-    exports = parse_exports(storm_files(spark, data_dir))
-    raw = warehouse.table("storm_raw").replace(exports.withColumn("readable", count_features(F.col("document")).isNotNull()))
-    identity = ["item_number", "relative_path"]
+    exports = parse_exports(files)
+    raw = warehouse.table("storm_raw").replace(
+        exports.withColumn("readable", count_features(F.col("document")).isNotNull())
+    )
     points = read_points(numbered_features(raw))
-    points = materialize(points.select(*identity, "pos", "location", *POINT_FIELDS, "properties", "reason"))
+    points = materialize(
+        points.select("item_number", "relative_path", "pos", "location", *POINT_FIELDS, "properties", "reason")
+    )
     tables = warehouse.replace_all(
         storm_points=points.where(F.col("reason").isNull()).drop("reason"),
         storm_quarantine=_rejects(points),
         storm_unreadable_files=raw.where(~F.col("readable")).select("relative_path", "modified_at"),
     )
-    return tables["storm_points"].select(*identity, F.hex("location").alias("location_hex"), *POINT_FIELDS)
+    return tables["storm_points"]
+
+
+@job
+def storm_survey(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the exports into a typed table of storm damage points. Points exported repeatedly stay repeated."""
+    points = load_exports(spread(storm_files(spark, data_dir)), Warehouse(spark, output_dir))
+    return points.select("item_number", "relative_path", F.hex("location").alias("location_hex"), *POINT_FIELDS)
 
 
 def current_points_table(warehouse: Warehouse) -> MergedTable:
@@ -192,6 +211,7 @@ def merge_exports(files: DataFrame, warehouse: Warehouse) -> None:
     table.upsert(_merge_points(point_versions(files).withColumn("n_versions", F.lit(1))), version)
 
 
+@job
 def storm_point_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
     """Merge overlapping exports into one current row per point, with the number of its versions."""
     warehouse = Warehouse(spark, output_dir)

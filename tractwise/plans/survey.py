@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tractwise.concurrency import run_together
 from tractwise.functions.numbers import percent
 from tractwise.functions.places import ZIP_NAMESPACE, in_county, is_tract
+from tractwise.jobs import job
+from tractwise.operators.lookups import attach
 from tractwise.operators.pivot import pivot_discovered, wide_cells
 from tractwise.sources.inputs import read_input
 from tractwise.storage.warehouse import Warehouse
@@ -28,6 +30,7 @@ HERITAGE_TABLE = "B02001"
 LEVEL_SEPARATOR, ENDING_SEPARATOR = " | ", ", "
 
 
+@job
 def survey_region_extract(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, counties: Sequence[str] = METRO_COUNTIES
 ) -> DataFrame:
@@ -41,6 +44,7 @@ def survey_region_extract(
     return reduce(DataFrame.union, run_together(spark, (partial(extract, county) for county in counties)))
 
 
+@job
 def employment_rate(spark: SparkSession, data_dir: str, county: str = HOME_COUNTY) -> DataFrame:
     """The share of a county's working-age residents who are employed, per year.
 
@@ -72,6 +76,7 @@ def category_table(series: DataFrame, county: str = HOME_COUNTY, table_code: str
     return wide.orderBy("date", "geo_id")
 
 
+@job
 def category_breakdown(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, county: str = HOME_COUNTY
 ) -> DataFrame:
@@ -80,6 +85,7 @@ def category_breakdown(
     return wide_cells(Warehouse(spark, output_dir).table("category_breakdown").replace(wide))
 
 
+@job
 def survey_place_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population, income, employment and poverty side by side for every place and year."""
     variables = (POPULATION, MEDIAN_INCOME, WORKING_AGE, EMPLOYED, POVERTY_BASE, POOR)
@@ -94,6 +100,7 @@ def survey_place_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def category_shares(spark: SparkSession, data_dir: str, table_code: str = HERITAGE_TABLE) -> DataFrame:
     """The largest heritage group of every place and year. Nested labels are left out, so no one counts twice."""
     label = F.col("variable_name")
@@ -120,6 +127,7 @@ def category_shares(spark: SparkSession, data_dir: str, table_code: str = HERITA
     )
 
 
+@job
 def survey_yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much every estimate changed since the release before it, however many years back that is."""
     releases = Window.partitionBy("geo_id", "variable").orderBy("date")
@@ -133,6 +141,7 @@ def survey_yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def zip_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """The population of ZIP areas, with each tract's people shared equally among the areas it overlaps."""
     one, other = F.col("geo_id"), F.col("related_geo_id")
@@ -143,9 +152,10 @@ def zip_population(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("zip_id").startswith(ZIP_NAMESPACE) & is_tract(F.col("geo_id")))
         .distinct()
     )
+    populations = tract_populations(read_input(spark, data_dir, "survey_series")).distinct()
+    shares = populations.join(links.groupBy("geo_id").agg(F.count("*").alias("n_zips")), "geo_id")
     return (
-        links.join(links.groupBy("geo_id").agg(F.count("*").alias("n_zips")), "geo_id")
-        .join(tract_populations(read_input(spark, data_dir, "survey_series")).distinct(), "geo_id")
+        attach(links, shares, ["geo_id"])
         .groupBy("zip_id", "date")
         .agg(F.count("*").alias("n_tracts"), F.sum(F.col("value") / F.col("n_zips")).alias("population"))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.functions.places import BLOCK_GROUP_NAMESPACE, TRACT_DIGITS, code_of, is_block_group, is_tract, place_id
+from tractwise.jobs import job
 from tractwise.plans.survey import ENDING_SEPARATOR, LEVEL_SEPARATOR, published_values
 from tractwise.sources.inputs import read_input
 
@@ -17,6 +18,7 @@ MEDIAN_TABLE = "B90002"
 TOTAL_LEVEL = "Total"
 
 
+@job
 def survey_rollup_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tract estimates that disagree with the sum of their block groups."""
     geo_id, value = F.col("geo_id"), F.col("value")
@@ -35,6 +37,7 @@ def survey_rollup_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return _disagreements(sums.where(F.col("n_groups") > 0))
 
 
+@job
 def survey_label_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals that disagree with the sum of the lines that their labels place under them."""
     tree = label_tree(read_input(spark, data_dir, "survey_attributes"))
@@ -70,6 +73,7 @@ def label_tree(catalogue: DataFrame) -> DataFrame:
     return children.join(labels, ["ending", "path"]).select("child", F.col("variable").alias("parent"))
 
 
+@job
 def survey_coverage_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many places each variable covers, per year and over all years. The standard error is under 1%."""
     yearly = (
@@ -84,6 +88,7 @@ def survey_coverage_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def survey_class_breaks(spark: SparkSession, data_dir: str, classes: int = 5) -> DataFrame:
     """The values that cut each variable's block groups into equal classes for a map, to a rank error of 0.2%."""
     series = read_input(spark, data_dir, "survey_series").where(F.col("geo_id").startswith(BLOCK_GROUP_NAMESPACE))

@@ -5,25 +5,24 @@ archive. A load has to say which line of which file is wrong, so Python only dec
 blocks of lines, and native expressions split, check and type them.
 """
 
-import gzip
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
-from io import BytesIO
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.functions.arrow import flat_map_rows
-from tractwise.functions.numbers import is_refused, parse_as
+from tractwise.functions.numbers import any_refused, parse_as
+from tractwise.functions.text import sql_literal
+from tractwise.operators.partitioning import spread_by
+from tractwise.sources.landing import UNDECODABLE, unpacked
 from tractwise.storage.declared import Field
 
 GOOD, BAD, SKIPPED, UNREADABLE = "good", "bad", "skipped", "unreadable"
 
 _BLOCK = "relative_path string, modified_at timestamp, first_line bigint, lines string"
-_GZIP_MAGIC = b"\x1f\x8b"
 # A quoted or bare field with its comma. Matching stops for good at a field that is neither.
 _FIELD = r'\G("(?:[^"]++|"")*+"|(?!")[^,]*+),'
 
@@ -47,8 +46,8 @@ def read_lines(
     parsed, so one very large file is parsed by many tasks.
     """
     decode = partial(_blocks, block_bytes=block_bytes)
-    blocks = flat_map_rows(files.select("relative_path", "modified_at", "content"), decode, _BLOCK, batch_rows=64)
-    lines = blocks.repartition("relative_path", "first_line").select(
+    blocks = flat_map_rows(files.select("relative_path", "modified_at", "content"), decode, _BLOCK)
+    lines = spread_by(blocks, "relative_path", "first_line").select(
         "relative_path", "modified_at", "first_line", F.posexplode_outer(F.split("lines", "\n")).alias("pos", "line")
     )
     line, line_no = F.col("line"), F.col("first_line") + F.zeroifnull("pos")
@@ -61,34 +60,32 @@ def read_lines(
         *kept, F.when(line.isNull(), UNREADABLE).when(skipped, SKIPPED).alias("status"), cells.alias("cells")
     )
 
-    texts = {f"{field.name}_text": _cell_text(F.get("cells", at), csv_format) for at, field in enumerate(fields)}
-    values = {field.name: parse_as(F.col(f"{field.name}_text"), field.data_type) for field in fields}
-    bad = ~F.get("cells", len(fields)).eqNullSafe("\n")
+    text_of = {field.name: f"text_{at}" for at, field in enumerate(fields)}
+    texts = {text: _cell_text(f"get(cells, {at})", csv_format) for at, text in enumerate(text_of.values())}
+    values = {field.name: parse_as(text_of[field.name], field.data_type) for field in fields}
+    bad = ~F.get("cells", len(fields)).eqNullSafe("\n") | any_refused(text_of)
     for field in fields:
-        bad |= is_refused(F.col(f"{field.name}_text"), F.col(field.name))
         if field.max_length is not None:
             bad |= F.length(field.name) > field.max_length
     status = F.coalesce("status", F.when(bad, BAD).otherwise(GOOD))
     return lines.withColumns(texts).withColumns(values).select(*kept, status.alias("status"), *values)
 
 
-def _cell_text(cell: Column, csv_format: CsvFormat) -> Column:
-    null_texts = csv_format.null_texts
-    if not csv_format.quoted:
-        return F.when(~cell.isin(*null_texts), cell)
-    unquoted = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    is_null = cell.isin(*null_texts, *(f'"{text}"' for text in null_texts))
-    return F.when(is_null, None).when(cell.startswith('"'), unquoted).otherwise(cell)
+def _cell_text(cell: str, csv_format: CsvFormat) -> Column:
+    null_texts, text = csv_format.null_texts, cell
+    if csv_format.quoted:
+        null_texts += tuple(f'"{null_text}"' for null_text in null_texts)
+        text = f"""if(startswith({cell}, '"'), replace(substr({cell}, 2, length({cell}) - 2), '""', '"'), {cell})"""
+    return F.expr(f"if({cell} IN ({', '.join(map(sql_literal, null_texts)) or 'NULL'}), NULL, {text})")
 
 
 def _blocks(relative_path: str, modified_at: datetime, content: bytes, block_bytes: int) -> Iterator[tuple]:
     """Whole lines joined by line feeds, a block at a time. Even an empty file gives one block."""
-    stream = gzip.GzipFile(fileobj=BytesIO(content)) if content.startswith(_GZIP_MAGIC) else BytesIO(content)
-    line_no = 1
+    stream, line_no = unpacked(content), 1
     try:
         while (block := stream.read(block_bytes) + stream.readline()) or line_no == 1:
             lines = block.decode().replace("\r\n", "\n").removesuffix("\n")
             yield relative_path, modified_at, line_no, lines
             line_no += lines.count("\n") + 1
-    except (EOFError, gzip.BadGzipFile, zlib.error, UnicodeDecodeError):
+    except UNDECODABLE:
         yield relative_path, modified_at, line_no, None

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tractwise.functions.arrow import flat_map_rows, per_value
 from tractwise.functions.urls import without_fragment
+from tractwise.operators.partitioning import spread_by
 from tractwise.sources.http import TIMEOUT_SECONDS, Get, http_get
 from tractwise.storage.files import FileStore
 from tractwise.storage.folders import materialize
@@ -31,8 +32,7 @@ class RecordedDownloads:
         answers = self.responses.select(
             F.col("url").alias("address"), "http_status", F.col("body").cast("binary"), "error_text"
         )
-        tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return requests.repartition(tasks, "address").join(answers, "address", "left")
+        return spread_by(requests, "address").join(answers, "address", "left")
 
 
 @dataclass(frozen=True)
@@ -49,7 +49,7 @@ class HttpDownloads:
             yield *request, *fetch(request[address_at], timeout)
 
         schema = f"{requests.schema.toDDL()}, http_status int, body binary, error_text string"
-        return flat_map_rows(requests.repartition(self.connections, "address"), answer, schema, batch_rows=16)
+        return flat_map_rows(requests.repartition(self.connections, "address"), answer, schema)
 
 
 def download(

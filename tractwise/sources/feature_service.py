@@ -20,7 +20,7 @@ from tractwise.functions.documents import count_features, parse_document
 from tractwise.operators.chains import follow_chains
 from tractwise.operators.ranking import latest
 from tractwise.sources.http import TIMEOUT_SECONDS, Get, http_get
-from tractwise.sources.landing import read_files, write_files
+from tractwise.sources.landing import read_texts, write_files
 from tractwise.storage.files import FileStore
 from tractwise.storage.folders import materialize
 
@@ -74,7 +74,7 @@ class HttpPages:
         ahead = cursors.withColumn("ahead", F.explode(F.sequence(F.lit(0), "page_no")))
         requests = ahead.select(*SERVICE, F.col("result_offset") + F.col("ahead") * F.col("page_length"))
         schema = "dataset string, service_url string, result_offset bigint, fetched_at timestamp, body string"
-        answers = flat_map_rows(requests.repartition(self.connections), self._request, schema, batch_rows=16)
+        answers = flat_map_rows(requests.repartition(self.connections), self._request, schema)
         return materialize(answers.withColumn("fetch_id", F.xxhash64(*_REQUEST, "fetched_at")))
 
     def _request(self, dataset: str, service_url: str, offset: int) -> Iterator[tuple]:
@@ -111,8 +111,7 @@ def land_pages(services: DataFrame, transport: PageTransport, store: FileStore)
 def read_landed_pages(requests: DataFrame, store: FileStore) -> DataFrame:
     """``(service_url, fetch_id, document)`` from the files that ``land_pages`` stored, one variant per page."""
     landed = requests.where(F.col("relative_path").isNotNull()).select("service_url", "fetch_id", "relative_path")
-    bodies = read_files(landed, store).withColumn("body", per_value(_decompress, "string", "content"))
-    return bodies.select("service_url", "fetch_id", F.parse_json("body").alias("document"))
+    return read_texts(landed, store).select("service_url", "fetch_id", F.parse_json("body").alias("document"))
 
 
 def _requests_in_sequence(cursors: DataFrame, answers: DataFrame) -> DataFrame:
@@ -154,7 +153,3 @@ def _open_cursors(requests: DataFrame) -> DataFrame:
 
 def _compress(body: str) -> bytes:
     return gzip.compress(body.encode(), compresslevel=1, mtime=0)
-
-
-def _decompress(content: bytes) -> str:
-    return gzip.decompress(content).decode()

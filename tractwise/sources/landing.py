@@ -4,16 +4,24 @@ Spark's own file sources list on one machine and pass over empty files and names
 ``.``. A load has to account for every file, so here executors do the listing and skip nothing.
 """
 
-from collections.abc import Iterator
+import gzip
+import zlib
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
+from io import BytesIO
+from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.functions.arrow import flat_map_rows, per_value
+from tractwise.operators.partitioning import spread_by
 from tractwise.storage.files import FileStore
 from tractwise.storage.folders import materialize
 
+UNDECODABLE = (EOFError, gzip.BadGzipFile, zlib.error, UnicodeDecodeError)
+
+_GZIP_MAGIC = b"\x1f\x8b"
 _ENTRY = "relative_path string, file_url string, is_folder boolean, size_bytes bigint, modified_at timestamp"
 
 
@@ -46,20 +54,36 @@ def list_files(spark: SparkSession, store: FileStore, entries_per_task: int = 20
         folders = passes[-1].where("is_folder").select("relative_path")
         if folders.isEmpty():
             return reduce(DataFrame.union, passes).where(~F.col("is_folder")).drop("is_folder")
-        folders = folders.repartition(spark.sparkContext.defaultParallelism)
+        folders = spread_by(folders, "relative_path")
 
 
 def read_files(listing: DataFrame, store: FileStore) -> DataFrame:
     """Add the ``content`` of the file at each ``relative_path``. Filter the listing first to read less."""
-    path_at = listing.columns.index("relative_path")
-    # A listing is tiny beside its files, so adaptive execution must not choose the number of tasks.
-    tasks = int(listing.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return flat_map_rows(
-        listing.repartition(tasks, "relative_path"),
-        lambda *row: [(*row, store.read(row[path_at]))],
-        f"{listing.schema.toDDL()}, content binary",
-        batch_rows=16,
-    )
+    return _with_each_file(listing, "content binary", store.read)
+
+
+def read_texts(listing: DataFrame, store: FileStore) -> DataFrame:
+    """Add the text of each plain or gzip file as ``body``; null if it is cut off or not UTF-8."""
+
+    def read_text(relative_path: str) -> str | None:
+        stream = unpacked(store.read(relative_path))
+        try:
+            return stream.read().decode()
+        except UNDECODABLE:
+            return None
+
+    return _with_each_file(listing, "body string", read_text)
+
+
+def unpacked(content: bytes) -> BinaryIO:
+    """The content as a stream, decompressed if it starts like gzip, whatever the file is called."""
+    return gzip.GzipFile(fileobj=BytesIO(content)) if content.startswith(_GZIP_MAGIC) else BytesIO(content)
+
+
+def _with_each_file(listing: DataFrame, column: str, read: Callable[[str], object]) -> DataFrame:
+    path_at, schema = listing.columns.index("relative_path"), f"{listing.schema.toDDL()}, {column}"
+    files = spread_by(listing, "relative_path")
+    return flat_map_rows(files, lambda *row: [(*row, read(row[path_at]))], schema)
 
 
 def _explore(start: str, store: FileStore, budget: int) -> Iterator[tuple]:

@@ -10,7 +10,7 @@ import zlib
 from collections.abc import Iterator
 from functools import partial
 from io import BytesIO
-from itertools import count, pairwise
+from itertools import accumulate, batched, pairwise
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +18,16 @@ from pyspark.sql import functions as F
 
 from tractwise.functions.arrow import flat_map_rows
 from tractwise.functions.wkb import encode
-from tractwise.storage.files import FileStore
+from tractwise.operators.lookups import KeySet
+from tractwise.operators.partitioning import spread_by
+from tractwise.storage.files import read_url
 from tractwise.storage.folders import materialize
 
-_RECORD = "record_no int, wkb binary, properties string"
+_RECORD = "record_no int, wkb binary, properties string, error string"
+_BLOCK = (
+    "relative_path string, error string, first_record int, encoding string, descriptors binary, "
+    "shape_ends array<int>, shapes binary, rows binary"
+)
 _UNREADABLE = (zipfile.BadZipFile, zlib.error, struct.error, EOFError, OSError, LookupError, ValueError, RuntimeError)
 # Shape types. Adding 10 or 20 gives the same shape with heights or measures, which are dropped.
 _NULL, _POINT, _LINES, _POLYGON, _POINTS = 0, 1, 3, 5, 8
@@ -30,61 +36,98 @@ _FILE_CODE, _FILE_HEADER_BYTES = 9994, 100
 Ring = list[tuple[float, float]]
 
 
-def read_layer(archives: DataFrame, layer: str) -> tuple[DataFrame, DataFrame]:
+def read_layer(archives: DataFrame, layer: str, block_records: int = 2000) -> tuple[DataFrame, DataFrame]:
     """Read one layer, such as ``roads.shp``, of each ``(relative_path, content)`` archive.
 
     Returns the records that have a shape, ``(relative_path, record_no, wkb, properties)`` with the attributes
     as JSON, and the archives that could not be read to the end, ``(relative_path, error)``. Those give no
-    records. Coordinates are not reprojected.
+    records. Coordinates are not reprojected. An archive is only unpacked into blocks of records where it
+    lies; the blocks are shuffled, so one very large layer is decoded by many tasks.
     """
-    read = partial(_records_or_error, layer=layer)
-    schema = f"relative_path string, {_RECORD}, error string"
-    rows = materialize(flat_map_rows(archives.select("relative_path", "content"), read, schema, batch_rows=512))
-    errors = rows.where(F.col("error").isNotNull()).select("relative_path", "error")
-    records = rows.where(F.col("error").isNull()).drop("error")
-    broke_off = rows.where(F.col("error").isNotNull() & F.col("record_no").isNotNull()).select("relative_path")
-    if not broke_off.isEmpty():
-        records = records.join(materialize(broke_off), "relative_path", "left_anti")
-    return records, errors
+    unpack = partial(_blocks_or_error, layer=layer, block_records=block_records)
+    blocks = flat_map_rows(archives.select("relative_path", "content"), unpack, _BLOCK)
+    schema = f"relative_path string, {_RECORD}"
+    rows = materialize(
+        flat_map_rows(spread_by(blocks, "relative_path", "first_record"), _records_or_error, schema)
+    )
+    failed = F.col("error").isNotNull()
+    errors = rows.where(failed).groupBy("relative_path").agg(F.min("error").alias("error"))
+    return KeySet(errors.select("relative_path")).exclude(rows.where(~failed).drop("error")), errors
+
 
+def register_shapefile_reader(spark: SparkSession) -> None:
+    """Let SQL read archives: ``SELECT * FROM read_shapefile('s3://maps/a.zip', 'roads.shp')``.
 
-def register_shapefile_reader(spark: SparkSession, store: FileStore, name: str = "read_shapefile") -> None:
-    """Let SQL read archives in a folder: ``SELECT * FROM read_shapefile('maps/a.zip', 'roads.shp')``."""
+    Rows are those of ``layer_records``. With ``LATERAL`` the address may come from a listing of many archives.
+    """
 
     class ShapefileReader:
-        def eval(self, relative_path: str, layer: str) -> Iterator[tuple]:
-            return layer_records(store.read(relative_path), layer)
+        def eval(self, file_url: str, layer: str) -> Iterator[tuple]:
+            return layer_records(read_url(file_url), layer)
 
-    spark.udtf.register(name, F.udtf(ShapefileReader, returnType=_RECORD))
+    spark.udtf.register("read_shapefile", F.udtf(ShapefileReader, returnType=_RECORD))
 
 
-def layer_records(archive: bytes, layer: str) -> Iterator[tuple[int, bytes, str]]:
-    """Stream ``(record_no, wkb, properties)`` out of an archive without unpacking it whole."""
-    with zipfile.ZipFile(BytesIO(archive)) as members:
-        stem = posixpath.splitext(layer)[0]
-        encoding = _encoding(members, f"{stem}.cpg")
-        with members.open(layer) as shapes, members.open(f"{stem}.dbf") as table:
-            records = zip(_shapes(shapes), _attributes(table, encoding), strict=True)
-            for record_no, (wkb, attributes) in zip(count(1), records):
-                if wkb is not None and attributes is not None:
-                    yield record_no, wkb, json.dumps(attributes, ensure_ascii=False)
+def layer_records(archive: bytes, layer: str) -> Iterator[tuple]:
+    """Stream ``(record_no, wkb, properties, error)`` out of one archive. A fault gives a row with only an error."""
+    for block in _blocks_or_error("", archive, layer, block_records=1000):
+        yield from (record[1:] for record in _records_or_error(*block))
 
 
-def _records_or_error(relative_path: str, content: bytes, layer: str) -> Iterator[tuple]:
-    record_no = None
+def _blocks_or_error(relative_path: str, content: bytes, layer: str, block_records: int) -> Iterator[tuple]:
     try:
-        for record_no, wkb, properties in layer_records(content, layer):
-            yield relative_path, record_no, wkb, properties, None
+        for block in _blocks(content, layer, block_records):
+            yield relative_path, None, *block
     except _UNREADABLE as error:
-        yield relative_path, record_no, None, None, f"{type(error).__name__}: {error}"
+        yield relative_path, repr(error), None, None, None, None, None, None
 
 
-def _shapes(stream: BinaryIO) -> Iterator[bytes | None]:
-    if struct.unpack_from(">i", stream.read(_FILE_HEADER_BYTES))[0] != _FILE_CODE:
+def _records_or_error(relative_path: str, error: str | None, *block) -> list[tuple]:
+    try:
+        if error is None:
+            return [(relative_path, *record, None) for record in _records(*block)]
+    except _UNREADABLE as fault:
+        error = repr(fault)
+    return [(relative_path, None, None, None, error)]
+
+
+def _blocks(archive: bytes, layer: str, block_records: int) -> Iterator[tuple]:
+    """Undecoded shapes and attribute rows, a block at a time, with what it takes to decode them."""
+    stem = posixpath.splitext(layer)[0]
+    with zipfile.ZipFile(BytesIO(archive)) as members, members.open(layer) as shp, members.open(f"{stem}.dbf") as dbf:
+        n_records, header_bytes, row_bytes = struct.unpack("<4xIHH20x", dbf.read(32))
+        encoding, descriptors = _encoding(members, f"{stem}.cpg"), dbf.read(header_bytes - 32)
+        rows = (_read_exactly(dbf, row_bytes) for _ in range(n_records))
+        for number, block in enumerate(batched(zip(_shapes(shp), rows, strict=True), block_records)):
+            shapes, attributes = zip(*block)
+            ends = list(accumulate(map(len, shapes)))
+            yield 1 + number * block_records, encoding, descriptors, ends, b"".join(shapes), b"".join(attributes)
+
+
+def _shapes(stream: BinaryIO) -> Iterator[bytes]:
+    if struct.unpack_from(">i", _read_exactly(stream, _FILE_HEADER_BYTES))[0] != _FILE_CODE:
         raise ValueError("The layer is not a shapefile.")
     while header := stream.read(8):
         _, words = struct.unpack(">2I", header)
-        yield _geometry(stream.read(2 * words))
+        yield _read_exactly(stream, 2 * words)
+
+
+def _read_exactly(stream: BinaryIO, size: int) -> bytes:
+    if len(content := stream.read(size)) < size:
+        raise EOFError("The layer is cut off.")
+    return content
+
+
+def _records(
+    first_record: int, encoding: str, descriptors: bytes, shape_ends: list[int], shapes: bytes, rows: bytes
+) -> Iterator[tuple]:
+    """The records of a block, less those without a shape or marked as deleted."""
+    fields, row_bytes = list(_fields(descriptors, encoding)), len(rows) // len(shape_ends)
+    for number, (start, end) in enumerate(pairwise((0, *shape_ends))):
+        row = rows[number * row_bytes : (number + 1) * row_bytes]
+        if not row.startswith(b"*") and (wkb := _geometry(shapes[start:end])):
+            values = {name: _value(row[span].decode(encoding, "replace"), kind) for name, kind, span in fields}
+            yield first_record + number, wkb, json.dumps(values, ensure_ascii=False)
 
 
 def _geometry(record: bytes) -> bytes | None:
@@ -136,20 +179,13 @@ def _encloses(outer: Ring, hole: Ring) -> bool:
     return crossings % 2 == 1
 
 
-def _attributes(stream: BinaryIO, encoding: str) -> Iterator[dict | None]:
-    """Each record's attributes, or None for one that is marked as deleted."""
-    n_records, header_bytes, record_bytes = struct.unpack("<4xIHH20x", stream.read(32))
-    descriptors, fields, start = stream.read(header_bytes - 32), [], 1
-    while descriptors[0] != 0x0D:
+def _fields(descriptors: bytes, encoding: str) -> Iterator[tuple[str, bytes, slice]]:
+    """Each attribute's name, its type letter and its place in a row."""
+    start = 1
+    while not descriptors.startswith(b"\r"):
         name, kind, width = struct.unpack_from("<11sc4xB", descriptors)
-        fields.append((name.partition(b"\0")[0].decode(encoding), kind, slice(start, start + width)))
+        yield name.partition(b"\0")[0].decode(encoding), kind, slice(start, start + width)
         descriptors, start = descriptors[32:], start + width
-    for _ in range(n_records):
-        record = stream.read(record_bytes)
-        if len(record) < record_bytes:
-            raise EOFError("The attribute table is cut off.")
-        values = {name: _value(record[span].decode(encoding, "replace"), kind) for name, kind, span in fields}
-        yield None if record.startswith(b"*") else values
 
 
 def _value(padded: str, kind: bytes) -> str | float | bool | None:

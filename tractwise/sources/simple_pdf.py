@@ -1,0 +1,137 @@
+"""The default page reader, for plain PDFs of upright text (ISO 32000).
+
+It knows page trees, Flate streams, font widths and ToUnicode maps. Encrypted files, object streams and other
+filters raise an error. Text in images and form objects is not seen. Use a PDF library for those.
+"""
+
+import re
+import zlib
+from collections.abc import Iterator
+from itertools import batched, groupby
+
+import numpy as np
+
+_TOKEN = re.compile(
+    rb"\((?:\\.|[^\\()]|\((?:\\.|[^\\()])*\))*\)|<<|>>|<[0-9A-Fa-f\s]*>|\d+ \d+ R\b|[\[\]]|/?[^\s/\[\]()<>]+", re.DOTALL
+)
+_OBJECT = re.compile(rb"(\d+ \d+) obj(.*?)(?:stream\r?\n(.*?)endstream\s*)?endobj", re.DOTALL)
+_ESCAPES = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b""}
+# A shift of more than this many thousandths of the font size between two strings is a space.
+_WORD_GAP = 200
+
+
+class SimplePdf:
+    def __init__(self, content: bytes):
+        self._objects = {f"{key.decode()} R": (head, stream) for key, head, stream in _OBJECT.findall(content)}
+        roots = re.findall(rb"/Root\s*(\d+ \d+ R)", content)
+        if not roots or b"/Encrypt" in content:
+            raise ValueError("Not a plain, complete PDF file.")
+        self._pages = list(self._leaves(self._get(roots[-1].decode())["/Pages"], {}))
+
+    def __len__(self) -> int:
+        return len(self._pages)
+
+    def words(self, page_number: int) -> Iterator[tuple[float, float, float, str]]:
+        for is_space, glyphs in groupby(self._glyphs(self._pages[page_number - 1]), lambda glyph: glyph[3].isspace()):
+            if not is_space:
+                x0, x1, top, characters = zip(*glyphs)
+                yield x0[0], x1[-1], top[0], "".join(characters).encode("utf-16", "surrogatepass").decode("utf-16")
+
+    def _glyphs(self, page: dict) -> Iterator[tuple[float, float, float, str]]:
+        """Each character's left edge, right edge and top. Moving the pen counts as a space."""
+        contents, height = self._get(page.get("/Contents", [])), self._get(page["/MediaBox"])[3]
+        content = b" ".join(map(self._stream, contents if isinstance(contents, list) else [page["/Contents"]]))
+        frames, line, operands, pen, leading, size = [np.eye(3)], np.eye(3), [], 0.0, 0.0, 0.0
+        for item in _values(iter(_TOKEN.findall(content))):
+            if not isinstance(item, str) or item.startswith("/"):
+                operands.append(item)
+                continue
+            if item in ("q", "Q"):
+                frames = [*frames, frames[-1]] if item == "q" else frames[:-1]
+            elif item == "cm":
+                frames[-1] = _matrix(*operands) @ frames[-1]
+            elif item == "Tf":
+                (code_bytes, characters, widths), size = self._font(page, operands[0]), operands[1]
+            elif item in ("TL", "TD"):
+                leading = operands[0] if item == "TL" else -operands[1]
+            if item in ("BT", "Tm", "Td", "TD", "T*", "'"):
+                shift = operands if item in ("Td", "TD") else (0, -leading)
+                line, pen = _matrix(*operands) if item in ("BT", "Tm") else _matrix(1, 0, 0, 1, *shift) @ line, 0.0
+                yield 0, 0, 0, " "
+            for shown in operands[0] if item == "TJ" else operands if item in ("Tj", "'") else ():
+                if isinstance(shown, float):
+                    pen -= shown / 1000 * size
+                    yield from [(0, 0, 0, " ")] * (-shown > _WORD_GAP)
+                    continue
+                (scale_x, _, _), (_, scale_y, _), (x, y, _) = (line @ frames[-1]).tolist()
+                for code in map(int.from_bytes, batched(shown, code_bytes)):
+                    start, pen = pen, pen + widths.get(code, widths[None]) / 1000 * size
+                    yield (
+                        x + start * scale_x,
+                        x + pen * scale_x,
+                        height - y - size * scale_y,
+                        characters.get(code, chr(code)),
+                    )
+            operands = []
+
+    def _font(self, page: dict, name: str) -> tuple[int, dict, dict]:
+        """The bytes per code, the characters of codes, and their widths with the default under None."""
+        font = self._get(self._get(self._get(page["/Resources"])["/Font"])[name])
+        characters = _characters(self._stream(font["/ToUnicode"])) if "/ToUnicode" in font else {}
+        if font["/Subtype"] == "/Type0":
+            return 2, characters, {None: self._get(self._get(font["/DescendantFonts"])[0]).get("/DW", 1000)}
+        return (
+            1,
+            characters,
+            {None: 500, **dict(enumerate(self._get(font.get("/Widths", [])), int(font.get("/FirstChar", 0))))},
+        )
+
+    def _leaves(self, link: str, inherited: dict) -> Iterator[dict]:
+        node = self._get(link)
+        if "/Kids" not in node:
+            yield inherited | node
+        for kid in self._get(node.get("/Kids", [])):
+            yield from self._leaves(kid, inherited | node)
+
+    def _get(self, value):
+        is_link = isinstance(value, str) and value.endswith(" R")
+        return next(_values(iter(_TOKEN.findall(self._objects[value][0])))) if is_link else value
+
+    def _stream(self, link: str) -> bytes:
+        filters, data = self._get(link).get("/Filter"), self._objects[link][1]
+        if filters not in (None, "/FlateDecode", ["/FlateDecode"]):
+            raise ValueError(f"The stream filter {filters} is not supported.")
+        return zlib.decompress(data) if filters else data
+
+
+def _values(tokens: Iterator[bytes]) -> Iterator:
+    """Values up to the next closing bracket: strings as bytes, and names, links and operators as text."""
+    for token in tokens:
+        if token in (b"]", b">>"):
+            return
+        if token in (b"[", b"<<"):
+            yield list(_values(tokens)) if token == b"[" else dict(batched(_values(tokens), 2))
+        elif token.startswith(b"<"):
+            yield bytes.fromhex(token[1:-1].decode())
+        elif token.startswith(b"("):
+            yield re.sub(rb"(?s)\\(?:([0-7]{1,3})|(.))", _unescaped, token[1:-1])
+        else:
+            yield float(token) if re.fullmatch(rb"[+-]?[\d.]+", token) else token.decode("latin-1")
+
+
+def _unescaped(escape: re.Match) -> bytes:
+    return bytes([int(escape[1], 8) % 256]) if escape[1] else _ESCAPES.get(escape[2], escape[2])
+
+
+def _characters(cmap: bytes) -> dict[int, str]:
+    characters = {}
+    for kind, entries in re.findall(rb"(?s)beginbf(char|range)(.*?)endbf", cmap):
+        for *codes, text in batched(_values(iter(_TOKEN.findall(entries))), 2 if kind == b"char" else 3):
+            for step, code in enumerate(range(int.from_bytes(codes[0]), int.from_bytes(codes[-1]) + 1)):
+                units = text[step] if isinstance(text, list) else (int.from_bytes(text) + step).to_bytes(len(text))
+                characters[code] = units.decode("utf-16-be", "surrogatepass")
+    return characters
+
+
+def _matrix(a=1, b=0, c=0, d=1, e=0, f=0) -> np.ndarray:
+    return np.array([[a, b, 0], [c, d, 0], [e, f, 1]], float)

@@ -14,6 +14,11 @@ _LOCATION = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<authority>[^/]*)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
+def read_url(url: str) -> bytes:
+    """The content of a file, given its address from a listing or an absolute path that every node has."""
+    return _read(*FileSystem.from_uri(url))
+
+
 class FileStore:
     """The files under one fully qualified folder. The object can be sent to executors."""
 
@@ -31,8 +36,7 @@ class FileStore:
 
     def read(self, relative_path: str) -> bytes:
         file_system, base = self._connect()
-        with file_system.open_input_stream(f"{base}/{relative_path}", compression=None) as stream:
-            return stream.read()
+        return _read(file_system, f"{base}/{relative_path}")
 
     def write(self, relative_path: str, content: bytes) -> None:
         """Store a file whole or not at all, so a retried task can repeat the call.
@@ -61,3 +65,8 @@ class FileStore:
         if self._connection is None:
             self._connection = FileSystem.from_uri(self._root_url)
         return self._connection
+
+
+def _read(file_system: FileSystem, path: str) -> bytes:
+    with file_system.open_input_stream(path, compression=None) as stream:
+        return stream.read()

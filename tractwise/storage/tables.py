@@ -17,6 +17,10 @@ from tractwise.storage.folders import hadoop_path
 FULL, APPENDED, CHANGES = "full", "appended", "changes"
 
 
+class UnmergedChanges(ValueError):
+    """A table that takes upserts was read without its merge rule."""
+
+
 class Write(NamedTuple):
     version: int
     attempt: int
@@ -47,7 +51,7 @@ class Table:
         return max((write.version + 1 for write in self._live_writes()), default=0)
 
     def folders(self) -> list[str]:
-        """The folders that hold the current rows. Any other subfolder of the table may be expired."""
+        """The folders that hold the current rows."""
         return [f"{self.path}/{write.folder}" for write in self._live_writes()]
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -65,7 +69,7 @@ class Table:
         return self._write(rows, APPENDED, version)
 
     def _apply_changes(self, rows: DataFrame) -> DataFrame:
-        raise ValueError(f"{self.path} has changes that are not merged yet; open it with its merge rule.")
+        raise UnmergedChanges(f"{self.path} has changes that are not merged yet; open it with its merge rule.")
 
     def _write(self, rows: DataFrame, kind: str, version: int | None) -> DataFrame:
         if version is None:

@@ -2,6 +2,7 @@
 
 import hashlib
 from collections.abc import Callable
+from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from tractwise.concurrency import run_together
 from tractwise.storage.declared import Declaration, DeclaredTable, create_database
 from tractwise.storage.files import FileStore
 from tractwise.storage.folders import hadoop_path, new_folder, qualify
-from tractwise.storage.tables import MergedTable, Table
+from tractwise.storage.tables import MergedTable, Table, UnmergedChanges
 
 
 class Warehouse:
@@ -49,3 +50,9 @@ class Warehouse:
         file_system, pattern = hadoop_path(self.spark, f"{self._tables}/*")
         names = sorted(status.getPath().getName() for status in file_system.globStatus(pattern) or ())
         return [name for name in names if self.table(name).exists()]
+
+    def register_views(self) -> None:
+        """Make the stored tables available to Spark SQL by name, but for those with changes still to merge."""
+        for name in self.table_names():
+            with suppress(UnmergedChanges):
+                self.table(name).read().createOrReplaceTempView(name)

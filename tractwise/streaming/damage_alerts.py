@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tractwise.jobs import job
 from tractwise.plans.buildings import building_versions
 from tractwise.plans.damage import is_damaged
 from tractwise.plans.geography import TractLocator, tract_shapes
@@ -28,6 +29,7 @@ def start_damage_alerts(
     return start_stream(sightings, alert, warehouse.checkpoint(ALERTS_TABLE), interval)
 
 
+@job
 def damage_alert_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the page log and return one alert per damaged building and the tract it was seen in."""
     warehouse, tracts = Warehouse(spark, output_dir), TractLocator(tract_shapes(spark, data_dir))

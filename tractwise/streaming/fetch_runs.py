@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tractwise.functions.documents import count_features, parse_document
+from tractwise.jobs import job
 from tractwise.operators.ranking import latest
 from tractwise.sources.feature_service import SERVICE
 from tractwise.storage.tables import MergedTable
@@ -58,6 +59,7 @@ def fetch_runs(slots: DataFrame) -> DataFrame:
     )
 
 
+@job
 def fetch_health_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the page log and return each service's runs with their requests, failures and features."""
     warehouse = Warehouse(spark, output_dir)

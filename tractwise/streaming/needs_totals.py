@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tractwise.functions.times import utc_date
+from tractwise.jobs import job
+from tractwise.plans.deliveries import file_findings, is_faulty
 from tractwise.plans.needs import NEEDS, NEIGHBORHOOD_NEEDS
-from tractwise.sources.delimited import BAD, GOOD, UNREADABLE
-from tractwise.storage.folders import materialize
+from tractwise.sources.delimited import GOOD
 from tractwise.storage.warehouse import Warehouse
 from tractwise.streaming.runner import replay, start_stream
 
@@ -15,22 +16,24 @@ TOTALS_TABLE = "needs_monthly"
 
 
 def start_needs_totals(files: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Keep the table ``needs_monthly``. Each file is a load of its own; a faulty one goes to ``needs_quarantine``."""
-    totals, quarantine = warehouse.table(TOTALS_TABLE), warehouse.table("needs_quarantine")
-    status, refused = F.col("status"), F.col("first_bad_line").isNotNull()
-    first_fault = F.min(F.when(status != GOOD, F.col("line_no"))).alias("first_bad_line")
-    sums = F.array(
-        *(
-            F.struct(F.lit(need).alias("need"), F.sum(need).alias("requests"), F.count(need).alias("n_records"))
-            for need in NEEDS
+    """Keep the table ``needs_monthly``, and log every file with its sums in ``needs_files``.
+
+    Each file is a load of its own. A faulty one adds nothing and is listed in ``needs_quarantine``.
+    """
+    totals, log, quarantine = map(warehouse.table, (TOTALS_TABLE, "needs_files", "needs_quarantine"))
+    of_records = f"FILTER (WHERE status = '{GOOD}')"
+    sums = [
+        F.expr(
+            f"struct('{need}' AS need, sum({need}) {of_records} AS requests, count({need}) {of_records} AS n_records)"
         )
-    )
-    month = F.trunc(utc_date(F.col("modified_at")), "month").alias("month")
+        for need in NEEDS
+    ]
+    month = F.trunc(utc_date(F.max("modified_at")), "month").alias("month")
 
     def update(lines: DataFrame, batch_id: int) -> None:
-        per_file = materialize(lines.groupBy("relative_path", "modified_at").agg(first_fault, sums.alias("sums")))
-        quarantine.append(per_file.where(refused).drop("sums"), batch_id)
-        counts = per_file.where(~refused).select(month, F.inline("sums"))
+        arrived = log.append(file_findings(lines, month, F.array(*sums).alias("sums")), batch_id)
+        quarantine.append(arrived.where(is_faulty()).drop("sums"), batch_id)
+        counts = arrived.where(~is_faulty() & (F.col("n_records") > 0)).select("month", F.inline("sums"))
         if totals.exists(before=batch_id):
             counts = counts.union(totals.read(before=batch_id))
         updated = counts.groupBy("month", "need").agg(
@@ -38,10 +41,10 @@ def start_needs_totals(files: DataFrame, warehouse: Warehouse, interval: str | N
         )
         totals.replace(updated, batch_id)
 
-    lines = NEIGHBORHOOD_NEEDS.lines(files).where(status.isin(GOOD, BAD, UNREADABLE))
-    return start_stream(lines, update, warehouse.checkpoint(TOTALS_TABLE), interval)
+    return start_stream(NEIGHBORHOOD_NEEDS.lines(files), update, warehouse.checkpoint(TOTALS_TABLE), interval)
 
 
+@job
 def needs_arrival_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the landed files and return the relief requests per month and kind of need."""
     warehouse = Warehouse(spark, output_dir)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tractwise.jobs import job
 from tractwise.plans.features import FEATURE_VERSION
 from tractwise.plans.radon import ACTION_LEVEL, RADON, TEST_KEY, is_valid_test, latest_tests
 from tractwise.storage.warehouse import Warehouse
@@ -31,10 +32,13 @@ def start_radon_totals(log: DataFrame, warehouse: Warehouse, interval: str | Non
         counts = counts.groupBy("zip5", "final_result").agg(F.sum("n_tests").alias("n_tests"))
         totals.replace(_totals(readings.replace(counts.where(F.col("n_tests") > 0), batch_id)), batch_id)
 
-    versions = RADON.features(RADON.pages(log)).select(*TEST_KEY, *FEATURE_VERSION, "zip_code", "final_result", "valid_test")
+    versions = RADON.features(RADON.pages(log)).select(
+        *TEST_KEY, *FEATURE_VERSION, "zip_code", "final_result", "valid_test"
+    )
     return start_stream(versions, update, warehouse.checkpoint(TOTALS_TABLE), interval)
 
 
+@job
 def radon_page_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the page log and return the valid tests, high readings and mean reading per ZIP code."""
     warehouse = Warehouse(spark, output_dir)

@@ -1,10 +1,12 @@
 """Starting streams, and replaying stored tables through them."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tractwise.operators.partitioning import count_input_files
 from tractwise.sources.inputs import input_path, read_input
 from tractwise.storage.warehouse import Warehouse
 
@@ -19,12 +21,12 @@ def replay(data_dir: str, table: str, warehouse: Warehouse, batches: int = 3) ->
     """
     spark = warehouse.spark
     rows, folder = read_input(spark, data_dir, table), input_path(data_dir, table)
-    if len(rows.inputFiles()) < max(batches, 2):
+    if count_input_files(rows) < max(batches, 2):
         copy = warehouse.table(f"{table}_replay")
         if not copy.exists():
             copy.replace(rows.repartition(batches * spark.sparkContext.defaultParallelism))
         rows, (folder,) = copy.read(), copy.folders()
-    files_per_batch = min(-(-len(rows.inputFiles()) // batches), _MAX_FILES_PER_BATCH)
+    files_per_batch = min(math.ceil(count_input_files(rows) / batches), _MAX_FILES_PER_BATCH)
     return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 

@@ -4,10 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tractwise.jobs import job
 from tractwise.models.embedding import Embedder
 from tractwise.operators.chunking import chunk_texts
 from tractwise.operators.ranking import latest
-from tractwise.plans.report_index import DEFAULT_EMBEDDER, UPLOAD_VERSION, of_latest_uploads, report_uploads, with_vectors
+from tractwise.plans.report_index import (
+    DEFAULT_EMBEDDER,
+    UPLOAD_VERSION,
+    of_latest_uploads,
+    report_uploads,
+    with_vectors,
+)
 from tractwise.storage.tables import MergedTable
 from tractwise.storage.warehouse import Warehouse
 from tractwise.streaming.runner import replay, start_stream
@@ -17,7 +24,10 @@ REFRESH_INTERVAL = "30 minutes"
 
 
 def start_index_refresh(
-    uploads: DataFrame, warehouse: Warehouse, interval: str | None = REFRESH_INTERVAL, embedder: Embedder = DEFAULT_EMBEDDER
+    uploads: DataFrame,
+    warehouse: Warehouse,
+    interval: str | None = REFRESH_INTERVAL,
+    embedder: Embedder = DEFAULT_EMBEDDER,
 ) -> StreamingQuery:
     """Chunk and embed each upload that is newer than its file's indexed one, which it then replaces."""
     index = _index_table(warehouse)
@@ -41,6 +51,7 @@ def live_index(warehouse: Warehouse) -> DataFrame:
     return _index_table(warehouse).read().where(F.col("pos").isNotNull())
 
 
+@job
 def search_index_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream all uploads into the live index, and describe each of its chunks. The result equals a full rebuild."""
     warehouse = Warehouse(spark, output_dir)

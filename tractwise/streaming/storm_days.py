@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tractwise.functions.times import utc_date
+from tractwise.jobs import job
 from tractwise.operators.ranking import latest
 from tractwise.plans.storm_analysis import ef_number
 from tractwise.plans.storms import point_versions
@@ -38,9 +39,12 @@ def start_daily_counts(files: DataFrame, warehouse: Warehouse, interval: str | N
             F.max("survey_date").alias("last_survey"),
         )
     )
-    return start_stream(counts, daily_counts_table(warehouse).upsert, warehouse.checkpoint("storm_days"), interval, "update")
+    return start_stream(
+        counts, daily_counts_table(warehouse).upsert, warehouse.checkpoint("storm_days"), interval, "update"
+    )
 
 
+@job
 def storm_daily_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the exports and return the distinct reports, and the strong ones, per storm and day."""
     warehouse = Warehouse(spark, output_dir)
