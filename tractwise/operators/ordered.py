@@ -20,10 +20,9 @@ _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 def with_offsets(rows: DataFrame, order: list[str], size: Column, name: str) -> DataFrame:
     """Add the sum of ``size`` over all earlier rows of the table. With a size of 1 this numbers them."""
     sliced = _in_slices(rows, order)
-    totals = sorted(sliced.groupBy("_slice").agg(F.sum(size)).collect())
-    starts = accumulate((total or 0 for _, total in totals), initial=0)
-    entries = ", ".join(f"{number}, {start}L" for (number, _), start in zip(totals, starts))
-    slice_starts = F.expr(f"map({entries})").cast("map<int, bigint>")
+    totals = dict(sliced.groupBy("_slice").agg(F.zeroifnull(F.sum(size))).collect())
+    starts = accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0)
+    slice_starts = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")
     inside = F.sum(size).over(Window.partitionBy("_slice").orderBy(*order).rowsBetween(*_EARLIER))
     return sliced.withColumn(name, slice_starts[F.col("_slice")] + F.zeroifnull(inside)).drop("_slice")
 

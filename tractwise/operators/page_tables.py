@@ -1,7 +1,8 @@
 """Tables recovered from the positions of the words on a page.
 
 Words are ``(file_name, page_number, x0, x1, top, text)``. After repeats are dropped they are shuffled once,
-by page; every window and grouping here keeps to that partitioning.
+by page; every window and grouping here keeps to that partitioning. No group is larger than what fits on
+one sheet of paper, however long a report is.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tractwise.functions.evaluation import once
 from tractwise.functions.text import has_text, strip
+from tractwise.operators.partitioning import spread_by
 
 PAGE = ["file_name", "page_number"]
 # Words this many points apart, or less, are in one line or one column.
@@ -38,9 +40,7 @@ def place_in_rows(words: DataFrame) -> DataFrame:
     previous_line = F.last("line_top", ignorenulls=True).over(downwards.rowsBetween(Window.unboundedPreceding, -1))
     ends_title = F.col("after_blank") & (F.col("row_idx") <= MIN_ROWS)
     return (
-        words.where(has_text(F.col("text")))
-        .select(*PAGE, "x0", "x1", "top", "text")
-        .distinct()
+        spread_by(words.where(has_text(F.col("text"))).select(*PAGE, "x0", "x1", "top", "text").distinct(), *PAGE)
         .withColumn("line_top", F.when(starts_line, top))
         .withColumn("gap", F.col("line_top") - previous_line)
         .withColumn("after_blank", F.col("gap") > BLANK_GAP * F.median("gap").over(page))

@@ -35,11 +35,6 @@ def in_blocks(rows: DataFrame, order: list[str], block_rows: int) -> DataFrame:
     return materialize(ordered.withColumn("block", F.expr(f"monotonically_increasing_id() div {block_rows}")))
 
 
-def batch_number(key: Column, batches: int) -> Column:
-    """Which of so many batches a row goes to. Rows with equal keys stay together."""
-    return F.pmod(F.xxhash64(key), F.lit(batches))
-
-
-def in_batches(rows: DataFrame, key: Column, batches: int) -> list[DataFrame]:
-    """All rows, divided into batches, so that a long backfill keeps its progress if it is stopped."""
-    return [rows.where(batch_number(key, batches) == number) for number in range(batches)]
+def batches_by(key: Column, batches: int) -> list[Column]:
+    """Filters that together take every row once, so that a long backfill keeps its progress if it is stopped."""
+    return [F.pmod(F.xxhash64(key), F.lit(batches)) == number for number in range(batches)]

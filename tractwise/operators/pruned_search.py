@@ -3,55 +3,126 @@
 Nearly all the work of exact search goes into dimensions that almost every chunk has. Here such a dimension
 lists only the chunks where it weighs most; the others are taken to have its usual weight (static index
 pruning, Carmel et al., 2001). The lists give a shortlist, and only that is scored exactly.
+
+The index is cut into shards of a fixed size, each with its own lists and its own shortlist. Recall therefore
+holds as the corpus grows, and a search shuffles nothing but hits.
 """
 
+import math
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
-from tractwise.functions.numbers import array_sum
-from tractwise.operators.retrieval import CHUNK, best_matches, dot_with, join_scores, postings, rank_hits
-from tractwise.storage.folders import materialize
+from tractwise.operators.retrieval import (
+    CHUNK,
+    MAX_BROADCAST_WEIGHTS,
+    SCORED,
+    answer_requests,
+    best_of,
+    hit_batch,
+    prefix_masks,
+)
 
-_QUANTILES = 100
+_SHARD = """
+    chunks array<struct<file_name: string, pos: int, dimensions: array<int>, weights: array<double>>>,
+    entries array<struct<dimension: int, chunk_no: int, lift: double>>"""
 
 
-def pruned_postings(chunks: DataFrame, kept_share: float = 0.15) -> DataFrame:
-    """``(dimension, file_name, pos, weight)`` with about ``kept_share`` of all chunks at most per dimension.
+def build_shards(chunks: DataFrame, shard_chunks: int = 1024, kept_share: float = 0.2) -> DataFrame:
+    """One row per shard: its ``chunks`` with their vectors, and the ``entries`` of its lists by dimension.
 
-    The weight is what the chunk has above the mean of the chunks that the dimension doesn't list.
+    A dimension lists at most ``kept_share`` of the shard. An entry's lift is what its weight has above the
+    mean of the chunks that aren't listed. A hash picks each chunk's shard, so partitioning plays no part.
     """
-    entries, n_chunks = postings(chunks.select(*CHUNK, "dimensions", "weights")), chunks.count()
-    levels = [level / _QUANTILES for level in range(_QUANTILES)]
-    spreads = entries.groupBy("dimension").agg(
-        F.count("*").alias("n_entries"), F.percentile_approx("weight", levels, 2 * _QUANTILES).alias("quantiles")
-    )
-    n_entries = F.col("n_entries")
-    dropped = F.floor(F.greatest(1 - kept_share * n_chunks / n_entries, F.lit(0.0)) * _QUANTILES).cast("int")
-    dropped_sum = array_sum(F.slice("quantiles", 1, dropped))
-    usual = dropped_sum / _QUANTILES * n_entries / max((1 - kept_share) * n_chunks, 1)
-    cuts = materialize(spreads.select("dimension", F.get("quantiles", dropped).alias("cut"), usual.alias("usual")))
-    kept = entries.join(cuts, "dimension").where(F.col("weight") >= F.col("cut"))
-    return kept.select("dimension", *CHUNK, (F.col("weight") - F.col("usual")).alias("weight"))
-
-
-def approximate_matches(chunks: DataFrame, pruned: DataFrame, requests: DataFrame, oversampling: int = 12) -> DataFrame:
-    """Hits with their true scores, chosen from ``oversampling`` times as many candidates as were asked for.
-
-    A request whose lists hold too few chunks is answered exactly, so none gets fewer hits than it should.
+    shard = F.pmod(F.xxhash64(*CHUNK), F.lit(math.ceil(chunks.count() / shard_chunks) or 1))
+    schema = DataType.fromDDL(_SHARD)
+    arrow_schema = to_arrow_schema(schema)
+    members = chunks.select(*CHUNK, "dimensions", "weights", shard.alias("shard")).groupBy("shard")
+    return members.applyInArrow(lambda rows: _shard(rows.drop("shard"), kept_share).cast(arrow_schema), schema)
+
+
+def approximate_matches(
+    shards: DataFrame, requests: DataFrame, oversampling: int = 6, max_broadcast: int = MAX_BROADCAST_WEIGHTS
+) -> DataFrame:
+    """Hits with their true scores. Each shard shortlists ``oversampling`` times as many as were asked for.
+
+    Where the lists hold too few chunks the shard is searched exactly, so no request gets fewer hits than it
+    should. So is the whole index if the requests are too many to broadcast.
     """
-    requests = materialize(requests)
-    most_hits = max(requests.agg(F.max("max_hits")).first()[0] or 0, 1)
-    widened = requests.withColumn("max_hits", F.col("max_hits").cast("bigint") * oversampling)
-    shortlist = rank_hits(join_scores(pruned, widened), most_hits * oversampling)
-    shortlist = materialize(shortlist.select("request_id", *CHUNK))
-    requests = requests.join(shortlist.groupBy("request_id").count(), "request_id", "left")
-    served = F.zeroifnull("count") >= F.col("max_hits")
-
-    wanted = F.map_from_arrays("dimensions", "weights").alias("wanted")
-    pairs = chunks.join(shortlist, CHUNK).join(
-        requests.where(served).select("request_id", "max_hits", wanted), "request_id"
-    )
-    hits = rank_hits(
-        pairs.select("request_id", "max_hits", *CHUNK, dot_with(F.col("wanted")).alias("score")), most_hits
-    )
-    return hits.unionByName(best_matches(chunks, requests.where(~served).drop("count")))
+
+    def scan(shared: Broadcast) -> DataFrame:
+        return shards.mapInArrow(partial(_search_shards, requests=shared, oversampling=oversampling), SCORED)
+
+    return answer_requests(shards.select(F.inline("chunks")), requests, scan, max_broadcast)
+
+
+def _shard(chunks: pa.Table, kept_share: float) -> pa.Table:
+    chunks = chunks.sort_by([(name, "ascending") for name in CHUNK]).to_struct_array().combine_chunks()
+    chunk_no, dimension, weight = _weights(chunks)
+    heaviest_first = np.lexsort((-weight, dimension))
+    chunk_no, dimension, weight = chunk_no[heaviest_first], dimension[heaviest_first], weight[heaviest_first]
+    longest = math.ceil(kept_share * len(chunks))
+    kept = np.arange(len(dimension)) - np.searchsorted(dimension, dimension) < longest
+    usual = np.bincount(dimension, weight * ~kept) / max(len(chunks) - longest, 1)
+    entries = pa.record_batch({"dimension": dimension, "chunk_no": chunk_no, "lift": weight - usual[dimension]})
+    parts = {"chunks": chunks, "entries": entries.filter(kept).to_struct_array()}
+    return pa.table({name: pa.ListArray.from_arrays([0, len(part)], part) for name, part in parts.items()})
+
+
+def _weights(chunks: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every weight of the vectors, with the number of its chunk and its dimension."""
+    dimensions, weights = chunks.field("dimensions"), chunks.field("weights")
+    chunk_no = np.repeat(np.arange(len(chunks)), pc.list_value_length(dimensions).to_numpy())
+    return chunk_no, dimensions.flatten().to_numpy(), weights.flatten().to_numpy()
+
+
+class _Shard:
+    def __init__(self, chunks: pa.StructArray, entries: pa.StructArray):
+        self.chunks = pa.RecordBatch.from_struct_array(chunks)
+        self._listed_under, self._listed, self._lift = (field.to_numpy() for field in entries.flatten())
+        chunk_no, self._dimension, self._weight = _weights(chunks)
+        self._starts = np.searchsorted(chunk_no, np.arange(len(chunks) + 1))
+        self._width = self._dimension.max(initial=0) + 1
+
+    def promise(self, dimensions: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """How far above the usual score the request's lists put each chunk."""
+        bounds = (np.searchsorted(self._listed_under, dimensions, side) for side in ("left", "right"))
+        owner, at = _ranges(*bounds)
+        return np.bincount(self._listed[at], self._lift[at] * weights[owner], len(self.chunks))
+
+    def scores(self, chunk_nos: np.ndarray, dimensions: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The true scores of the given chunks, and 0 for the rest."""
+        wanted = np.bincount(dimensions, weights, self._width)
+        owner, at = _ranges(self._starts[chunk_nos], self._starts[chunk_nos + 1])
+        return np.bincount(chunk_nos[owner], self._weight[at] * wanted[self._dimension[at]], len(self.chunks))
+
+
+def _search_shards(
+    batches: Iterator[pa.RecordBatch], requests: Broadcast, oversampling: int
+) -> Iterator[pa.RecordBatch]:
+    (asked,) = requests.value.combine_chunks().to_batches()
+    vectors = [(d.values.to_numpy(), w.values.to_numpy()) for d, w in zip(asked["dimensions"], asked["weights"])]
+    for shard in (
+        _Shard(chunks.values, entries.values) for batch in batches for chunks, entries in zip(*batch.columns)
+    ):
+        hits = []
+        for vector, allowed, max_hits in zip(vectors, prefix_masks(asked, shard.chunks), asked["max_hits"].to_pylist()):
+            shortlist, _ = best_of(shard.promise(*vector) * allowed, oversampling * max_hits)
+            candidates = shortlist if len(shortlist) >= max_hits else np.flatnonzero(allowed)
+            hits.append(best_of(shard.scores(candidates, *vector), max_hits))
+        yield hit_batch(asked, shard.chunks, hits)
+
+
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions in the ranges, each with the number of its range."""
+    lengths = ends - starts
+    owner = np.repeat(np.arange(len(lengths)), lengths)
+    return owner, np.arange(len(owner)) + (ends - np.cumsum(lengths))[owner]

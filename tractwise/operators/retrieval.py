@@ -6,8 +6,8 @@ Chunks are ``(file_name, pos, dimensions, weights)`` and requests are
 to six decimals, then by file name and position.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,35 +16,47 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tractwise.functions.numbers import array_sum
 from tractwise.operators.ranking import top_per_group
 from tractwise.storage.folders import materialize
 
 CHUNK = ["file_name", "pos"]
 # Requests are sent to every executor only while they have at most this many weights in all.
 MAX_BROADCAST_WEIGHTS = 2_000_000
+SCORED = "request_id bigint, max_hits int, file_name string, pos int, score double"
 
-_SCORED = "request_id bigint, max_hits int, file_name string, pos int, score double"
 _REQUESTS_AT_ONCE = 256
 _MATRIX_CELLS = 1 << 22
 
 
 def best_matches(chunks: DataFrame, requests: DataFrame, max_broadcast: int = MAX_BROADCAST_WEIGHTS) -> DataFrame:
-    """The exact hits of every request.
+    """The exact hits of every request."""
 
-    While the requests are few enough to broadcast, each task scores its chunks where they lie and only
-    its own best are shuffled. Beyond that, requests and chunks are joined by dimension.
+    def scan(shared: Broadcast) -> DataFrame:
+        vectors = chunks.select(*CHUNK, "dimensions", "weights")
+        return vectors.mapInArrow(partial(_score_batches, requests=shared), SCORED)
+
+    return answer_requests(chunks, requests, scan, max_broadcast)
+
+
+def answer_requests(
+    chunks: DataFrame, requests: DataFrame, scan: Callable[[Broadcast], DataFrame], max_broadcast: int
+) -> DataFrame:
+    """Rank what ``scan`` finds for the requests, if they are few enough to broadcast as an Arrow table.
+
+    Then each task scores its chunks where they lie and only its own best are shuffled. Beyond the limit,
+    requests and chunks are joined by dimension instead.
     """
     requests = materialize(requests).where((F.col("max_hits") > 0) & (F.array_size("dimensions") > 0))
     n_weights, most_hits = requests.agg(F.sum(F.array_size("dimensions")), F.max("max_hits")).first()
     if not n_weights:
-        scored = join_scores(postings(chunks), requests).limit(0)
+        scored = join_scores(chunks, requests).limit(0)
     elif n_weights <= max_broadcast:
-        shared = chunks.sparkSession.sparkContext.broadcast(requests.toArrow())
-        vectors = chunks.select(*CHUNK, "dimensions", "weights")
-        scored = vectors.mapInArrow(partial(_score_batches, requests=shared), _SCORED)
+        scored = scan(chunks.sparkSession.sparkContext.broadcast(requests.toArrow()))
     else:
-        scored = join_scores(postings(chunks), requests)
-    return rank_hits(scored, most_hits or 1)
+        scored = join_scores(chunks, requests)
+    ranked = top_per_group(scored.where(F.col("score") > 0), ["request_id"], hit_order(), most_hits or 1, "hit_no")
+    return ranked.where(F.col("hit_no") <= F.col("max_hits")).select("request_id", "hit_no", *CHUNK, "score")
 
 
 def postings(vectors: DataFrame) -> DataFrame:
@@ -53,30 +65,58 @@ def postings(vectors: DataFrame) -> DataFrame:
     return vectors.select("*", entries).drop("dimensions", "weights")
 
 
-def join_scores(chunk_postings: DataFrame, requests: DataFrame) -> DataFrame:
+def join_scores(chunks: DataFrame, requests: DataFrame) -> DataFrame:
     """The dot product of each request with each chunk under its prefix that shares a dimension with it."""
     wanted = postings(requests).withColumnRenamed("weight", "request_weight")
-    shared = chunk_postings.join(wanted, "dimension")
+    shared = postings(chunks).join(wanted, "dimension")
     shared = shared.where(F.col("file_name").startswith(F.coalesce("path_prefix", F.lit(""))))
     score = F.sum(F.col("weight") * F.col("request_weight"))
     return shared.groupBy("request_id", "max_hits", *CHUNK).agg(score.alias("score"))
 
 
-def rank_hits(scored: DataFrame, most_hits: int) -> DataFrame:
-    """Keep each request's first ``max_hits`` scored chunks. No request may ask for more than ``most_hits``."""
-    ranked = top_per_group(scored.where(F.col("score") > 0), ["request_id"], hit_order(), most_hits, "hit_no")
-    return ranked.where(F.col("hit_no") <= F.col("max_hits")).select("request_id", "hit_no", *CHUNK, "score")
-
-
 def hit_order() -> list[Column]:
     """Scores are compared to six decimals, so that the order of additions never decides a rank."""
     return [-F.floor(F.col("score") * 1e6 + 0.5), F.col("file_name"), F.col("pos")]
 
 
-def dot_with(weight_by_dimension: Column) -> Column:
-    """The dot product of a row's vector with one given as a map or a dense array."""
-    products = F.zip_with("dimensions", "weights", lambda at, weight: weight * weight_by_dimension[at])
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + F.zeroifnull(product))
+def dot_with(vector: np.ndarray) -> Column:
+    """The dot product of a row's vector with a dense one."""
+    dense = ", ".join(f"{weight!r}D" for weight in vector.tolist())
+    return array_sum(F.expr(f"zip_with(dimensions, weights, (d, weight) -> weight * array({dense})[d])"))
+
+
+def prefix_masks(requests: pa.RecordBatch, chunks: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """For each request, which chunks lie under its path prefix."""
+
+    @lru_cache(maxsize=256)
+    def mask(prefix: str) -> np.ndarray:
+        return pc.starts_with(chunks["file_name"], prefix).to_numpy(zero_copy_only=False)
+
+    return map(mask, requests["path_prefix"].fill_null("").to_pylist())
+
+
+def best_of(scores: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places and values of the best positive scores. The chunks must be sorted by file name and position."""
+    candidates = np.flatnonzero(scores > 0)
+    order = -np.floor(scores[candidates] * 1e6 + 0.5)
+    if len(order) > limit:
+        close = order <= np.partition(order, limit)[limit]
+        candidates, order = candidates[close], order[close]
+    best = candidates[np.argsort(order, kind="stable")[:limit]]
+    return best, scores[best]
+
+
+def hit_batch(requests: pa.RecordBatch, chunks: pa.RecordBatch, hits: list[tuple]) -> pa.RecordBatch:
+    """``SCORED`` rows from one ``best_of`` per request."""
+    found, scores = map(np.concatenate, zip(*hits))
+    asked = np.repeat(np.arange(len(hits)), [len(places) for places, _ in hits])
+    return pa.record_batch(
+        {
+            **{name: requests[name].take(asked) for name in ("request_id", "max_hits")},
+            **{name: chunks[name].take(found) for name in CHUNK},
+            "score": scores.astype(float),
+        }
+    )
 
 
 def _score_batches(batches: Iterator[pa.RecordBatch], requests: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -89,7 +129,9 @@ def _score_batches(batches: Iterator[pa.RecordBatch], requests: Broadcast) -> It
             step = max(1, _MATRIX_CELLS // len(dimensions))
             for start in range(0, len(batch), step):
                 chunks = batch.slice(start, step)
-                yield _local_best(group, chunks, wanted @ _dense(chunks, dimensions).T)
+                scores = wanted @ _dense(chunks, dimensions).T
+                rows = zip(scores, prefix_masks(group, chunks), group["max_hits"].to_pylist())
+                yield hit_batch(group, chunks, [best_of(row * allowed, limit) for row, allowed, limit in rows])
 
 
 def _dense(vectors: pa.RecordBatch, dimensions: pa.Array) -> np.ndarray:
@@ -99,21 +141,3 @@ def _dense(vectors: pa.RecordBatch, dimensions: pa.Array) -> np.ndarray:
     matrix, kept = np.zeros((len(vectors), len(dimensions))), columns >= 0
     matrix[rows[kept], columns[kept]] = vectors["weights"].flatten().to_numpy()[kept]
     return matrix
-
-
-def _local_best(requests: pa.RecordBatch, chunks: pa.RecordBatch, scores: np.ndarray) -> pa.RecordBatch:
-    """Each request's hits among chunks that are sorted by file name and position."""
-    prefixes = requests["path_prefix"].fill_null("").to_pylist()
-    allowed = {p: pc.starts_with(chunks["file_name"], p).to_numpy(zero_copy_only=False) for p in set(prefixes)}
-    hits = []
-    for row, prefix, max_hits in zip(scores, prefixes, requests["max_hits"].to_pylist()):
-        candidates = np.flatnonzero((row > 0) & allowed[prefix])
-        hits.append(candidates[np.argsort(-np.floor(row[candidates] * 1e6 + 0.5), kind="stable")[:max_hits]])
-    asked, found = np.repeat(np.arange(len(hits)), [len(found) for found in hits]), np.concatenate(hits)
-    return pa.record_batch(
-        {
-            **{name: requests[name].take(asked) for name in ("request_id", "max_hits")},
-            **{name: chunks[name].take(found) for name in CHUNK},
-            "score": scores[asked, found],
-        }
-    )

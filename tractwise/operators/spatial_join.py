@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tractwise.concurrency import run_together
 from tractwise.functions.plane import box_of, boxes_meet, covers, edges_between, edges_of
+from tractwise.operators.partitioning import spread
 from tractwise.operators.ranking import first_per_group
 from tractwise.storage.folders import materialize
 
@@ -28,7 +29,8 @@ class PolygonIndex:
     """Shapes ``(shape_id, polygons)`` filed by grid cell once, for any number of point lookups."""
 
     def __init__(self, shapes: DataFrame):
-        cells = _with_cells(_with_level(polygon_parts(shapes)))
+        distinct_shapes = shapes.groupBy("polygons").agg(F.min("shape_id").alias("shape_id"))
+        cells = _with_cells(_with_level(polygon_parts(distinct_shapes)))
         edges = edges_between("edges", "cell.y * cell_size", "(cell.y + 1) * cell_size")
         self._cells = materialize(cells.select("cell", "shape_id", "box", edges.alias("edges")))
         self._levels = _levels_in_use(self._cells.select("cell.level"))
@@ -53,7 +55,7 @@ def box_join(left: DataFrame, right: DataFrame, condition: Column | None = None)
 
     def graded(rows: DataFrame) -> tuple[DataFrame, list[int]]:
         rows = materialize(_with_level(rows))
-        return rows, _levels_in_use(rows)
+        return spread(rows), _levels_in_use(rows)
 
     (left, left_levels), (right, right_levels) = run_together(
         left.sparkSession, [lambda: graded(left), lambda: graded(right)]

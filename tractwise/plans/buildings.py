@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tractwise.functions.documents import json_positions
 from tractwise.functions.plane import box_of, centre_of, is_located, ring_of
 from tractwise.jobs import job
-from tractwise.operators.partitioning import in_batches
+from tractwise.operators.partitioning import batches_by
 from tractwise.operators.ranking import latest
 from tractwise.plans.features import FEATURE_VERSION, Attribute, FeatureDataset, load_logged_features, page_log
 from tractwise.sources.feature_service import PageTransport
@@ -70,8 +70,8 @@ def building_merge(spark: SparkSession, data_dir: str, output_dir: str | None =
     table = Warehouse(spark, output_dir).merged_table("damage_current", merge)
     versions = building_versions(page_log(spark, data_dir))
     versions = versions.withColumns({"min_verdict": F.col("damaged"), "max_verdict": F.col("damaged")})
-    for batch in in_batches(versions, F.col("fetch_id"), batches):
-        table.upsert(merge(batch))
+    for batch in batches_by(F.col("fetch_id"), batches):
+        table.upsert(merge(versions.where(batch)))
     changed = ~F.col("min_verdict").eqNullSafe(F.col("max_verdict"))
     return table.compact().select(
         "service_url", *BUILDINGS.columns, "lon", "lat", "fetch_id", changed.alias("verdict_changed")

@@ -5,14 +5,13 @@ the load log says where the fault is. A file is known by its path and is loaded
 is tried again by the next run, in case it has been repaired.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.operators.lookups import KeySet
-from tractwise.operators.partitioning import in_batches, spread
+from tractwise.operators.partitioning import batches_by, spread
 from tractwise.operators.ranking import latest
 from tractwise.sources.delimited import BAD, GOOD, UNREADABLE, CsvFormat, read_lines
 from tractwise.sources.inputs import read_input
@@ -20,11 +19,9 @@ from tractwise.sources.landing import delivery_of, list_files, path_matches, rea
 from tractwise.storage.declared import Declaration, Field
 from tractwise.storage.files import FileStore
 from tractwise.storage.folders import materialize
-from tractwise.storage.tables import MergedTable, Table
+from tractwise.storage.tables import LoadLog, MergedTable, Table
 from tractwise.storage.warehouse import Warehouse
 
-_FILE_VERSION = ["modified_at", "relative_path"]
-
 
 @dataclass(frozen=True)
 class CsvDataset:
@@ -41,6 +38,11 @@ class CsvDataset:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def record_version(self) -> list[str]:
+        """The columns that order the records of one key."""
+        return ["modified_at", "relative_path", *(name for name in self.columns if name != self.key)]
+
     @property
     def declaration(self) -> Declaration:
         source = Field("relative_path", "string", "The landed file that held the record")
@@ -95,10 +97,12 @@ def staged_records(spark: SparkSession, data_dir: str, dataset: CsvDataset) -> D
 
 def load_folder(dataset: CsvDataset, landing: FileStore, warehouse: Warehouse) -> DataFrame:
     """Append the dataset's new files in a landing folder to its table, and return the whole table."""
-    table, log = warehouse.declare(dataset.declaration), warehouse.table(f"{dataset.name}_log")
+    table = warehouse.declare(dataset.declaration)
     listing = list_files(warehouse.spark, landing).where(path_matches(dataset.path_pattern))
-    files = read_files(_not_loaded(listing.select("relative_path", "modified_at"), table, log), landing)
-    _load(CheckedFiles(dataset, files), table, log, table.append)
+    new_files = _not_loaded(listing.select("relative_path", "modified_at"), table)
+    checked = CheckedFiles(dataset, read_files(new_files, landing))
+    LoadLog(table).announce(checked.report())
+    table.append(checked.records())
     return table.read()
 
 
@@ -110,29 +114,30 @@ def load_staged(spark: SparkSession, data_dir: str, output_dir: str | None, data
     return load_folder(dataset, landing, warehouse)
 
 
-def current_records(records: DataFrame, dataset: CsvDataset) -> DataFrame:
-    """One record per key, with ``n_files`` and ``n_records`` that held the key.
+def current_records(records: DataFrame, dataset: CsvDataset, counted: bool = False) -> DataFrame:
+    """One record per key: from the newest file, then the greatest path, then the greatest of that file.
 
-    The newest file wins, then the greatest path, then the greatest record of that file.
+    If ``counted``, it comes with the ``n_files`` and ``n_records`` that held the key.
     """
-    keyed = records.where(F.col(dataset.key).isNotNull())
-    return latest(
-        keyed, [dataset.key], _FILE_VERSION, n_files=F.count_distinct("relative_path"), n_records=F.count("*")
-    )
+    tallies = {"n_files": F.count_distinct("relative_path"), "n_records": F.count("*")} if counted else {}
+    return latest(records.where(F.col(dataset.key).isNotNull()), [dataset.key], dataset.record_version, **tallies)
 
 
 def current_table(dataset: CsvDataset, warehouse: Warehouse) -> MergedTable:
     def merge(rows: DataFrame) -> DataFrame:
-        return latest(rows, [dataset.key], _FILE_VERSION, n_files=F.sum("n_files"), n_records=F.sum("n_records"))
+        return latest(rows, [dataset.key], dataset.record_version, **{n: F.sum(n) for n in ("n_files", "n_records")})
 
     return warehouse.merged_table(f"{dataset.name}_current", merge)
 
 
-def merge_deliveries(dataset: CsvDataset, files: DataFrame, warehouse: Warehouse) -> None:
+def merge_deliveries(dataset: CsvDataset, files: DataFrame, warehouse: Warehouse, batches: int = 1) -> None:
     """Upsert whole deliveries into the dataset's table of current records, in any order and any number of times."""
-    table, log = current_table(dataset, warehouse), warehouse.table(f"{dataset.name}_current_log")
-    checked = CheckedFiles(dataset, _not_loaded(files, table, log))
-    _load(checked, table, log, lambda records: table.upsert(current_records(records, dataset)))
+    table = current_table(dataset, warehouse)
+    checked = CheckedFiles(dataset, _not_loaded(files, table))
+    report, records = checked.report(), checked.records()
+    for batch in batches_by(delivery_of(F.col("relative_path")), batches):
+        LoadLog(table).announce(report.where(batch))
+        table.upsert(current_records(records.where(batch), dataset, counted=True))
 
 
 def merge_staged(
@@ -140,20 +145,11 @@ def merge_staged(
 ) -> DataFrame:
     """Upsert all archived deliveries, a batch at a time, and return the table of current records."""
     warehouse = Warehouse(spark, output_dir)
-    for files in in_batches(read_input(spark, data_dir, "staged_files"), delivery_of(F.col("relative_path")), batches):
-        merge_deliveries(dataset, files, warehouse)
+    merge_deliveries(dataset, read_input(spark, data_dir, "staged_files"), warehouse, batches)
     return current_table(dataset, warehouse).compact()
 
 
-def _load(checked: CheckedFiles, table: Table, log: Table, store: Callable[[DataFrame], DataFrame]) -> None:
-    # The log entry takes the version that the rows are about to get and counts only once they have it.
-    # After a stop between the two writes, the next run writes that version again.
-    log.append(checked.report(), table.next_version())
-    store(checked.records())
-
-
-def _not_loaded(files: DataFrame, table: Table, log: Table) -> DataFrame:
+def _not_loaded(files: DataFrame, table: Table) -> DataFrame:
     if not table.exists():
         return files
-    loaded = log.read(before=table.next_version()).where(~F.col("load_aborts"))
-    return files.join(loaded, "relative_path", "left_anti")
+    return files.join(LoadLog(table).read().where(~F.col("load_aborts")), "relative_path", "left_anti")

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractwise.functions.documents import features_of, json_text, parse_document
+from tractwise.functions.documents import count_features, features_of, json_text, parse_document
 from tractwise.functions.evaluation import all_once
 from tractwise.functions.numbers import any_refused, is_number, parse_as
 from tractwise.operators.partitioning import spread
@@ -18,6 +18,8 @@ from tractwise.storage.warehouse import Warehouse
 # Of two versions of a feature the later fetch wins, then the later log entry, then the later place in the page.
 FEATURE_VERSION = ["fetched_at", "fetch_id", "pos"]
 
+_REFUSAL = "struct<attribute: string, value: string, reason: string>"
+
 
 class Attribute(NamedTuple):
     source: str
@@ -58,30 +60,33 @@ class FeatureDataset:
         return located.drop("feature", "geometry")
 
     def refusals(self, pages: DataFrame) -> DataFrame:
-        """``(pos, attribute, value, reason)`` for each value that keeps its feature out of ``features``."""
+        """``(pos, attribute, value, reason)`` for each value that keeps its feature out of ``features``.
+
+        A document that is no page has one row, at ``pos`` -1.
+        """
 
         def refusal(attribute: Attribute) -> Column:
             reason = F.when(is_number(attribute.text), "too_large").otherwise("not_a_number")
-            found = F.struct(F.lit(attribute.source), F.col(attribute.text).alias("text"), reason)
+            found = F.struct(F.lit(attribute.source), F.col(attribute.text), reason).cast(_REFUSAL)
             return F.when(any_refused({attribute.column: attribute.text}), found)
 
-        refusals = F.inline(F.array_compact(F.array(*map(refusal, self._numeric))))
-        kept = pages.drop("document").columns
-        return self._typed(pages).select(*kept, "pos", refusals.alias("attribute", "value", "reason"))
+        no_page = F.expr("if(n_features IS NULL, struct('', NULL, 'not_a_page'), NULL)").cast(_REFUSAL)
+        refused = any_refused({attribute.column: attribute.text for attribute in self._numeric})
+        counted = pages.withColumn("n_features", count_features(F.col("document")))
+        faults = self._typed(counted, F.posexplode_outer).where(refused | no_page.isNotNull())
+        refusals = F.inline(F.array_compact(F.array(no_page, *map(refusal, self._numeric))))
+        return faults.select(*pages.drop("document").columns, F.coalesce("pos", F.lit(-1)).alias("pos"), refusals)
 
     @property
     def _numeric(self) -> list[Attribute]:
         return [attribute for attribute in self.attributes if attribute.data_type != "string"]
 
-    def _typed(self, pages: DataFrame) -> DataFrame:
+    def _typed(self, pages: DataFrame, explode: Callable[[Column], Column] = F.posexplode) -> DataFrame:
         texts = ", ".join(f"`{attribute.source}`: string" for attribute in self.attributes)
         features = features_of(F.col("document"), f"struct<attributes: struct<{texts}>, geometry: variant>")
         values = {attribute.column: parse_as(attribute.text, attribute.data_type) for attribute in self.attributes}
-        return (
-            pages.select("*", F.posexplode(features).alias("pos", "feature"))
-            .drop("document")
-            .select("*", all_once(values))
-        )
+        exploded = pages.select("*", explode(features).alias("pos", "feature")).drop("document")
+        return exploded.select("*", all_once(values))
 
 
 def page_log(spark: SparkSession, data_dir: str) -> DataFrame:

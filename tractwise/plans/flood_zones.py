@@ -101,16 +101,19 @@ def flood_zone_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 def buildings_in_flood_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buildings whose footprint shares any point with a flood hazard area, and the zones they meet."""
     buildings = polygon_parts(footprints(current_buildings(spark, data_dir)).select("id", "damaged", "polygons"))
-    zones = staged_flood_zones(spark, data_dir)
-    areas = polygon_parts(zones.select("relative_path", "record_no", "fld_zone", "sfha_tf", "polygons"))
-    record = F.struct("b.relative_path", "b.record_no")
+    # Archives repeat areas. Each distinct one is tested once and counts for all its copies.
+    area = [F.sha2("wkb", 256).alias("outline"), "fld_zone", "sfha_tf", F.col("count").alias("copies")]
+    areas = staged_flood_zones(spark, data_dir).groupBy("wkb", "fld_zone", "sfha_tf").count()
+    areas = polygon_parts(areas.select(*area, polygons_from_wkb(F.col("wkb")).alias("polygons")))
     return (
         box_join(buildings, areas, polygons_meet("a", "b"))
-        .groupBy("a.id", "a.damaged")
+        .select("a.id", "a.damaged", "b.outline", "b.fld_zone", "b.sfha_tf", "b.copies")
+        .distinct()
+        .groupBy("id", "damaged")
         .agg(
-            F.count_distinct(record).alias("n_areas"),
-            F.array_join(F.sort_array(F.collect_set("b.fld_zone")), ",").alias("zones"),
-            F.bool_or(F.col("b.sfha_tf").eqNullSafe(HIGH_HAZARD)).alias("high_hazard"),
+            F.sum("copies").alias("n_areas"),
+            F.array_join(F.sort_array(F.collect_set("fld_zone")), ",").alias("zones"),
+            F.bool_or(F.col("sfha_tf").eqNullSafe(HIGH_HAZARD)).alias("high_hazard"),
         )
     )
 

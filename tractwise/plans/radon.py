@@ -12,7 +12,7 @@ from tractwise.functions.plane import box_of, centre_of
 from tractwise.jobs import job
 from tractwise.operators.lookups import attach
 from tractwise.operators.ordered import exact_medians
-from tractwise.operators.partitioning import in_batches
+from tractwise.operators.partitioning import batches_by
 from tractwise.operators.proximity import within_distance
 from tractwise.operators.ranking import latest
 from tractwise.plans.features import FEATURE_VERSION, Attribute, FeatureDataset, load_logged_features, page_log
@@ -85,8 +85,8 @@ def radon_merge(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Upsert every logged radon page, reached by paging or not, into one current row per test."""
     table = Warehouse(spark, output_dir).merged_table("radon_current", latest_tests)
     versions = RADON.features(RADON.pages(page_log(spark, data_dir))).drop("geometry_data")
-    for batch in in_batches(versions, F.col("fetch_id"), batches):
-        table.upsert(latest_tests(batch))
+    for batch in batches_by(F.col("fetch_id"), batches):
+        table.upsert(latest_tests(versions.where(batch)))
     return table.compact().select("service_url", *RADON.columns, "lon", "lat", "fetch_id")
 
 

@@ -14,7 +14,7 @@ from tractwise.models.embedding import Embedder
 from tractwise.models.topics import fit_topics
 from tractwise.operators.keywords import keyword_matches
 from tractwise.operators.partitioning import spread_by
-from tractwise.operators.pruned_search import approximate_matches, pruned_postings
+from tractwise.operators.pruned_search import approximate_matches, build_shards
 from tractwise.operators.retrieval import CHUNK, best_matches, dot_with, hit_order
 from tractwise.plans.report_index import DEFAULT_EMBEDDER, build_index, current_chunks, with_vectors
 from tractwise.sources.inputs import read_input
@@ -37,8 +37,7 @@ def search(
     Filter the index first to search only some files. The embedder must be the one that built it.
     """
     vector = np.asarray(embedder([question])[0], float)
-    weights = ", ".join(f"{weight!r}D" for weight in (vector / (np.linalg.norm(vector) or 1)).tolist())
-    scored = index.withColumn("score", once(dot_with(F.expr(f"array({weights})")))).where(F.col("score") > 0)
+    scored = index.withColumn("score", once(dot_with(vector / (np.linalg.norm(vector) or 1)))).where(F.col("score") > 0)
     hit = F.struct(*hit_order(), F.struct(*columns, "score").alias("hit"))
     best = scored.orderBy(*hit_order()).limit(limit).agg(F.sort_array(F.collect_list(hit)).hit.alias("hits"))
     return best.select(F.posexplode("hits").alias("rank", "hit")).select((F.col("rank") + 1).alias("hit_no"), "hit.*")
@@ -74,8 +73,8 @@ def batch_search_approx(spark: SparkSession, data_dir: str, output_dir: str | No
     """Answer the requests from a stored, pruned inverted index, scoring only a shortlist of chunks for each."""
     warehouse = Warehouse(spark, output_dir)
     index = build_index(current_chunks(spark, data_dir), warehouse, DEFAULT_EMBEDDER)
-    pruned = warehouse.table("report_postings").replace(pruned_postings(index))
-    return approximate_matches(index, pruned, _request_vectors(spark, data_dir, DEFAULT_EMBEDDER))
+    shards = warehouse.table("report_index_shards").replace(build_shards(index))
+    return approximate_matches(shards, _request_vectors(spark, data_dir, DEFAULT_EMBEDDER))
 
 
 @job

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractwise.functions.documents import count_features, features_of, json_type, parse_document
-from tractwise.functions.evaluation import once
+from tractwise.functions.documents import features_of, json_type, parse_document
 from tractwise.jobs import job
 from tractwise.plans.buildings import BUILDINGS
 from tractwise.plans.features import page_log
@@ -49,14 +48,8 @@ def feature_attribute_census(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged answers that are no pages (``pos`` -1) and the attribute values that strict typing refuses."""
     log = page_log(spark, data_dir)
-    rejects = (
-        log.where(F.col("dataset").isin(RADON.name, BUILDINGS.name))
-        .withColumn("n_features", once(count_features(parse_document(F.col("body")))))
-        .where(F.col("n_features").isNull())
-        .withColumns({"pos": F.lit(-1), "attribute": F.lit(""), "reason": F.lit("not_a_page")})
-        .select("fetch_id", "pos", "attribute", "dataset", "reason")
+    radon, damage = (
+        dataset.refusals(dataset.pages(log)).withColumn("dataset", F.lit(dataset.name))
+        for dataset in (RADON, BUILDINGS)
     )
-    for dataset in (RADON, BUILDINGS):
-        refusals = dataset.refusals(dataset.pages(log)).withColumn("dataset", F.lit(dataset.name))
-        rejects = rejects.union(refusals.select(*rejects.columns))
-    return rejects
+    return radon.union(damage).select("fetch_id", "pos", "attribute", "dataset", "reason")

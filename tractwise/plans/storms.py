@@ -11,11 +11,11 @@ from tractwise.functions.times import parse_utc_time
 from tractwise.functions.wkb import wkb_from_geojson
 from tractwise.jobs import job
 from tractwise.operators.ordered import with_offsets
-from tractwise.operators.partitioning import in_batches, spread, spread_by
+from tractwise.operators.partitioning import batches_by, spread, spread_by
 from tractwise.operators.ranking import latest
 from tractwise.sources.inputs import read_input
 from tractwise.storage.folders import materialize
-from tractwise.storage.tables import MergedTable
+from tractwise.storage.tables import LoadLog, MergedTable
 from tractwise.storage.warehouse import Warehouse
 
 # The GeoJSON properties of a feature, and the columns that take them.
@@ -200,23 +200,23 @@ def current_points_table(warehouse: Warehouse) -> MergedTable:
     return warehouse.merged_table("storm_current", _merge_points)
 
 
-def merge_exports(files: DataFrame, warehouse: Warehouse) -> None:
+def merge_exports(files: DataFrame, warehouse: Warehouse, batches: int = 1) -> None:
     """Upsert exports into the table of current points. An export is known by its path and applied once."""
-    table, applied = current_points_table(warehouse), warehouse.table("storm_current_log")
-    version = table.next_version()
-    if version:
-        files = files.join(applied.read(before=version), "relative_path", "left_anti")
-    # The log entry counts only once the table has reached its version, so a stop in between loses nothing.
-    applied.append(files.select("relative_path"), version)
-    table.upsert(_merge_points(point_versions(files).withColumn("n_versions", F.lit(1))), version)
+    table = current_points_table(warehouse)
+    log = LoadLog(table)
+    if table.exists():
+        files = files.join(log.read(), "relative_path", "left_anti")
+    versions = point_versions(files).withColumn("n_versions", F.lit(1))
+    for batch in batches_by(F.col("relative_path"), batches):
+        log.announce(files.where(batch).select("relative_path"))
+        table.upsert(_merge_points(versions.where(batch)))
 
 
 @job
 def storm_point_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
     """Merge overlapping exports into one current row per point, with the number of its versions."""
     warehouse = Warehouse(spark, output_dir)
-    for files in in_batches(storm_files(spark, data_dir), F.col("relative_path"), batches):
-        merge_exports(files, warehouse)
+    merge_exports(storm_files(spark, data_dir), warehouse, batches)
     return current_points_table(warehouse).compact().select(*_CURRENT_FIELDS, "relative_path", "n_versions")
 
 

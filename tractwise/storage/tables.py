@@ -132,3 +132,21 @@ class MergedTable(Table):
 
     def _apply_changes(self, rows: DataFrame) -> DataFrame:
         return self._merge(rows)
+
+
+class LoadLog:
+    """A table beside another that records which inputs each of its writes took.
+
+    An entry has the version that the rows are about to get, and counts only once they have it. After a stop
+    between the two writes, the next run writes that version again, so no input is lost or taken twice.
+    """
+
+    def __init__(self, table: Table):
+        self._table, self._entries = table, Table(table.spark, f"{table.path}_log")
+
+    def announce(self, inputs: DataFrame) -> None:
+        """Record the inputs of the table's next write."""
+        self._entries.append(inputs, self._table.next_version())
+
+    def read(self) -> DataFrame:
+        return self._entries.read(before=self._table.next_version())

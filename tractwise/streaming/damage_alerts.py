@@ -8,9 +8,10 @@ from tractwise.plans.buildings import building_versions
 from tractwise.plans.damage import is_damaged
 from tractwise.plans.geography import TractLocator, tract_shapes
 from tractwise.storage.warehouse import Warehouse
-from tractwise.streaming.runner import replay, start_stream
+from tractwise.streaming.runner import cached, replay, start_stream
 
 ALERTS_TABLE = "damage_alerts"
+ALERT = ["id", "geo_id"]
 
 
 def start_damage_alerts(
@@ -20,10 +21,13 @@ def start_damage_alerts(
     alerts, sighting = warehouse.table(ALERTS_TABLE), ["id", "lon", "lat"]
 
     def alert(batch: DataFrame, batch_id: int) -> None:
-        raised = tracts.with_tract(batch, sighting).select("id", "geo_id").distinct()
-        if alerts.exists(before=batch_id):
-            raised = raised.join(alerts.read(before=batch_id), ["id", "geo_id"], "left_anti")
-        alerts.append(raised, batch_id)
+        raised = tracts.with_tract(batch, sighting).select(*ALERT).distinct()
+        if not alerts.exists(before=batch_id):
+            alerts.append(raised, batch_id)
+            return
+        with cached(raised):
+            repeated = alerts.read(before=batch_id).join(raised, ALERT, "left_semi")
+            alerts.append(raised.join(repeated, ALERT, "left_anti"), batch_id)
 
     sightings = building_versions(log).where(is_damaged()).select(*sighting)
     return start_stream(sightings, alert, warehouse.checkpoint(ALERTS_TABLE), interval)

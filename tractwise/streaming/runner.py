@@ -1,7 +1,8 @@
 """Starting streams, and replaying stored tables through them."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -45,3 +46,13 @@ def start_stream(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     return writer.trigger(**trigger).foreachBatch(store_batch).start()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a batch's rows for several uses. Spark then knows their size, and broadcasts them if they are small."""
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()

@@ -17,7 +17,7 @@ from tractwise.plans.report_index import (
 )
 from tractwise.storage.tables import MergedTable
 from tractwise.storage.warehouse import Warehouse
-from tractwise.streaming.runner import replay, start_stream
+from tractwise.streaming.runner import cached, replay, start_stream
 
 # The index should lag the reports by an hour at most: half an hour of waiting and half an hour of work.
 REFRESH_INTERVAL = "30 minutes"
@@ -33,15 +33,11 @@ def start_index_refresh(
     index = _index_table(warehouse)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        versions = batch.select("file_name", *UPLOAD_VERSION, F.lit(False).alias("indexed"))
-        if index.exists(before=batch_id):
-            indexed = index.history(before=batch_id).where(F.zeroifnull("pos") == 0)
-            indexed = indexed.join(batch, "file_name", "left_semi")
-            versions = versions.union(indexed.select("file_name", *UPLOAD_VERSION, F.lit(True)))
-        newer = latest(versions, ["file_name"], [*UPLOAD_VERSION, "indexed"]).where(~F.col("indexed"))
-        # An upload without chunks keeps one row of nulls, so that a late, older one can't bring the file back.
-        chunks = chunk_texts(batch.join(newer.select("upload_id"), "upload_id", "left_semi"), keep_empty=True)
-        index.upsert(with_vectors(chunks, "chunk_text", embedder), batch_id)
+        with cached(batch):
+            indexed = index.history(before=batch_id) if index.exists(before=batch_id) else None
+            # An upload without chunks keeps one row of nulls, so that a late, older one can't bring the file back.
+            chunks = chunk_texts(_newer_uploads(batch, indexed), keep_empty=True)
+            index.upsert(with_vectors(chunks, "chunk_text", embedder), batch_id)
 
     return start_stream(report_uploads(uploads), refresh, warehouse.checkpoint("report_live_index"), interval)
 
@@ -69,3 +65,13 @@ def search_index_refresh(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def _index_table(warehouse: Warehouse) -> MergedTable:
     return warehouse.merged_table("report_live_index", of_latest_uploads)
+
+
+def _newer_uploads(uploads: DataFrame, indexed: DataFrame | None) -> DataFrame:
+    """Each file's latest upload, unless the index already has that one or a later one."""
+    versions = uploads.select("file_name", *UPLOAD_VERSION, F.lit(False).alias("indexed"))
+    if indexed is not None:
+        first_chunks = indexed.where(F.zeroifnull("pos") == 0).join(uploads, "file_name", "left_semi")
+        versions = versions.union(first_chunks.select("file_name", *UPLOAD_VERSION, F.lit(True)))
+    newer = latest(versions, ["file_name"], [*UPLOAD_VERSION, "indexed"]).where(~F.col("indexed"))
+    return uploads.join(newer.select("upload_id"), "upload_id", "left_semi")
