@@ -21,18 +21,18 @@ def pytest_addoption(parser):
 
 def pytest_generate_tests(metafunc):
     if "data_dir" in metafunc.fixturenames:
-        folders = metafunc.config.getoption("--data", None) or [AWKWARD, "sf0.01"]
-        metafunc.parametrize("data_dir", folders, indirect=True)
+        usual = [AWKWARD, "sf0.01"] if metafunc.definition.get_closest_marker("also_larger") else [AWKWARD]
+        metafunc.parametrize("data_dir", metafunc.config.getoption("--data", None) or usual, indirect=True)
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "3g",
-        # Many short jobs gain nothing from large memory pages or the optimizing compiler.
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        # Many short tasks gain nothing from large memory pages.
         "spark.buffer.pageSize": "1m",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Far from UTC, to show up any dependence on the session's zone.

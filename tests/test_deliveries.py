@@ -11,7 +11,7 @@ from tests.samples.builders import at, csv_bytes
 from tests.support import assert_matches, assert_same_rows, rows_of, tuples_of
 from tractwise.plans import deliveries, floodplain, landing, life, needs
 from tractwise.sources.delimited import CsvFormat, read_lines
-from tractwise.sources.inputs import SCHEMAS, literal_rows
+from tractwise.sources.inputs import SCHEMAS, literal_rows, read_input
 from tractwise.sources.landing import list_files
 from tractwise.storage.declared import DeclaredTable, Field
 
@@ -78,6 +78,11 @@ def test_line_numbers_hold_across_blocks(spark):
     assert tuples_of(lines.select("line_no", "name", "number")) == [(n, f"é{n}", n) for n in range(2, 500)]
 
 
+def test_wide_records_do_not_multiply_the_optimizers_constraints(spark, awkward_dir):
+    lines = floodplain.FLOODPLAIN.lines(read_input(spark, awkward_dir, "staged_files"))
+    assert lines._jdf.queryExecution().optimizedPlan().constraints().size() < 100
+
+
 def test_load_appends_new_files_once_and_retries_a_repaired_delivery(warehouse):
     store = warehouse.files("landing")
     store.write("d1/x_A.CSV", life_file(71))
@@ -119,6 +124,7 @@ def test_replaying_deliveries_changes_nothing(spark, awkward_dir, warehouse):
         assert_same_rows(life.life_expectancy_merge(spark, awkward_dir, warehouse.root, batches), expected)
 
 
+@pytest.mark.also_larger
 def test_needs_clusters_are_stable_and_tight(spark, data_dir):
     counts = {
         key: list(row.values()) for key, row in brute_force.neighborhoods(data_dir).items() if sum(row.values()) >= 20

@@ -25,6 +25,7 @@ def test_job_matches_brute_force(spark, data_dir, job):
     assert_matches(job, brute_force, spark, data_dir, ignore=["raw_metadata"])
 
 
+@pytest.mark.also_larger
 def test_flood_shares_are_close_to_the_exact_ones(spark, data_dir):
     exact, estimated = (
         brute_force.flood_shares(data_dir),

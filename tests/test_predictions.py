@@ -2,6 +2,7 @@ import math
 from datetime import date
 
 import numpy as np
+import pytest
 
 from tests.brute_force import deliveries, services, storms
 from tests.brute_force.common import by, grouped, is_tract, known, mean
@@ -10,6 +11,7 @@ from tests.support import assert_same_rows, rows_of, sql_rows
 from tractwise.plans import predictions
 
 
+@pytest.mark.also_larger
 def test_damage_classifier_ranks_held_out_buildings_well(spark, data_dir):
     others = [row for row in services.building_merge(data_dir) if row["damaged"] not in (0, 1) or row["id"] % 5 == 0]
     rows = assert_same_rows(predictions.damage_classifier(spark, data_dir), others, ignore=["probability", "predicted"])
@@ -35,6 +37,7 @@ def test_classifier_copes_with_a_single_label(spark, make_data):
     assert known(rows_of(predictions.damage_classifier(spark, data)), "predicted") == [0, 0]
 
 
+@pytest.mark.also_larger
 def test_storm_ratings_are_learned_from_words(spark, data_dir):
     points = storms.storm_point_merge(data_dir)
     others = [row for row in points if row["ef_rating"] not in storms.RATINGS or row["point_id"][-1] in "05"]
@@ -45,6 +48,7 @@ def test_storm_ratings_are_learned_from_words(spark, data_dir):
         assert mean(exact) >= 0.65
 
 
+@pytest.mark.also_larger
 def test_life_expectancy_model_beats_the_training_mean(spark, data_dir):
     years, profiles = deliveries.known_life_expectancy(data_dir), sql_rows(data_dir, "survey_place_profile")
     tracts = {row["geo_id"] for row in profiles if is_tract(row["geo_id"]) and row["date"] == date(2024, 12, 31)}

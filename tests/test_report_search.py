@@ -69,6 +69,7 @@ def test_requests_too_many_to_broadcast_get_the_same_hits(spark, data_dir, as_if
     assert_same_rows(best_matches(chunks, requests, max_broadcast=0), brute_force.batch_search(data_dir))
 
 
+@pytest.mark.also_larger
 def test_approximate_search_gives_true_scores_and_most_of_the_best_hits(spark, data_dir):
     exact = grouped(brute_force.batch_search(data_dir), by("request_id"))
     found = grouped(
@@ -87,6 +88,7 @@ def test_approximate_search_gives_true_scores_and_most_of_the_best_hits(spark, d
     assert good >= 0.9 * sum(map(len, exact.values()))
 
 
+@pytest.mark.also_larger
 def test_semantic_search_mostly_finds_chunks_that_share_a_word(spark, data_dir):
     chunks = {chunk_of(chunk): chunk for chunk in brute_force.report_chunks(data_dir)}
     answerable = {hit["request_id"]: hit for hit in brute_force.keyword_search(data_dir)}

@@ -1,11 +1,14 @@
 from datetime import date
 
+import pytest
+
 from tests.brute_force import deliveries, services
 from tests.brute_force.common import grouped, is_tract, known, table
 from tests.support import assert_same_rows, sql_rows
 from tractwise.plans.risk import tract_risk_profile
 
 
+@pytest.mark.also_larger
 def test_risk_profile_brings_every_source_together(spark, data_dir, warehouse):
     years = deliveries.known_life_expectancy(data_dir)
     sources = [

@@ -108,6 +108,7 @@ def test_zip_lookup_has_the_same_rows_after_a_second_run(spark, awkward_dir, war
     assert spark.table(f"{warehouse.database}.eligible_zip_codes").count() == 21
 
 
+@pytest.mark.also_larger
 def test_radon_percentiles_are_values_of_about_the_right_rank(spark, data_dir):
     tests = brute_force.valid_tests(data_dir)
     groups = grouped(tests, lambda test: ("floor", test["loc_code"] or "")) | {("all", ""): tests}

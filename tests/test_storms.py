@@ -59,6 +59,7 @@ def test_markup_is_parsed_once_and_numbering_needs_no_single_partition(spark, aw
     assert "SinglePartition" not in plan
 
 
+@pytest.mark.also_larger
 def test_worse_damage_gets_a_higher_severity(spark, data_dir):
     rows = assert_matches(storm_analysis.damage_severity, brute_force, spark, data_dir, ignore=["damage_estimate"])
     pair = by("degree_of_damage", "comments")

@@ -22,6 +22,7 @@ JOBS = [
 
 
 @pytest.mark.parametrize("job", JOBS)
+@pytest.mark.also_larger
 def test_job_matches_its_sql(spark, data_dir, job):
     assert_same_rows(job(spark, data_dir), sql_rows(data_dir, job.__name__))
 
@@ -61,6 +62,7 @@ def test_region_extract_stores_a_table_per_county_and_doubles_nothing(spark, awk
     assert warehouse.table_names() == ["survey_03901", "survey_03903"]
 
 
+@pytest.mark.also_larger
 def test_coverage_estimates_are_close(spark, data_dir):
     valued = [row for row in table(data_dir, "survey_series") if row["value"] is not None]
     groups = grouped(valued, lambda row: (row["variable"], str(row["date"].year)))
@@ -73,6 +75,7 @@ def test_coverage_estimates_are_close(spark, data_dir):
         assert row["approx_places"] == pytest.approx(len(set(places)), rel=0.05, abs=2)
 
 
+@pytest.mark.also_larger
 def test_class_breaks_are_values_of_about_the_right_rank(spark, data_dir):
     series = distinct(row for row in table(data_dir, "survey_series") if row["value"] is not None)
     groups = grouped((row for row in series if row["geo_id"].startswith("censusBlockGroup/")), by("variable", "date"))

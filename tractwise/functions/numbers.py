@@ -25,15 +25,20 @@ def parse_as(text: str, data_type: str) -> Column:
     Numbers are rounded as written, half away from zero. The result is null if the text is no decimal
     number or doesn't fit the type.
     """
+    return F.expr(parse_sql(text, data_type))
+
+
+def parse_sql(text: str, data_type: str) -> str:
+    """``parse_as`` in SQL, for use inside a larger expression."""
     if data_type == "string":
-        return F.expr(text)
+        return text
     rough = f"try_cast({text} AS double)"
     if data_type == "double":
-        return F.expr(f"CASE WHEN {text} {_IS_NUMBER} AND abs({rough}) < double('inf') THEN {rough} END")
+        return f"CASE WHEN {text} {_IS_NUMBER} AND abs({rough}) < double('inf') THEN {rough} END"
     digits = f"CASE WHEN {text} {_IS_NUMBER} THEN if(abs({rough}) < {_NEGLIGIBLE}, '0', {text}) END"
     if data_type == "bigint":
         digits = f"try_cast({digits} AS decimal(38, 0))"
-    return F.expr(f"try_cast({digits} AS {data_type})")
+    return f"try_cast({digits} AS {data_type})"
 
 
 def any_refused(parsed_from: Mapping[str, str]) -> Column:

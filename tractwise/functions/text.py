@@ -16,8 +16,3 @@ def strip(text: Column) -> Column:
 def terms(text: Column) -> Column:
     """The runs of letters and digits in the lower-cased text, in order and with repeats."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
-
-
-def sql_literal(text: str) -> str:
-    """The text as a string literal of Spark SQL."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -48,7 +48,6 @@ class OnnxEmbedder:
         for row, window in enumerate(windows):
             ids[row, : len(window)], mask[row, : len(window)] = window, 1
         offered = {"input_ids": ids, "attention_mask": mask, "token_type_ids": np.zeros_like(ids)}
-        tokens = self._session.run(
-            None, {wanted.name: offered[wanted.name] for wanted in self._session.get_inputs()}
-        )[0]
+        inputs = {wanted.name: offered[wanted.name] for wanted in self._session.get_inputs()}
+        tokens, *_ = self._session.run(None, inputs)
         return (tokens * mask[:, :, None]).sum(axis=1)

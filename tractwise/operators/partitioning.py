@@ -18,10 +18,12 @@ def spread(scan: DataFrame) -> DataFrame:
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out evenly ahead of work that costs far more than their bytes suggest.
 
-    Adaptive execution would size the tasks by bytes, so their number is fixed here: one per core or, for a
-    large input, one per file that the rows came from.
+    Adaptive execution would size the tasks by bytes, so their number is fixed here. It is the session's number
+    of shuffle partitions, but no more than one per core and input file, and no less than one per core.
     """
-    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, count_input_files(rows)), *keys)
+    spark = rows.sparkSession
+    cores, configured = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(cores, min(configured, cores * count_input_files(rows))), *keys)
 
 
 def count_input_files(rows: DataFrame) -> int:

@@ -50,7 +50,7 @@ def building_damage(
 
 def building_versions(log: DataFrame) -> DataFrame:
     """Every readable version of an identified building in a log of service answers."""
-    return BUILDINGS.features(BUILDINGS.pages(log)).where(F.col("id").isNotNull())
+    return BUILDINGS.features(log).where(F.col("id").isNotNull())
 
 
 def current_buildings(spark: SparkSession, data_dir: str) -> DataFrame:

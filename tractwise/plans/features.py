@@ -36,7 +36,7 @@ class Attribute(NamedTuple):
 class FeatureDataset:
     """A kind of feature: its typed attributes, and how ``lon`` and ``lat`` follow from its ``geometry``.
 
-    The methods take pages with a variant ``document`` and keep their other columns.
+    The methods take service answers with a ``dataset`` and a JSON ``body``, and keep their other columns.
     """
 
     name: str
@@ -47,22 +47,17 @@ class FeatureDataset:
     def columns(self) -> list[str]:
         return [attribute.column for attribute in self.attributes]
 
-    def pages(self, log: DataFrame) -> DataFrame:
-        """The dataset's entries in a log of service answers, with the body parsed."""
-        own = log.where(F.col("dataset") == self.name)
-        return own.select("service_url", "fetch_id", "fetched_at", parse_document(F.col("body")).alias("document"))
-
-    def features(self, pages: DataFrame) -> DataFrame:
+    def features(self, answers: DataFrame) -> DataFrame:
         """The features whose attributes all fit their columns, with ``pos``, ``geometry_data`` and position."""
         refused = any_refused({attribute.column: attribute.text for attribute in self._numeric})
-        accepted = self._typed(pages).where(~refused).withColumn("geometry", F.col("feature.geometry"))
+        accepted = self._typed(self._pages(answers)).where(~refused).withColumn("geometry", F.col("feature.geometry"))
         located = self.with_position(accepted.withColumn("geometry_data", json_text(F.col("geometry"))))
         return located.drop("feature", "geometry")
 
-    def refusals(self, pages: DataFrame) -> DataFrame:
+    def refusals(self, answers: DataFrame) -> DataFrame:
         """``(pos, attribute, value, reason)`` for each value that keeps its feature out of ``features``.
 
-        A document that is no page has one row, at ``pos`` -1.
+        An answer that is no page has one row, at ``pos`` -1.
         """
 
         def refusal(attribute: Attribute) -> Column:
@@ -72,15 +67,19 @@ class FeatureDataset:
 
         no_page = F.expr("if(n_features IS NULL, struct('', NULL, 'not_a_page'), NULL)").cast(_REFUSAL)
         refused = any_refused({attribute.column: attribute.text for attribute in self._numeric})
-        counted = pages.withColumn("n_features", count_features(F.col("document")))
+        counted = self._pages(answers).withColumn("n_features", count_features(F.col("document")))
         faults = self._typed(counted, F.posexplode_outer).where(refused | no_page.isNotNull())
         refusals = F.inline(F.array_compact(F.array(no_page, *map(refusal, self._numeric))))
-        return faults.select(*pages.drop("document").columns, F.coalesce("pos", F.lit(-1)).alias("pos"), refusals)
+        return faults.select(*answers.drop("body").columns, F.coalesce("pos", F.lit(-1)).alias("pos"), refusals)
 
     @property
     def _numeric(self) -> list[Attribute]:
         return [attribute for attribute in self.attributes if attribute.data_type != "string"]
 
+    def _pages(self, answers: DataFrame) -> DataFrame:
+        own = answers.where(F.col("dataset") == self.name)
+        return own.withColumn("document", parse_document(F.col("body"))).drop("body")
+
     def _typed(self, pages: DataFrame, explode: Callable[[Column], Column] = F.posexplode) -> DataFrame:
         texts = ", ".join(f"`{attribute.source}`: string" for attribute in self.attributes)
         features = features_of(F.col("document"), f"struct<attributes: struct<{texts}>, geometry: variant>")
@@ -98,17 +97,22 @@ def load_features(
 ) -> DataFrame:
     """Fetch the dataset's services and rebuild its tables from the landed pages. Returns the typed table.
 
-    The tables are ``<name>_raw`` with one document per page, ``<name>_results`` and ``<name>_quarantine``.
+    The tables are ``<name>_requests``, ``<name>_raw`` with one document per page, ``<name>_results`` and
+    ``<name>_quarantine``.
     """
     store = warehouse.files("pages")
     requests = land_pages(services.where(F.col("dataset") == dataset.name), transport, store)
-    fetched = {f"{dataset.name}_requests": requests, f"{dataset.name}_raw": read_landed_pages(requests, store)}
-    pages = warehouse.replace_all(**fetched)[f"{dataset.name}_raw"]
-    typed = dataset.features(pages).select(
-        "fetch_id", "pos", "service_url", *dataset.columns, "geometry_data", "lon", "lat"
+    pages, _ = warehouse.replace_all(
+        {f"{dataset.name}_raw": read_landed_pages(requests, store), f"{dataset.name}_requests": requests}
+    )
+    columns = ["fetch_id", "pos", "service_url", *dataset.columns, "geometry_data", "lon", "lat"]
+    results, _ = warehouse.replace_all(
+        {
+            f"{dataset.name}_results": dataset.features(pages).select(*columns),
+            f"{dataset.name}_quarantine": dataset.refusals(pages),
+        }
     )
-    tables = {f"{dataset.name}_results": typed, f"{dataset.name}_quarantine": dataset.refusals(pages)}
-    return warehouse.replace_all(**tables)[f"{dataset.name}_results"]
+    return results
 
 
 def load_logged_features(

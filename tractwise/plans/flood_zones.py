@@ -35,7 +35,8 @@ def load_flood_zones(landing: FileStore, warehouse: Warehouse, layer: str = HAZA
     register_shapefile_reader(warehouse.spark)
     archives = list_files(warehouse.spark, landing).where(path_matches(ARCHIVE_PATTERN)).select("relative_path")
     records, errors = read_layer(read_files(archives, landing), layer)
-    return warehouse.replace_all(flood_zones=_with_zone_columns(records), flood_zone_errors=errors)["flood_zones"]
+    zones, _ = warehouse.replace_all({"flood_zones": _with_zone_columns(records), "flood_zone_errors": errors})
+    return zones
 
 
 @job

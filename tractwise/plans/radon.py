@@ -84,7 +84,7 @@ def latest_tests(versions: DataFrame) -> DataFrame:
 def radon_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
     """Upsert every logged radon page, reached by paging or not, into one current row per test."""
     table = Warehouse(spark, output_dir).merged_table("radon_current", latest_tests)
-    versions = RADON.features(RADON.pages(page_log(spark, data_dir))).drop("geometry_data")
+    versions = RADON.features(page_log(spark, data_dir)).drop("geometry_data")
     for batch in batches_by(F.col("fetch_id"), batches):
         table.upsert(latest_tests(versions.where(batch)))
     return table.compact().select("service_url", *RADON.columns, "lon", "lat", "fetch_id")
@@ -96,7 +96,7 @@ def is_valid_test() -> Column:
 
 def valid_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tests whose current version is marked valid and has a real reading."""
-    return latest_tests(RADON.features(RADON.pages(page_log(spark, data_dir)))).where(is_valid_test())
+    return latest_tests(RADON.features(page_log(spark, data_dir))).where(is_valid_test())
 
 
 @job

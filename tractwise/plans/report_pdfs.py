@@ -61,7 +61,8 @@ def decode_reports(
         "text",
         "message",
     )
-    return warehouse.replace_all(report_pages=outcomes, report_words=words)["report_pages"]
+    stored, _ = warehouse.replace_all({"report_pages": outcomes, "report_words": words})
+    return stored
 
 
 def layout_text(words: DataFrame) -> DataFrame:

@@ -74,7 +74,8 @@ def report_tables(
     cells = cells.select("file_name", "table_name", "page_number", "row_no", "col_idx", "column_name", "value")
     failed = words.where(is_misplaced() & has_text(F.col("text"))).select(*PAGE).distinct()
     errors = failed.withColumn("message", F.lit(PAGE_ERROR))
-    return Warehouse(spark, output_dir).replace_all(report_cells=cells, report_errors=errors)["report_cells"]
+    stored, _ = Warehouse(spark, output_dir).replace_all({"report_cells": cells, "report_errors": errors})
+    return stored
 
 
 def read_report_table(warehouse: Warehouse, file_name: str, table_name: str) -> DataFrame:

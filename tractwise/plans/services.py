@@ -48,8 +48,6 @@ def feature_attribute_census(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged answers that are no pages (``pos`` -1) and the attribute values that strict typing refuses."""
     log = page_log(spark, data_dir)
-    radon, damage = (
-        dataset.refusals(dataset.pages(log)).withColumn("dataset", F.lit(dataset.name))
-        for dataset in (RADON, BUILDINGS)
+    return RADON.refusals(log).union(BUILDINGS.refusals(log)).select(
+        "fetch_id", "pos", "attribute", "dataset", "reason"
     )
-    return radon.union(damage).select("fetch_id", "pos", "attribute", "dataset", "reason")

@@ -1,6 +1,6 @@
 """Storm damage points rated on the ground, from GeoJSON exports that keep their fields in a markup table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.functions.documents import count_features, features_of, parse_document
@@ -64,20 +64,15 @@ _CURRENT_FIELDS = [
 ]
 
 
-def parse_exports(files: DataFrame) -> DataFrame:
-    """Replace each file's ``body`` by a variant ``document``, null if it is no valid JSON."""
-    return files.withColumn("document", parse_document(F.col("body"))).drop("body")
-
-
-def export_features(exports: DataFrame) -> DataFrame:
+def export_features(files: DataFrame) -> DataFrame:
     """One row per feature: ``pos``, its ``location`` as WKB, its properties and the repaired ``description_str``.
 
     The features are shuffled, so that the markup of one very large export is parsed by many tasks.
     """
     texts = ", ".join(f"{name}: string" for name in (*FEATURE_PROPERTIES, "description"))
-    features = features_of(F.col("document"), f"struct<properties: struct<{texts}>, geometry: variant>")
-    kept = exports.drop("document").columns
-    exploded = exports.select(*kept, F.posexplode(features).alias("pos", "feature"))
+    features = features_of(parse_document(F.col("body")), f"struct<properties: struct<{texts}>, geometry: variant>")
+    kept = files.drop("body").columns
+    exploded = files.select(*kept, F.posexplode(features).alias("pos", "feature"))
     return spread_by(exploded, "relative_path", "pos").select(
         *kept,
         "pos",
@@ -87,14 +82,14 @@ def export_features(exports: DataFrame) -> DataFrame:
     )
 
 
-def numbered_features(exports: DataFrame) -> DataFrame:
+def numbered_features(files: DataFrame) -> DataFrame:
     """``export_features`` with an ``item_number`` that runs from 1 by path and position.
 
     Only the files' feature counts are sorted for this, not the features.
     """
-    counts = exports.groupBy("relative_path").agg(F.sum(count_features(F.col("document"))).alias("n_features"))
+    counts = files.groupBy("relative_path").agg(F.sum(_n_features()).alias("n_features"))
     offsets = with_offsets(counts, ["relative_path"], F.col("n_features"), "offset").drop("n_features")
-    features = export_features(exports.join(offsets, "relative_path"))
+    features = export_features(files.join(offsets, "relative_path"))
     return features.select((F.col("offset") + F.col("pos") + 1).alias("item_number"), "*").drop("offset")
 
 
@@ -127,12 +122,12 @@ def read_points(features: DataFrame) -> DataFrame:
 
 def point_versions(files: DataFrame) -> DataFrame:
     """Every accepted version of an identified point in the exports."""
-    points = read_points(export_features(parse_exports(files)))
+    points = read_points(export_features(files))
     return points.where(F.col("reason").isNull() & (F.col("point_id") != "")).select(*_CURRENT_FIELDS, *POINT_VERSION)
 
 
 def storm_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "storm_files")
+    return spread(read_input(spark, data_dir, "storm_files"))
 
 
 def current_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +137,7 @@ def current_points(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def storm_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exports flattened into numbered features, with geometry and with repaired, checked markup."""
-    return numbered_features(parse_exports(storm_files(spark, data_dir))).select(
+    return numbered_features(storm_files(spark, data_dir)).select(
         "item_number",
         "relative_path",
         "pos",
@@ -156,15 +151,14 @@ def storm_features(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def storm_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key and value pairs in each feature's markup. A feature that repeats a key gives none."""
-    points = read_points(numbered_features(parse_exports(storm_files(spark, data_dir))))
+    points = read_points(numbered_features(storm_files(spark, data_dir)))
     return points.select("item_number", F.explode("properties").alias("property_key", "property_value"))
 
 
 @job
 def storm_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature that doesn't reach the typed table, with the reason."""
-    points = read_points(numbered_features(parse_exports(storm_files(spark, data_dir))))
-    return _rejects(points)
+    return _rejects(read_points(numbered_features(storm_files(spark, data_dir))))
 
 
 def load_exports(files: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -173,26 +167,23 @@ def load_exports(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     It also stores ``storm_raw`` with one document per file, ``storm_quarantine`` with the rejected features
     and ``storm_unreadable_files``.
     """
-    exports = parse_exports(files)
-    raw = warehouse.table("storm_raw").replace(
-        exports.withColumn("readable", count_features(F.col("document")).isNotNull())
-    )
-    points = read_points(numbered_features(raw))
-    points = materialize(
-        points.select("item_number", "relative_path", "pos", "location", *POINT_FIELDS, "properties", "reason")
+    raw = warehouse.table("storm_raw").replace(files.withColumn("readable", _n_features().isNotNull()))
+    columns = ["item_number", "relative_path", "pos", "location", *POINT_FIELDS, "properties", "reason"]
+    points = materialize(read_points(numbered_features(raw)).select(*columns))
+    accepted, *_ = warehouse.replace_all(
+        {
+            "storm_points": points.where(F.col("reason").isNull()).drop("reason"),
+            "storm_quarantine": _rejects(points),
+            "storm_unreadable_files": raw.where(~F.col("readable")).select("relative_path", "modified_at"),
+        }
     )
-    tables = warehouse.replace_all(
-        storm_points=points.where(F.col("reason").isNull()).drop("reason"),
-        storm_quarantine=_rejects(points),
-        storm_unreadable_files=raw.where(~F.col("readable")).select("relative_path", "modified_at"),
-    )
-    return tables["storm_points"]
+    return accepted
 
 
 @job
 def storm_survey(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the exports into a typed table of storm damage points. Points exported repeatedly stay repeated."""
-    points = load_exports(spread(storm_files(spark, data_dir)), Warehouse(spark, output_dir))
+    points = load_exports(storm_files(spark, data_dir), Warehouse(spark, output_dir))
     return points.select("item_number", "relative_path", F.hex("location").alias("location_hex"), *POINT_FIELDS)
 
 
@@ -220,6 +211,10 @@ def storm_point_merge(spark: SparkSession, data_dir: str, output_dir: str | None
     return current_points_table(warehouse).compact().select(*_CURRENT_FIELDS, "relative_path", "n_versions")
 
 
+def _n_features() -> Column:
+    return count_features(parse_document(F.col("body")))
+
+
 def _merge_points(rows: DataFrame) -> DataFrame:
     return latest(rows, ["point_id"], POINT_VERSION, n_versions=F.sum("n_versions"))
 

@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.functions.arrow import flat_map_rows
-from tractwise.functions.numbers import any_refused, parse_as
-from tractwise.functions.text import sql_literal
+from tractwise.functions.numbers import parse_sql
 from tractwise.operators.partitioning import spread_by
 from tractwise.sources.landing import UNDECODABLE, unpacked
 from tractwise.storage.declared import Field
@@ -25,6 +24,8 @@ GOOD, BAD, SKIPPED, UNREADABLE = "good", "bad", "skipped", "unreadable"
 _BLOCK = "relative_path string, modified_at timestamp, first_line bigint, lines string"
 # A quoted or bare field with its comma. Matching stops for good at a field that is neither.
 _FIELD = r'\G("(?:[^"]++|"")*+"|(?!")[^,]*+),'
+# A line feed can't be part of a line, so as one more field it shows where the real ones ended.
+_END = "\n"
 
 
 @dataclass(frozen=True)
@@ -51,32 +52,54 @@ def read_lines(
         "relative_path", "modified_at", "first_line", F.posexplode_outer(F.split("lines", "\n")).alias("pos", "line")
     )
     line, line_no = F.col("line"), F.col("first_line") + F.zeroifnull("pos")
-    # A line feed can't be part of a line, so as one more field it shows where the real ones ended.
-    marked = F.concat(line, F.lit(",\n,"))
-    cells = F.regexp_extract_all(marked, F.lit(_FIELD)) if csv_format.quoted else F.split(marked, ",")
     skipped = (line_no == 1) | ((line == "") & F.lit(csv_format.skip_empty_lines))
-    kept = ["relative_path", "modified_at", "line_no"]
-    lines = lines.withColumn("line_no", line_no).select(
-        *kept, F.when(line.isNull(), UNREADABLE).when(skipped, SKIPPED).alias("status"), cells.alias("cells")
+    lines = lines.select(
+        "relative_path",
+        "modified_at",
+        line_no.alias("line_no"),
+        F.when(line.isNull(), UNREADABLE).when(skipped, SKIPPED).alias("status"),
+        _field_texts(line, csv_format).alias("texts"),
     )
-
-    text_of = {field.name: f"text_{at}" for at, field in enumerate(fields)}
-    texts = {text: _cell_text(f"get(cells, {at})", csv_format) for at, text in enumerate(text_of.values())}
-    values = {field.name: parse_as(text_of[field.name], field.data_type) for field in fields}
-    bad = ~F.get("cells", len(fields)).eqNullSafe("\n") | any_refused(text_of)
-    for field in fields:
-        if field.max_length is not None:
-            bad |= F.length(field.name) > field.max_length
-    status = F.coalesce("status", F.when(bad, BAD).otherwise(GOOD))
-    return lines.withColumns(texts).withColumns(values).select(*kept, status.alias("status"), *values)
+    return _typed(lines, fields)
 
 
-def _cell_text(cell: str, csv_format: CsvFormat) -> Column:
-    null_texts, text = csv_format.null_texts, cell
+def _field_texts(line: Column, csv_format: CsvFormat) -> Column:
+    """The line's fields, unquoted and with nulls, followed by ``_END`` unless its quoting is broken."""
+    marked = F.concat(line, F.lit(f",{_END},"))
+    texts = F.split(marked, ",")
     if csv_format.quoted:
-        null_texts += tuple(f'"{null_text}"' for null_text in null_texts)
-        text = f"""if(startswith({cell}, '"'), replace(substr({cell}, 2, length({cell}) - 2), '""', '"'), {cell})"""
-    return F.expr(f"if({cell} IN ({', '.join(map(sql_literal, null_texts)) or 'NULL'}), NULL, {text})")
+        unquoted = F.transform(F.regexp_extract_all(marked, F.lit(_FIELD)), _unquoted)
+        texts = F.when(line.contains('"'), unquoted).otherwise(texts)
+    return F.transform(texts, lambda text: F.when(~text.isin(*csv_format.null_texts), text))
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).otherwise(field)
+
+
+def _typed(lines: DataFrame, fields: tuple[Field, ...]) -> DataFrame:
+    """Replace ``texts`` by a typed column for each field, and judge the records.
+
+    The fields of one type are parsed in one loop, and a record is judged by counting what came through. With
+    expressions for each field, a wide record's generated method is too long for the JVM to compile, and the
+    constraints that the optimizer derives from the verdict double with every field.
+    """
+    parsed_as = {data_type: f"parsed_{at}" for at, data_type in enumerate(sorted({f.data_type for f in fields}))}
+    for data_type, name in parsed_as.items():
+        places = ", ".join(str(at) for at, field in enumerate(fields) if field.data_type == data_type)
+        value = f"CASE WHEN at IN ({places}) THEN {parse_sql('text', data_type)} END"
+        lines = lines.withColumn(name, F.expr(f"transform(texts, (text, at) -> {value})"))
+
+    n_values = " + ".join(f"size(array_compact({name}))" for name in parsed_as.values())
+    bad = ~F.get("texts", len(fields)).eqNullSafe(_END)
+    bad |= F.expr(f"{n_values} < size(array_compact(slice(texts, 1, {len(fields)})))")
+    for at, field in enumerate(fields):
+        if field.max_length is not None:
+            bad |= F.length(F.get("texts", at)) > field.max_length
+    values = (f"get({parsed_as[field.data_type]}, {at}) AS `{field.name}`" for at, field in enumerate(fields))
+    judged = lines.withColumn("status", F.coalesce("status", F.when(bad, BAD).otherwise(GOOD)))
+    return judged.selectExpr("relative_path", "modified_at", "line_no", "status", *values)
 
 
 def _blocks(relative_path: str, modified_at: datetime, content: bytes, block_bytes: int) -> Iterator[tuple]:

@@ -109,9 +109,9 @@ def land_pages(services: DataFrame, transport: PageTransport, store: FileStore)
 
 
 def read_landed_pages(requests: DataFrame, store: FileStore) -> DataFrame:
-    """``(service_url, fetch_id, document)`` from the files that ``land_pages`` stored, one variant per page."""
-    landed = requests.where(F.col("relative_path").isNotNull()).select("service_url", "fetch_id", "relative_path")
-    return read_texts(landed, store).select("service_url", "fetch_id", F.parse_json("body").alias("document"))
+    """``(dataset, service_url, fetch_id, body)`` from the files that ``land_pages`` stored."""
+    landed = requests.where(F.col("relative_path").isNotNull()).select(*SERVICE, "fetch_id", "relative_path")
+    return read_texts(landed, store).drop("relative_path")
 
 
 def _requests_in_sequence(cursors: DataFrame, answers: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Layers of zipped shapefiles, read by the ESRI Shapefile Technical Description and the dBASE III layout."""
+"""Layers of zipped shapefiles, whose shapes are in a ``.shp`` file and whose attributes are in a dBASE table."""
 
 import codecs
 import json
@@ -46,10 +46,8 @@ def read_layer(archives: DataFrame, layer: str, block_records: int = 2000) -> tu
     """
     unpack = partial(_blocks_or_error, layer=layer, block_records=block_records)
     blocks = flat_map_rows(archives.select("relative_path", "content"), unpack, _BLOCK)
-    schema = f"relative_path string, {_RECORD}"
-    rows = materialize(
-        flat_map_rows(spread_by(blocks, "relative_path", "first_record"), _records_or_error, schema)
-    )
+    blocks = spread_by(blocks, "relative_path", "first_record")
+    rows = materialize(flat_map_rows(blocks, _records_or_error, f"relative_path string, {_RECORD}"))
     failed = F.col("error").isNotNull()
     errors = rows.where(failed).groupBy("relative_path").agg(F.min("error").alias("error"))
     return KeySet(errors.select("relative_path")).exclude(rows.where(~failed).drop("error")), errors
@@ -65,7 +63,7 @@ def register_shapefile_reader(spark: SparkSession) -> None:
         def eval(self, file_url: str, layer: str) -> Iterator[tuple]:
             return layer_records(read_url(file_url), layer)
 
-    spark.udtf.register("read_shapefile", F.udtf(ShapefileReader, returnType=_RECORD))
+    spark.udtf.register("read_shapefile", F.udtf(ShapefileReader, returnType=_RECORD, useArrow=True))
 
 
 def layer_records(archive: bytes, layer: str) -> Iterator[tuple]:

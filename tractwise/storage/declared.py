@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractwise.functions.text import sql_literal
+from tractwise.storage.folders import hadoop_path
 from tractwise.storage.tables import Table
 
 
@@ -34,13 +34,15 @@ class DeclaredTable(Table):
         super().__init__(spark, path)
         self.catalog_name = f"`{database}`.`{declaration.name}`"
         self._fields = declaration.fields
-        columns = ", ".join(f"`{f.name}` {f.data_type} COMMENT {sql_literal(f.comment)}" for f in self._fields)
-        key = f"TBLPROPERTIES ('primary_key' = {sql_literal(declaration.key)})" if declaration.key else ""
+        columns = ", ".join(f"`{f.name}` {f.data_type} COMMENT {_literal(f.comment)}" for f in self._fields)
+        key = f"TBLPROPERTIES ('primary_key' = {_literal(declaration.key)})" if declaration.key else ""
+        file_system, folder = hadoop_path(spark, path)
+        file_system.mkdirs(folder)
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.catalog_name} "
             f"({columns}, write_id string COMMENT 'The write that stored the row') "
-            f"USING parquet PARTITIONED BY (write_id) LOCATION {sql_literal(path)} "
-            f"COMMENT {sql_literal(declaration.comment)} {key}"
+            f"USING parquet PARTITIONED BY (write_id) LOCATION {_literal(path)} "
+            f"COMMENT {_literal(declaration.comment)} {key}"
         )
 
     def _write(self, rows: DataFrame, kind: str, version: int | None) -> DataFrame:
@@ -61,7 +63,7 @@ class DeclaredTable(Table):
         for folder in live - published:
             self.spark.sql(
                 f"ALTER TABLE {self.catalog_name} ADD PARTITION (write_id = '{folder}') "
-                f"LOCATION {sql_literal(f'{self.path}/{folder}')}"
+                f"LOCATION {_literal(f'{self.path}/{folder}')}"
             )
 
 
@@ -73,4 +75,8 @@ def check_key(rows: DataFrame, key: str) -> None:
 
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {sql_literal(location)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_literal(location)}")
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

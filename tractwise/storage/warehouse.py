@@ -26,10 +26,9 @@ class Warehouse:
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self._tables}/{name}")
 
-    def replace_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
+    def replace_all(self, tables: dict[str, DataFrame]) -> list[DataFrame]:
         """Replace several tables side by side, each on its own, and return their rows as read back."""
-        writes = (partial(self.table(name).replace, rows) for name, rows in tables.items())
-        return dict(zip(tables, run_together(self.spark, writes)))
+        return run_together(self.spark, (partial(self.table(name).replace, rows) for name, rows in tables.items()))
 
     def merged_table(self, name: str, merge: Callable[[DataFrame], DataFrame]) -> MergedTable:
         return MergedTable(self.spark, f"{self._tables}/{name}", merge)
