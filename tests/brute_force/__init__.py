@@ -1 +1 @@
-"""Every job restated in plain Python, as simply as possible and with no code shared with the library."""
+"""Every job restated in plain Python, as simply as possible and with no logic shared with the library."""

@@ -18,13 +18,16 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: list[str], how: str = "inn
 
 
 class KeySet:
-    """The distinct values of a one-column table: a list in the plan while they are few, a stored table beyond."""
+    """The distinct values of a column without nulls: a list in the plan while few, a stored table beyond."""
 
     def __init__(self, keys: DataFrame, max_listed: int = 1000):
         (self._column,) = keys.columns
         self._listed = [row[0] for row in keys.distinct().limit(max_listed + 1).collect()]
         self._stored = materialize(keys.distinct()) if len(self._listed) > max_listed else None
 
+    def __bool__(self) -> bool:
+        return bool(self._listed)
+
     def mark(self, rows: DataFrame, name: str) -> DataFrame:
         """Add a column that says whether the row's key is in the set."""
         if self._stored is None:

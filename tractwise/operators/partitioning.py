@@ -16,14 +16,18 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out evenly ahead of work that costs far more than their bytes suggest.
+    """Deal rows out evenly, by keys if any are given, ahead of work that costs far more than their bytes suggest.
 
-    Adaptive execution would size the tasks by bytes, so their number is fixed here. It is the session's number
-    of shuffle partitions, but no more than one per core and input file, and no less than one per core.
+    Adaptive execution would size the tasks by bytes, so their number is fixed here.
     """
+    return rows.repartition(tasks_for(rows), *keys)
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """The session's shuffle partitions, but at most one per core and input file, and at least one per core."""
     spark = rows.sparkSession
     cores, configured = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(cores, min(configured, cores * count_input_files(rows))), *keys)
+    return max(cores, min(configured, cores * count_input_files(rows)))
 
 
 def count_input_files(rows: DataFrame) -> int:

@@ -54,6 +54,7 @@ def building_versions(log: DataFrame) -> DataFrame:
 
 
 def current_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest version of each building, straight from the log."""
     return latest(building_versions(page_log(spark, data_dir)), ["id"], FEATURE_VERSION)
 
 

@@ -22,6 +22,7 @@ def is_damaged() -> Column:
 
 
 def damage_per_tract(buildings: DataFrame, tracts: TractLocator) -> DataFrame:
+    """Counts, damaged area and damaged share per tract. The share leaves out buildings without a verdict."""
     located = tracts.with_tract(buildings.select("id", "lon", "lat", "damaged", "shape_area"), ["id"])
     damaged_area = F.zeroifnull(F.sum(F.when(is_damaged(), F.col("shape_area"))))
     return located.groupBy("geo_id").agg(

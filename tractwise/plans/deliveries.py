@@ -5,6 +5,7 @@ the load log says where the fault is. A file is known by its path and is loaded
 is tried again by the next run, in case it has been repaired.
 """
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,8 @@ from tractwise.storage.folders import materialize
 from tractwise.storage.tables import LoadLog, MergedTable, Table
 from tractwise.storage.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class CsvDataset:
@@ -58,6 +61,8 @@ class CheckedFiles:
     def __init__(self, dataset: CsvDataset, files: DataFrame):
         self._lines = materialize(dataset.lines(files)).withColumn("delivery", delivery_of(F.col("relative_path")))
         self._aborted = KeySet(self._lines.where(F.col("status").isin(BAD, UNREADABLE)).select("delivery"))
+        if self._aborted:
+            logger.warning("Some deliveries of %s have faulty files and are left out.", dataset.name)
 
     def records(self) -> DataFrame:
         """``(relative_path, modified_at, *fields)`` for the records of the deliveries that load."""
@@ -124,6 +129,7 @@ def current_records(records: DataFrame, dataset: CsvDataset, counted: bool = Fal
 
 
 def current_table(dataset: CsvDataset, warehouse: Warehouse) -> MergedTable:
+    """The table with one current record per key. Its counts add up because no file is merged twice."""
     def merge(rows: DataFrame) -> DataFrame:
         return latest(rows, [dataset.key], dataset.record_version, **{n: F.sum(n) for n in ("n_files", "n_records")})
 

@@ -89,6 +89,7 @@ class FeatureDataset:
 
 
 def page_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged answer of the map services."""
     return spread(read_input(spark, data_dir, "feature_pages"))
 
 

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tractwise.concurrency import run_together
@@ -57,29 +57,28 @@ def neighborhood_needs(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def neighborhood_totals(records: DataFrame) -> DataFrame:
-    """Per file and neighborhood, whatever its case and padding, the ``counts`` of all needs and their ``total``."""
+    """Each need summed per file and neighborhood, whatever the case and padding of its name."""
     named = records.withColumn("neighborhood", F.lower(F.trim("nhd_name"))).where(F.col("neighborhood") != "")
-    counts = F.array(*(F.zeroifnull(F.sum(need)) for need in NEEDS))
-    return named.groupBy(*_NEIGHBORHOOD).agg(counts.alias("counts")).withColumn("total", array_sum("counts", "bigint"))
+    return named.groupBy(*_NEIGHBORHOOD).agg(*(F.zeroifnull(F.sum(need)).alias(need) for need in NEEDS))
 
 
 @job
 def needs_ranking(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
     """The most requested kinds of relief in every neighborhood, with their share of its requests."""
-    needs = F.zip_with("counts", F.lit(list(NEEDS)), lambda n, need: F.struct((-n).alias("minus"), need.alias("need")))
-    ranked = F.sort_array(F.filter(needs, lambda entry: entry.minus < 0))
+    neighborhood, requests = Window.partitionBy(*_NEIGHBORHOOD), F.col("requests")
     return (
         neighborhood_totals(staged_records(spark, data_dir, NEIGHBORHOOD_NEEDS))
-        .withColumn("ranked", ranked)
-        .withColumn("all_minus", array_sum("ranked.minus", "bigint"))
-        .select("*", F.posexplode(F.slice("ranked", 1, top)).alias("pos", "entry"))
+        .select(*_NEIGHBORHOOD, F.explode(F.map_from_arrays(F.lit(list(NEEDS)), F.array(*NEEDS))))
+        .toDF(*_NEIGHBORHOOD, "need", "requests")
+        .where(requests > 0)
         .select(
             *_NEIGHBORHOOD,
-            (F.col("pos") + 1).alias("need_rank"),
-            "entry.need",
-            (-F.col("entry.minus")).alias("requests"),
-            (F.col("entry.minus") / F.col("all_minus")).alias("share"),
+            F.row_number().over(neighborhood.orderBy(requests.desc(), "need")).alias("need_rank"),
+            "need",
+            requests,
+            (requests / F.sum(requests).over(neighborhood)).alias("share"),
         )
+        .where(F.col("need_rank") <= top)
     )
 
 
@@ -92,7 +91,8 @@ def needs_clusters(
     K-means can settle on a poor grouping, so the best of several starts is kept.
     """
     totals = neighborhood_totals(staged_records(spark, data_dir, NEIGHBORHOOD_NEEDS))
-    mix = F.transform("counts", lambda count: count / F.col("total"))
+    totals = totals.withColumn("total", array_sum(F.array(*NEEDS), "bigint"))
+    mix = F.transform(F.array(*NEEDS), lambda count: count / F.col("total"))
     mixes = totals.where(F.col("total") >= min_requests).select(*_NEIGHBORHOOD, "total", mix.alias("mix"))
     mixes = materialize(mixes.sortWithinPartitions(*_NEIGHBORHOOD)).withColumn("features", array_to_vector("mix"))
     if mixes.isEmpty():

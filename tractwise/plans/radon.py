@@ -151,6 +151,7 @@ def radon_quantiles(spark: SparkSession, data_dir: str, percentiles: Sequence[in
 
 
 def radon_per_tract(tests: DataFrame, tracts: TractLocator) -> DataFrame:
+    """The number of tests, of high readings and the mean reading per tract. Every test counts once."""
     located = tracts.with_tract(tests.select(*TEST_KEY, "lon", "lat", "final_result"), TEST_KEY)
     return located.groupBy("geo_id").agg(*_result_summary())
 

@@ -40,6 +40,7 @@ def current_chunks(
     overlap: int = CHUNK_OVERLAP,
     extractor: TextExtractor | None = None,
 ) -> DataFrame:
+    """The chunks of each report's latest upload."""
     reports = of_latest_uploads(report_uploads(spread(read_input(spark, data_dir, "report_texts"))))
     return chunk_texts((extractor(reports) if extractor else reports).select("file_name", "text"), size, overlap)
 

@@ -58,6 +58,7 @@ def report_search(
 
 
 def search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of requests, with the default number of hits filled in."""
     return read_input(spark, data_dir, "search_requests").fillna({"max_hits": DEFAULT_HITS})
 
 
@@ -115,7 +116,7 @@ def report_question_answering(
     hits = keyword_matches(chunks, requests.withColumn("max_hits", F.least("max_hits", F.lit(max_passages))))
     passages = chunks.join(materialize(hits), CHUNK).groupBy("request_id")
     passages = passages.agg(F.sort_array(F.collect_list(F.struct("hit_no", "file_name", "chunk_text"))).alias("found"))
-    questions = spread_by(requests.join(passages, "request_id", "left"), "request_id", "query_text")
+    questions = spread_by(requests.join(passages, "request_id", "left"))
     reply = answer(F.col("query_text"), F.col("found.chunk_text"), model)
     answers = questions.withColumn("reply", reply).select(
         "request_id",

@@ -22,6 +22,7 @@ LATEST_RELEASE = date(2024, 12, 31)
 
 
 def tract_profiles(spark: SparkSession, data_dir: str, release: date = LATEST_RELEASE) -> DataFrame:
+    """Population, income, employment and poverty of the tracts in one release."""
     return survey_place_profile(spark, data_dir).where(is_tract(F.col("geo_id")) & (F.col("date") == release))
 
 

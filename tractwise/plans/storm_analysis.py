@@ -100,5 +100,5 @@ def damage_degree_severity(
 def _rated_descriptions(files: DataFrame, texts: list[str], model: TextModel) -> DataFrame:
     """Each distinct combination of the text columns with ``n_points``, and the model's one rating of it."""
     points = read_points(export_features(files)).where(F.col("reason").isNull())
-    descriptions = spread_by(points.groupBy(*texts).agg(F.count("*").alias("n_points")), *texts, "n_points")
+    descriptions = spread_by(points.groupBy(*texts).agg(F.count("*").alias("n_points")))
     return with_severity(descriptions, F.concat_ws(" + ", *texts), model)

@@ -131,6 +131,7 @@ def storm_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest version of each point, straight from the exports."""
     return latest(point_versions(storm_files(spark, data_dir)), ["point_id"], POINT_VERSION)
 
 

@@ -79,7 +79,7 @@ def _unquoted(field: Column) -> Column:
 
 
 def _typed(lines: DataFrame, fields: tuple[Field, ...]) -> DataFrame:
-    """Replace ``texts`` by a typed column for each field, and judge the records.
+    """Replace ``texts`` by a typed column for each field, and mark each record good or bad.
 
     The fields of one type are parsed in one loop, and a record is judged by counting what came through. With
     expressions for each field, a wide record's generated method is too long for the JVM to compile, and the

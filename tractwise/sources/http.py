@@ -20,6 +20,7 @@ Get = Callable[[str, float], Response]
 
 
 def http_get(url: str, timeout: float = TIMEOUT_SECONDS) -> Response:
+    """Request an address, following redirects."""
     # Addresses come from other people's pages, and urllib would also open local files.
     if not url.lower().startswith(("http://", "https://")):
         return Response(None, error_text="not an HTTP address")

@@ -31,6 +31,7 @@ def input_path(data_dir: str, table: str) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """An input table with its declared schema."""
     return spark.read.schema(SCHEMAS[table]).parquet(input_path(data_dir, table))
 
 

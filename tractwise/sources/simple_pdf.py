@@ -8,6 +8,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from itertools import batched, groupby
+from typing import NamedTuple
 
 import numpy as np
 
@@ -19,8 +20,62 @@ _ESCAPES = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\
 # A shift of more than this many thousandths of the font size between two strings is a space.
 _WORD_GAP = 200
 
+#: Left edge, right edge, top and text.
+Glyph = tuple[float, float, float, str]
+_SPACE = (0.0, 0.0, 0.0, " ")
+
+
+class _Font(NamedTuple):
+    code_bytes: int
+    characters: dict[int, str]
+    widths: dict[int, float]
+    default_width: float
+
+
+class _Pen:
+    """Where on the page the next character goes, and in which font."""
+
+    def __init__(self, page_height: float):
+        self.font, self.size = _Font(1, {}, {}, 500), 0.0
+        self._page_height, self._frames, self._line = page_height, [_matrix()], _matrix()
+        self._advance = self._leading = 0.0
+
+    def move(self, operator: str, operands: list) -> bool:
+        """Apply an operator, and tell whether it started a new line."""
+        if operator in ("q", "Q"):
+            self._frames = [*self._frames, self._frames[-1]] if operator == "q" else self._frames[:-1]
+        elif operator == "cm":
+            self._frames[-1] = _matrix(*operands) @ self._frames[-1]
+        elif operator in ("TL", "TD"):
+            self._leading = operands[0] if operator == "TL" else -operands[1]
+        if operator in ("BT", "Tm"):
+            self._line = _matrix(*operands)
+        elif operator in ("Td", "TD", "T*", "'"):
+            shift = operands if operator in ("Td", "TD") else (0, -self._leading)
+            self._line = _matrix(1, 0, 0, 1, *shift) @ self._line
+        else:
+            return False
+        self._advance = 0.0
+        return True
+
+    def show(self, strings_and_shifts: list[bytes | float]) -> Iterator[Glyph]:
+        (scale_x, _, _), (_, scale_y, _), (x, y, _) = (self._line @ self._frames[-1]).tolist()
+        font, top = self.font, self._page_height - y - self.size * scale_y
+        for item in strings_and_shifts:
+            if isinstance(item, float):
+                self._advance -= item / 1000 * self.size
+                if -item > _WORD_GAP:
+                    yield _SPACE
+                continue
+            for code in map(int.from_bytes, batched(item, font.code_bytes)):
+                left = x + self._advance * scale_x
+                self._advance += font.widths.get(code, font.default_width) / 1000 * self.size
+                yield left, x + self._advance * scale_x, top, font.characters.get(code, chr(code))
+
 
 class SimplePdf:
+    """An opened file. Pages are decoded only when their words are asked for."""
+
     def __init__(self, content: bytes):
         self._objects = {f"{key.decode()} R": (head, stream) for key, head, stream in _OBJECT.findall(content)}
         roots = re.findall(rb"/Root\s*(\d+ \d+ R)", content)
@@ -37,54 +92,30 @@ class SimplePdf:
                 x0, x1, top, characters = zip(*glyphs)
                 yield x0[0], x1[-1], top[0], "".join(characters).encode("utf-16", "surrogatepass").decode("utf-16")
 
-    def _glyphs(self, page: dict) -> Iterator[tuple[float, float, float, str]]:
-        """Each character's left edge, right edge and top. Moving the pen counts as a space."""
-        contents, height = self._get(page.get("/Contents", [])), self._get(page["/MediaBox"])[3]
+    def _glyphs(self, page: dict) -> Iterator[Glyph]:
+        """The page's characters in the order in which they are drawn. Moving the pen counts as a space."""
+        contents, pen = self._get(page.get("/Contents", [])), _Pen(self._get(page["/MediaBox"])[3])
         content = b" ".join(map(self._stream, contents if isinstance(contents, list) else [page["/Contents"]]))
-        frames, line, operands, pen, leading, size = [np.eye(3)], np.eye(3), [], 0.0, 0.0, 0.0
-        for item in _values(iter(_TOKEN.findall(content))):
+        operands = []
+        for item in _parse(content):
             if not isinstance(item, str) or item.startswith("/"):
                 operands.append(item)
                 continue
-            if item in ("q", "Q"):
-                frames = [*frames, frames[-1]] if item == "q" else frames[:-1]
-            elif item == "cm":
-                frames[-1] = _matrix(*operands) @ frames[-1]
-            elif item == "Tf":
-                (code_bytes, characters, widths), size = self._font(page, operands[0]), operands[1]
-            elif item in ("TL", "TD"):
-                leading = operands[0] if item == "TL" else -operands[1]
-            if item in ("BT", "Tm", "Td", "TD", "T*", "'"):
-                shift = operands if item in ("Td", "TD") else (0, -leading)
-                line, pen = _matrix(*operands) if item in ("BT", "Tm") else _matrix(1, 0, 0, 1, *shift) @ line, 0.0
-                yield 0, 0, 0, " "
-            for shown in operands[0] if item == "TJ" else operands if item in ("Tj", "'") else ():
-                if isinstance(shown, float):
-                    pen -= shown / 1000 * size
-                    yield from [(0, 0, 0, " ")] * (-shown > _WORD_GAP)
-                    continue
-                (scale_x, _, _), (_, scale_y, _), (x, y, _) = (line @ frames[-1]).tolist()
-                for code in map(int.from_bytes, batched(shown, code_bytes)):
-                    start, pen = pen, pen + widths.get(code, widths[None]) / 1000 * size
-                    yield (
-                        x + start * scale_x,
-                        x + pen * scale_x,
-                        height - y - size * scale_y,
-                        characters.get(code, chr(code)),
-                    )
+            if item == "Tf":
+                pen.font, pen.size = self._font(page, operands[0]), operands[1]
+            if pen.move(item, operands):
+                yield _SPACE
+            if item in ("Tj", "TJ", "'"):
+                yield from pen.show(operands[0] if item == "TJ" else operands)
             operands = []
 
-    def _font(self, page: dict, name: str) -> tuple[int, dict, dict]:
-        """The bytes per code, the characters of codes, and their widths with the default under None."""
+    def _font(self, page: dict, name: str) -> _Font:
         font = self._get(self._get(self._get(page["/Resources"])["/Font"])[name])
         characters = _characters(self._stream(font["/ToUnicode"])) if "/ToUnicode" in font else {}
         if font["/Subtype"] == "/Type0":
-            return 2, characters, {None: self._get(self._get(font["/DescendantFonts"])[0]).get("/DW", 1000)}
-        return (
-            1,
-            characters,
-            {None: 500, **dict(enumerate(self._get(font.get("/Widths", [])), int(font.get("/FirstChar", 0))))},
-        )
+            return _Font(2, characters, {}, self._get(self._get(font["/DescendantFonts"])[0]).get("/DW", 1000))
+        widths = enumerate(self._get(font.get("/Widths", [])), int(font.get("/FirstChar", 0)))
+        return _Font(1, characters, dict(widths), 500)
 
     def _leaves(self, link: str, inherited: dict) -> Iterator[dict]:
         node = self._get(link)
@@ -95,7 +126,7 @@ class SimplePdf:
 
     def _get(self, value):
         is_link = isinstance(value, str) and value.endswith(" R")
-        return next(_values(iter(_TOKEN.findall(self._objects[value][0])))) if is_link else value
+        return next(_parse(self._objects[value][0])) if is_link else value
 
     def _stream(self, link: str) -> bytes:
         filters, data = self._get(link).get("/Filter"), self._objects[link][1]
@@ -104,6 +135,10 @@ class SimplePdf:
         return zlib.decompress(data) if filters else data
 
 
+def _parse(content: bytes) -> Iterator:
+    return _values(iter(_TOKEN.findall(content)))
+
+
 def _values(tokens: Iterator[bytes]) -> Iterator:
     """Values up to the next closing bracket: strings as bytes, and names, links and operators as text."""
     for token in tokens:
@@ -126,7 +161,7 @@ def _unescaped(escape: re.Match) -> bytes:
 def _characters(cmap: bytes) -> dict[int, str]:
     characters = {}
     for kind, entries in re.findall(rb"(?s)beginbf(char|range)(.*?)endbf", cmap):
-        for *codes, text in batched(_values(iter(_TOKEN.findall(entries))), 2 if kind == b"char" else 3):
+        for *codes, text in batched(_parse(entries), 2 if kind == b"char" else 3):
             for step, code in enumerate(range(int.from_bytes(codes[0]), int.from_bytes(codes[-1]) + 1)):
                 units = text[step] if isinstance(text, list) else (int.from_bytes(text) + step).to_bytes(len(text))
                 characters[code] = units.decode("utf-16-be", "surrogatepass")

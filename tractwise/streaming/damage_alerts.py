@@ -1,5 +1,7 @@
 """Alerts for buildings that a service reports as damaged."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,14 +10,14 @@ from tractwise.plans.buildings import building_versions
 from tractwise.plans.damage import is_damaged
 from tractwise.plans.geography import TractLocator, tract_shapes
 from tractwise.storage.warehouse import Warehouse
-from tractwise.streaming.runner import cached, replay, start_stream
+from tractwise.streaming.runner import cached, catch_up, start_stream
 
 ALERTS_TABLE = "damage_alerts"
 ALERT = ["id", "geo_id"]
 
 
 def start_damage_alerts(
-    log: DataFrame, tracts: TractLocator, warehouse: Warehouse, interval: str | None = None
+    log: DataFrame, warehouse: Warehouse, tracts: TractLocator, interval: str | None = None
 ) -> StreamingQuery:
     """Append each pair of damaged building and tract to ``damage_alerts`` once. No alert is withdrawn."""
     alerts, sighting = warehouse.table(ALERTS_TABLE), ["id", "lon", "lat"]
@@ -37,5 +39,5 @@ def start_damage_alerts(
 def damage_alert_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the page log and return one alert per damaged building and the tract it was seen in."""
     warehouse, tracts = Warehouse(spark, output_dir), TractLocator(tract_shapes(spark, data_dir))
-    start_damage_alerts(replay(data_dir, "feature_pages", warehouse), tracts, warehouse).awaitTermination()
+    catch_up(partial(start_damage_alerts, tracts=tracts), data_dir, "feature_pages", warehouse)
     return warehouse.table(ALERTS_TABLE).read()

@@ -15,7 +15,7 @@ from tractwise.operators.ranking import latest
 from tractwise.sources.feature_service import SERVICE
 from tractwise.storage.tables import MergedTable
 from tractwise.storage.warehouse import Warehouse
-from tractwise.streaming.runner import replay, start_stream
+from tractwise.streaming.runner import catch_up, start_stream
 
 # A pause of more than 30 minutes ends a run.
 MAX_PAUSE_MICROSECONDS = 30 * 60 * 1_000_000
@@ -63,5 +63,5 @@ def fetch_runs(slots: DataFrame) -> DataFrame:
 def fetch_health_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the page log and return each service's runs with their requests, failures and features."""
     warehouse = Warehouse(spark, output_dir)
-    start_fetch_slots(replay(data_dir, "feature_pages", warehouse), warehouse).awaitTermination()
+    catch_up(start_fetch_slots, data_dir, "feature_pages", warehouse)
     return fetch_runs(slots_table(warehouse).compact())

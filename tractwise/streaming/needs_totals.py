@@ -10,7 +10,7 @@ from tractwise.plans.deliveries import file_findings, is_faulty
 from tractwise.plans.needs import NEEDS, NEIGHBORHOOD_NEEDS
 from tractwise.sources.delimited import GOOD
 from tractwise.storage.warehouse import Warehouse
-from tractwise.streaming.runner import replay, start_stream
+from tractwise.streaming.runner import catch_up, start_stream
 
 TOTALS_TABLE = "needs_monthly"
 
@@ -48,5 +48,5 @@ def start_needs_totals(files: DataFrame, warehouse: Warehouse, interval: str | N
 def needs_arrival_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the landed files and return the relief requests per month and kind of need."""
     warehouse = Warehouse(spark, output_dir)
-    start_needs_totals(replay(data_dir, "staged_files", warehouse), warehouse).awaitTermination()
+    catch_up(start_needs_totals, data_dir, "staged_files", warehouse)
     return warehouse.table(TOTALS_TABLE).read()

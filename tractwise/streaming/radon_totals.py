@@ -8,7 +8,7 @@ from tractwise.jobs import job
 from tractwise.plans.features import FEATURE_VERSION
 from tractwise.plans.radon import ACTION_LEVEL, RADON, TEST_KEY, is_valid_test, latest_tests
 from tractwise.storage.warehouse import Warehouse
-from tractwise.streaming.runner import replay, start_stream
+from tractwise.streaming.runner import catch_up, start_stream
 
 TOTALS_TABLE = "radon_zip_totals"
 
@@ -42,7 +42,7 @@ def start_radon_totals(log: DataFrame, warehouse: Warehouse, interval: str | Non
 def radon_page_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the page log and return the valid tests, high readings and mean reading per ZIP code."""
     warehouse = Warehouse(spark, output_dir)
-    start_radon_totals(replay(data_dir, "feature_pages", warehouse), warehouse).awaitTermination()
+    catch_up(start_radon_totals, data_dir, "feature_pages", warehouse)
     return warehouse.table(TOTALS_TABLE).read()
 
 

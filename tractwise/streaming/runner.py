@@ -3,15 +3,35 @@
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tractwise.operators.partitioning import count_input_files
+from tractwise.operators.partitioning import count_input_files, tasks_for
 from tractwise.sources.inputs import input_path, read_input
 from tractwise.storage.warehouse import Warehouse
 
 _MAX_FILES_PER_BATCH = 10_000
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_SETTINGS_LOCK = Lock()
+
+
+def catch_up(
+    start: Callable[[DataFrame, Warehouse], StreamingQuery], data_dir: str, table: str, warehouse: Warehouse
+) -> None:
+    """Replay an input table through a stream and wait until all of it has been processed."""
+    spark, stream = warehouse.spark, replay(data_dir, table, warehouse)
+    # A stream takes its number of state partitions from the session as it starts, and commits each of them in
+    # every batch. Adaptive execution can't reduce that number for a small table, so it is done here.
+    with _SETTINGS_LOCK:
+        configured = spark.conf.get(_PARTITIONS)
+        spark.conf.set(_PARTITIONS, tasks_for(read_input(spark, data_dir, table)))
+        try:
+            query = start(stream, warehouse)
+        finally:
+            spark.conf.set(_PARTITIONS, configured)
+    query.awaitTermination()
 
 
 def replay(data_dir: str, table: str, warehouse: Warehouse, batches: int = 3) -> DataFrame:

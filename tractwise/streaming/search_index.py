@@ -1,5 +1,7 @@
 """Keeping the search index current as reports are uploaded and replaced."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,7 +19,7 @@ from tractwise.plans.report_index import (
 )
 from tractwise.storage.tables import MergedTable
 from tractwise.storage.warehouse import Warehouse
-from tractwise.streaming.runner import cached, replay, start_stream
+from tractwise.streaming.runner import cached, catch_up, start_stream
 
 # The index should lag the reports by an hour at most: half an hour of waiting and half an hour of work.
 REFRESH_INTERVAL = "30 minutes"
@@ -51,7 +53,7 @@ def live_index(warehouse: Warehouse) -> DataFrame:
 def search_index_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream all uploads into the live index, and describe each of its chunks. The result equals a full rebuild."""
     warehouse = Warehouse(spark, output_dir)
-    start_index_refresh(replay(data_dir, "report_texts", warehouse), warehouse, interval=None).awaitTermination()
+    catch_up(partial(start_index_refresh, interval=None), data_dir, "report_texts", warehouse)
     _index_table(warehouse).compact()
     return live_index(warehouse).select(
         "file_name",

@@ -1,5 +1,8 @@
 """Counts of damage reports per storm and day, kept current while overlapping exports arrive."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +14,7 @@ from tractwise.plans.storm_analysis import ef_number
 from tractwise.plans.storms import point_versions
 from tractwise.storage.tables import MergedTable
 from tractwise.storage.warehouse import Warehouse
-from tractwise.streaming.runner import replay, start_stream
+from tractwise.streaming.runner import catch_up, start_stream
 
 STRONG_EF = 2
 
@@ -27,10 +30,10 @@ def start_daily_counts(files: DataFrame, warehouse: Warehouse, interval: str | N
     No watermark could allow for that, so every report stays in the state store. Use the RocksDB provider
     where they outgrow the executors' memory.
     """
+    points = point_versions(files).where((F.col("event_id") != "") & F.col("survey_date").isNotNull())
+    reports = points.select("event_id", "point_id", "survey_date", "ef_rating")
     counts = (
-        point_versions(files)
-        .where((F.col("event_id") != "") & F.col("survey_date").isNotNull())
-        .select("event_id", "point_id", "survey_date", "ef_rating")
+        reports.mapInArrow(_without_nearby_repeats, reports.schema)
         .dropDuplicates()
         .groupBy("event_id", utc_date(F.col("survey_date")).alias("survey_day"))
         .agg(
@@ -48,5 +51,11 @@ def start_daily_counts(files: DataFrame, warehouse: Warehouse, interval: str | N
 def storm_daily_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the exports and return the distinct reports, and the strong ones, per storm and day."""
     warehouse = Warehouse(spark, output_dir)
-    start_daily_counts(replay(data_dir, "storm_files", warehouse), warehouse).awaitTermination()
+    catch_up(start_daily_counts, data_dir, "storm_files", warehouse)
     return daily_counts_table(warehouse).compact()
+
+
+def _without_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream drops duplicates only after its shuffle, which would send every copy of a report to one task."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
