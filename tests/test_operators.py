@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import shapes
 from tests.brute_force.common import grouped
+from tests.samples.builders import square
 from tests.support import plan_of, tuples_of
+from tractwise.functions.plane import polygons_meet
+from tractwise.functions.wkb import POLYGONS_TYPE
 from tractwise.operators.chains import follow_chains
 from tractwise.operators.graph import connected_components, shortest_depths
 from tractwise.operators.harmonic import fill_from_neighbors
@@ -21,7 +24,7 @@ from tractwise.operators.lookups import KeySet, attach
 from tractwise.operators.ordered import OrderedGroups, exact_medians, with_offsets
 from tractwise.operators.proximity import linked_groups, nearest_within, within_distance
 from tractwise.operators.ranking import latest, top_per_group
-from tractwise.operators.spatial_join import box_join
+from tractwise.operators.spatial_join import PolygonIndex, box_join, in_bands, polygon_parts
 from tractwise.sources.inputs import literal_rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -195,6 +198,22 @@ def test_boxes_of_very_different_sizes_meet_exactly_once(frame, rng):
     )
 
 
+def test_intricate_polygons_are_matched_exactly_through_their_bands(frame, rng):
+    def star(radius, corners):
+        ring = [(rng.uniform(0.6, 1) * radius, number * math.tau / corners) for number in range(corners)]
+        return [(reach * math.cos(angle), reach * math.sin(angle)) for reach, angle in ring]
+
+    polygon, schema = [star(1, 400), star(0.5, 100)], f"shape_id int, polygons {POLYGONS_TYPE}"
+    shape, points = frame([(1, [polygon])], schema), scatter(rng, 200, 0, 0, 1.1) + polygon[1][:20]
+    located = PolygonIndex(shape).locate(frame(points, "lon double, lat double"), ["lon", "lat"])
+    assert tuples_of(located) == [(*point, 1 if shapes.holds(polygon, point) else None) for point in sorted(points)]
+
+    squares = [square(*point, rng.choice([0.001, 0.03, 0.4])) for point in points] + [square(-2, -2, 4)]
+    small = polygon_parts(frame(((number, [[ring]]) for number, ring in enumerate(squares)), schema))
+    met = box_join(small, in_bands(polygon_parts(shape)), polygons_meet("a", "b")).select("a.shape_id").distinct()
+    assert tuples_of(met) == [(number,) for number, ring in enumerate(squares) if shapes.polygons_meet([ring], polygon)]
+
+
 def test_distance_join_works_across_the_date_line_the_equator_and_a_pole(frame, rng):
     points = scatter(rng, 40, 180, 0, 0.002) + scatter(rng, 40, 0, -60, 0.002)
     points += [(rng.uniform(-180, 180), 90 - rng.uniform(0, 0.002)) for _ in range(40)]

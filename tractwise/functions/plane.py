@@ -68,7 +68,9 @@ def polygons_meet(small: str, large: str) -> Column:
     """Whether two polygons, each a struct with ``edges`` and ``box``, share a point.
 
     Unless their borders meet, they do only if one holds every corner of the other, so one corner tells.
+    ``large`` may be one band of a polygon; the polygon is met if any of its bands is.
     """
+    x, y = f"{small}.edges[0].x1", f"{small}.edges[0].y1"
     borders_meet = f"""
         exists(near, e -> least(e.x1, e.x2) <= {small}.box.east AND greatest(e.x1, e.x2) >= {small}.box.west
             AND exists({small}.edges, f -> e.y1 <= f.y2 AND f.y1 <= e.y2
@@ -76,8 +78,8 @@ def polygons_meet(small: str, large: str) -> Column:
                 AND {_straddles("e", "f")} AND {_straddles("f", "e")}))"""
     return F.expr(f"""
         exists(array({_between(f"{large}.edges", f"{small}.box.south", f"{small}.box.north")}), near ->
-            {_covers("near", f"{small}.edges[0].x1", f"{small}.edges[0].y1")}
-            OR {_covers(f"{small}.edges", f"{large}.edges[0].x1", f"{large}.edges[0].y1")}
+            {y} >= {large}.box.south AND {y} <= {large}.box.north AND {_covers("near", x, y)}
+            OR size(near) > 0 AND {_covers(f"{small}.edges", "near[0].x1", "near[0].y1")}
             OR {borders_meet})""")
 
 

@@ -16,6 +16,7 @@ from tractwise.storage.folders import materialize
 
 # The cells of level n are 4 ** n degrees wide. The finest are about 1.7 m.
 _FINEST_LEVEL = -8
+_EDGES_PER_BAND, _MAX_BANDS = 48, 256
 
 
 def polygon_parts(shapes: DataFrame) -> DataFrame:
@@ -25,14 +26,33 @@ def polygon_parts(shapes: DataFrame) -> DataFrame:
     return parts.withColumns(outline).drop("polygons", "polygon")
 
 
+def in_bands(parts: DataFrame) -> DataFrame:
+    """Cut each intricate polygon into bands of latitude, each with its own ``box`` and only its own ``edges``.
+
+    No edge is clipped, so a test inside a band is as exact as one against the whole polygon, and much shorter.
+    """
+
+    def border(band: str) -> str:
+        return f"if({band} = n_bands, box.north, box.south + (box.north - box.south) * ({band}) / n_bands)"
+
+    south, north = border("band"), border("band + 1")
+    box = F.expr(f"struct(box.west AS west, {south} AS south, box.east AS east, {north} AS north)")
+    return (
+        parts.selectExpr("*", f"least(ceil(size(edges) / {_EDGES_PER_BAND}), {_MAX_BANDS}) AS n_bands")
+        .selectExpr("*", "explode(sequence(0, n_bands - 1)) AS band")
+        .withColumn("box", box)
+        .withColumn("edges", edges_between("edges", "box.south", "box.north"))
+        .select(*parts.columns)
+    )
+
+
 class PolygonIndex:
     """Shapes ``(shape_id, polygons)`` filed by grid cell once, for any number of point lookups."""
 
     def __init__(self, shapes: DataFrame):
         distinct_shapes = shapes.groupBy("polygons").agg(F.min("shape_id").alias("shape_id"))
-        cells = _with_cells(_with_level(polygon_parts(distinct_shapes)))
-        edges = edges_between("edges", "cell.y * cell_size", "(cell.y + 1) * cell_size")
-        self._cells = materialize(cells.select("cell", "shape_id", "box", edges.alias("edges")))
+        cells = _with_cells(_with_level(in_bands(polygon_parts(distinct_shapes))))
+        self._cells = materialize(cells.select("cell", "shape_id", "box", "edges"))
         self._levels = _levels_in_use(self._cells.select("cell.level"))
 
     def locate(self, points: DataFrame, keys: list[str]) -> DataFrame:

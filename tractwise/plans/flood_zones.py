@@ -10,7 +10,7 @@ from tractwise.functions.wkb import polygons_from_wkb
 from tractwise.jobs import job
 from tractwise.operators.overlay import covered_shares
 from tractwise.operators.partitioning import spread, spread_by
-from tractwise.operators.spatial_join import box_join, polygon_parts
+from tractwise.operators.spatial_join import box_join, in_bands, polygon_parts
 from tractwise.plans.buildings import current_buildings, footprints
 from tractwise.plans.geography import tract_shapes
 from tractwise.sources.inputs import read_input
@@ -107,7 +107,7 @@ def buildings_in_flood_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     areas = staged_flood_zones(spark, data_dir).groupBy("wkb", "fld_zone", "sfha_tf").count()
     areas = polygon_parts(areas.select(*area, polygons_from_wkb(F.col("wkb")).alias("polygons")))
     return (
-        box_join(buildings, areas, polygons_meet("a", "b"))
+        box_join(buildings, in_bands(areas), polygons_meet("a", "b"))
         .select("a.id", "a.damaged", "b.outline", "b.fld_zone", "b.sfha_tf", "b.copies")
         .distinct()
         .groupBy("id", "damaged")
