@@ -273,6 +273,7 @@ def _feature_pages(rng):
         ("radon", "a", 155, at(1, 75), page_body(odd_tests, "true")),
         ("radon", "a", 155, at(0), None),
         ("radon", "b", 0, at(2), page_body(tests(0, 9), True)),
+        ("radon", "b", 5, at(2), page_body([radon_test(1, 0.125, Test_Year="null")]).replace("0.125", "1e999")),
         ("radon", "c", 0, at(2), page_body([], True)),
         ("radon", "d", 0, at(2), page_body(tests(0, 3)) + " trailing text"),
         ("radon", "e", 0, at(2), page_body(tests(0, 3))[:-40]),

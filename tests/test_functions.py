@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.brute_force.common import Refused, number
 from tests.support import tuples_of
-from tractwise.functions.documents import parse_document
+from tractwise.functions.documents import member_of, parse_document
 from tractwise.functions.numbers import parse_as
 from tractwise.functions.wkb import decode, encode, normalize_wkb, wkb_from_geojson
 from tractwise.sources.inputs import literal_rows
@@ -51,7 +51,9 @@ def test_numbers_are_read_strictly_and_rounded_as_written(spark, data_type, kind
 
 def test_a_document_is_exactly_one_json_value(spark):
     texts = [' {"a": 1}\n', "{} {}", "{}]", "{},1", "{'a': 1}", '{"a": NaN}', '{"a": "', "", None]
-    assert evaluate(spark, F.to_json(parse_document(F.col("value"))), texts) == ['{"a":1}'] + [None] * 8
+    document = parse_document(F.col("value"))
+    assert evaluate(spark, document.isNotNull(), texts) == [True] + [False] * 8
+    assert evaluate(spark, member_of(document, "a", "int"), texts) == [1] + [None] * 8
 
 
 @given(st.lists(st.lists(st.lists(positions, max_size=5), max_size=3), max_size=3))

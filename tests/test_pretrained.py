@@ -45,5 +45,6 @@ def test_a_long_text_is_embedded_to_its_end(embedder):
 def test_search_finds_a_synonym_with_a_pretrained_model(spark, make_data, embedder):
     reports = [(1, "reports/water", at(), "along the stream"), (2, "reports/ore", at(), "radium")]
     data = make_data(report_texts=reports, search_requests=[(1, "creek", None, 5), (2, None, None, 5)])
+    embedder(["loads the model here first"])
     hits = report_semantic_search(spark, data, embedder=embedder)
     assert tuples_of(hits.select("request_id", "file_name")) == [(1, "reports/water")]

@@ -5,6 +5,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tests.support import tuples_of
+from tractwise.cli import main
 from tractwise.operators.ranking import latest
 from tractwise.storage.declared import check_key
 from tractwise.storage.files import FileStore
@@ -34,6 +35,16 @@ def test_writing_a_version_again_supersedes_it(spark, warehouse):
     assert (ids(table.read()), ids(table.read(before=1)), table.next_version()) == ([0, 2], [0], 2)
 
 
+def test_only_folders_that_no_replay_needs_are_listed_as_superseded(spark, warehouse, capsys):
+    table = warehouse.table("numbers")
+    for write in (table.replace, table.append, table.replace):
+        write(spark.range(1))
+    assert table.superseded_folders() == []
+    table.append(spark.range(1))
+    main(["superseded", "--output", warehouse.root])
+    assert capsys.readouterr().out.split() == [f"{table.path}/00000000-1-full", f"{table.path}/00000001-1-appended"]
+
+
 def test_upserts_are_merged_on_read_and_folded_now_and_then(spark, tmp_path):
     table = MergedTable(spark, str(tmp_path), lambda rows: latest(rows, ["key"], ["id"]), max_pending=2)
     for number, n_folders in enumerate([1, 2, 1, 2]):

@@ -51,6 +51,8 @@ def _parser() -> argparse.ArgumentParser:
     question = add_command(_search, "--output")
     question.add_argument("question")
     question.add_argument("--limit", type=int, default=DEFAULT_HITS)
+
+    add_command(_superseded, "--output")
     return parser
 
 
@@ -91,5 +93,13 @@ def _search(arguments: argparse.Namespace) -> None:
     search(index, arguments.question, limit=arguments.limit).show(arguments.limit, truncate=200, vertical=True)
 
 
+def _superseded(arguments: argparse.Namespace) -> None:
+    """List the folders of old table versions, which are safe to delete."""
+    warehouse = Warehouse(_session(), arguments.output)
+    for name in warehouse.table_names():
+        for folder in warehouse.table(name).superseded_folders():
+            print(folder)
+
+
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()

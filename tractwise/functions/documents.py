@@ -9,23 +9,24 @@ _NON_NUMERIC_POSITION = r'\[(?:[^\[\],]*,)?["tf]'
 
 
 def parse_document(text: Column) -> Column:
-    """``text`` as a variant; null unless it is exactly one valid JSON value.
+    """``text`` parsed for use with ``member_of``; null unless it is exactly one valid JSON value.
 
     Spark's parser stops after the first value and ignores what follows. Parsing the text as the first
-    element of an array, with a mark as the second, makes it read to the end.
+    element of an array, with a mark as the second, makes it read to the end. The result is that array,
+    because taking the value out of it would copy the whole document.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    return F.get(F.filter(F.array(wrapped), lambda pair: F.try_variant_get(pair, "$[1]", "string") == _END_MARK), 0)
 
-    def unwrap(pair: Column) -> Column:
-        complete = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
-        return F.when(complete, F.try_variant_get(pair, "$[0]", "variant"))
 
-    return F.transform(F.array(wrapped), unwrap)[0]
+def member_of(document: Column, name: str, data_type: str = "variant") -> Column:
+    """A top-level member of a parsed document; null if it is missing or can't be cast."""
+    return F.try_variant_get(document, f"$[0].{name}", data_type)
 
 
-def features_of(document: Column, feature_type: str = "variant") -> Column:
+def features_of(document: Column, feature_type: str) -> Column:
     """The document's ``features`` array, or null without one. Elements of another shape become null."""
-    return F.try_variant_get(document, "$.features", f"array<{feature_type}>")
+    return member_of(document, "features", f"array<{feature_type}>")
 
 
 def count_features(document: Column) -> Column:
@@ -40,9 +41,8 @@ def json_text(value: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """``null``, ``boolean``, ``number``, ``string``, ``array`` or ``object``."""
-    names = {"VOID": "null", "BOOL": "boolean", "STRI": "string", "ARRA": "array", "OBJE": "object"}
-    by_prefix = F.create_map(*(F.lit(text) for pair in names.items() for text in pair))
-    return F.coalesce(by_prefix[F.substring(F.schema_of_variant(value), 1, 4)], F.lit("number"))
+    names = F.expr("map('VOID', 'null', 'BOOL', 'boolean', 'STRI', 'string', 'ARRA', 'array', 'OBJE', 'object')")
+    return F.coalesce(names[F.substring(F.schema_of_variant(value), 1, 4)], F.lit("number"))
 
 
 def json_number(document: Column, path: str) -> Column:
@@ -50,6 +50,14 @@ def json_number(document: Column, path: str) -> Column:
     return F.to_json(F.try_variant_get(document, path, "variant")).try_cast("double")
 
 
+def number_text(value: str) -> Column:
+    """The digits of a variant that is a number, quoted or not. Any other value gives text that is no number.
+
+    This is several times faster than a cast to string.
+    """
+    return F.expr(f"""trim(BOTH '"' FROM nullif(to_json({value}), 'null'))""")
+
+
 def json_positions(value: Column, depth: int) -> Column:
     """Positions nested in ``depth`` arrays, as arrays of doubles.
 
@@ -57,4 +65,7 @@ def json_positions(value: Column, depth: int) -> Column:
     or the whole result null.
     """
     array_type = "array<" * (depth + 1) + "double" + ">" * (depth + 1)
-    return F.when(~F.to_json(value).rlike(_NON_NUMERIC_POSITION), F.try_variant_get(value, "$", array_type))
+    # Reading the text is twice as fast as casting each number, but refuses even a height that is no number.
+    all_numbers = F.from_json(F.to_json(value), array_type, {"allowNonNumericNumbers": "false"})
+    cast = F.when(~F.to_json(value).rlike(_NON_NUMERIC_POSITION), F.try_variant_get(value, "$", array_type))
+    return F.coalesce(all_numbers, cast)

@@ -13,6 +13,6 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def all_once(values: dict[str, Column]) -> Column:
+def all_once(*values: Column | str) -> Column:
     """Like ``once``, for several named values. The item expands to one column for each."""
-    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items()))))
+    return F.inline(F.array(F.struct(*values)))

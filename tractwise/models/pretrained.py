@@ -18,6 +18,10 @@ class OnnxEmbedder:
         self._folder, self._window, self._windows_per_call = folder, window, windows_per_call
         self._session = self._tokenizer = None
 
+    def __getstate__(self) -> dict:
+        """A loaded model stays behind when the embedder is sent to executors."""
+        return self.__dict__ | {"_session": None, "_tokenizer": None}
+
     def __call__(self, texts: list[str]) -> np.ndarray:
         if self._session is None:
             self._load()

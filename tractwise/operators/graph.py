@@ -49,6 +49,7 @@ def shortest_depths(starts: DataFrame, links: DataFrame, block_links: int = BLOC
     seeds = found.join(homes, "node")
     while True:
         active = links.join(seeds.select("block").distinct(), "block", "left_semi")
+        # Both sides descend from the links, and a cogroup needs them to have columns of their own.
         searched = active.groupBy("block").cogroup(seeds.toDF(*seeds.columns).groupBy("block"))
         reached = searched.applyInArrow(_search_block, seeds.schema)
         # Earlier finds have no block and so win ties: only strictly shorter paths come out with one.

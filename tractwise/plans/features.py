@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractwise.functions.documents import count_features, features_of, json_text, parse_document
+from tractwise.functions.documents import count_features, features_of, json_text, json_type, number_text, parse_document
 from tractwise.functions.evaluation import all_once
 from tractwise.functions.numbers import any_refused, is_number, parse_as
 from tractwise.operators.partitioning import spread
@@ -27,10 +27,14 @@ class Attribute(NamedTuple):
     data_type: str
 
     @property
-    def text(self) -> str:
-        """Where the attribute's raw value is found in an exploded feature."""
+    def raw(self) -> str:
+        """Where the value is found in an exploded feature: as text for a text column, else as a variant."""
         return f"feature.attributes.`{self.source}`"
 
+    @property
+    def text(self) -> str:
+        return self.raw if self.data_type == "string" else f"{self.column}_text"
+
 
 @dataclass(frozen=True)
 class FeatureDataset:
@@ -52,7 +56,7 @@ class FeatureDataset:
         refused = any_refused({attribute.column: attribute.text for attribute in self._numeric})
         accepted = self._typed(self._pages(answers)).where(~refused).withColumn("geometry", F.col("feature.geometry"))
         located = self.with_position(accepted.withColumn("geometry_data", json_text(F.col("geometry"))))
-        return located.drop("feature", "geometry")
+        return located.drop("feature", "geometry", *(attribute.text for attribute in self._numeric))
 
     def refusals(self, answers: DataFrame) -> DataFrame:
         """``(pos, attribute, value, reason)`` for each value that keeps its feature out of ``features``.
@@ -61,7 +65,8 @@ class FeatureDataset:
         """
 
         def refusal(attribute: Attribute) -> Column:
-            reason = F.when(is_number(attribute.text), "too_large").otherwise("not_a_number")
+            numeric = (json_type(F.col(attribute.raw)) == "number") | is_number(attribute.text)
+            reason = F.when(numeric, "too_large").otherwise("not_a_number")
             found = F.struct(F.lit(attribute.source), F.col(attribute.text), reason).cast(_REFUSAL)
             return F.when(any_refused({attribute.column: attribute.text}), found)
 
@@ -81,11 +86,12 @@ class FeatureDataset:
         return own.withColumn("document", parse_document(F.col("body"))).drop("body")
 
     def _typed(self, pages: DataFrame, explode: Callable[[Column], Column] = F.posexplode) -> DataFrame:
-        texts = ", ".join(f"`{attribute.source}`: string" for attribute in self.attributes)
-        features = features_of(F.col("document"), f"struct<attributes: struct<{texts}>, geometry: variant>")
-        values = {attribute.column: parse_as(attribute.text, attribute.data_type) for attribute in self.attributes}
+        raw = ", ".join(f"`{a.source}`: {'variant' if a in self._numeric else 'string'}" for a in self.attributes)
+        features = features_of(F.col("document"), f"struct<attributes: struct<{raw}>, geometry: variant>")
+        texts = {attribute.text: number_text(attribute.raw) for attribute in self._numeric}
+        values = (parse_as(each.text, each.data_type).alias(each.column) for each in self.attributes)
         exploded = pages.select("*", explode(features).alias("pos", "feature")).drop("document")
-        return exploded.select("*", all_once(values))
+        return exploded.withColumns(texts).select("*", all_once(*values))
 
 
 def page_log(spark: SparkSession, data_dir: str) -> DataFrame:

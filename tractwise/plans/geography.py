@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.concurrency import run_together
-from tractwise.functions.documents import json_positions, parse_document
+from tractwise.functions.documents import json_positions, member_of, parse_document
 from tractwise.functions.evaluation import once
 from tractwise.functions.places import COUNTY_DIGITS, code_of, is_tract
 from tractwise.functions.plane import box_of, is_located, ring_of
@@ -74,8 +74,8 @@ def read_boundaries(characteristics: DataFrame) -> DataFrame:
         .select(
             "geo_id",
             "value",
-            F.try_variant_get("document", "$.type", "string").alias("geometry_type"),
-            F.try_variant_get("document", "$.coordinates", "variant").alias("coordinates"),
+            member_of(F.col("document"), "type", "string").alias("geometry_type"),
+            member_of(F.col("document"), "coordinates").alias("coordinates"),
         )
         .select("geo_id", "value", kind, once(polygons).alias("polygons"))
         .where((F.array_size("polygons") > 0) & valid)

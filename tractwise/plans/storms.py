@@ -114,9 +114,7 @@ def read_points(features: DataFrame) -> DataFrame:
         .withColumn("markup_fault", markup_fault)
         .withColumn("properties", F.when(F.col("markup_fault").isNull(), F.map_from_arrays(keys, "table.values")))
         .withColumns(values)
-        .select(
-            *features.columns, all_once({name: F.col(name) for name in (*values, "properties")} | {"reason": reason})
-        )
+        .select(*features.columns, all_once(*values, "properties", reason.alias("reason")))
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.functions.arrow import flat_map_rows, per_value
-from tractwise.functions.documents import count_features, parse_document
+from tractwise.functions.documents import count_features, member_of, parse_document
 from tractwise.operators.chains import follow_chains
 from tractwise.operators.ranking import latest
 from tractwise.sources.http import TIMEOUT_SECONDS, Get, http_get
@@ -116,7 +116,7 @@ def read_landed_pages(requests: DataFrame, store: FileStore) -> DataFrame:
 
 def _requests_in_sequence(cursors: DataFrame, answers: DataFrame) -> DataFrame:
     document, n_features, offset = F.col("document"), F.col("n_features"), F.col("result_offset")
-    truncated = F.to_json(F.try_variant_get(document, "$.exceededTransferLimit", "variant")) == "true"
+    truncated = F.to_json(member_of(document, "exceededTransferLimit")) == "true"
     summaries = answers.withColumn("document", parse_document(F.col("body"))).select(
         *_REQUEST, "fetch_id", "fetched_at", count_features(document).alias("n_features"), truncated.alias("truncated")
     )

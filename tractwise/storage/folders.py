@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,14 @@ def qualify(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[PurePosixPath]:
+    """The paths that match a glob pattern, fetched from the JVM in one piece."""
+    file_system, path = hadoop_path(spark, pattern)
+    found = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(path))
+    joined = spark._jvm.scala.Predef.genericWrapArray(found).mkString("\r\n") if found else ""
+    return [PurePosixPath(location) for location in joined.split("\r\n") if location]
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext

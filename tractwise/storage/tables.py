@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tractwise.storage.folders import hadoop_path
+from tractwise.storage.folders import matching_paths
 
 FULL, APPENDED, CHANGES = "full", "appended", "changes"
 
@@ -39,10 +39,10 @@ class Write(NamedTuple):
 class Table:
     """A table that one writer at a time replaces or appends to."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._schema = schema
+        self._schema: StructType | None = None
 
     def exists(self, before: int | None = None) -> bool:
         return bool(self._live_writes(before))
@@ -54,6 +54,13 @@ class Table:
         """The folders that hold the current rows."""
         return [f"{self.path}/{write.folder}" for write in self._live_writes()]
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that may be deleted: neither the current rows nor a repeat of the last write needs them."""
+        last = self.next_version() - 1
+        needed = {*self._live_writes(), *self._live_writes(before=last)}
+        spare = (write for write in self._attempts("*-*-*") if write.version < last and write not in needed)
+        return [f"{self.path}/{write.folder}" for write in sorted(spare)]
+
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the given version was written."""
         writes = self._live_writes(before)
@@ -74,8 +81,8 @@ class Table:
     def _write(self, rows: DataFrame, kind: str, version: int | None) -> DataFrame:
         if version is None:
             version = self.next_version()
-        attempts = [Write.from_folder(path.getName()).attempt for path in self._glob(f"{version:08d}-*")]
-        write = Write(version, max(attempts, default=0) + 1, kind)
+        last_attempt = max((write.attempt for write in self._attempts(f"{version:08d}-*")), default=0)
+        write = Write(version, last_attempt + 1, kind)
         marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         marked.parquet(f"{self.path}/{write.folder}")
         self._schema = rows.schema
@@ -89,14 +96,15 @@ class Table:
 
     def _live_writes(self, before: int | None = None) -> list[Write]:
         """The last full write and those after it, each in its last finished attempt."""
-        finished = sorted(Write.from_folder(path.getParent().getName()) for path in self._glob("*/_SUCCESS"))
+        markers = matching_paths(self.spark, f"{self.path}/*/_SUCCESS")
+        finished = sorted(Write.from_folder(marker.parent.name) for marker in markers)
         by_version = {write.version: write for write in finished if before is None or write.version < before}
         start = max((write.version for write in by_version.values() if write.kind == FULL), default=0)
         return [write for write in by_version.values() if write.version >= start]
 
-    def _glob(self, pattern: str) -> list:
-        file_system, path = hadoop_path(self.spark, f"{self.path}/{pattern}")
-        return [status.getPath() for status in file_system.globStatus(path) or ()]
+    def _attempts(self, pattern: str) -> list[Write]:
+        """The writes whose folders match, finished or not."""
+        return [Write.from_folder(path.name) for path in matching_paths(self.spark, f"{self.path}/{pattern}")]
 
 
 class MergedTable(Table):
@@ -106,9 +114,7 @@ class MergedTable(Table):
     rows of its batch; the table is rewritten once in ``max_pending`` batches.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame], max_pending: int = 16
-    ):
+    def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame], max_pending: int = 16):
         super().__init__(spark, path)
         self._merge = merge
         self._max_pending = max_pending

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tractwise.concurrency import run_together
 from tractwise.storage.declared import Declaration, DeclaredTable, create_database
 from tractwise.storage.files import FileStore
-from tractwise.storage.folders import hadoop_path, new_folder, qualify
+from tractwise.storage.folders import matching_paths, new_folder, qualify
 from tractwise.storage.tables import MergedTable, Table, UnmergedChanges
 
 
@@ -46,8 +46,7 @@ class Warehouse:
 
     def table_names(self) -> list[str]:
         """The names of the tables that have been written."""
-        file_system, pattern = hadoop_path(self.spark, f"{self._tables}/*")
-        names = sorted(status.getPath().getName() for status in file_system.globStatus(pattern) or ())
+        names = sorted(path.name for path in matching_paths(self.spark, f"{self._tables}/*"))
         return [name for name in names if self.table(name).exists()]
 
     def register_views(self) -> None:

@@ -32,9 +32,7 @@ def start_radon_totals(log: DataFrame, warehouse: Warehouse, interval: str | Non
         counts = counts.groupBy("zip5", "final_result").agg(F.sum("n_tests").alias("n_tests"))
         totals.replace(_totals(readings.replace(counts.where(F.col("n_tests") > 0), batch_id)), batch_id)
 
-    versions = RADON.features(log).select(
-        *TEST_KEY, *FEATURE_VERSION, "zip_code", "final_result", "valid_test"
-    )
+    versions = RADON.features(log).select(*TEST_KEY, *FEATURE_VERSION, "zip_code", "final_result", "valid_test")
     return start_stream(versions, update, warehouse.checkpoint(TOTALS_TABLE), interval)
 
 
