@@ -50,7 +50,8 @@ def read_layer(archives: DataFrame, layer: str, block_records: int = 2000) -> tu
     rows = materialize(flat_map_rows(blocks, _records_or_error, f"relative_path string, {_RECORD}"))
     failed = F.col("error").isNotNull()
     errors = rows.where(failed).groupBy("relative_path").agg(F.min("error").alias("error"))
-    return KeySet(errors.select("relative_path")).exclude(rows.where(~failed).drop("error")), errors
+    unreadable = KeySet(rows.where(failed).select("relative_path"))
+    return unreadable.exclude(rows.where(~failed).drop("error")), errors
 
 
 def register_shapefile_reader(spark: SparkSession) -> None:
