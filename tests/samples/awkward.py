@@ -231,13 +231,16 @@ def _feature_pages(rng):
 
     def tests(first, last):
         return [
-            radon_test(number, rng.choice([0, 0.4, 4.0, "3.9", 17.25, -999, None]), *spot(), **{
-                "Zip": rng.choice(["00101", "00127-4000", 116, "0010", "ABCDE", None]),
-                "County": rng.choice([" Lake ", "LAKE", "", None, "Éden"]),
-                "Valid_Test": rng.choice(["Y", "Y", "y", "N", None]),
-                "Loc_Code": rng.choice(["B", "", None, 1]),
-                "Test_Year": rng.choice([2020, 2020.5, "2021", None]),
-            })
+            radon_test(
+                number,
+                rng.choice([0, 0.4, 4.0, "3.9", 17.25, -999, None]),
+                *spot(),
+                Zip=rng.choice(["00101", "00127-4000", 116, "0010", "ABCDE", None]),
+                County=rng.choice([" Lake ", "LAKE", "", None, "Éden"]),
+                Valid_Test=rng.choice(["Y", "Y", "y", "N", None]),
+                Loc_Code=rng.choice(["B", "", None, 1]),
+                Test_Year=rng.choice([2020, 2020.5, "2021", None]),
+            )
             for number in range(first, last)
         ]
 

@@ -193,9 +193,8 @@ def test_boxes_of_very_different_sizes_meet_exactly_once(frame, rng):
     pairs = (
         box_join(frame(enumerate(left), schema), frame(enumerate(right), schema)).selectExpr("a.id AS a", "b.id AS b")
     )
-    assert (
-        tuples_of(pairs) == [(a, b) for a, b in product(range(120), repeat=2) if shapes.boxes_meet(left[a], right[b])]
-    )
+    meeting = [(a, b) for a, b in product(range(120), repeat=2) if shapes.boxes_meet(left[a], right[b])]
+    assert tuples_of(pairs) == meeting
 
 
 def test_intricate_polygons_are_matched_exactly_through_their_bands(frame, rng):

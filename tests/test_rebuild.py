@@ -78,7 +78,5 @@ def test_every_job_copes_with_empty_tables(spark, make_data):
             return str(error)
 
     counts = dict(zip(jobs, run_together(spark, (partial(count, job) for job in jobs.values()))))
-    assert (
-        {name: count for name, count in counts.items() if count}
-        == {"eligible_zip_radon": 21, "rebuild_all_datasets": 15}
-    )
+    with_rows = {name: count for name, count in counts.items() if count}
+    assert with_rows == {"eligible_zip_radon": 21, "rebuild_all_datasets": 15}

@@ -99,12 +99,9 @@ def test_model_is_asked_once_per_distinct_pair(spark, awkward_dir):
 def test_degrees_are_rated_without_their_comments(spark, awkward_dir):
     rows = rows_of(storm_analysis.damage_degree_severity(spark, awkward_dir))
     ratings = {row["degree_of_damage"]: row["damage_estimate"] for row in rows}
-    assert (
-        sum(row["n_points"] for row in rows) == len(brute_force.storm_survey(awkward_dir)) and len(rows) == len(ratings)
-    )
-    assert (
-        ratings[None] is None and ratings["Small limbs down"] < ratings["Walls collapsed"] < ratings["House swept away"]
-    )
+    assert sum(row["n_points"] for row in rows) == len(brute_force.storm_survey(awkward_dir))
+    assert len(rows) == len(ratings) and ratings[None] is None
+    assert ratings["Small limbs down"] < ratings["Walls collapsed"] < ratings["House swept away"]
 
 
 def test_exports_load_from_a_folder_of_plain_and_compressed_files(spark, awkward_dir, warehouse):

@@ -69,10 +69,8 @@ def test_index_embeds_only_newer_uploads_and_forgets_removed_files(spark, wareho
         return [text for (text,) in tuples_of(search_index.live_index(warehouse).select("chunk_text"))]
 
     first = (1, "reports/a", at(5), "first")
-    assert (
-        refresh(first, (2, "reports/b", at(5), "second"), (3, "reports/c", at(5), "third"))
-        == ["first", "second", "third"]
-    )
+    others = (2, "reports/b", at(5), "second"), (3, "reports/c", at(5), "third")
+    assert refresh(first, *others) == ["first", "second", "third"]
     assert refresh((4, "reports/b", at(6), "newer"), (5, "reports/c", at(7), None), first) == ["first", "newer"]
     assert refresh((6, "reports/a", at(4), "late"), (7, "reports/c", at(6), "late")) == ["first", "newer"]
     assert embedded.value == 4

@@ -42,10 +42,8 @@ def test_employment_rate_reproduces_published_percentages_in_date_order(spark, m
 
 def test_wide_table_has_a_column_per_category_and_is_sorted_by_date(spark, awkward_dir):
     wide = survey.category_table(read_input(spark, awkward_dir, "survey_series"))
-    assert (
-        wide.columns
-        == ["geo_id", "date", " (2)", "HILL", "Hill (2)", "Mixed", "St. `Coast`", "Total", "date (2)", "null"]
-    )
+    categories = [" (2)", "HILL", "Hill (2)", "Mixed", "St. `Coast`", "Total", "date (2)", "null"]
+    assert wide.columns == ["geo_id", "date", *categories]
     dates = [row["date"] for row in rows_of(wide)]
     assert dates == sorted(dates)
 
@@ -94,7 +92,14 @@ def test_county_filter_reaches_the_scan(spark, awkward_dir, configure):
 
 
 @pytest.mark.parametrize(
-    "job", [survey.survey_place_profile, survey.category_shares, survey_checks.survey_rollup_check]
+    "job",
+    [
+        survey.survey_place_profile,
+        survey.category_shares,
+        survey.survey_yearly_change,
+        survey_checks.survey_rollup_check,
+        survey_checks.survey_label_check,
+    ],
 )
-def test_job_shuffles_once(spark, awkward_dir, job):
-    assert plan_of(job(spark, awkward_dir)).count("Exchange") == 1
+def test_job_shuffles_the_estimates_once(spark, awkward_dir, job):
+    assert plan_of(job(spark, awkward_dir)).count(" Exchange") == 1

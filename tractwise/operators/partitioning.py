@@ -35,6 +35,16 @@ def count_input_files(rows: DataFrame) -> int:
     return 0 if rows.isStreaming else len(rows._jdf.inputFiles())
 
 
+def distinct_within(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The distinct rows, left partitioned by the keys, so that later steps per key need no second shuffle.
+
+    Repeats are dropped before the shuffle. A key may have any number of them, but its distinct rows must be
+    bounded, for example by the number of releases or of variables.
+    """
+    groups = rows.groupBy(*keys).agg(F.collect_set(F.struct(*rows.drop(*keys).columns)).alias("_rows"))
+    return groups.select(*keys, F.inline_outer("_rows")).select(*rows.columns)
+
+
 def in_blocks(rows: DataFrame, order: list[str], block_rows: int) -> DataFrame:
     """Add ``block``, an id shared by at most ``block_rows`` rows that are neighbours in the order."""
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)

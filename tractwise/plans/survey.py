@@ -11,6 +11,7 @@ from tractwise.functions.numbers import percent
 from tractwise.functions.places import ZIP_NAMESPACE, in_county, is_tract
 from tractwise.jobs import job
 from tractwise.operators.lookups import attach
+from tractwise.operators.partitioning import distinct_within
 from tractwise.operators.pivot import pivot_discovered, wide_cells
 from tractwise.sources.inputs import read_input
 from tractwise.storage.warehouse import Warehouse
@@ -106,15 +107,14 @@ def category_shares(spark: SparkSession, data_dir: str, table_code: str = HERITA
     label = F.col("variable_name")
     first_level_only = F.regexp_count(label, F.lit(rf"\Q{LEVEL_SEPARATOR}\E")) == 1
     largest = F.min(F.struct(-F.col("people"), "category"))
-    return (
+    lines = (
         read_input(spark, data_dir, "survey_series")
         .where(_in_table(table_code, "5YR") & (F.col("value") > 0) & first_level_only)
         .select("geo_id", "date", "variable", F.lower(_first_level(label)).alias("category"), "value")
         .where(F.col("category") != "total")
-        .groupBy("geo_id", "date")
-        # A place has one line per variable of the table, so the set is small and one shuffle does for all.
-        .agg(F.collect_set(F.struct("variable", "category", "value")).alias("lines"))
-        .select("geo_id", "date", F.inline("lines"))
+    )
+    return (
+        distinct_within(lines, ["geo_id", "date"])
         .groupBy("geo_id", "date", "category")
         .agg(F.sum("value").alias("people"))
         .groupBy("geo_id", "date")
@@ -133,7 +133,7 @@ def survey_yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
     releases = Window.partitionBy("geo_id", "variable").orderBy("date")
     previous = {"previous_date": F.lag("date").over(releases), "previous_value": F.lag("value").over(releases)}
     return (
-        published_values(read_input(spark, data_dir, "survey_series"))
+        distinct_within(published_values(spark, data_dir), ["geo_id", "variable"])
         .withColumns(previous)
         .where(F.col("previous_date").isNotNull())
         .withColumn("change", F.col("value") - F.col("previous_value"))
@@ -161,9 +161,10 @@ def zip_population(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def published_values(series: DataFrame) -> DataFrame:
-    """``(geo_id, variable, date, value)`` once for each estimate that has a value."""
-    return series.where(F.col("value").isNotNull()).select("geo_id", "variable", "date", "value").distinct()
+def published_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(geo_id, variable, date, value)`` for the estimates that have a value, repeats included."""
+    series = read_input(spark, data_dir, "survey_series")
+    return series.where(F.col("value").isNotNull()).select("geo_id", "variable", "date", "value")
 
 
 def tract_populations(series: DataFrame) -> DataFrame:

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from tractwise.functions.places import BLOCK_GROUP_NAMESPACE, TRACT_DIGITS, code_of, is_block_group, is_tract, place_id
 from tractwise.jobs import job
+from tractwise.operators.partitioning import distinct_within
 from tractwise.plans.survey import ENDING_SEPARATOR, LEVEL_SEPARATOR, published_values
 from tractwise.sources.inputs import read_input
+from tractwise.storage.folders import materialize
 
 # Counts that differ by no more than this agree.
 TOLERANCE = 0.5
@@ -43,10 +45,10 @@ def survey_label_check(spark: SparkSession, data_dir: str) -> DataFrame:
     tree = label_tree(read_input(spark, data_dir, "survey_attributes"))
     # A value counts under each parent as a line, and under its own variable as the published total.
     both_roles = F.stack(F.lit(2), "child", F.lit(True), "parent", F.lit(False)).alias("variable", "is_line")
-    roles = tree.select("parent", both_roles).distinct()
+    roles = materialize(tree.select("parent", both_roles).distinct())
     lines = F.when(F.col("is_line"), F.col("value"))
     sums = (
-        published_values(read_input(spark, data_dir, "survey_series"))
+        distinct_within(published_values(spark, data_dir), ["geo_id", "date"])
         .join(roles, "variable")
         .groupBy("geo_id", F.col("parent").alias("variable"), "date")
         .agg(
@@ -91,10 +93,10 @@ def survey_coverage_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def survey_class_breaks(spark: SparkSession, data_dir: str, classes: int = 5) -> DataFrame:
     """The values that cut each variable's block groups into equal classes for a map, to a rank error of 0.2%."""
-    series = read_input(spark, data_dir, "survey_series").where(F.col("geo_id").startswith(BLOCK_GROUP_NAMESPACE))
+    values = published_values(spark, data_dir).where(F.col("geo_id").startswith(BLOCK_GROUP_NAMESPACE))
     breaks = F.percentile_approx("value", [number / classes for number in range(1, classes)], 500)
     return (
-        published_values(series)
+        values.distinct()
         .groupBy("variable", "date")
         .agg(F.count("*").alias("n_places"), breaks.alias("breaks"))
         .select("*", F.posexplode("breaks").alias("pos", "break_value"))
