@@ -63,10 +63,12 @@ def search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def batch_search(spark: SparkSession, data_dir: str, embedder: Embedder = DEFAULT_EMBEDDER) -> DataFrame:
-    """Answer the whole table of requests exactly, each with its own path prefix and number of hits."""
-    chunks = with_vectors(current_chunks(spark, data_dir), "chunk_text", embedder)
-    return best_matches(chunks, _request_vectors(spark, data_dir, embedder))
+def batch_search(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, embedder: Embedder = DEFAULT_EMBEDDER
+) -> DataFrame:
+    """Index the reports and answer every request exactly, each with its own path prefix and number of hits."""
+    index = build_index(current_chunks(spark, data_dir), Warehouse(spark, output_dir), embedder)
+    return best_matches(index, _request_vectors(spark, data_dir, embedder))
 
 
 @job
