@@ -24,16 +24,21 @@ def per_value(function: Callable, return_type: str, *columns: Column | str) -> C
 
 def flat_map_rows(rows: DataFrame, expand: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
     """The tuples that ``expand(*row)`` yields for each row. They are streamed, so a row may yield any number."""
+    return map_row_stream(rows, lambda inputs: (output for row in inputs for output in expand(*row)), schema)
+
+
+def map_row_stream(rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
+    """The tuples that ``transform`` yields for the rows of each partition, which it gets one by one and in order."""
     spark_schema = DataType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
 
-    def expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def transform_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         inputs = (row for batch in batches for row in python_rows(batch.columns))
-        for outputs in _bounded_batches(output for row in inputs for output in expand(*row)):
+        for outputs in _bounded_batches(transform(inputs)):
             arrays = [pa.array(values, field.type) for values, field in zip(zip(*outputs), arrow_schema)]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
-    return rows.mapInArrow(expand_batches, spark_schema)
+    return rows.mapInArrow(transform_batches, spark_schema)
 
 
 def python_rows(columns: Iterable[pa.Array]) -> Iterator[tuple]:
