@@ -10,7 +10,7 @@ from tractwise.llm.arrays import Ragged
 
 _RIDGE = 0.02
 # A feature joins the model when its score test, which is about chi-square with one degree of freedom, exceeds this.
-_MIN_EVIDENCE = 12.0
+_MIN_EVIDENCE = 6.0
 
 
 class OrdinalModel(NamedTuple):

@@ -32,7 +32,7 @@ def fit_log_ratios(trusted: DataFrame, raw: DataFrame, buckets: int = 1 << 17, p
 def apply_quality_rules(
     docs: DataFrame,
     log_ratios: np.ndarray,
-    min_log_ratio: float = -0.1,
+    min_log_ratio: float = -0.2,
     min_words: int = 20,
     max_repeat_percent: int = 30,
 ) -> DataFrame:

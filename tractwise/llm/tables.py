@@ -30,5 +30,6 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(doc_id, grade)`` from the labels: a point for good quality and one for not being toxic; null if unknown."""
-    return read_table(spark, data_dir, "labels").select("doc_id", F.expr("quality + 1 - toxic AS grade"))
+    """``(doc_id, grade)`` from the labels: 0 if toxic, else 1 for poor and 2 for good quality; null if unknown."""
+    grade = F.expr("CASE toxic WHEN 1 THEN 0 WHEN 0 THEN 1 + quality END")
+    return read_table(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
