@@ -7,9 +7,9 @@ from tractwise.llm.frames import KEY, broadcast_if_few, document_key, keep, keye
 from tractwise.llm.licence_templates import TEMPLATES
 from tractwise.sources.inputs import literal_rows
 
-_WORD = r"[\p{L}\p{N}]+"
+_WORD = r"\p{javaLetterOrDigit}+"
 # A line without words, such as a bare comment sign, ends a paragraph.
-_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
+_PARAGRAPH_BREAK = r"\n[^\p{javaLetterOrDigit}\n]*\n"
 _SENTENCE_BREAK = r"[.!?] +|\n"
 
 
@@ -28,9 +28,11 @@ def scan_licences(
     """
     if templates is None:
         templates = literal_rows(docs.sparkSession, TEMPLATES, "licence string, text string")
-    index = broadcast_if_few(keep(_template_index(templates)), broadcast_rows)
+    index = broadcast_if_few(keep(_template_index(templates, min_percent)), broadcast_rows)
+    texts = keyed_texts(docs)
+    texts = texts.join(broadcast_if_few(keep(_promising(texts, index)), broadcast_rows), "text_hash", "left_semi")
 
-    passages = keyed_texts(docs).select(*KEY, F.posexplode_outer(_passages(F.col("text"))).alias("passage", "text"))
+    passages = texts.select(*KEY, F.posexplode_outer(_passages(F.col("text"))).alias("passage", "text"))
     bigrams = _with_bigrams(passages).select(*KEY, "passage", F.size("bigrams").alias("size"), _each_bigram())
     # The smaller set bounds the overlap, so most templates are ruled out by size before anything is counted.
     total = F.col("size").cast("long") + F.col("template_size")
@@ -48,11 +50,22 @@ def scan_licences(
     return look_up(docs, found, document_key(), "left").withColumn("licences", F.coalesce("licences", F.array()))
 
 
-def _template_index(templates: DataFrame) -> DataFrame:
+def _template_index(templates: DataFrame, min_percent: int) -> DataFrame:
+    """A row per template and bigram. A match can lack only so many bigrams, so it has one of the ``telling`` ones."""
     texts = templates.select("licence", whole_text().alias("text")).where(F.col("licence").isNotNull())
-    sets = _with_bigrams(texts).select("licence", F.sort_array("bigrams").alias("bigrams")).distinct()
+    sets = _with_bigrams(texts).select("licence", F.sort_array("bigrams", asc=False).alias("bigrams")).distinct()
     named = sets.withColumns({"template": F.xxhash64("bigrams"), "template_size": F.size("bigrams")})
-    return named.select("licence", "template", "template_size", _each_bigram()).dropna()
+    ranked = named.select("licence", "template", "template_size", F.posexplode("bigrams").alias("rank", "bigram"))
+    telling = (200 - min_percent) * F.col("rank") <= (200 - 2 * min_percent) * F.col("template_size")
+    return ranked.withColumn("telling", telling).drop("rank")
+
+
+def _promising(texts: DataFrame, index: DataFrame) -> DataFrame:
+    """The hashes of the texts with a telling bigram. No passage of any other text can match."""
+    places = _with_words(texts).select("text_hash", "words", F.posexplode_outer("words").alias("position", "word"))
+    bigram = _bigram(F.col("word"), F.coalesce(F.get("words", F.col("position") + 1), F.lit("")))
+    found = places.withColumn("bigram", bigram).join(index.where("telling"), "bigram", "left_semi")
+    return found.select("text_hash").distinct()
 
 
 def _passages(text: Column) -> Column:
@@ -60,12 +73,21 @@ def _passages(text: Column) -> Column:
     return F.array_distinct(F.concat(F.array(text), *(F.split(text, pattern) for pattern in breaks)))
 
 
-def _with_bigrams(texts: DataFrame) -> DataFrame:
+def _with_words(texts: DataFrame) -> DataFrame:
     spelled = F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens"))
-    worded = texts.withColumn("words", F.regexp_extract_all(spelled, F.lit(_WORD), 0)).drop("text")
+    return texts.withColumn("words", F.regexp_extract_all(spelled, F.lit(_WORD), 0)).drop("text")
+
+
+def _with_bigrams(texts: DataFrame) -> DataFrame:
     pairs = F.greatest(F.size("words") - 1, F.lit(0))
-    hashed = F.zip_with(F.slice("words", 1, pairs), F.slice("words", 2, pairs), lambda a, b: F.xxhash64(a, b))
-    return worded.withColumn("bigrams", F.array_distinct(hashed)).drop("words")
+    hashed = F.zip_with(F.slice("words", 1, pairs), F.slice("words", 2, pairs), _bigram)
+    return _with_words(texts).withColumn("bigrams", F.array_distinct(hashed)).drop("words")
+
+
+def _bigram(first: Column, second: Column) -> Column:
+    """A hash with the length of the words in its top bits, so that the greatest bigrams tend to be the rarest."""
+    length = F.least(F.octet_length(first) + F.octet_length(second), F.lit(31)).cast("long")
+    return F.shiftleft(length, 58).bitwiseOR(F.shiftrightunsigned(F.xxhash64(first, second), 6))
 
 
 def _each_bigram() -> Column:
