@@ -72,7 +72,7 @@ def test_intermediate_tables_go_to_the_configured_folder(spark):
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        shared_folder(SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/here"}, sparkContext=context))
 
 
 @pytest.mark.parametrize("path", ["../outside", "a/../../outside", "/absolute", ""])

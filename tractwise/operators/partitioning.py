@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tractwise.storage.folders import materialize
 
+_TASK_BYTES = 1 << 20
+
 
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has few splits, ahead of costly decoding.
@@ -24,10 +26,14 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def tasks_for(rows: DataFrame) -> int:
-    """The session's shuffle partitions, but at most one per core and input file, and at least one per core."""
+    """The session's shuffle partitions, but at most one per megabyte of the inputs, and at least one per core."""
     spark = rows.sparkSession
     cores, configured = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(cores, min(configured, cores * count_input_files(rows)))
+    if configured <= cores or rows.isStreaming:
+        return max(cores, configured)
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    input_bytes = sum(int(str(inputs.apply(number).stats().sizeInBytes())) for number in range(inputs.size()))
+    return max(cores, min(configured, input_bytes // _TASK_BYTES))
 
 
 def count_input_files(rows: DataFrame) -> int:
@@ -51,6 +57,10 @@ def in_blocks(rows: DataFrame, order: list[str], block_rows: int) -> DataFrame:
     return materialize(ordered.withColumn("block", F.expr(f"monotonically_increasing_id() div {block_rows}")))
 
 
-def batches_by(key: Column, batches: int) -> list[Column]:
-    """Filters that together take every row once, so that a long backfill keeps its progress if it is stopped."""
-    return [F.pmod(F.xxhash64(key), F.lit(batches)) == number for number in range(batches)]
+def in_batches(rows: DataFrame, key: Column, batches: int) -> list[DataFrame]:
+    """Split rows by a hash of the key, so that a long backfill keeps its progress if it is stopped.
+
+    The rows are computed once and stored by batch, so all batches together read them once more.
+    """
+    stored = materialize(rows.withColumn("batch_no", F.pmod(F.xxhash64(key), F.lit(batches))), "batch_no")
+    return [stored.where(F.col("batch_no") == number).drop("batch_no") for number in range(batches)]

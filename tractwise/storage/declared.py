@@ -28,7 +28,7 @@ class Declaration:
 
 
 class DeclaredTable(Table):
-    """An external catalog table in which every finished write is published as one partition."""
+    """An external catalog table in which every finished write is published as one numbered partition."""
 
     def __init__(self, spark: SparkSession, path: str, database: str, declaration: Declaration):
         super().__init__(spark, path)
@@ -40,7 +40,7 @@ class DeclaredTable(Table):
         file_system.mkdirs(folder)
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.catalog_name} "
-            f"({columns}, write_id string COMMENT 'The write that stored the row') "
+            f"({columns}, write_id int COMMENT 'Which write since the last replacement stored the row') "
             f"USING parquet PARTITIONED BY (write_id) LOCATION {_literal(path)} "
             f"COMMENT {_literal(declaration.comment)} {key}"
         )
@@ -55,16 +55,17 @@ class DeclaredTable(Table):
         return written
 
     def _publish(self) -> None:
-        live = {write.folder for write in self._live_writes()}
+        """A partition moves to a new folder in one step, so a stop at any point never leaves the table empty."""
         partitions = self.spark.sql(f"SHOW PARTITIONS {self.catalog_name}").collect()
-        published = {row[0].removeprefix("write_id=") for row in partitions}
-        for folder in published - live:
-            self.spark.sql(f"ALTER TABLE {self.catalog_name} DROP PARTITION (write_id = '{folder}')")
-        for folder in live - published:
-            self.spark.sql(
-                f"ALTER TABLE {self.catalog_name} ADD PARTITION (write_id = '{folder}') "
-                f"LOCATION {_literal(f'{self.path}/{folder}')}"
-            )
+        published, folders = {int(row[0].removeprefix("write_id=")) for row in partitions}, self.folders()
+        for number, folder in enumerate(folders):
+            partition, location = f"PARTITION (write_id = {number})", f"LOCATION {_literal(folder)}"
+            if number not in published:
+                self.spark.sql(f"ALTER TABLE {self.catalog_name} ADD {partition} {location}")
+            elif len(folders) <= len(published) or number == 0:
+                self.spark.sql(f"ALTER TABLE {self.catalog_name} {partition} SET {location}")
+        if surplus := ", ".join(f"PARTITION (write_id = {number})" for number in published if number >= len(folders)):
+            self.spark.sql(f"ALTER TABLE {self.catalog_name} DROP {surplus}")
 
 
 def check_key(rows: DataFrame, key: str) -> None:

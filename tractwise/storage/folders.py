@@ -1,6 +1,5 @@
 """The cluster's shared folder, and intermediate tables written to it."""
 
-import tempfile
 import uuid
 from pathlib import PurePosixPath
 
@@ -28,15 +27,20 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[PurePosixPath]:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``, or else one of this application's own in the SQL warehouse."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tractwise-"))
-    return context.getCheckpointDir()
+    folder = f"{warehouse.rstrip('/')}/tractwise-{context.applicationId}"
+    file_system, path = hadoop_path(spark, folder)
+    if not file_system.exists(path):
+        file_system.mkdirs(path)
+        file_system.deleteOnExit(path)
+    return folder
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -44,16 +48,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tractwise-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder, which keeps them until the application ends.
 
     This cuts the lineage in a way that survives the loss of any executor. It also tells the optimizer
     the real size of the rows, so a later join broadcasts them only if they are under
-    ``spark.sql.autoBroadcastJoinThreshold`` and shuffles them otherwise.
+    ``spark.sql.autoBroadcastJoinThreshold`` and shuffles them otherwise. A filter on the ``partition_by``
+    column reads only the rows that it keeps.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     file_system, path = hadoop_path(spark, folder)
     file_system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)

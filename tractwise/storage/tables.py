@@ -3,7 +3,8 @@
 Spark's overwrite mode empties a folder before it fills it, and its append mode doubles the rows of a
 repeated batch. So each write goes to a subfolder of its own, ``<version>-<attempt>-<kind>``, and counts
 only once Spark has put its ``_SUCCESS`` marker there. Writing a version again supersedes the earlier
-attempt, which makes it safe to replay a streaming batch under its batch id.
+attempt, which makes it safe to replay a streaming batch under its batch id. A write of buckets has a
+subfolder for each, which supersedes the earlier ones of that name.
 """
 
 from collections.abc import Callable
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from tractwise.storage.folders import matching_paths
 
-FULL, APPENDED, CHANGES = "full", "appended", "changes"
+FULL, APPENDED, CHANGES, BUCKETS = "full", "appended", "changes", "buckets"
 
 
 class UnmergedChanges(ValueError):
@@ -52,14 +53,14 @@ class Table:
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows."""
-        return [f"{self.path}/{write.folder}" for write in self._live_writes()]
+        return self._folders(self._live_writes())
 
     def superseded_folders(self) -> list[str]:
         """The folders that may be deleted: neither the current rows nor a repeat of the last write needs them."""
         last = self.next_version() - 1
-        needed = {*self._live_writes(), *self._live_writes(before=last)}
-        spare = (write for write in self._attempts("*-*-*") if write.version < last and write not in needed)
-        return [f"{self.path}/{write.folder}" for write in sorted(spare)]
+        needed = {folder.partition("/bucket=")[0] for folder in self.folders() + self._folders(self._live_writes(last))}
+        older = (f"{self.path}/{write.folder}" for write in sorted(self._attempts("*-*-*")) if write.version < last)
+        return [folder for folder in older if folder not in needed]
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the given version was written."""
@@ -84,15 +85,28 @@ class Table:
         last_attempt = max((write.attempt for write in self._attempts(f"{version:08d}-*")), default=0)
         write = Write(version, last_attempt + 1, kind)
         marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        marked.parquet(f"{self.path}/{write.folder}")
-        self._schema = rows.schema
-        return self._scan([write])
+        marked.parquet(f"{self.path}/{write.folder}", partitionBy="bucket" if kind == BUCKETS else None)
+        self._schema = rows.drop("bucket").schema if kind == BUCKETS else rows.schema
+        return self._read_folders(self._folders([write]) or [f"{self.path}/{write.folder}"])
 
     def _scan(self, writes: list[Write]) -> DataFrame:
         if not writes:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*(f"{self.path}/{write.folder}" for write in writes))
+        return self._read_folders(self._folders(writes))
+
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        return (self.spark.read.schema(self._schema) if self._schema else self.spark.read).parquet(*folders)
+
+    def _folders(self, writes: list[Write]) -> list[str]:
+        whole = [f"{self.path}/{write.folder}" for write in writes if write.kind != BUCKETS]
+        return whole if len(whole) == len(writes) else whole + list(self._buckets(writes).values())
+
+    def _buckets(self, writes: list[Write]) -> dict[str, str]:
+        """The last folder that these writes have for each bucket."""
+        live = {write.folder for write in writes}
+        paths = sorted(matching_paths(self.spark, f"{self.path}/*-{BUCKETS}/bucket=*"))
+        names = ((path.parent.name, path.name) for path in paths if path.parent.name in live)
+        return {bucket.removeprefix("bucket="): f"{self.path}/{folder}/{bucket}" for folder, bucket in names}
 
     def _live_writes(self, before: int | None = None) -> list[Write]:
         """The last full write and those after it, each in its last finished attempt."""
