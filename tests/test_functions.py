@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.brute_force.common import Refused, number
 from tests.support import tuples_of
-from tractwise.functions.documents import member_of, parse_document
+from tractwise.functions.documents import with_document
 from tractwise.functions.numbers import parse_as
 from tractwise.functions.wkb import decode, encode, normalize_wkb, wkb_from_geojson
 from tractwise.sources.inputs import literal_rows
@@ -49,11 +49,11 @@ def test_numbers_are_read_strictly_and_rounded_as_written(spark, data_type, kind
     assert evaluate(spark, parse_as("value", data_type), texts) == list(map(expected, texts))
 
 
-def test_a_document_is_exactly_one_json_value(spark):
-    texts = [' {"a": 1}\n', "{} {}", "{}]", "{},1", "{'a': 1}", '{"a": NaN}', '{"a": "', "", None]
-    document = parse_document(F.col("value"))
-    assert evaluate(spark, document.isNotNull(), texts) == [True] + [False] * 8
-    assert evaluate(spark, member_of(document, "a", "int"), texts) == [1] + [None] * 8
+def test_a_document_is_exactly_one_json_object(spark):
+    texts = [' {"a": 1}\n', '{"a": 2, "a": 1}', "{} {}", "{}]", "{},1", "{},{}]}", "{'a': 1}", '{"a": NaN}', '{"a": "']
+    texts += ['{"a": 1, "b": [1,]}', '{"b": 01e1, "a": 1}', "[]", "null", "", None]
+    rows = with_document(literal_rows(spark, list(enumerate(texts)), "id int, value string"), "value", "a: int")
+    assert [document for *_, document in tuples_of(rows)] == [{"a": 1}] * 2 + [None] * 13
 
 
 @given(st.lists(st.lists(st.lists(positions, max_size=5), max_size=3), max_size=3))
@@ -62,14 +62,17 @@ def test_wkb_decodes_to_what_was_encoded(polygons):
 
 
 def test_foreign_wkb_is_normalized_or_refused(spark):
-    values = [
-        struct.pack(">BIdd", 0, 1, 1, 2),
-        struct.pack("<BIddd", 1, 1001, 1, 2, 3),
-        POINT_1_2[:-1],
-        POINT_1_2 + b"x",
-        b"",
-    ]
-    assert evaluate(spark, normalize_wkb(F.col("value")), values, "binary") == [POINT_1_2, POINT_1_2, None, None, None]
+    fine, unreadable = ("ok", "Point", 1, POINT_1_2), ("unreadable", None, None, None)
+    verdicts = {
+        struct.pack(">BIdd", 0, 1, 1, 2): fine,
+        struct.pack("<BIddd", 1, 1001, 1, 2, 3): fine,
+        struct.pack("<BIIddd", 1, 0xA0000001, 4326, 1, 2, 3): fine,
+        struct.pack("<BIdd", 1, 1, 0, 90.5): ("out_of_range", "Point", 1, None),
+        encode("MultiPolygon", [[[(0, 0), (1, 1), (0, 0)]]]): ("bad_ring", "MultiPolygon", 3, None),
+        **dict.fromkeys([POINT_1_2[:-1], POINT_1_2 + b"x", b"", None], unreadable),
+    }
+    found = evaluate(spark, normalize_wkb(F.col("value")), verdicts, "binary")
+    assert [tuple(verdict.values()) for verdict in found] == list(verdicts.values())
 
 
 def test_geojson_collections_are_encoded(spark):

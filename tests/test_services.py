@@ -8,6 +8,7 @@ import pytest
 
 from tests.brute_force import services as brute_force
 from tests.brute_force.common import by, grouped, known, parse_json
+from tests.samples.builders import at, page_body, radon_test
 from tests.support import assert_matches, assert_same_rows, plan_of, rows_of, tuples_of
 from tractwise.plans import buildings, damage, radon, services
 from tractwise.sources.feature_service import HttpPages, land_pages
@@ -68,9 +69,17 @@ def test_fetching_again_ends_with_the_same_files(spark, awkward_dir, warehouse):
 
 
 def test_http_paging_gets_every_feature_once_despite_short_pages_and_failures(spark, warehouse):
+    refused = []
+
     def get(url, timeout):
         name, query = url.split("?")
+        if "returnIdsOnly" in query:
+            return Response(200, b'{"objectIdFieldName": "gid"}')
+        assert "orderByFields=gid" in query
         offset, wanted = (int(dict(parse_qsl(query))[key]) for key in ("resultOffset", "resultRecordCount"))
+        if name == "exact" and len(refused) < 2:
+            refused.append(url)
+            return [Response(503), Response(200, b'{"error": {}}')][len(refused) - 1]
         if name == "broken" and offset:
             return Response(None, error_text=f"no answer in {timeout} seconds")
         total = {"empty": 0, "exact": 10, "long": 61, "broken": 50}[name]
@@ -81,13 +90,13 @@ def test_http_paging_gets_every_feature_once_despite_short_pages_and_failures(sp
     names = literal_rows(
         spark, [("d", name) for name in ("empty", "exact", "long", "broken")], "dataset string, service_url string"
     )
-    requests = land_pages(names, HttpPages(page_size=10, connections=2, get=get), warehouse.files("pages"))
-    ends = requests.where("outcome != 'more'").select("service_url", "page_no", "result_offset", "outcome")
+    requests = land_pages(names, HttpPages(page_size=10, connections=2, get=get, pauses=(0, 0, 0)), warehouse.files("pages"))
+    ends = requests.where("outcome != 'more'").select("service_url", "page_no", "result_offset", "outcome", "attempts")
     assert tuples_of(ends) == [
-        ("broken", 1, 10, "failed"),
-        ("empty", 0, 0, "complete"),
-        ("exact", 0, 0, "complete"),
-        ("long", 6, 57, "complete"),
+        ("broken", 1, 10, "failed", 3),
+        ("empty", 0, 0, "complete", 1),
+        ("exact", 0, 0, "complete", 3),
+        ("long", 6, 57, "complete", 1),
     ]
     landed = [feature for body in landed_files(warehouse).values() for feature in json.loads(body)["features"]]
     totals = {"exact": 10, "long": 61, "broken": 10}
@@ -140,4 +149,15 @@ def test_inspection_sample_fills_every_stratum_and_ignores_partitioning(spark, d
 def test_features_are_typed_natively_from_one_parse(spark, awkward_dir):
     plan = plan_of(buildings.current_buildings(spark, awkward_dir))
     assert "Python" not in plan and "Arrow" not in plan
-    assert plan.count("parseJson") == 1
+    assert plan.count("from_json(StructField(pair_") == 1
+
+
+def test_repeated_keys_lose_no_page_and_exponents_are_read_as_written(spark, make_data):
+    first = """{"features": [], "exceededTransferLimit": true, "features": [{"geometry": {"x": 1e1, "y": 2, "y": 3},
+        "attributes": {"OBJECTID": 9007199254740993e0, "Test_Year": 2.4999999999999999999e0, "Zip": 6.3101e4,
+        "City": "a\\": 1e5", "County": "1e5", "x": 1, "x": 2, "Final_Result": 1, "Final_Result": 25E-1}}]}"""
+    pages = [(1, "radon", "s", 0, at(), first), (2, "radon", "s", 1, at(), page_body([radon_test(2)]))]
+    tests = {row["object_id"]: row for row in rows_of(radon.radon_results(spark, make_data(feature_pages=pages)))}
+    assert tests.keys() == {2, 9007199254740993}
+    values = by("test_year", "zip_code", "city", "county", "final_result", "lon", "lat", "geometry_data")
+    assert values(tests[9007199254740993]) == (2, "63101", 'a": 1e5', "1e5", 2.5, 10.0, 3.0, '{"x":1e1,"y":3}')

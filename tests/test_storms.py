@@ -1,4 +1,5 @@
 import gzip
+import json
 import re
 from decimal import Decimal
 
@@ -7,7 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import storms as brute_force
 from tests.brute_force.common import by, mean, table
+from tests.samples.builders import storm_feature
 from tests.support import assert_matches, assert_same_rows, plan_of, rows_of, tuples_of
+from tractwise.models.completion import complete
 from tractwise.models.severity import INSTRUCTION, with_severity
 from tractwise.plans import storm_analysis, storms
 from tractwise.sources.inputs import literal_rows
@@ -54,9 +57,16 @@ def test_replaying_exports_changes_nothing(spark, awkward_dir, warehouse):
 
 
 def test_markup_is_parsed_once_and_numbering_needs_no_single_partition(spark, awkward_dir):
-    plan = plan_of(storms.storm_rejects(spark, awkward_dir))
+    plan = plan_of(storms.point_versions(storms.storm_files(spark, awkward_dir)))
     assert plan.count("ArrowEvalPython") == 1
-    assert "SinglePartition" not in plan
+    assert "SinglePartition" not in plan_of(storms.storm_rejects(spark, awkward_dir))
+
+
+def test_an_export_beyond_the_size_of_a_variant_gives_all_its_features(spark):
+    feature = F.lit(json.dumps(storm_feature("x" * 9700)) + ",")
+    body = F.concat(F.lit('{"features": ['), F.repeat(feature, F.col("id").cast("int")), F.lit("null]}"))
+    files = spark.range(14_000, 14_001, numPartitions=1).select(F.lit("large").alias("relative_path"), body.alias("body"))
+    assert storms.export_features(files).where(F.length("description_str") == 9700).count() == 14_000
 
 
 @pytest.mark.also_larger
@@ -74,11 +84,11 @@ def test_worse_damage_gets_a_higher_severity(spark, data_dir):
 
 
 def test_only_bare_numbers_in_range_count_as_replies(spark):
-    def echo(prompt):
-        reply = prompt.removeprefix(INSTRUCTION)
-        if reply == "fail":
+    def echo(prompts):
+        replies = [prompt.removeprefix(INSTRUCTION) for prompt in prompts]
+        if "fail" in replies:
             raise ConnectionError
-        return reply
+        return replies
 
     expected = {"0.755": Decimal("0.76"), " 1\n": Decimal(1), "0": Decimal(0)}
     expected |= dict.fromkeys(("1.004", "-0.001", "5", "about 0.7", "", "fail"))
@@ -89,13 +99,26 @@ def test_only_bare_numbers_in_range_count_as_replies(spark):
 def test_model_is_asked_once_per_distinct_pair(spark, awkward_dir):
     calls = spark.sparkContext.accumulator(0)
 
-    def model(prompt):
-        calls.add(1)
-        return "0.5"
+    def model(prompts):
+        calls.add(len(prompts))
+        return ["0.5"] * len(prompts)
 
     assert len(rows_of(storm_analysis.damage_severity(spark, awkward_dir, model=model))) == calls.value
 
 
+def test_prompts_go_in_batches_and_a_passing_failure_is_retried(spark):
+    calls = []
+
+    def flaky(prompts):
+        calls.append(prompts)
+        if len(calls) == 1:
+            raise ConnectionError
+        return [len(prompts)] * len(prompts)
+
+    replies = spark.range(71, numPartitions=1).select(complete(F.expr("string(nullif(id, 3))"), flaky))
+    assert tuples_of(replies) == [(None,)] + [("6",)] * 6 + [("64",)] * 64
+
+
 def test_degrees_are_rated_without_their_comments(spark, awkward_dir):
     rows = rows_of(storm_analysis.damage_degree_severity(spark, awkward_dir))
     ratings = {row["degree_of_damage"]: row["damage_estimate"] for row in rows}
@@ -109,6 +132,6 @@ def test_exports_load_from_a_folder_of_plain_and_compressed_files(spark, awkward
     for number, file in enumerate(table(awkward_dir, "storm_files")):
         folder.write(file["relative_path"], (gzip.compress if number % 2 else bytes)(file["body"].encode()))
     folder.write("s/cut.json.gz", gzip.compress(b"{}")[:-4])
-    points = storms.load_exports(read_texts(list_files(spark, folder), folder), warehouse)
+    points, _ = storms.load_exports(read_texts(list_files(spark, folder), folder), warehouse)
     assert_same_rows(points, brute_force.storm_survey(awkward_dir), ignore=["location", "properties"])
     assert warehouse.table("storm_unreadable_files").read().count() == 2

@@ -1,53 +1,69 @@
-"""JSON documents as variant values, with the type checks that variant casts leave out."""
+"""JSON documents of any size, with the type checks and exact numbers that variant casts leave out."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_END_MARK = "end of document 5f0c1b7e"
+from tractwise.functions.evaluation import once
+
+# Each feature becomes a variant of its own, so the size limit of a variant doesn't apply to the document.
+FEATURES = "features: array<variant>"
+
+_PAIR, _END = "pair_5f0c1b7e", "end_5f0c1b7e"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+# A variant holds a number with an exponent or 38 digits as a double. To keep its digits, such a member is turned into
+# a string that starts with this noncharacter before it is parsed. The functions below read that as a number.
+_NUMBER_MARK = "﷐"
+_INEXACT = r"(?=-?[0-9.]++[eE]|-?[0-9.]{38})-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_UP_TO_INEXACT = rf'\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?!\s*+{_INEXACT}))*+:\s*+)({_INEXACT})'
 # A string or boolean in the first or second place of a position. A cast would turn it into a number.
 _NON_NUMERIC_POSITION = r'\[(?:[^\[\],]*,)?["tf]'
 
 
-def parse_document(text: Column) -> Column:
-    """``text`` parsed for use with ``member_of``; null unless it is exactly one valid JSON value.
+def with_document(rows: DataFrame, text: str, members: str) -> DataFrame:
+    """Add ``document``, a struct of the named members of a text column; null unless that is exactly one JSON object.
 
-    Spark's parser stops after the first value and ignores what follows. Parsing the text as the first
-    element of an array, with a mark as the second, makes it read to the end. The result is that array,
-    because taking the value out of it would copy the whole document.
+    Of a repeated key the last value wins. Spark has only a session setting for that, which this turns on.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    return F.get(F.filter(F.array(wrapped), lambda pair: F.try_variant_get(pair, "$[1]", "string") == _END_MARK), 0)
-
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    marked = F.regexp_replace(text, _UP_TO_INEXACT, f'$1"{_NUMBER_MARK}$2"')
+    exact = F.when(F.col(text).rlike(rf":\s*+{_INEXACT}"), marked).otherwise(F.col(text))
+    # Spark's parser ignores what follows the first value. Putting a mark after the text makes it read to the end.
+    wrapped = F.concat(F.lit(f'{{"{_PAIR}":['), exact, F.lit(f',{{"{_END}":true}}]}}'))
+    parsed = F.from_json(wrapped, f"{_PAIR} array<struct<{members}, {_END}: boolean>>, fault string", _STRICT)
 
-def member_of(document: Column, name: str, data_type: str = "variant") -> Column:
-    """A top-level member of a parsed document; null if it is missing or can't be cast."""
-    return F.try_variant_get(document, f"$[0].{name}", data_type)
+    def checked(result: Column) -> Column:
+        return F.when(result.fault.isNull() & F.get(result[_PAIR], 1)[_END], result[_PAIR][0].dropFields(_END))
 
+    return rows.withColumn("document", once(F.transform(F.array(parsed), checked)[0]))
 
-def features_of(document: Column, feature_type: str) -> Column:
-    """The document's ``features`` array, or null without one. Elements of another shape become null."""
-    return member_of(document, "features", f"array<{feature_type}>")
 
+def explode_features(answers: DataFrame, feature_type: str) -> DataFrame:
+    """Replace each JSON ``body`` by a row for each ``feature``, with its ``pos`` and the body's ``n_features``.
 
-def count_features(document: Column) -> Column:
-    """The length of the ``features`` array, or null without one. No feature is copied."""
-    return F.array_size(features_of(document, "boolean"))
+    A feature of another shape is null. A body without features keeps one row with a null ``pos``, and its
+    ``n_features`` is null too if it is no object with such an array.
+    """
+    kept, features = answers.drop("body").columns, F.col("document.features")
+    listed = with_document(answers, "body", FEATURES).select(*kept, features, F.array_size(features).alias("n_features"))
+    exploded = listed.select(*kept, "n_features", F.posexplode_outer("features").alias("pos", "feature"))
+    return exploded.withColumn("feature", F.try_variant_get("feature", "$", feature_type))
 
 
 def json_text(value: Column) -> Column:
     """A variant as JSON text, with JSON's null as SQL's."""
-    return F.when(~F.is_variant_null(value), F.to_json(value))
+    return F.when(~F.is_variant_null(value), F.regexp_replace(F.to_json(value), f'"{_NUMBER_MARK}([^"]*)"', "$1"))
 
 
 def json_type(value: Column) -> Column:
     """``null``, ``boolean``, ``number``, ``string``, ``array`` or ``object``."""
     names = F.expr("map('VOID', 'null', 'BOOL', 'boolean', 'STRI', 'string', 'ARRA', 'array', 'OBJE', 'object')")
-    return F.coalesce(names[F.substring(F.schema_of_variant(value), 1, 4)], F.lit("number"))
+    named = F.coalesce(names[F.substring(F.schema_of_variant(value), 1, 4)], F.lit("number"))
+    return F.when(F.to_json(value).startswith(f'"{_NUMBER_MARK}'), "number").otherwise(named)
 
 
 def json_number(document: Column, path: str) -> Column:
     """The value at ``path`` if it is a JSON number. Quoted numbers give null."""
-    return F.to_json(F.try_variant_get(document, path, "variant")).try_cast("double")
+    return json_text(F.try_variant_get(document, path, "variant")).try_cast("double")
 
 
 def number_text(value: str) -> Column:
@@ -55,7 +71,15 @@ def number_text(value: str) -> Column:
 
     This is several times faster than a cast to string.
     """
-    return F.expr(f"""trim(BOTH '"' FROM nullif(to_json({value}), 'null'))""")
+    return F.expr(f"""trim(BOTH '"{_NUMBER_MARK}' FROM nullif(to_json({value}), 'null'))""")
+
+
+def plain_text(value: str) -> Column:
+    """A member that was read as a string. A whole number written with an exponent becomes its digits."""
+    written = f"substring({value}, 2)"
+    rough, whole = f"try_cast({written} AS double)", f"try_cast({written} AS decimal(38, 0))"
+    digits = f"if(abs({rough}) BETWEEN 1 AND 1e37 AND {rough} % 1 = 0, string({whole}), {written})"
+    return F.expr(f"if(startswith({value}, '{_NUMBER_MARK}'), {digits}, {value})")
 
 
 def json_positions(value: Column, depth: int) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.operators.lookups import KeySet
-from tractwise.operators.partitioning import batches_by, spread
+from tractwise.operators.partitioning import in_batches, spread
 from tractwise.operators.ranking import latest
 from tractwise.sources.delimited import BAD, GOOD, UNREADABLE, CsvFormat, read_lines
 from tractwise.sources.inputs import read_input
@@ -130,6 +130,7 @@ def current_records(records: DataFrame, dataset: CsvDataset, counted: bool = Fal
 
 def current_table(dataset: CsvDataset, warehouse: Warehouse) -> MergedTable:
     """The table with one current record per key. Its counts add up because no file is merged twice."""
+
     def merge(rows: DataFrame) -> DataFrame:
         return latest(rows, [dataset.key], dataset.record_version, **{n: F.sum(n) for n in ("n_files", "n_records")})
 
@@ -140,10 +141,10 @@ def merge_deliveries(dataset: CsvDataset, files: DataFrame, warehouse: Warehouse
     """Upsert whole deliveries into the dataset's table of current records, in any order and any number of times."""
     table = current_table(dataset, warehouse)
     checked = CheckedFiles(dataset, _not_loaded(files, table))
-    report, records = checked.report(), checked.records()
-    for batch in batches_by(delivery_of(F.col("relative_path")), batches):
-        LoadLog(table).announce(report.where(batch))
-        table.upsert(current_records(records.where(batch), dataset, counted=True))
+    delivery = delivery_of(F.col("relative_path"))
+    for report, records in zip(*(in_batches(rows, delivery, batches) for rows in (checked.report(), checked.records()))):
+        LoadLog(table).announce(report)
+        table.upsert(current_records(records, dataset, counted=True))
 
 
 def merge_staged(

@@ -7,16 +7,19 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractwise.functions.documents import count_features, features_of, json_text, json_type, number_text, parse_document
+from tractwise.functions.documents import explode_features, json_text, json_type, number_text, plain_text
 from tractwise.functions.evaluation import all_once
 from tractwise.functions.numbers import any_refused, is_number, parse_as
 from tractwise.operators.partitioning import spread
 from tractwise.sources.feature_service import PageTransport, RecordedPages, land_pages, read_landed_pages
 from tractwise.sources.inputs import read_input
+from tractwise.storage.folders import materialize
 from tractwise.storage.warehouse import Warehouse
 
 # Of two versions of a feature the later fetch wins, then the later log entry, then the later place in the page.
 FEATURE_VERSION = ["fetched_at", "fetch_id", "pos"]
+# Pages are sorted by id. Where this many consecutive ids are stored together, a page touches few places.
+NEIGHBOURING_IDS = 4096
 
 _REFUSAL = "struct<attribute: string, value: string, reason: string>"
 
@@ -33,7 +36,19 @@ class Attribute(NamedTuple):
 
     @property
     def text(self) -> str:
-        return self.raw if self.data_type == "string" else f"{self.column}_text"
+        return f"{self.column}_text"
+
+    @property
+    def value(self) -> Column:
+        typed = plain_text(self.raw) if self.data_type == "string" else parse_as(self.text, self.data_type)
+        return typed.alias(self.column)
+
+    @property
+    def refusal(self) -> Column:
+        """Why the value doesn't fit its numeric column; null if it does."""
+        numeric = (json_type(F.col(self.raw)) == "number") | is_number(self.text)
+        found = F.struct(F.lit(self.source), F.col(self.text), F.when(numeric, "too_large").otherwise("not_a_number"))
+        return F.when(any_refused({self.column: self.text}), found.cast(_REFUSAL))
 
 
 @dataclass(frozen=True)
@@ -53,45 +68,63 @@ class FeatureDataset:
 
     def features(self, answers: DataFrame) -> DataFrame:
         """The features whose attributes all fit their columns, with ``pos``, ``geometry_data`` and position."""
-        refused = any_refused({attribute.column: attribute.text for attribute in self._numeric})
-        accepted = self._typed(self._pages(answers)).where(~refused).withColumn("geometry", F.col("feature.geometry"))
-        located = self.with_position(accepted.withColumn("geometry_data", json_text(F.col("geometry"))))
-        return located.drop("feature", "geometry", *(attribute.text for attribute in self._numeric))
+        return self._located(self._typed(answers).where(F.col("pos").isNotNull() & ~self._refused)).drop("n_features")
 
-    def refusals(self, answers: DataFrame) -> DataFrame:
-        """``(pos, attribute, value, reason)`` for each value that keeps its feature out of ``features``.
+    def checked(self, answers: DataFrame) -> DataFrame:
+        """Like ``features``, but for all of them, with the ``refusals`` that keep each out, or null if it is fit.
 
-        An answer that is no page has one row, at ``pos`` -1.
+        An answer without features has one row with a null ``pos``. Its ``n_features`` is null if it is no page.
         """
-
-        def refusal(attribute: Attribute) -> Column:
-            numeric = (json_type(F.col(attribute.raw)) == "number") | is_number(attribute.text)
-            reason = F.when(numeric, "too_large").otherwise("not_a_number")
-            found = F.struct(F.lit(attribute.source), F.col(attribute.text), reason).cast(_REFUSAL)
-            return F.when(any_refused({attribute.column: attribute.text}), found)
-
-        no_page = F.expr("if(n_features IS NULL, struct('', NULL, 'not_a_page'), NULL)").cast(_REFUSAL)
-        refused = any_refused({attribute.column: attribute.text for attribute in self._numeric})
-        counted = self._pages(answers).withColumn("n_features", count_features(F.col("document")))
-        faults = self._typed(counted, F.posexplode_outer).where(refused | no_page.isNotNull())
-        refusals = F.inline(F.array_compact(F.array(no_page, *map(refusal, self._numeric))))
-        return faults.select(*answers.drop("body").columns, F.coalesce("pos", F.lit(-1)).alias("pos"), refusals)
+        no_page = F.array(F.expr("struct('', NULL, 'not_a_page')").cast(_REFUSAL))
+        values = F.array_compact(F.array(*(attribute.refusal for attribute in self._numeric)))
+        refusals = F.when(F.col("n_features").isNull(), no_page).when(self._refused, values)
+        return self._located(self._typed(answers).withColumn("refusals", refusals))
 
     @property
     def _numeric(self) -> list[Attribute]:
         return [attribute for attribute in self.attributes if attribute.data_type != "string"]
 
-    def _pages(self, answers: DataFrame) -> DataFrame:
-        own = answers.where(F.col("dataset") == self.name)
-        return own.withColumn("document", parse_document(F.col("body"))).drop("body")
+    @property
+    def _refused(self) -> Column:
+        return any_refused({attribute.column: attribute.text for attribute in self._numeric})
 
-    def _typed(self, pages: DataFrame, explode: Callable[[Column], Column] = F.posexplode) -> DataFrame:
+    def _typed(self, answers: DataFrame) -> DataFrame:
         raw = ", ".join(f"`{a.source}`: {'variant' if a in self._numeric else 'string'}" for a in self.attributes)
-        features = features_of(F.col("document"), f"struct<attributes: struct<{raw}>, geometry: variant>")
+        own = answers.where(F.col("dataset") == self.name)
+        exploded = explode_features(own, f"struct<attributes: struct<{raw}>, geometry: variant>")
         texts = {attribute.text: number_text(attribute.raw) for attribute in self._numeric}
-        values = (parse_as(each.text, each.data_type).alias(each.column) for each in self.attributes)
-        exploded = pages.select("*", explode(features).alias("pos", "feature")).drop("document")
-        return exploded.withColumns(texts).select("*", all_once(*values))
+        return exploded.withColumns(texts).select("*", all_once(*(attribute.value for attribute in self.attributes)))
+
+    def _located(self, typed: DataFrame) -> DataFrame:
+        shaped = typed.withColumn("geometry", F.col("feature.geometry"))
+        located = self.with_position(shaped.withColumn("geometry_data", json_text(F.col("geometry"))))
+        return located.drop("feature", "geometry", *(attribute.text for attribute in self._numeric))
+
+
+def is_fit() -> Column:
+    """Whether a checked row is a feature for the typed table."""
+    return F.col("pos").isNotNull() & F.col("refusals").isNull()
+
+
+def list_refusals(checked: DataFrame, source: list[str]) -> DataFrame:
+    """``(*source, pos, attribute, value, reason)`` for each refused value. An answer that is no page has ``pos`` -1."""
+    refusals = checked.select(*source, F.coalesce("pos", F.lit(-1)).alias("pos"), F.inline_outer("refusals"))
+    return refusals.where(F.col("reason").isNotNull())
+
+
+def store_features(dataset: FeatureDataset, pages: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """Type the pages once, and replace ``<name>_results`` and ``<name>_quarantine``.
+
+    Returns the typed table and all checked rows. Both keep the columns that tell where a page came from.
+    """
+    checked, source = materialize(dataset.checked(pages)), pages.drop("body").columns
+    results, _ = warehouse.replace_all(
+        {
+            f"{dataset.name}_results": checked.where(is_fit()).drop("dataset", "n_features", "refusals"),
+            f"{dataset.name}_quarantine": list_refusals(checked, source),
+        }
+    )
+    return results, checked
 
 
 def page_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,14 +145,8 @@ def load_features(
     pages, _ = warehouse.replace_all(
         {f"{dataset.name}_raw": read_landed_pages(requests, store), f"{dataset.name}_requests": requests}
     )
-    columns = ["fetch_id", "pos", "service_url", *dataset.columns, "geometry_data", "lon", "lat"]
-    results, _ = warehouse.replace_all(
-        {
-            f"{dataset.name}_results": dataset.features(pages).select(*columns),
-            f"{dataset.name}_quarantine": dataset.refusals(pages),
-        }
-    )
-    return results
+    results, _ = store_features(dataset, pages, warehouse)
+    return results.select("fetch_id", "pos", "service_url", *dataset.columns, "geometry_data", "lon", "lat")
 
 
 def load_logged_features(

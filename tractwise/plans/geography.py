@@ -6,17 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.concurrency import run_together
-from tractwise.functions.documents import json_positions, member_of, parse_document
+from tractwise.functions.documents import json_positions, with_document
 from tractwise.functions.evaluation import once
 from tractwise.functions.places import COUNTY_DIGITS, code_of, is_tract
 from tractwise.functions.plane import box_of, is_located, ring_of
 from tractwise.functions.wkb import wkb_from_geojson
 from tractwise.jobs import job
 from tractwise.operators.graph import transitive_closure
-from tractwise.operators.partitioning import spread
+from tractwise.operators.lookups import attach
+from tractwise.operators.partitioning import spread, spread_by
 from tractwise.operators.ranking import first_per_group
 from tractwise.operators.spatial_join import PolygonIndex
 from tractwise.sources.inputs import read_input
+from tractwise.storage.folders import materialize
 from tractwise.storage.warehouse import Warehouse
 
 # The geography tables, each with the column that tells the kinds of its rows apart.
@@ -68,15 +70,10 @@ def read_boundaries(characteristics: DataFrame) -> DataFrame:
     positions = positions.when(kind == "MultiPolygon", json_positions(coordinates, 3))
     polygons = F.transform(positions, lambda rings: F.transform(rings, ring_of))
     valid = F.forall("polygons", lambda rings: (F.array_size(rings) > 0) & F.forall(rings, is_closed))
+    boundaries = characteristics.where(F.col("relationship_type") == GEOJSON_BOUNDARY)
     shapes = (
-        characteristics.where(F.col("relationship_type") == GEOJSON_BOUNDARY)
-        .withColumn("document", parse_document(F.col("value")))
-        .select(
-            "geo_id",
-            "value",
-            member_of(F.col("document"), "type", "string").alias("geometry_type"),
-            member_of(F.col("document"), "coordinates").alias("coordinates"),
-        )
+        with_document(boundaries, "value", "type: string, coordinates: variant")
+        .select("geo_id", "value", F.col("document.type").alias("geometry_type"), "document.coordinates")
         .select("geo_id", "value", kind, once(polygons).alias("polygons"))
         .where((F.array_size("polygons") > 0) & valid)
     )
@@ -120,13 +117,23 @@ def boundary_geometries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def tract_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of tracts whose boundaries have a position in common. A shared corner is enough."""
+def tract_neighbors(spark: SparkSession, data_dir: str, crowded: int = 64) -> DataFrame:
+    """The pairs of tracts whose boundaries have a position in common. A shared corner is enough.
+
+    The tracts at a position are salted into groups of about ``crowded``, so many tasks write the pairs of a busy one.
+    """
     positions = F.inline(F.flatten(F.flatten("polygons")))
-    corners = tract_shapes(spark, data_dir).select("geo_id", positions).distinct()
-    tract, neighbor = F.col("geo_id"), F.col("neighbor_id")
+    corners = materialize(tract_shapes(spark, data_dir).select("geo_id", positions).distinct())
+    crowds = corners.groupBy("x", "y").count().where(F.col("count") > 1)
+    shared = attach(corners, crowds, ["x", "y"]).withColumn("salts", F.ceil(F.col("count") / crowded))
+    # Spark would shuffle again to join on floating-point keys, and gather the salts as it does.
+    shared = shared.withColumn("corner", F.concat_ws(" ", F.col("x") + 0.0, F.col("y") + 0.0))
+    tract, neighbor, place = F.col("geo_id"), F.col("neighbor_id"), ["corner", "salt"]
+    dealt = shared.select(tract, "corner", F.pmod(F.xxhash64(tract), "salts").alias("salt"))
+    copied = shared.select(tract.alias("neighbor_id"), "corner", F.expr("explode(sequence(0, salts - 1)) AS salt"))
     return (
-        corners.join(corners.withColumnRenamed("geo_id", "neighbor_id"), ["x", "y"])
+        spread_by(dealt, *place)
+        .join(copied, place)
         .where(tract < neighbor)
         .groupBy(tract, neighbor)
         .agg(F.count("*").alias("shared_points"))

@@ -54,9 +54,11 @@ def stage_listing(
 @job
 def csv_load_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of all CSV loads: each file's records and faults, and whether its delivery would abort."""
-    files = read_input(spark, data_dir, "staged_files")
+    loads = F.array_compact(F.array(*(F.when(path_matches(each.path_pattern), load) for load, each in CSV_LOADS.items())))
+    # One scan sorts the files by the loads that take them. Each load then reads only its own.
+    files = materialize(read_input(spark, data_dir, "staged_files").withColumn("load", F.explode(loads)), "load")
     findings = [
-        file_findings(dataset.lines(files)).select(F.lit(load).alias("dataset"), "*")
+        file_findings(dataset.lines(files.where(F.col("load") == load))).select(F.lit(load).alias("dataset"), "*")
         for load, dataset in CSV_LOADS.items()
     ]
     findings = materialize(reduce(DataFrame.union, findings))

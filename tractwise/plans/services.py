@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractwise.functions.documents import features_of, json_type, parse_document
+from tractwise.functions.documents import explode_features, json_type
 from tractwise.jobs import job
 from tractwise.plans.buildings import BUILDINGS
-from tractwise.plans.features import page_log
+from tractwise.plans.features import list_refusals, page_log
 from tractwise.plans.radon import RADON
 from tractwise.sources.feature_service import PageTransport, RecordedPages, land_pages
 from tractwise.sources.inputs import read_input
@@ -23,18 +23,16 @@ def feature_pages_fetch(
     """
     warehouse, services = Warehouse(spark, output_dir), read_input(spark, data_dir, "feature_pages")
     requests = land_pages(services, transport or RecordedPages(page_log(spark, data_dir)), warehouse.files("pages"))
-    return warehouse.table("page_requests").replace(requests).drop("relative_path")
+    return warehouse.table("page_requests").replace(requests).drop("attempts", "relative_path")
 
 
 @job
 def feature_attribute_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which attributes and JSON types the logged pages hold, and since when, to spot drift before typing."""
-    features = features_of(parse_document(F.col("body")), "struct<attributes: map<string, variant>>")
-    source = ["dataset", "service_url", "fetched_at"]
     return (
-        page_log(spark, data_dir)
-        .select(*source, F.inline(features))
-        .select(*source, F.explode("attributes").alias("attribute", "value"))
+        explode_features(page_log(spark, data_dir), "struct<attributes: map<string, variant>>")
+        .select("dataset", "service_url", "fetched_at", F.explode_outer("feature.attributes").alias("attribute", "value"))
+        .where(F.col("attribute").isNotNull())
         .groupBy("dataset", "attribute", json_type(F.col("value")).alias("json_type"))
         .agg(
             F.count("*").alias("n_features"),
@@ -48,6 +46,5 @@ def feature_attribute_census(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged answers that are no pages (``pos`` -1) and the attribute values that strict typing refuses."""
     log = page_log(spark, data_dir)
-    return RADON.refusals(log).union(BUILDINGS.refusals(log)).select(
-        "fetch_id", "pos", "attribute", "dataset", "reason"
-    )
+    radon, buildings = (list_refusals(dataset.checked(log), ["fetch_id", "dataset"]) for dataset in (RADON, BUILDINGS))
+    return radon.union(buildings).select("fetch_id", "pos", "attribute", "dataset", "reason")

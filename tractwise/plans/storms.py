@@ -3,15 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractwise.functions.documents import count_features, features_of, parse_document
+from tractwise.functions.documents import explode_features, plain_text
 from tractwise.functions.evaluation import all_once
 from tractwise.functions.markup import is_well_formed, markup_properties, repair_markup
 from tractwise.functions.numbers import any_refused, parse_as
 from tractwise.functions.times import parse_utc_time
 from tractwise.functions.wkb import wkb_from_geojson
 from tractwise.jobs import job
+from tractwise.operators.lookups import attach
 from tractwise.operators.ordered import with_offsets
-from tractwise.operators.partitioning import batches_by, spread, spread_by
+from tractwise.operators.partitioning import in_batches, spread, spread_by
 from tractwise.operators.ranking import latest
 from tractwise.sources.inputs import read_input
 from tractwise.storage.folders import materialize
@@ -64,32 +65,35 @@ _CURRENT_FIELDS = [
 ]
 
 
-def export_features(files: DataFrame) -> DataFrame:
+def export_rows(files: DataFrame) -> DataFrame:
     """One row per feature: ``pos``, its ``location`` as WKB, its properties and the repaired ``description_str``.
 
-    The features are shuffled, so that the markup of one very large export is parsed by many tasks.
+    A file without features has one row with a null ``pos``, whose ``n_features`` is null if it is unreadable. The rows
+    are shuffled, so that the markup of one very large export is parsed by many tasks.
     """
     texts = ", ".join(f"{name}: string" for name in (*FEATURE_PROPERTIES, "description"))
-    features = features_of(parse_document(F.col("body")), f"struct<properties: struct<{texts}>, geometry: variant>")
-    kept = files.drop("body").columns
-    exploded = files.select(*kept, F.posexplode(features).alias("pos", "feature"))
+    exploded = explode_features(files, f"struct<properties: struct<{texts}>, geometry: variant>")
     return spread_by(exploded, "relative_path", "pos").select(
-        *kept,
-        "pos",
+        *exploded.drop("feature").columns,
         wkb_from_geojson(F.to_json("feature.geometry")).alias("location"),
-        *(F.col(f"feature.properties.{name}").alias(column) for name, column in FEATURE_PROPERTIES.items()),
-        repair_markup(F.trim("feature.properties.description")).alias("description_str"),
+        *(plain_text(f"feature.properties.{name}").alias(column) for name, column in FEATURE_PROPERTIES.items()),
+        repair_markup(F.trim(plain_text("feature.properties.description"))).alias("description_str"),
     )
 
 
-def numbered_features(files: DataFrame) -> DataFrame:
-    """``export_features`` with an ``item_number`` that runs from 1 by path and position.
+def export_features(files: DataFrame) -> DataFrame:
+    """``export_rows`` for the features alone."""
+    return export_rows(files).where(F.col("pos").isNotNull())
+
+
+def numbered(stored: DataFrame) -> DataFrame:
+    """Give stored features an ``item_number`` that runs from 1 by path and position.
 
     Only the files' feature counts are sorted for this, not the features.
     """
-    counts = files.groupBy("relative_path").agg(F.sum(_n_features()).alias("n_features"))
+    counts = stored.where(F.col("pos") == 0).select("relative_path", "n_features")
     offsets = with_offsets(counts, ["relative_path"], F.col("n_features"), "offset").drop("n_features")
-    features = export_features(files.join(offsets, "relative_path"))
+    features = attach(stored.where(F.col("pos").isNotNull()), offsets, ["relative_path"])
     return features.select((F.col("offset") + F.col("pos") + 1).alias("item_number"), "*").drop("offset")
 
 
@@ -120,8 +124,7 @@ def read_points(features: DataFrame) -> DataFrame:
 
 def point_versions(files: DataFrame) -> DataFrame:
     """Every accepted version of an identified point in the exports."""
-    points = read_points(export_features(files))
-    return points.where(F.col("reason").isNull() & (F.col("point_id") != "")).select(*_CURRENT_FIELDS, *POINT_VERSION)
+    return _identified(read_points(export_features(files)))
 
 
 def storm_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +139,7 @@ def current_points(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def storm_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exports flattened into numbered features, with geometry and with repaired, checked markup."""
-    return numbered_features(storm_files(spark, data_dir)).select(
+    return numbered(materialize(export_rows(storm_files(spark, data_dir)))).select(
         "item_number",
         "relative_path",
         "pos",
@@ -150,39 +153,39 @@ def storm_features(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def storm_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key and value pairs in each feature's markup. A feature that repeats a key gives none."""
-    points = read_points(numbered_features(storm_files(spark, data_dir)))
+    points = numbered(_stored_points(storm_files(spark, data_dir), "properties"))
     return points.select("item_number", F.explode("properties").alias("property_key", "property_value"))
 
 
 @job
 def storm_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature that doesn't reach the typed table, with the reason."""
-    return _rejects(read_points(numbered_features(storm_files(spark, data_dir))))
+    return _rejects(numbered(_stored_points(storm_files(spark, data_dir), "reason")))
 
 
-def load_exports(files: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Rebuild the typed table ``storm_points`` from ``(relative_path, modified_at, body)`` files and return it.
+def load_exports(files: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """Rebuild the typed table ``storm_points`` from ``(relative_path, modified_at, body)`` files, parsing each once.
 
     It also stores ``storm_raw`` with one document per file, ``storm_quarantine`` with the rejected features
-    and ``storm_unreadable_files``.
+    and ``storm_unreadable_files``. Returns the typed table, and all ``export_rows`` with the ``reason`` of each.
     """
-    raw = warehouse.table("storm_raw").replace(files.withColumn("readable", _n_features().isNotNull()))
-    columns = ["item_number", "relative_path", "pos", "location", *POINT_FIELDS, "properties", "reason"]
-    points = materialize(read_points(numbered_features(raw)).select(*columns))
+    typed = ["location", *POINT_FIELDS, "properties"]
+    rows = _stored_points(warehouse.table("storm_raw").replace(files), "modified_at", "reason", *typed)
+    points = numbered(rows)
     accepted, *_ = warehouse.replace_all(
         {
-            "storm_points": points.where(F.col("reason").isNull()).drop("reason"),
+            "storm_points": points.where(F.col("reason").isNull()).select("item_number", "relative_path", "pos", *typed),
             "storm_quarantine": _rejects(points),
-            "storm_unreadable_files": raw.where(~F.col("readable")).select("relative_path", "modified_at"),
+            "storm_unreadable_files": rows.where(F.col("n_features").isNull()).select("relative_path", "modified_at"),
         }
     )
-    return accepted
+    return accepted, rows
 
 
 @job
 def storm_survey(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the exports into a typed table of storm damage points. Points exported repeatedly stay repeated."""
-    points = load_exports(storm_files(spark, data_dir), Warehouse(spark, output_dir))
+    points, _ = load_exports(storm_files(spark, data_dir), Warehouse(spark, output_dir))
     return points.select("item_number", "relative_path", F.hex("location").alias("location_hex"), *POINT_FIELDS)
 
 
@@ -196,10 +199,10 @@ def merge_exports(files: DataFrame, warehouse: Warehouse, batches: int = 1) -> N
     log = LoadLog(table)
     if table.exists():
         files = files.join(log.read(), "relative_path", "left_anti")
-    versions = point_versions(files).withColumn("n_versions", F.lit(1))
-    for batch in batches_by(F.col("relative_path"), batches):
-        log.announce(files.where(batch).select("relative_path"))
-        table.upsert(_merge_points(versions.where(batch)))
+    points = read_points(export_rows(files)).select(*_CURRENT_FIELDS, *POINT_VERSION, "reason")
+    for batch in in_batches(points, F.col("relative_path"), batches):
+        log.announce(batch.where(F.zeroifnull("pos") == 0).select("relative_path"))
+        table.upsert(_merge_points(_identified(batch).withColumn("n_versions", F.lit(1))))
 
 
 @job
@@ -210,8 +213,12 @@ def storm_point_merge(spark: SparkSession, data_dir: str, output_dir: str | None
     return current_points_table(warehouse).compact().select(*_CURRENT_FIELDS, "relative_path", "n_versions")
 
 
-def _n_features() -> Column:
-    return count_features(parse_document(F.col("body")))
+def _stored_points(files: DataFrame, *columns: str) -> DataFrame:
+    return materialize(read_points(export_rows(files)).select("relative_path", "pos", "n_features", *columns))
+
+
+def _identified(points: DataFrame) -> DataFrame:
+    return points.where(F.col("reason").isNull() & (F.col("point_id") != "")).select(*_CURRENT_FIELDS, *POINT_VERSION)
 
 
 def _merge_points(rows: DataFrame) -> DataFrame:
