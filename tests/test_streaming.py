@@ -1,3 +1,7 @@
+import shutil
+
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -10,12 +14,12 @@ from tractwise.storage.tables import Table
 from tractwise.streaming import damage_alerts, fetch_runs, needs_totals, radon_totals, search_index, storm_days
 
 STREAMS = {
-    radon_totals.radon_page_stream: services,
-    damage_alerts.damage_alert_stream: services,
-    fetch_runs.fetch_health_stream: services,
-    needs_totals.needs_arrival_stream: deliveries,
-    storm_days.storm_daily_stream: storms,
-    search_index.search_index_refresh: report_search,
+    radon_totals.radon_page_stream: (services, "feature_pages"),
+    damage_alerts.damage_alert_stream: (services, "feature_pages"),
+    fetch_runs.fetch_health_stream: (services, "feature_pages"),
+    needs_totals.needs_arrival_stream: (deliveries, "staged_files"),
+    storm_days.storm_daily_stream: (storms, "storm_files"),
+    search_index.search_index_refresh: (report_search, "report_texts"),
 }
 
 
@@ -26,28 +30,35 @@ def arrive(spark, tmp_path):
     folder.mkdir()
 
     def add(table, *rows):
-        write_table(folder / f"{len(list(folder.iterdir()))}.parquet", table, list(rows))
+        write_table(tmp_path / "unfinished", table, list(rows))
+        (tmp_path / "unfinished").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
         return spark.readStream.schema(SCHEMAS[table]).parquet(str(folder))
 
     return add
 
 
 @pytest.mark.parametrize("job", STREAMS)
-def test_stream_stopped_in_the_middle_of_a_batch_resumes_to_the_right_result(
-    spark, data_dir, warehouse, monkeypatch, job
-):
-    write = Table._write
-
-    def write_then_stop(self, rows, kind, version):
-        written = write(self, rows, kind, version)
-        if version == 1:
-            raise InterruptedError
-        return written
-
-    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="InterruptedError"):
-        patched.setattr(Table, "_write", write_then_stop)
-        job(spark, data_dir, warehouse.root)
-    assert_same_rows(job(spark, data_dir, warehouse.root), getattr(STREAMS[job], job.__name__)(data_dir))
+def test_stream_follows_a_growing_input_and_resumes_after_a_stop(spark, data_dir, tmp_path, warehouse, monkeypatch, job):
+    (brute_force, name), write = STREAMS[job], Table._write
+    rows, live = pq.read_table(f"{data_dir}/{name}.parquet"), tmp_path / "live"
+
+    def write_then_stop(self, *arguments):
+        write(self, *arguments)
+        raise InterruptedError
+
+    for number, arrived in enumerate(np.array_split(np.random.default_rng(0).permutation(len(rows)), 4)):
+        so_far = tmp_path / f"after {number}"
+        if not number:
+            shutil.copytree(data_dir, live, ignore=shutil.ignore_patterns(f"{name}.parquet"))
+            (live / f"{name}.parquet").mkdir()
+        pq.write_table(rows.take(arrived), live / f"{name}.parquet/{number}.parquet")
+        if number == 2:
+            with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="InterruptedError"):
+                patched.setattr(Table, "_write", write_then_stop)
+                job(spark, str(live), warehouse.root)
+        # The brute-force versions remember their results by folder.
+        so_far.symlink_to(live)
+        assert_same_rows(job(spark, str(live), warehouse.root), getattr(brute_force, job.__name__)(str(so_far)))
 
 
 def test_refused_needs_files_are_quarantined_once(spark, awkward_dir, warehouse):
@@ -76,6 +87,27 @@ def test_index_embeds_only_newer_uploads_and_forgets_removed_files(spark, wareho
     assert embedded.value == 4
 
 
+def test_the_timed_stream_rewrites_only_the_bucket_of_a_new_upload(warehouse, arrive):
+    uploads = arrive("report_texts", *((number, f"reports/{number}", at(), "soil") for number in range(40)))
+    query, index = search_index.start_index_refresh(uploads, warehouse, "1 second"), warehouse.table("report_live_index")
+    try:
+        query.processAllAvailable()
+        before = set(index.folders())
+        arrive("report_texts", (99, "reports/7", at(1), "creek"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert len(before) > 10 and len(before - set(index.folders())) == len(set(index.folders()) - before) == 1
+    assert tuples_of(index.read().groupBy("chunk_text").count()) == [("creek", 1), ("soil", 39)]
+
+
+def test_storm_reports_are_remembered_on_disk_and_the_session_is_left_alone(spark, warehouse, arrive):
+    query = storm_days.start_daily_counts(arrive("storm_files"), warehouse)
+    query.awaitTermination()
+    assert "rocksdb" in query.lastProgress.json
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_a_correction_takes_the_old_reading_back_exactly(warehouse, arrive):
     def totals(fetch_id, day, *tests):
         log = arrive("feature_pages", (fetch_id, "radon", "s", 0, at(day), page_body(list(tests))))

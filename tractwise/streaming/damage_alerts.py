@@ -3,33 +3,36 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tractwise.jobs import job
 from tractwise.plans.buildings import building_versions
 from tractwise.plans.damage import is_damaged
+from tractwise.plans.features import NEIGHBOURING_IDS
 from tractwise.plans.geography import TractLocator, tract_shapes
+from tractwise.storage.buckets import BucketedTable
 from tractwise.storage.warehouse import Warehouse
 from tractwise.streaming.runner import cached, catch_up, start_stream
 
-ALERTS_TABLE = "damage_alerts"
+ALERTS_TABLE, RAISED_TABLE = "damage_alerts", "damage_alerts_raised"
 ALERT = ["id", "geo_id"]
 
 
 def start_damage_alerts(
     log: DataFrame, warehouse: Warehouse, tracts: TractLocator, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each pair of damaged building and tract to ``damage_alerts`` once. No alert is withdrawn."""
+    """Append each pair of damaged building and tract to ``damage_alerts`` once. No alert is withdrawn.
+
+    ``damage_alerts_raised`` has the same rows in a fixed number of buckets, where a batch looks up only its own.
+    """
     alerts, sighting = warehouse.table(ALERTS_TABLE), ["id", "lon", "lat"]
+    raised = BucketedTable(warehouse.table(RAISED_TABLE), F.expr(f"id DIV {NEIGHBOURING_IDS}"))
 
     def alert(batch: DataFrame, batch_id: int) -> None:
-        raised = tracts.with_tract(batch, sighting).select(*ALERT).distinct()
-        if not alerts.exists(before=batch_id):
-            alerts.append(raised, batch_id)
-            return
-        with cached(raised):
-            repeated = alerts.read(before=batch_id).join(raised, ALERT, "left_semi")
-            alerts.append(raised.join(repeated, ALERT, "left_anti"), batch_id)
+        with cached(tracts.with_tract(batch, sighting).select(*ALERT).distinct()) as seen:
+            earlier = raised.touched_by(seen, batch_id)
+            raised.rewrite(earlier.union(alerts.append(seen.join(earlier, ALERT, "left_anti"), batch_id)), batch_id)
 
     sightings = building_versions(log).where(is_damaged()).select(*sighting)
     return start_stream(sightings, alert, warehouse.checkpoint(ALERTS_TABLE), interval)
@@ -40,4 +43,4 @@ def damage_alert_stream(spark: SparkSession, data_dir: str, output_dir: str | No
     """Stream the page log and return one alert per damaged building and the tract it was seen in."""
     warehouse, tracts = Warehouse(spark, output_dir), TractLocator(tract_shapes(spark, data_dir))
     catch_up(partial(start_damage_alerts, tracts=tracts), data_dir, "feature_pages", warehouse)
-    return warehouse.table(ALERTS_TABLE).read()
+    return warehouse.table(RAISED_TABLE).read()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tractwise.functions.documents import count_features, parse_document
+from tractwise.functions.documents import FEATURES, with_document
 from tractwise.jobs import job
 from tractwise.operators.ranking import latest
 from tractwise.sources.feature_service import SERVICE
@@ -29,7 +29,8 @@ def slots_table(warehouse: Warehouse) -> MergedTable:
 def start_fetch_slots(log: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep the table ``fetch_slots`` from a stream of service answers."""
     slots = (
-        log.withColumn("n_features", count_features(parse_document(F.col("body"))))
+        with_document(log, "body", FEATURES)
+        .withColumn("n_features", F.array_size("document.features"))
         .groupBy(*SERVICE, F.floor(F.unix_micros("fetched_at") / MAX_PAUSE_MICROSECONDS).alias("slot"))
         .agg(
             F.min("fetched_at").alias("first_at"),

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tractwise.jobs import job
-from tractwise.plans.features import FEATURE_VERSION
+from tractwise.plans.features import FEATURE_VERSION, NEIGHBOURING_IDS
 from tractwise.plans.radon import ACTION_LEVEL, RADON, TEST_KEY, is_valid_test, latest_tests
+from tractwise.storage.buckets import BucketedTable
 from tractwise.storage.warehouse import Warehouse
-from tractwise.streaming.runner import catch_up, start_stream
+from tractwise.streaming.runner import cached, catch_up, start_stream
 
 TOTALS_TABLE = "radon_zip_totals"
 
@@ -17,20 +18,22 @@ def start_radon_totals(log: DataFrame, warehouse: Warehouse, interval: str | Non
     """Keep the table ``radon_zip_totals``. A newer version of a test takes the older one out of the totals.
 
     The running state counts the tests per ZIP code and reading. Counts can be taken back exactly, which a
-    floating-point sum can't.
+    floating-point sum can't. Tests and counts are kept in buckets, of which a batch handles only those it touches.
     """
-    tests = warehouse.merged_table("radon_streamed_tests", latest_tests)
-    readings, totals = warehouse.table("radon_zip_readings"), warehouse.table(TOTALS_TABLE)
+    neighbours = F.expr(f"object_id DIV {NEIGHBOURING_IDS}")
+    tests = BucketedTable(warehouse.table("radon_streamed_tests"), "service_url", neighbours)
+    readings, totals = BucketedTable(warehouse.table("radon_zip_readings"), "zip5"), warehouse.table(TOTALS_TABLE)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        arrived = tests.upsert(latest_tests(batch), batch_id)
-        counts = _readings(arrived, 1)
-        if tests.exists(before=batch_id):
-            earlier = tests.history(before=batch_id).join(arrived, TEST_KEY, "left_semi")
-            added, removed = latest_tests(earlier.unionByName(arrived)), latest_tests(earlier)
-            counts = readings.read(before=batch_id).union(_readings(added, 1)).union(_readings(removed, -1))
-        counts = counts.groupBy("zip5", "final_result").agg(F.sum("n_tests").alias("n_tests"))
-        totals.replace(_totals(readings.replace(counts.where(F.col("n_tests") > 0), batch_id)), batch_id)
+        with cached(latest_tests(batch)) as arrived:
+            earlier = tests.touched_by(arrived, batch_id)
+            current = tests.rewrite(latest_tests(earlier.unionByName(arrived)), batch_id)
+        with cached(_summed(_readings(current, 1).union(_readings(earlier, -1))).where("n_tests != 0")) as changes:
+            counts = readings.rewrite(_summed(readings.touched_by(changes, batch_id).union(changes)), batch_id)
+        updated = _totals(counts.where("n_tests > 0"))
+        if totals.exists(before=batch_id):
+            updated = updated.union(totals.read(before=batch_id).join(counts, "zip5", "left_anti"))
+        totals.replace(updated, batch_id)
 
     versions = RADON.features(log).select(*TEST_KEY, *FEATURE_VERSION, "zip_code", "final_result", "valid_test")
     return start_stream(versions, update, warehouse.checkpoint(TOTALS_TABLE), interval)
@@ -49,6 +52,10 @@ def _readings(tests: DataFrame, sign: int) -> DataFrame:
     return tests.where(is_valid_test()).select(zip5.alias("zip5"), "final_result", F.lit(sign).alias("n_tests"))
 
 
+def _summed(readings: DataFrame) -> DataFrame:
+    return readings.groupBy("zip5", "final_result").agg(F.sum("n_tests").alias("n_tests"))
+
+
 def _totals(readings: DataFrame) -> DataFrame:
     n_tests, result = F.col("n_tests"), F.col("final_result")
     return readings.groupBy("zip5").agg(

@@ -1,54 +1,52 @@
-"""Starting streams, and replaying stored tables through them."""
+"""Starting streams, and feeding them the input tables."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from threading import Lock
+from threading import RLock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tractwise.operators.partitioning import count_input_files, tasks_for
 from tractwise.sources.inputs import input_path, read_input
+from tractwise.storage.folders import hadoop_path
 from tractwise.storage.warehouse import Warehouse
 
 _MAX_FILES_PER_BATCH = 10_000
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_SETTINGS_LOCK = Lock()
+# State that no watermark bounds belongs on disk, not on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_SETTINGS_LOCK = RLock()
 
 
 def catch_up(
     start: Callable[[DataFrame, Warehouse], StreamingQuery], data_dir: str, table: str, warehouse: Warehouse
 ) -> None:
-    """Replay an input table through a stream and wait until all of it has been processed."""
-    spark, stream = warehouse.spark, replay(data_dir, table, warehouse)
-    # A stream takes its number of state partitions from the session as it starts, and commits each of them in
-    # every batch. Adaptive execution can't reduce that number for a small table, so it is done here.
-    with _SETTINGS_LOCK:
-        configured = spark.conf.get(_PARTITIONS)
-        spark.conf.set(_PARTITIONS, tasks_for(read_input(spark, data_dir, table)))
-        try:
-            query = start(stream, warehouse)
-        finally:
-            spark.conf.set(_PARTITIONS, configured)
-    query.awaitTermination()
+    """Stream the files of an input table that earlier runs have not taken, and wait until all are processed.
 
-
-def replay(data_dir: str, table: str, warehouse: Warehouse, batches: int = 3) -> DataFrame:
-    """An input table as a stream of about so many batches, in the order in which its files were written.
-
-    A stream advances by whole files, so a table of fewer files than batches is first split into a copy in
-    the warehouse. A resumed stream goes on with that same copy.
+    A stream commits each of its state partitions in every batch, and adaptive execution can't reduce their number, so
+    it is fitted to the table's size at the first start. For a table that will grow much, call ``start`` yourself: the
+    stream then takes the session's shuffle partitions.
     """
     spark = warehouse.spark
-    rows, folder = read_input(spark, data_dir, table), input_path(data_dir, table)
-    if count_input_files(rows) < max(batches, 2):
-        copy = warehouse.table(f"{table}_replay")
-        if not copy.exists():
-            copy.replace(rows.repartition(batches * spark.sparkContext.defaultParallelism))
-        rows, (folder,) = copy.read(), copy.folders()
-    files_per_batch = min(math.ceil(count_input_files(rows) / batches), _MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    with _settings(spark, {"spark.sql.shuffle.partitions": tasks_for(read_input(spark, data_dir, table))}):
+        query = start(replay(spark, data_dir, table), warehouse)
+    query.awaitTermination()
+
+
+def replay(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> DataFrame:
+    """An input table as a stream of whole files, in up to about so many batches and the order of their writing."""
+    rows, location = read_input(spark, data_dir, table), input_path(data_dir, table)
+    file_system, path = hadoop_path(spark, location)
+    # A stream takes a folder or a pattern, so a table of one file is named by a pattern that matches only that.
+    source = location if file_system.isDirectory(path) else f"{location[:-1]}[{location[-1]}]"
+    files_per_batch = min(math.ceil(count_input_files(rows) / batches) or 1, _MAX_FILES_PER_BATCH)
+    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
 def start_stream(
@@ -57,15 +55,17 @@ def start_stream(
     checkpoint: str,
     interval: str | None = None,
     output_mode: str = "append",
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Hand each batch to ``store_batch``: every ``interval`` for good or, without one, until caught up.
 
     After a stop the last batch may come again with the same id. Using that id as the version of every
-    table write makes the repeat harmless.
+    table write makes the repeat harmless. ``settings`` apply to this stream alone.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    return writer.trigger(**trigger).foreachBatch(store_batch).start()
+    with _settings(stream.sparkSession, settings or {}):
+        return writer.trigger(**trigger).foreachBatch(store_batch).start()
 
 
 @contextmanager
@@ -76,3 +76,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def _settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so they can be put back right after."""
+    with _SETTINGS_LOCK:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                spark.conf.unset(name) if value is None else spark.conf.set(name, value)

@@ -9,18 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tractwise.jobs import job
 from tractwise.models.embedding import Embedder
 from tractwise.operators.chunking import chunk_texts
+from tractwise.operators.partitioning import spread_by
 from tractwise.operators.ranking import latest
-from tractwise.plans.report_index import (
-    DEFAULT_EMBEDDER,
-    UPLOAD_VERSION,
-    of_latest_uploads,
-    report_uploads,
-    with_vectors,
-)
-from tractwise.storage.tables import MergedTable
+from tractwise.plans.report_index import DEFAULT_EMBEDDER, UPLOAD_VERSION, report_uploads, with_vectors
+from tractwise.storage.buckets import BucketedTable
 from tractwise.storage.warehouse import Warehouse
 from tractwise.streaming.runner import cached, catch_up, start_stream
 
+INDEX_TABLE = "report_live_index"
 # The index should lag the reports by an hour at most: half an hour of waiting and half an hour of work.
 REFRESH_INTERVAL = "30 minutes"
 
@@ -31,22 +27,27 @@ def start_index_refresh(
     interval: str | None = REFRESH_INTERVAL,
     embedder: Embedder = DEFAULT_EMBEDDER,
 ) -> StreamingQuery:
-    """Chunk and embed each upload that is newer than its file's indexed one, which it then replaces."""
-    index = _index_table(warehouse)
+    """Chunk and embed each upload that is newer than its file's indexed one, which it then replaces.
+
+    The index is kept in buckets by file name. A batch reads and rewrites only the buckets of its own files.
+    """
+    index = BucketedTable(warehouse.table(INDEX_TABLE), "file_name")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            indexed = index.history(before=batch_id) if index.exists(before=batch_id) else None
+        with cached(spread_by(batch, "upload_id")) as arrived:
+            indexed = index.touched_by(arrived.select("file_name", *UPLOAD_VERSION, F.lit(0).alias("pos")), batch_id)
+            newer = _newer_versions(arrived, indexed)
             # An upload without chunks keeps one row of nulls, so that a late, older one can't bring the file back.
-            chunks = chunk_texts(_newer_uploads(batch, indexed), keep_empty=True)
-            index.upsert(with_vectors(chunks, "chunk_text", embedder), batch_id)
+            chunks = chunk_texts(arrived.join(newer.select("upload_id"), "upload_id", "left_semi"), keep_empty=True)
+            chunks, unchanged = with_vectors(chunks, "chunk_text", embedder), indexed.join(newer, "file_name", "left_anti")
+            index.rewrite(chunks.unionByName(unchanged, allowMissingColumns=True), batch_id)
 
-    return start_stream(report_uploads(uploads), refresh, warehouse.checkpoint("report_live_index"), interval)
+    return start_stream(report_uploads(uploads), refresh, warehouse.checkpoint(INDEX_TABLE), interval)
 
 
 def live_index(warehouse: Warehouse) -> DataFrame:
     """The chunks and vectors of each report's latest upload, ready for ``search``."""
-    return _index_table(warehouse).read().where(F.col("pos").isNotNull())
+    return warehouse.table(INDEX_TABLE).read().where(F.col("pos").isNotNull())
 
 
 @job
@@ -54,7 +55,6 @@ def search_index_refresh(spark: SparkSession, data_dir: str, output_dir: str | N
     """Stream all uploads into the live index, and describe each of its chunks. The result equals a full rebuild."""
     warehouse = Warehouse(spark, output_dir)
     catch_up(partial(start_index_refresh, interval=None), data_dir, "report_texts", warehouse)
-    _index_table(warehouse).compact()
     return live_index(warehouse).select(
         "file_name",
         "pos",
@@ -65,15 +65,9 @@ def search_index_refresh(spark: SparkSession, data_dir: str, output_dir: str | N
     )
 
 
-def _index_table(warehouse: Warehouse) -> MergedTable:
-    return warehouse.merged_table("report_live_index", of_latest_uploads)
-
-
-def _newer_uploads(uploads: DataFrame, indexed: DataFrame | None) -> DataFrame:
-    """Each file's latest upload, unless the index already has that one or a later one."""
+def _newer_versions(uploads: DataFrame, indexed: DataFrame) -> DataFrame:
+    """``(file_name, upload_id)`` of each file's latest upload, unless the index has that one or a later one."""
     versions = uploads.select("file_name", *UPLOAD_VERSION, F.lit(False).alias("indexed"))
-    if indexed is not None:
-        first_chunks = indexed.where(F.zeroifnull("pos") == 0).join(uploads, "file_name", "left_semi")
-        versions = versions.union(first_chunks.select("file_name", *UPLOAD_VERSION, F.lit(True)))
+    versions = versions.union(indexed.where(F.zeroifnull("pos") == 0).select("file_name", *UPLOAD_VERSION, F.lit(True)))
     newer = latest(versions, ["file_name"], [*UPLOAD_VERSION, "indexed"]).where(~F.col("indexed"))
-    return uploads.join(newer.select("upload_id"), "upload_id", "left_semi")
+    return newer.select("file_name", "upload_id")

@@ -14,7 +14,7 @@ from tractwise.plans.storm_analysis import ef_number
 from tractwise.plans.storms import point_versions
 from tractwise.storage.tables import MergedTable
 from tractwise.storage.warehouse import Warehouse
-from tractwise.streaming.runner import catch_up, start_stream
+from tractwise.streaming.runner import STATE_ON_DISK, catch_up, start_stream
 
 STRONG_EF = 2
 
@@ -27,8 +27,7 @@ def daily_counts_table(warehouse: Warehouse) -> MergedTable:
 def start_daily_counts(files: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep the table ``storm_days``, counting a report once however often and however late it is exported.
 
-    No watermark could allow for that, so every report stays in the state store. Use the RocksDB provider
-    where they outgrow the executors' memory.
+    No watermark could allow for that, so every report stays in the state store, which RocksDB keeps on disk.
     """
     points = point_versions(files).where((F.col("event_id") != "") & F.col("survey_date").isNotNull())
     reports = points.select("event_id", "point_id", "survey_date", "ef_rating")
@@ -42,9 +41,8 @@ def start_daily_counts(files: DataFrame, warehouse: Warehouse, interval: str | N
             F.max("survey_date").alias("last_survey"),
         )
     )
-    return start_stream(
-        counts, daily_counts_table(warehouse).upsert, warehouse.checkpoint("storm_days"), interval, "update"
-    )
+    store, checkpoint = daily_counts_table(warehouse).upsert, warehouse.checkpoint("storm_days")
+    return start_stream(counts, store, checkpoint, interval, "update", STATE_ON_DISK)
 
 
 @job
