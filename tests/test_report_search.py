@@ -11,9 +11,11 @@ from tractwise.models.answering import NO_ANSWER
 from tractwise.models.embedding import HashingEmbedder
 from tractwise.models.topics import fit_topics
 from tractwise.operators.chunking import split_text
+from tractwise.operators.clustered_search import approximate_matches, build_shards
 from tractwise.operators.retrieval import best_matches
 from tractwise.plans import report_index, report_search
 from tractwise.sources.inputs import literal_rows
+from tractwise.storage.folders import materialize
 
 JOBS = [
     report_index.report_chunks,
@@ -61,12 +63,14 @@ def test_question_columns_and_limit_can_be_chosen(spark, awkward_dir):
     assert_same_rows(hits, brute_force.ranked(awkward_dir, brute_force.cosine_with("radium well"))[:2])
 
 
-def test_requests_too_many_to_broadcast_get_the_same_hits(spark, data_dir, as_if_large):
+def test_many_small_request_blocks_get_the_same_hits(spark, data_dir, as_if_large):
     chunks = report_index.with_vectors(report_index.current_chunks(spark, data_dir), "chunk_text", HashingEmbedder())
     requests = report_index.with_vectors(
         report_search.search_requests(spark, data_dir), "query_text", HashingEmbedder()
     )
-    assert_same_rows(best_matches(chunks, requests, max_broadcast=0), brute_force.batch_search(data_dir))
+    assert_same_rows(best_matches(chunks, requests, block_requests=2), brute_force.batch_search(data_dir))
+    shards = materialize(build_shards(chunks, shard_chunks=40, cluster_chunks=2))
+    assert_same_rows(approximate_matches(shards, requests, block_requests=2), rows_of(approximate_matches(shards, requests)))
 
 
 @pytest.mark.also_larger
@@ -108,7 +112,7 @@ def test_topic_model_matches_words_that_occur_together(spark):
 
 
 def test_answers_quote_the_files_they_cite(spark, data_dir):
-    sources = grouped((hit for hit in brute_force.keyword_search(data_dir) if hit["hit_no"] <= 5), by("request_id"))
+    sources = grouped(brute_force.keyword_search(data_dir), by("request_id"))
     answers = rows_of(report_search.report_question_answering(spark, data_dir))
     assert sorted(known(answers, "request_id")) == sorted(known(table(data_dir, "search_requests"), "request_id"))
     for row in answers:
@@ -125,5 +129,5 @@ def test_answers_quote_the_files_they_cite(spark, data_dir):
 
 def test_citations_of_passages_that_were_not_given_are_ignored(spark, make_data):
     data = make_data(report_texts=[(1, "reports/a", at(), "soil")], search_requests=[(1, "soil", None, None)])
-    answers = report_search.report_question_answering(spark, data, model=lambda prompt: "See [0], [1], [1] and [9].")
+    answers = report_search.report_question_answering(spark, data, model=lambda _: ["See [0], [1], [1] and [9]."])
     assert tuples_of(answers.select("cited_files")) == [("reports/a",)]

@@ -31,8 +31,12 @@ def cited(reply: Column, sources: Column) -> Column:
     return F.array_distinct(F.array_compact(F.transform(numbers, lambda number: F.get(sources, number - 1))))
 
 
-def quote_best_sentences(prompt: str, sentences: int = 2) -> str:
-    """An offline stand-in for a language model, which quotes the sentences closest to the question."""
+def quote_best_sentences(prompts: list[str], sentences: int = 2) -> list[str]:
+    """An offline stand-in for a language model, which quotes the sentences closest to each question."""
+    return [_quote(prompt, sentences) for prompt in prompts]
+
+
+def _quote(prompt: str, sentences: int) -> str:
     _, question, *passages = prompt.split("\n")
     wanted, matches = set(split_terms(question)), {}
     for passage in passages:

@@ -1,23 +1,46 @@
-"""Language models. A model is any picklable function from a prompt to a reply."""
+"""Language models. A model is any picklable function from a list of prompts to a reply for each."""
 
 import logging
-from collections.abc import Callable
+import time
+from collections.abc import Callable, Sequence
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from tractwise.functions.arrow import per_value
+TextModel = Callable[[list[str]], Sequence[str]]
 
-TextModel = Callable[[str], str]
+PROMPTS_PER_CALL = 64
+# The seconds to wait before each attempt at a call.
+PAUSES = (0, 0.25, 1)
 
 
 def complete(prompt: Column, model: TextModel) -> Column:
-    """The model's reply to each prompt. A call that fails is logged and gives null."""
+    """The model's reply to each prompt that isn't null.
 
-    def ask(text: str) -> str | None:
+    A call that fails is tried again, and then prompt by prompt. A prompt that the model still refuses is logged and
+    gives null. If it refuses all of several, it is taken to be down, and the task fails rather than store only nulls.
+    """
+
+    def complete_batch(prompts: pa.Array) -> pa.Array:
+        calls = batched(prompts.drop_null().to_pylist(), PROMPTS_PER_CALL)
+        replies = (reply for call in calls for reply in _ask(model, list(call)))
+        return pa.array([next(replies) if given else None for given in prompts.is_valid().to_pylist()], pa.string())
+
+    return F.arrow_udf(complete_batch, "string")(prompt)
+
+
+def _ask(model: TextModel, prompts: list[str]) -> list[str | None]:
+    for pause in PAUSES:
+        time.sleep(pause)
         try:
-            return str(model(text))
+            return [str(reply) for _, reply in zip(prompts, model(prompts), strict=True)]
         except Exception:
-            logging.getLogger("tractwise").exception("The text model failed on a prompt.")
-            return None
-
-    return per_value(ask, "string", prompt)
+            logging.getLogger("tractwise").exception("The text model failed on %d prompts.", len(prompts))
+    if len(prompts) == 1:
+        return [None]
+    replies = [_ask(model, [prompt])[0] for prompt in prompts]
+    if all(reply is None for reply in replies):
+        raise RuntimeError(f"The text model answered none of {len(prompts)} prompts.")
+    return replies

@@ -30,8 +30,12 @@ def with_severity(rows: DataFrame, description: Column, model: TextModel) -> Dat
     return replies.withColumn("damage_estimate", rating).drop("_reply")
 
 
-def keyword_severity(prompt: str) -> str:
-    """An offline stand-in for a language model, which goes by the gravest word of the report."""
+def keyword_severity(prompts: list[str]) -> list[str]:
+    """An offline stand-in for a language model, which goes by the gravest word of each report."""
+    return [_gravest_word(prompt) for prompt in prompts]
+
+
+def _gravest_word(prompt: str) -> str:
     terms = split_terms(prompt.removeprefix(INSTRUCTION))
     if not terms:
         return "There is nothing to rate."

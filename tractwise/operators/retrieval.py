@@ -4,58 +4,63 @@ Chunks are ``(file_name, pos, dimensions, weights)`` and requests are
 ``(request_id, path_prefix, max_hits, dimensions, weights)``. Dimensions may be numbers or terms. Hits are
 ``(request_id, hit_no, file_name, pos, score)``: chunks under the prefix that score above 0, ranked by score
 to six decimals, then by file name and position.
+
+Both sides are packed into bounded blocks. Each pair of blocks is scored as a matrix product, and only a request's
+best hits in a block are shuffled. The plan is the same for any number of requests.
 """
 
+import math
 from collections.abc import Callable, Iterator
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.functions.numbers import array_sum
+from tractwise.operators.partitioning import tasks_for
 from tractwise.operators.ranking import top_per_group
 from tractwise.storage.folders import materialize
 
 CHUNK = ["file_name", "pos"]
-# Requests are sent to every executor only while they have at most this many weights in all.
-MAX_BROADCAST_WEIGHTS = 2_000_000
-SCORED = "request_id bigint, max_hits int, file_name string, pos int, score double"
+VECTOR = ["dimensions", "weights"]
+BLOCK_REQUESTS, BLOCK_CHUNKS = 1024, 4096
 
-_REQUESTS_AT_ONCE = 256
+_SCORED = "request_id bigint, max_hits int, file_name string, pos int, score double"
 _MATRIX_CELLS = 1 << 22
 
+#: Gives a matrix of scores with a row for each request, and for each score the number of its chunk.
+BlockScorer = Callable[[pa.RecordBatch, pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
-def best_matches(chunks: DataFrame, requests: DataFrame, max_broadcast: int = MAX_BROADCAST_WEIGHTS) -> DataFrame:
-    """The exact hits of every request."""
-
-    def scan(shared: Broadcast) -> DataFrame:
-        vectors = chunks.select(*CHUNK, "dimensions", "weights")
-        return vectors.mapInArrow(partial(_score_batches, requests=shared), SCORED)
 
-    return answer_requests(chunks, requests, scan, max_broadcast)
+def best_matches(chunks: DataFrame, requests: DataFrame, block_requests: int = BLOCK_REQUESTS) -> DataFrame:
+    """The exact hits of every request."""
+    # The fixed order makes a repeated task pack the same blocks.
+    vectors = chunks.select(*CHUNK, *VECTOR).sortWithinPartitions(*CHUNK)
+    blocks = vectors.mapInArrow(partial(_pack_batches, BLOCK_CHUNKS), "block binary")
+    return answer_requests(blocks, requests, _all_scores, block_requests)
 
 
-def answer_requests(
-    chunks: DataFrame, requests: DataFrame, scan: Callable[[Broadcast], DataFrame], max_broadcast: int
-) -> DataFrame:
-    """Rank what ``scan`` finds for the requests, if they are few enough to broadcast as an Arrow table.
+def answer_requests(blocks: DataFrame, requests: DataFrame, scorer: BlockScorer, block_requests: int) -> DataFrame:
+    """Rank what ``scorer`` finds in each packed ``block`` of chunks for each block of requests.
 
-    Then each task scores its chunks where they lie and only its own best are shuffled. Beyond the limit,
-    requests and chunks are joined by dimension instead.
+    The request blocks are stored, so Spark knows their size. It broadcasts them if they are small and leaves the chunks
+    where they lie. Otherwise each is copied to enough ``lanes`` to give every task a share of the chunks.
     """
-    requests = materialize(requests).where((F.col("max_hits") > 0) & (F.array_size("dimensions") > 0))
-    n_weights, most_hits = requests.agg(F.sum(F.array_size("dimensions")), F.max("max_hits")).first()
-    if not n_weights:
-        scored = join_scores(chunks, requests).limit(0)
-    elif n_weights <= max_broadcast:
-        scored = scan(chunks.sparkSession.sparkContext.broadcast(requests.toArrow()))
-    else:
-        scored = join_scores(chunks, requests)
-    ranked = top_per_group(scored.where(F.col("score") > 0), ["request_id"], hit_order(), most_hits or 1, "hit_no")
+    asking = requests.where((F.col("max_hits") > 0) & (F.array_size("dimensions") > 0))
+    asking = asking.select("request_id", "path_prefix", "max_hits", *VECTOR)
+    packed = asking.mapInArrow(partial(_pack_requests, block_requests), "asked binary, most_hits long")
+    packed = materialize(packed.withColumn("group", F.monotonically_increasing_id()))
+    groups, most_hits = packed.agg(F.collect_list("group"), F.max("most_hits")).first()
+
+    lanes = math.ceil(tasks_for(blocks) / (len(groups) or 1))
+    visits = blocks.select("block", F.pmod(F.hash("block"), F.lit(lanes)).alias("lane"))
+    visits = visits.withColumn("group", F.explode(F.lit(np.array(groups, np.int64))))
+    pairs = visits.join(packed.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))), ["group", "lane"])
+    scored = pairs.select("block", "asked").mapInArrow(partial(_score_pairs, scorer), _SCORED)
+    ranked = top_per_group(scored, ["request_id"], hit_order(), most_hits or 1, "hit_no")
     return ranked.where(F.col("hit_no") <= F.col("max_hits")).select("request_id", "hit_no", *CHUNK, "score")
 
 
@@ -65,15 +70,6 @@ def postings(vectors: DataFrame) -> DataFrame:
     return vectors.select("*", entries).drop("dimensions", "weights")
 
 
-def join_scores(chunks: DataFrame, requests: DataFrame) -> DataFrame:
-    """The dot product of each request with each chunk under its prefix that shares a dimension with it."""
-    wanted = postings(requests).withColumnRenamed("weight", "request_weight")
-    shared = postings(chunks).join(wanted, "dimension")
-    shared = shared.where(F.col("file_name").startswith(F.coalesce("path_prefix", F.lit(""))))
-    score = F.sum(F.col("weight") * F.col("request_weight"))
-    return shared.groupBy("request_id", "max_hits", *CHUNK).agg(score.alias("score"))
-
-
 def hit_order() -> list[Column]:
     """Scores are compared to six decimals, so that the order of additions never decides a rank."""
     return [-F.floor(F.col("score") * 1e6 + 0.5), F.col("file_name"), F.col("pos")]
@@ -85,59 +81,68 @@ def dot_with(vector: np.ndarray) -> Column:
     return array_sum(F.expr(f"zip_with(dimensions, weights, (d, weight) -> weight * array({dense})[d])"))
 
 
-def prefix_masks(requests: pa.RecordBatch, chunks: pa.RecordBatch) -> Iterator[np.ndarray]:
-    """For each request, which chunks lie under its path prefix."""
-
-    @lru_cache(maxsize=256)
-    def mask(prefix: str) -> np.ndarray:
-        return pc.starts_with(chunks["file_name"], prefix).to_numpy(zero_copy_only=False)
-
-    return map(mask, requests["path_prefix"].fill_null("").to_pylist())
-
-
-def best_of(scores: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places and values of the best positive scores. The chunks must be sorted by file name and position."""
-    candidates = np.flatnonzero(scores > 0)
-    order = -np.floor(scores[candidates] * 1e6 + 0.5)
-    if len(order) > limit:
-        close = order <= np.partition(order, limit)[limit]
-        candidates, order = candidates[close], order[close]
-    best = candidates[np.argsort(order, kind="stable")[:limit]]
-    return best, scores[best]
-
-
-def hit_batch(requests: pa.RecordBatch, chunks: pa.RecordBatch, hits: list[tuple]) -> pa.RecordBatch:
-    """``SCORED`` rows from one ``best_of`` per request."""
-    found, scores = map(np.concatenate, zip(*hits))
-    asked = np.repeat(np.arange(len(hits)), [len(places) for places, _ in hits])
-    return pa.record_batch(
-        {
-            **{name: requests[name].take(asked) for name in ("request_id", "max_hits")},
-            **{name: chunks[name].take(found) for name in CHUNK},
-            "score": scores.astype(float),
-        }
-    )
+def pack(rows: pa.RecordBatch) -> bytes:
+    stream = pa.BufferOutputStream()
+    with pa.ipc.new_stream(stream, rows.schema) as writer:
+        writer.write(rows)
+    return stream.getvalue().to_pybytes()
 
 
-def _score_batches(batches: Iterator[pa.RecordBatch], requests: Broadcast) -> Iterator[pa.RecordBatch]:
-    groups = requests.value.combine_chunks().to_batches(_REQUESTS_AT_ONCE)
-    for batch in batches:
-        batch = batch.sort_by([(name, "ascending") for name in CHUNK])
-        for group in groups:
-            dimensions = group["dimensions"].flatten().unique()
-            wanted = _dense(group, dimensions)
-            step = max(1, _MATRIX_CELLS // len(dimensions))
-            for start in range(0, len(batch), step):
-                chunks = batch.slice(start, step)
-                scores = wanted @ _dense(chunks, dimensions).T
-                rows = zip(scores, prefix_masks(group, chunks), group["max_hits"].to_pylist())
-                yield hit_batch(group, chunks, [best_of(row * allowed, limit) for row, allowed, limit in rows])
+def prefix_masks(requests: pa.RecordBatch, chunks: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Which chunks lie under each distinct path prefix, and the number of each request's prefix."""
+    prefixes = requests["path_prefix"].fill_null("").dictionary_encode()
+    masks = [pc.starts_with(chunks["file_name"], prefix).to_numpy(False) for prefix in prefixes.dictionary.to_pylist()]
+    return np.array(masks), prefixes.indices.to_numpy()
 
 
-def _dense(vectors: pa.RecordBatch, dimensions: pa.Array) -> np.ndarray:
+def dense(vectors: pa.RecordBatch, dimensions: pa.Array) -> np.ndarray:
     """The vectors as rows of a matrix that has only the given dimensions."""
     rows = np.repeat(np.arange(len(vectors)), vectors["dimensions"].value_lengths().to_numpy())
     columns = pc.index_in(vectors["dimensions"].flatten(), dimensions).fill_null(-1).to_numpy()
     matrix, kept = np.zeros((len(vectors), len(dimensions))), columns >= 0
     matrix[rows[kept], columns[kept]] = vectors["weights"].flatten().to_numpy()[kept]
     return matrix
+
+
+def _slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, size) for batch in batches for start in range(0, len(batch), size))
+
+
+def _pack_batches(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (pa.record_batch({"block": [pack(rows)]}) for rows in _slices(batches, size))
+
+
+def _pack_requests(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in _slices(batches, size):
+        yield pa.record_batch({"asked": [pack(rows)], "most_hits": [pc.max(rows["max_hits"]).as_py()]})
+
+
+def _score_pairs(scorer: BlockScorer, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for pair in (pair for batch in batches for pair in zip(batch["block"], batch["asked"])):
+        chunks, requests = (pa.ipc.open_stream(packed.as_py()).read_next_batch() for packed in pair)
+        yield _best_hits(chunks, requests, *scorer(chunks, requests))
+
+
+def _all_scores(chunks: pa.RecordBatch, requests: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    masks, prefix = prefix_masks(requests, chunks)
+    parts = _slices([requests["dimensions"].flatten().unique()], _MATRIX_CELLS // max(len(chunks), len(requests)))
+    scores = sum(dense(requests, part) @ dense(chunks, part).T for part in parts) * masks[prefix]
+    return scores, np.broadcast_to(np.arange(len(chunks)), scores.shape)
+
+
+def _best_hits(chunks: pa.RecordBatch, requests: pa.RecordBatch, scores: np.ndarray, chunk_nos: np.ndarray):
+    """Each request's first ``max_hits`` positive scores in ``hit_order``."""
+    limits, order = requests["max_hits"].to_numpy(), -np.floor(scores * 1e6 + 0.5)
+    last = min(limits.max(), order.shape[1]) - 1
+    asked, place = np.nonzero((order <= np.partition(order, last)[:, last, None]) & (scores > 0))
+    found = chunk_nos[asked, place]
+    by_name = np.argsort(pc.sort_indices(chunks, [(name, "ascending") for name in CHUNK]).to_numpy())
+    ranking = np.lexsort((by_name[found], order[asked, place], asked))
+    best = ranking[np.arange(len(asked)) - np.searchsorted(asked, asked) < limits[asked]]
+    return pa.record_batch(
+        {
+            **{name: requests[name].take(asked[best]) for name in ("request_id", "max_hits")},
+            **{name: chunks[name].take(found[best]) for name in CHUNK},
+            "score": scores[asked, place][best],
+        }
+    )

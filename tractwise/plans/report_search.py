@@ -12,9 +12,9 @@ from tractwise.models.answering import NO_ANSWER, answer, cited, quote_best_sent
 from tractwise.models.completion import TextModel
 from tractwise.models.embedding import Embedder
 from tractwise.models.topics import fit_topics
+from tractwise.operators.clustered_search import approximate_matches, build_shards
 from tractwise.operators.keywords import keyword_matches
 from tractwise.operators.partitioning import spread_by
-from tractwise.operators.pruned_search import approximate_matches, build_shards
 from tractwise.operators.retrieval import CHUNK, best_matches, dot_with, hit_order
 from tractwise.plans.report_index import DEFAULT_EMBEDDER, build_index, current_chunks, with_vectors
 from tractwise.sources.inputs import read_input
@@ -73,7 +73,7 @@ def batch_search(
 
 @job
 def batch_search_approx(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Answer the requests from a stored, pruned inverted index, scoring only a shortlist of chunks for each."""
+    """Answer the requests from a stored index of clusters, scoring only the most promising ones for each."""
     warehouse = Warehouse(spark, output_dir)
     index = build_index(current_chunks(spark, data_dir), warehouse, DEFAULT_EMBEDDER)
     shards = warehouse.table("report_index_shards").replace(build_shards(index))
@@ -108,14 +108,13 @@ def report_question_answering(
     data_dir: str,
     output_dir: str | None = None,
     model: TextModel = quote_best_sentences,
-    max_passages: int = DEFAULT_HITS,
 ) -> DataFrame:
     """Have a language model answer every request from its best chunks, and store the answers with their sources.
 
-    The model is not asked about a request that matches no chunk.
+    Each request gets its own ``max_hits`` chunks. The model is not asked about a request that matches no chunk.
     """
     chunks, requests = materialize(current_chunks(spark, data_dir)), search_requests(spark, data_dir)
-    hits = keyword_matches(chunks, requests.withColumn("max_hits", F.least("max_hits", F.lit(max_passages))))
+    hits = keyword_matches(chunks, requests)
     passages = chunks.join(materialize(hits), CHUNK).groupBy("request_id")
     passages = passages.agg(F.sort_array(F.collect_list(F.struct("hit_no", "file_name", "chunk_text"))).alias("found"))
     questions = spread_by(requests.join(passages, "request_id", "left"))
