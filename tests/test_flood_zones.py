@@ -1,12 +1,14 @@
 import json
 import struct
+import zipfile
+from io import BytesIO
 
 import pytest
 
 from tests.brute_force import flood_zones as brute_force
 from tests.brute_force.common import by, grouped, known, table
 from tests.brute_force.shapes import wkb_hex
-from tests.samples.builders import shape_record, shapefile_zip, square
+from tests.samples.builders import at, shape_record, shapefile_zip, square
 from tests.support import assert_matches, assert_same_rows, rows_of, tuples_of
 from tractwise.plans import flood_zones
 from tractwise.sources.inputs import read_input
@@ -90,3 +92,16 @@ def test_an_archive_that_breaks_off_in_a_late_block_gives_no_records(spark, awkw
     records, _ = read_layer(archives, flood_zones.HAZARD_LAYER, block_records=2)
     found = records.selectExpr("relative_path", "record_no", "hex(wkb) AS wkb_hex")
     assert_same_rows(found, brute_force.flood_zones_load(awkward_dir))
+
+
+def test_a_corrupt_lzma_archive_is_reported_and_the_others_load(spark, make_data, warehouse):
+    good, packed = shapefile_zip([(shape_record([square(0, 0, 1)]), {"FLD_ZONE": "A"})]), BytesIO()
+    with zipfile.ZipFile(BytesIO(good)) as source, zipfile.ZipFile(packed, "w", zipfile.ZIP_LZMA) as target:
+        for name in source.namelist():
+            target.writestr(name, source.read(name))
+    # Deliberately damaged, inside the first member's compressed bytes.
+    corrupt = packed.getvalue()[:55] + b"\xff" * 20 + packed.getvalue()[75:]
+    data = make_data(staged_files=[("d/good.zip", at(), good), ("d/bad.zip", at(), corrupt)])
+    assert flood_zones.flood_zones_load(spark, data, warehouse.root).count() == 1
+    ((path, error),) = tuples_of(warehouse.table("flood_zone_errors").read())
+    assert path == "d/bad.zip" and "LZMA" in error

@@ -22,6 +22,7 @@ from tractwise.operators.harmonic import fill_from_neighbors
 from tractwise.operators.hulls import convex_hulls
 from tractwise.operators.lookups import KeySet, attach
 from tractwise.operators.ordered import OrderedGroups, exact_medians, with_offsets
+from tractwise.operators.overlay import TOLERANCE, covered_shares
 from tractwise.operators.proximity import linked_groups, nearest_within, within_distance
 from tractwise.operators.ranking import latest, top_per_group
 from tractwise.operators.spatial_join import PolygonIndex, box_join, in_bands, polygon_parts
@@ -213,6 +214,23 @@ def test_intricate_polygons_are_matched_exactly_through_their_bands(frame, rng):
     assert tuples_of(met) == [(number,) for number, ring in enumerate(squares) if shapes.polygons_meet([ring], polygon)]
 
 
+@pytest.mark.parametrize("band_edges", [30, 2000])
+def test_thin_crossing_strips_and_an_intricate_shape_get_their_true_shares(frame, band_edges):
+    def outline(shape_id, *corners):
+        return shape_id, [[[(x + 10 * shape_id, y) for x, y in corners]]]
+
+    comb = [corner for n in range(300) for corner in ((n / 300, 0.5), ((n + 0.5) / 300, 1))]
+    tracts = [*(outline(number, *square(0, 0, 1)) for number in range(4)), outline(4, *comb, (1, 0.5), (1, 0), (0, 0))]
+    strips = [[(-1, at), (2, at), (2, at + 0.007), (-1, at + 0.007)] for at in (0.1, 0.3, 0.5, 0.7)]
+    areas = [outline(0, *strip) for strip in strips * 2] + [outline(1, *(p[::-1] for p in strip)) for strip in strips]
+    areas += [outline(2, (at, 0), (at + 0.007, 0), (at + 0.207, 1), (at + 0.2, 1)) for at in (0.1, 0.3, 0.5, 0.7)]
+    areas += [outline(3, (0, 0), (0.2, 0), (0.9, 1), (0.7, 1)), outline(3, (0.3, -1), (0.4, -1), (0.4, 2), (0.3, 2))]
+    areas += [outline(4, (-1, 0.75), (2, 0.75), (2, 2), (-1, 2))]
+    parts = (polygon_parts(frame(rows, f"shape_id int, polygons {POLYGONS_TYPE}")) for rows in (tracts, areas))
+    expected = {0: 0.028, 1: 0.028, 2: 0.028, 3: 0.3 - 0.02 / 0.7, 4: 0.0625 / 0.75}
+    assert dict(tuples_of(covered_shares(*parts, band_edges))) == pytest.approx(expected, abs=TOLERANCE)
+
+
 def test_distance_join_works_across_the_date_line_the_equator_and_a_pole(frame, rng):
     points = scatter(rng, 40, 180, 0, 0.002) + scatter(rng, 40, 0, -60, 0.002)
     points += [(rng.uniform(-180, 180), 90 - rng.uniform(0, 0.002)) for _ in range(40)]

@@ -42,24 +42,27 @@ def transitive_closure(links: DataFrame) -> DataFrame:
 
 
 def shortest_depths(starts: DataFrame, links: DataFrame, block_links: int = BLOCK_LINKS) -> DataFrame:
-    """``(node, depth)`` for every node reachable from a ``node`` in ``starts``, in the fewest links."""
+    """``(node, depth)`` for every node reachable from a ``node`` in ``starts``, in the fewest links.
+
+    Each pass searches the blocks that hold the frontier, and folds its finds into one stored table of depths.
+    """
     links = in_blocks(links.distinct(), ["source"], block_links)
     homes = links.select(F.col("source").alias("node"), "block").distinct()
-    found = starts.select("node", F.lit(0).alias("depth"))
-    seeds = found.join(homes, "node")
+    depths = starts.select("node", F.lit(0).alias("depth"))
+    frontier = depths.join(homes, "node")
     while True:
-        active = links.join(seeds.select("block").distinct(), "block", "left_semi")
+        active = links.join(frontier.select("block").distinct(), "block", "left_semi")
         # Both sides descend from the links, and a cogroup needs them to have columns of their own.
-        searched = active.groupBy("block").cogroup(seeds.toDF(*seeds.columns).groupBy("block"))
-        reached = searched.applyInArrow(_search_block, seeds.schema)
+        searched = active.groupBy("block").cogroup(frontier.toDF(*frontier.columns).groupBy("block"))
+        reached = searched.applyInArrow(_search_block, frontier.schema)
         # Earlier finds have no block and so win ties: only strictly shorter paths come out with one.
-        best = reached.unionByName(found, allowMissingColumns=True).groupBy("node")
+        best = reached.unionByName(depths, allowMissingColumns=True).groupBy("node")
         best = best.agg(F.min(F.struct("depth", F.col("block").alias("found_in"))).alias("best"))
-        improved = materialize(best.select("node", "best.*").where(F.col("found_in").isNotNull()))
-        found = found.unionByName(improved.drop("found_in"))
-        seeds = improved.join(homes, "node").where(F.col("block") != F.col("found_in")).drop("found_in")
-        if seeds.isEmpty():
-            return found.groupBy("node").agg(F.min("depth").alias("depth"))
+        stored = materialize(best.select("node", "best.*"))
+        depths = stored.drop("found_in")
+        frontier = stored.join(homes, "node").where(F.col("block") != F.col("found_in")).drop("found_in")
+        if frontier.isEmpty():
+            return depths
 
 
 def connected_components(links: DataFrame, block_links: int = BLOCK_LINKS) -> DataFrame:

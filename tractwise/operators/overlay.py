@@ -1,8 +1,9 @@
 """The share of each shape that a set of overlapping areas covers.
 
-Every shape is sampled at 64 fixed points on each of 128 horizontal lines, placed so that each point stands
-for the same area. An area's cover is then one 64-bit word per line, and the union of any number of areas is
-a bitwise OR, which Spark aggregates before it shuffles. Estimates are typically within 0.005.
+Horizontal lines through all corners cut a shape and its areas into slabs. Unless two edges cross in a slab, the
+covered width changes evenly from its bottom to its top, so the width in its middle gives its area exactly. Slabs with
+crossings are halved until their worst possible error is negligible. A shape with many edges around it is first cut
+into bands of latitude, which different tasks measure.
 """
 
 import numpy as np
@@ -10,72 +11,79 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tractwise.functions.plane import edges_between
+from tractwise.operators.lookups import attach
+from tractwise.operators.partitioning import spread_by
 from tractwise.operators.spatial_join import box_join
-
-_LINES, _POINTS_PER_LINE = 128, 64
-# Each line's points are shifted by a further golden ratio, so errors along a vertical border cancel.
-_SHIFTS = (0.5 + np.arange(_LINES)[:, None] * (5**0.5 - 1) / 2) % 1
-
-
-def covered_shares(shapes: DataFrame, areas: DataFrame) -> DataFrame:
-    """``(shape_id, share)`` for the shapes that the areas cover in part. Both need ``edges`` and ``box``."""
-    cover = F.arrow_udf(_cover_words, "array<bigint>")("a.edges", "b.edges")
-    words = box_join(shapes, areas).select("a.shape_id", F.posexplode(cover).alias("line", "word"))
-    united = words.where(F.col("word") != 0).groupBy("shape_id", "line").agg(F.bit_or("word").alias("word"))
-    return united.groupBy("shape_id").agg((F.sum(F.bit_count("word")) / (_LINES * _POINTS_PER_LINE)).alias("share"))
-
-
-def _cover_words(shapes: pa.Array, areas: pa.Array) -> pa.Array:
-    shape_edges, area_edges = _edge_matrices(shapes), _edge_matrices(areas)
-    rows_by_shape = {}
-    for row, edges in enumerate(shape_edges):
-        rows_by_shape.setdefault(edges.tobytes(), []).append(row)
-    words = np.zeros((len(shapes), _LINES), np.int64)
-    for rows in rows_by_shape.values():
-        if (samples := _sample_points(shape_edges[rows[0]])) is None:
-            continue
-        xs, ys = samples
-        for row in rows:
-            inside = np.zeros(xs.shape, bool)
-            for crossing in _crossings(area_edges[row], ys).T:
-                inside ^= xs > crossing[:, None]
-            words[row] = np.packbits(inside).view(np.int64)
-    return pa.ListArray.from_arrays(np.arange(len(words) + 1, dtype=np.int32) * _LINES, words.ravel())
-
-
-def _edge_matrices(edges: pa.ListArray) -> list[np.ndarray]:
-    matrix = np.column_stack([field.to_numpy() for field in edges.flatten().flatten()])
-    return np.split(matrix, np.cumsum(edges.value_lengths().to_numpy())[:-1])
-
-
-def _sample_points(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
-    """The x of every sample point by line, and the y of each line; None for a shape without area."""
-    corners = np.unique(edges[:, [1, 3]])
-    if len(corners) < 2:
-        return None
-    levels = np.union1d(np.linspace(corners[0], corners[-1], _LINES), corners[:: 1 + len(corners) // 512])
-    starts, ends = _spans(edges, (levels[:-1] + levels[1:]) / 2)
-    area_below = np.append(0, np.cumsum(np.nansum(ends - starts, axis=1) * np.diff(levels)))
-    # Rounding leaves a shape whose corners lie on one line with a trace of area.
-    if not area_below[-1] > 1e-9 * np.ptp(corners) * np.ptp(edges[:, [0, 2]]):
-        return None
-    ys = np.interp((np.arange(_LINES) + 0.5) / _LINES * area_below[-1], area_below, levels)
-    starts, ends = _spans(edges, ys)
-    passed = np.nancumsum(ends - starts, axis=1)
-    along = (np.arange(_POINTS_PER_LINE) + _SHIFTS) / _POINTS_PER_LINE * passed[:, -1:]
-    span = (along[:, :, None] > passed[:, None, :-1]).sum(axis=2)
-    return along + np.take_along_axis(ends - passed, span, axis=1), ys
-
-
-def _spans(edges: np.ndarray, ys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    crossings = _crossings(edges, ys)
-    return crossings[:, 0::2], crossings[:, 1::2]
-
-
-def _crossings(edges: np.ndarray, ys: np.ndarray) -> np.ndarray:
-    """Where each horizontal line crosses the edges, from west to east and padded with NaN."""
-    x1, y1, x2, y2 = edges[(edges[:, 1] < edges[:, 3]) & (edges[:, 1] <= ys[-1]) & (edges[:, 3] > ys[0])].T
-    y = ys[:, None]
-    crossed = (y1 <= y) & (y < y2)
-    xs = np.where(crossed, x1 + (y - y1) / (y2 - y1) * (x2 - x1), np.nan)
-    return np.sort(xs, axis=1)[:, : crossed.sum(axis=1).max()]
+from tractwise.storage.folders import materialize
+
+# No share is off by more than this.
+TOLERANCE = 1e-4
+# Rounding leaves a shape whose corners lie on one line with this trace of its box as area.
+_TRACE = 1e-9
+_CELLS_AT_ONCE = 1 << 21
+
+
+def covered_shares(shapes: DataFrame, areas: DataFrame, band_edges: int = 2000) -> DataFrame:
+    """``(shape_id, share)`` for the shapes with area whose box meets that of an area. Both need ``edges`` and ``box``."""
+    nearby = edges_between("b.edges", "a.box.south", "a.box.north").alias("edges")
+    covers = materialize(box_join(shapes.select("shape_id", "box"), areas).select("a.shape_id", "a.box", nearby))
+    outlines = covers.withColumn("own", F.lit(False)).unionByName(shapes.select(*covers.columns, F.lit(True).alias("own")))
+    counts = outlines.groupBy("shape_id").agg(F.ceil(F.sum(F.size("edges")) / band_edges).alias("bands"), F.min("own"))
+
+    def border(band: str) -> str:
+        return f"box.south + (box.north - box.south) * ({band}) / bands"
+
+    bands = (
+        attach(outlines, counts.where("NOT `min(own)`").select("shape_id", "bands"), ["shape_id"])
+        .withColumn("band", F.explode(F.sequence(F.lit(0), F.col("bands") - 1)))
+        .selectExpr("*", f"{border('band')} AS south", f"{border('band + 1')} AS north")
+        .select("shape_id", "band", "own", "south", "north", edges_between("edges", "south", "north").alias("edges"))
+    )
+    schema = f"shape_id {dict(shapes.dtypes)['shape_id']}, area double, covered double, trace double"
+    measured = spread_by(bands, "shape_id", "band").groupBy("shape_id", "band").applyInArrow(_measure_band, schema)
+    totals = measured.groupBy("shape_id").agg(*(F.sum(name).alias(name) for name in ("area", "covered", "trace")))
+    return totals.where("area > trace").select("shape_id", F.round(F.col("covered") / F.col("area"), 9).alias("share"))
+
+
+def _measure_band(outlines: pa.Table) -> pa.Table:
+    lists, south, north = outlines["edges"].combine_chunks(), outlines["south"][0].as_py(), outlines["north"][0].as_py()
+    edges = np.column_stack([field.to_numpy() for field in lists.flatten().flatten()])
+    # The shape itself is outline 0.
+    outline = np.where(outlines["own"].to_numpy(), 0, 1 + np.arange(len(outlines))).repeat(lists.value_lengths())
+    levels = np.union1d(edges[:, [1, 3]].clip(south, north), [south, north])
+    trace = _TRACE * (north - south) * np.ptp(edges[outline == 0][:, [0, 2]]) if (outline == 0).any() else 0.0
+
+    bottoms, tops, settled = levels[:-1], levels[1:], np.zeros(2)
+    while len(bottoms):
+        parts = np.array_split(np.arange(len(bottoms)), min(len(bottoms), 1 + len(bottoms) * len(edges) // _CELLS_AT_ONCE))
+        slabs = np.concatenate([_measure_slabs(edges, outline, bottoms[part], tops[part]) for part in parts])
+        middles, errors = (bottoms + tops) / 2, slabs[:, 2]
+        too_rough = errors.sum() > TOLERANCE / 3 * max(settled[0] + slabs[:, 0].sum(), trace)
+        halved = too_rough & (errors > 0) & (bottoms < middles) & (middles < tops)
+        settled += slabs[~halved, :2].sum(axis=0)
+        bottoms, tops = np.append(bottoms[halved], middles[halved]), np.append(middles[halved], tops[halved])
+    return pa.table({"shape_id": outlines["shape_id"][:1], "area": settled[:1], "covered": settled[1:], "trace": [trace]})
+
+
+def _measure_slabs(edges: np.ndarray, outline: np.ndarray, bottoms: np.ndarray, tops: np.ndarray) -> np.ndarray:
+    """For each slab the shape's area, the covered part of that, and a bound on the error of either."""
+    slab, edge = np.nonzero((edges[:, 1] <= bottoms[:, None]) & (edges[:, 3] >= tops[:, None]))
+    x1, y1, x2, y2 = edges[edge].T
+    low, high = (x1 + (ys[slab] - y1) / (y2 - y1) * (x2 - x1) for ys in (bottoms, tops))
+    middle, own = (low + high) / 2, outline[edge] == 0
+
+    # Going east, the edges of one outline lead in and out by turns.
+    step = np.empty(len(edge), int)
+    step[np.lexsort((middle, outline[edge], slab))] = 1 - 2 * (np.arange(len(edge)) % 2)
+    eastwards = np.lexsort((middle, slab))
+    low, high, middle, own, step = (values[eastwards] for values in (low, high, middle, own, step))
+    inside, covered = np.cumsum(step * own) > 0, np.cumsum(step * ~own) > 0
+
+    def per_slab(amounts: np.ndarray) -> np.ndarray:
+        return np.bincount(slab, amounts, len(bottoms)) * (tops - bottoms)
+
+    widths, low_gaps, high_gaps = (np.diff(xs, append=xs[-1:]) for xs in (middle, low, high))
+    crossing = (np.diff(slab, append=-1) == 0) & (np.minimum(low_gaps, high_gaps) < -8 * np.spacing(np.abs(middle)))
+    errors = per_slab(np.abs(high - low)) / 4 * (per_slab(crossing) > 0) * (per_slab(own) > 0)
+    return np.column_stack([per_slab(widths * inside), per_slab(widths * (inside & covered)), errors])

@@ -50,7 +50,8 @@ class PolygonIndex:
     """Shapes ``(shape_id, polygons)`` filed by grid cell once, for any number of point lookups."""
 
     def __init__(self, shapes: DataFrame):
-        distinct_shapes = shapes.groupBy("polygons").agg(F.min("shape_id").alias("shape_id"))
+        outlines = shapes.groupBy(F.xxhash64("polygons"), F.hash("polygons"), F.size(F.flatten("polygons")))
+        distinct_shapes = outlines.agg(F.min("shape_id").alias("shape_id"), F.any_value("polygons").alias("polygons"))
         cells = _with_cells(_with_level(in_bands(polygon_parts(distinct_shapes))))
         self._cells = materialize(cells.select("cell", "shape_id", "box", "edges"))
         self._levels = _levels_in_use(self._cells.select("cell.level"))

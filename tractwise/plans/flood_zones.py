@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tractwise.concurrency import run_together
 from tractwise.functions.plane import box_of, edges_of, polygons_meet
 from tractwise.functions.sphere import area_km2
-from tractwise.functions.wkb import polygons_from_wkb
+from tractwise.functions.wkb import has_type
 from tractwise.jobs import job
 from tractwise.operators.overlay import covered_shares
 from tractwise.operators.partitioning import spread, spread_by
@@ -68,7 +68,7 @@ def flood_archive_inventory(
     )
     counted = {
         "n_areas": F.col("wkb").isNotNull(),
-        "n_multipart": F.array_size(polygons_from_wkb(F.col("wkb"))) > 1,
+        "n_multipart": has_type(F.col("wkb"), "MultiPolygon"),
         "n_high_hazard": F.get_json_object("properties", "$.SFHA_TF") == HIGH_HAZARD,
     }
     counts = (F.when(F.count("error") == 0, F.count_if(name)).alias(name) for name in counted)
@@ -77,16 +77,17 @@ def flood_archive_inventory(
     )
 
 
-def staged_flood_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def staged_flood_zones(spark: SparkSession, data_dir: str, with_polygons: bool = True) -> DataFrame:
     """The areas that a load would store, with their ``polygons``, read straight from the archive table."""
-    records, _ = read_layer(_archives(spark, data_dir), HAZARD_LAYER)
-    return _with_zone_columns(records).withColumn("polygons", polygons_from_wkb(F.col("wkb")))
+    records, _ = read_layer(_archives(spark, data_dir), HAZARD_LAYER, with_polygons=with_polygons)
+    return _with_zone_columns(records)
 
 
 @job
 def flood_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of flood hazard areas per zone and subtype."""
-    return staged_flood_zones(spark, data_dir).groupBy("fld_zone", "zone_subty").agg(F.count("*").alias("row_count"))
+    zones = staged_flood_zones(spark, data_dir, with_polygons=False)
+    return zones.groupBy("fld_zone", "zone_subty").agg(F.count("*").alias("row_count"))
 
 
 @job
@@ -103,9 +104,8 @@ def buildings_in_flood_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buildings whose footprint shares any point with a flood hazard area, and the zones they meet."""
     buildings = polygon_parts(footprints(current_buildings(spark, data_dir)).select("id", "damaged", "polygons"))
     # Archives repeat areas. Each distinct one is tested once and counts for all its copies.
-    area = [F.sha2("wkb", 256).alias("outline"), "fld_zone", "sfha_tf", F.col("count").alias("copies")]
-    areas = staged_flood_zones(spark, data_dir).groupBy("wkb", "fld_zone", "sfha_tf").count()
-    areas = polygon_parts(areas.select(*area, polygons_from_wkb(F.col("wkb")).alias("polygons")))
+    areas = staged_flood_zones(spark, data_dir).groupBy(F.sha2("wkb", 256).alias("outline"), "fld_zone", "sfha_tf")
+    areas = polygon_parts(areas.agg(F.count("*").alias("copies"), F.any_value("polygons").alias("polygons")))
     return (
         box_join(buildings, in_bands(areas), polygons_meet("a", "b"))
         .select("a.id", "a.damaged", "b.outline", "b.fld_zone", "b.sfha_tf", "b.copies")
@@ -121,7 +121,7 @@ def buildings_in_flood_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def tract_flood_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the share of each tract's area that lies in any high-hazard flood area."""
+    """The share of each tract's area that lies in any high-hazard flood area, to within 0.0001."""
     rings = "flatten(polygons)"
     outline = (
         F.col("geo_id").alias("shape_id"),
@@ -135,8 +135,8 @@ def tract_flood_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
             lambda: staged_flood_zones(spark, data_dir),
         ],
     )
-    hazards = zones.where(F.col("sfha_tf") == HIGH_HAZARD).select("wkb").distinct()
-    shares = covered_shares(tracts, polygon_parts(hazards.select(polygons_from_wkb(F.col("wkb")).alias("polygons"))))
+    hazards = zones.where(F.col("sfha_tf") == HIGH_HAZARD).groupBy(F.sha2("wkb", 256).alias("outline"))
+    shares = covered_shares(tracts, polygon_parts(hazards.agg(F.any_value("polygons").alias("polygons")).drop("outline")))
     return tracts.join(shares, "shape_id", "left").select(
         F.col("shape_id").alias("geo_id"), F.zeroifnull("share").alias("flood_share")
     )
@@ -148,4 +148,4 @@ def _archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_zone_columns(records: DataFrame) -> DataFrame:
     attributes = F.json_tuple("properties", *ZONE_ATTRIBUTES).alias(*map(str.lower, ZONE_ATTRIBUTES))
-    return records.select("relative_path", "record_no", "wkb", attributes, F.col("properties").alias("raw_metadata"))
+    return records.select(*records.drop("properties").columns, attributes, F.col("properties").alias("raw_metadata"))

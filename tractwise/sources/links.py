@@ -1,5 +1,6 @@
 """The links on HTML pages."""
 
+import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -8,6 +9,8 @@ from pyspark.sql import DataFrame
 from tractwise.functions.arrow import flat_map_rows
 from tractwise.functions.urls import resolve_url
 
+_LONG_REFERENCE = re.compile(r"&#([0-9]{8,})")
+
 
 def extract_links(pages: DataFrame) -> DataFrame:
     """``(page_url, pos, href, url, link_text)`` for every anchor with an ``href`` in ``(url, body)`` pages."""
@@ -37,6 +40,12 @@ class _AnchorParser(HTMLParser):
     def handle_comment(self, data: str) -> None:
         self._end_piece()
 
+    def parse_html_declaration(self, start: int) -> int:
+        """Browsers take a marked section, such as ``<![if ...]>``, as a comment up to the next ``>``."""
+        if self.rawdata.startswith("<![", start):
+            return self.parse_bogus_comment(start)
+        return super().parse_html_declaration(start)
+
     def handle_data(self, data: str) -> None:
         if self._pieces is not None and self.cdata_elem not in ("script", "style"):
             self._pieces[-1] += data
@@ -48,7 +57,8 @@ class _AnchorParser(HTMLParser):
 
 def _page_links(page_url: str, body: str | None) -> Iterator[tuple]:
     parser = _AnchorParser()
-    parser.feed(body or "")
+    # Python refuses to convert numbers of thousands of digits, and eight are already beyond Unicode.
+    parser.feed(_LONG_REFERENCE.sub(lambda number: "&#0" + number[1].lstrip("0")[:8], body or ""))
     parser.close()
     for pos, (href, pieces) in enumerate(parser.anchors):
         yield page_url, pos, href, resolve_url(page_url, href), "".join(piece.strip() for piece in pieces)

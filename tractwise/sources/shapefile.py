@@ -2,6 +2,7 @@
 
 import codecs
 import json
+import lzma
 import math
 import posixpath
 import struct
@@ -17,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.functions.arrow import flat_map_rows
-from tractwise.functions.wkb import encode
+from tractwise.functions.rings import Ring, assemble_polygons
+from tractwise.functions.wkb import POLYGONS_TYPE, encode, polygons_of
 from tractwise.operators.lookups import KeySet
 from tractwise.operators.partitioning import spread_by
 from tractwise.storage.files import read_url
@@ -28,26 +30,30 @@ _BLOCK = (
     "relative_path string, error string, first_record int, encoding string, descriptors binary, "
     "shape_ends array<int>, shapes binary, rows binary"
 )
-_UNREADABLE = (zipfile.BadZipFile, zlib.error, struct.error, EOFError, OSError, LookupError, ValueError, RuntimeError)
+_BAD_ARCHIVE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError)
+_UNREADABLE = (*_BAD_ARCHIVE, struct.error, LookupError, ValueError, OverflowError)
 # Shape types. Adding 10 or 20 gives the same shape with heights or measures, which are dropped.
 _NULL, _POINT, _LINES, _POLYGON, _POINTS = 0, 1, 3, 5, 8
 _FILE_CODE, _FILE_HEADER_BYTES = 9994, 100
 
-Ring = list[tuple[float, float]]
 
-
-def read_layer(archives: DataFrame, layer: str, block_records: int = 2000) -> tuple[DataFrame, DataFrame]:
+def read_layer(
+    archives: DataFrame, layer: str, block_records: int = 2000, with_polygons: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Read one layer, such as ``roads.shp``, of each ``(relative_path, content)`` archive.
 
     Returns the records that have a shape, ``(relative_path, record_no, wkb, properties)`` with the attributes
     as JSON, and the archives that could not be read to the end, ``(relative_path, error)``. Those give no
     records. Coordinates are not reprojected. An archive is only unpacked into blocks of records where it
-    lies; the blocks are shuffled, so one very large layer is decoded by many tasks.
+    lies; the blocks are shuffled, so one very large layer is decoded by many tasks. ``with_polygons`` adds
+    the rings of each shape as ``polygons``.
     """
     unpack = partial(_blocks_or_error, layer=layer, block_records=block_records)
     blocks = flat_map_rows(archives.select("relative_path", "content"), unpack, _BLOCK)
     blocks = spread_by(blocks, "relative_path", "first_record")
-    rows = materialize(flat_map_rows(blocks, _records_or_error, f"relative_path string, {_RECORD}"))
+    decode = partial(_records_or_error, with_polygons=with_polygons)
+    rows = flat_map_rows(blocks, decode, f"relative_path string, polygons {POLYGONS_TYPE}, {_RECORD}")
+    rows = materialize(rows if with_polygons else rows.drop("polygons"))
     failed = F.col("error").isNotNull()
     errors = rows.where(failed).groupBy("relative_path").agg(F.min("error").alias("error"))
     unreadable = KeySet(rows.where(failed).select("relative_path"))
@@ -70,7 +76,7 @@ def register_shapefile_reader(spark: SparkSession) -> None:
 def layer_records(archive: bytes, layer: str) -> Iterator[tuple]:
     """Stream ``(record_no, wkb, properties, error)`` out of one archive. A fault gives a row with only an error."""
     for block in _blocks_or_error("", archive, layer, block_records=1000):
-        yield from (record[1:] for record in _records_or_error(*block))
+        yield from (record[2:] for record in _records_or_error(*block, with_polygons=False))
 
 
 def _blocks_or_error(relative_path: str, content: bytes, layer: str, block_records: int) -> Iterator[tuple]:
@@ -81,13 +87,13 @@ def _blocks_or_error(relative_path: str, content: bytes, layer: str, block_recor
         yield relative_path, repr(error), None, None, None, None, None, None
 
 
-def _records_or_error(relative_path: str, error: str | None, *block) -> list[tuple]:
+def _records_or_error(relative_path: str, error: str | None, *block, with_polygons: bool) -> list[tuple]:
     try:
         if error is None:
-            return [(relative_path, *record, None) for record in _records(*block)]
+            return [(relative_path, *record, None) for record in _records(with_polygons, *block)]
     except _UNREADABLE as fault:
         error = repr(fault)
-    return [(relative_path, None, None, None, error)]
+    return [(relative_path, None, None, None, None, error)]
 
 
 def _blocks(archive: bytes, layer: str, block_records: int) -> Iterator[tuple]:
@@ -118,18 +124,19 @@ def _read_exactly(stream: BinaryIO, size: int) -> bytes:
 
 
 def _records(
-    first_record: int, encoding: str, descriptors: bytes, shape_ends: list[int], shapes: bytes, rows: bytes
+    with_polygons: bool, first: int, encoding: str, descriptors: bytes, shape_ends: list[int], shapes: bytes, rows: bytes
 ) -> Iterator[tuple]:
     """The records of a block, less those without a shape or marked as deleted."""
     fields, row_bytes = list(_fields(descriptors, encoding)), len(rows) // len(shape_ends)
     for number, (start, end) in enumerate(pairwise((0, *shape_ends))):
         row = rows[number * row_bytes : (number + 1) * row_bytes]
-        if not row.startswith(b"*") and (wkb := _geometry(shapes[start:end])):
+        if not row.startswith(b"*") and (shape := _geometry(shapes[start:end])):
             values = {name: _value(row[span].decode(encoding, "replace"), kind) for name, kind, span in fields}
-            yield first_record + number, wkb, json.dumps(values, ensure_ascii=False)
+            polygons = polygons_of(*shape) if with_polygons else None
+            yield polygons, first + number, encode(*shape), json.dumps(values, ensure_ascii=False)
 
 
-def _geometry(record: bytes) -> bytes | None:
+def _geometry(record: bytes) -> tuple[str, list] | None:
     (shape_type,) = struct.unpack_from("<I", record)
     kind = shape_type % 10
     if shape_type > 28 or kind not in (_NULL, _POINT, _LINES, _POLYGON, _POINTS):
@@ -137,17 +144,19 @@ def _geometry(record: bytes) -> bytes | None:
     if kind == _NULL:
         return None
     if kind == _POINT:
-        return encode("Point", _points(record, 4, 1)[0])
+        return "Point", _points(record, 4, 1)[0]
     if kind == _POINTS:
-        return encode("MultiPoint", _points(record, 40, struct.unpack_from("<I", record, 36)[0]))
+        return "MultiPoint", _points(record, 40, struct.unpack_from("<I", record, 36)[0])
     n_parts, n_points = struct.unpack_from("<2I", record, 36)
     points = _points(record, 44 + 4 * n_parts, n_points)
     starts = struct.unpack_from(f"<{n_parts}I", record, 44)
     parts = [points[start:end] for start, end in pairwise((*starts, n_points))]
-    name, parts = ("LineString", parts) if kind == _LINES else ("Polygon", _polygons(parts))
     if not parts:
         return None
-    return encode(name, parts[0]) if len(parts) == 1 else encode(f"Multi{name}", parts)
+    name = "LineString" if kind == _LINES else "Polygon"
+    if kind == _POLYGON:
+        parts = [parts] if len(parts) == 1 else assemble_polygons(parts)[0]
+    return (name, parts[0]) if len(parts) == 1 else (f"Multi{name}", parts)
 
 
 def _points(record: bytes, offset: int, n_points: int) -> Ring:
@@ -155,29 +164,6 @@ def _points(record: bytes, offset: int, n_points: int) -> Ring:
     return list(zip(values[0::2], values[1::2]))
 
 
-def _polygons(rings: list[Ring]) -> list[list[Ring]]:
-    """Give each counter-clockwise ring to the smallest clockwise ring around it, or let it stand alone."""
-    if len(rings) == 1:
-        return [rings]
-    areas = [sum((x2 - x1) * (y2 + y1 - 2 * ring[0][1]) for (x1, y1), (x2, y2) in pairwise(ring)) for ring in rings]
-    outers = sorted((at for at, area in enumerate(areas) if area > 0), key=areas.__getitem__)
-    polygons = {at: [rings[at]] for at in outers}
-    for at, ring in enumerate(rings):
-        if at not in polygons:
-            around = (outer for outer in outers if areas[outer] >= -areas[at] and _encloses(rings[outer], ring))
-            polygons.setdefault(next(around, at), []).append(ring)
-    return [polygons[at] for at in sorted(polygons)]
-
-
-def _encloses(outer: Ring, hole: Ring) -> bool:
-    """Rings may touch at corners but not along edges, so the middle of one edge decides."""
-    x, y = ((a + b) / 2 for a, b in zip(hole[0], next((p for p in hole if p != hole[0]), hole[0])))
-    crossings = sum(
-        (y1 > y) != (y2 > y) and x < x1 + (y - y1) / (y2 - y1) * (x2 - x1) for (x1, y1), (x2, y2) in pairwise(outer)
-    )
-    return crossings % 2 == 1
-
-
 def _fields(descriptors: bytes, encoding: str) -> Iterator[tuple[str, bytes, slice]]:
     """Each attribute's name, its type letter and its place in a row."""
     start = 1
