@@ -1,59 +1,28 @@
-import zlib
+import json
 
 from tests.support import tuples_of
 from tractwise.plans.report_pdfs import decode_reports
-from tractwise.sources.simple_pdf import SimplePdf
 
-# Every character is half as wide as the font is high, and code 1 is a ligature.
-FONT = b"<< /Subtype /Type1 /FirstChar 32 /Widths [500] /ToUnicode 3 0 R >>"
-CHARACTER_MAP = b"1 beginbfchar <01> <00660069> endbfchar 1 beginbfrange <02> <03> <03B1> endbfrange"
 
+def test_text_keeps_its_layout_and_failures_are_logged(warehouse):
+    class FakePdf(list):
+        """Stands in for a PDF library. A file is a JSON list of pages, each a list of ``(x0, top, text)``."""
 
-def pdf(*streams):
-    kids = b" ".join(b"%d 0 R" % (4 + 2 * number) for number in range(len(streams)))
-    objects = [
-        b"<< /Pages 2 0 R >>",
-        b"<< /Kids [%s] /MediaBox [0 0 600 800] /Resources << /Font << /F1 %s >> >> >>" % (kids, FONT),
-        b"<< >> stream\n%s endstream" % CHARACTER_MAP,
-    ]
-    for stream in streams:
-        objects += [
-            b"<< /Contents [%d 0 R] >>" % (len(objects) + 2),
-            b"<< /Filter /FlateDecode >> stream\n%sendstream" % stream,
-        ]
-    return b"".join(b"%d 0 obj %s endobj\n" % pair for pair in enumerate(objects, 1)) + b"trailer << /Root 1 0 R >>"
-
-
-def page(operations):
-    return zlib.compress(b"BT /F1 8 Tf %s ET" % operations)
-
-
-def test_words_get_their_positions_and_characters():
-    operations = (
-        rb"10 700 Td (a\(b \001n) Tj 12 TL T* [(\003) -50 (x) -1000 (y)] TJ ET q 2 0 0 2 0 0 cm BT 5 5 Td <7a> Tj Q"
-    )
-    assert list(SimplePdf(pdf(page(operations))).words(1)) == [
-        (10, 22, 92, "a(b"),
-        (26, 34, 92, "fin"),
-        (10, 18.4, 104, "βx"),
-        (26.4, 30.4, 104, "y"),
-        (10, 18, 774, "z"),
-    ]
-
+        def words(self, page_number):
+            return [(x0, x0 + 4 * len(text), top, text) for x0, top, text in self[page_number - 1]]
 
-def test_text_keeps_its_layout_and_failures_are_logged(warehouse):
-    heading = b"0 700 Td (Title) Tj 0 -30 Td (Site) Tj 40 0 Td (Result) Tj"
-    table = page(heading + b" -40 -10 Td (N-1) Tj 40 0 Td (1.5) Tj 0 -10 Td (2) Tj")
+    table = [(0, 10, "Title"), (0, 40, "Site"), (40, 40, "Result"), (0, 50, "N-1"), (40, 50, "1.5"), (40, 60, "2")]
     folder = warehouse.files("pdfs")
     # The damaged page and file are made up for the test.
-    folder.write("r/a.PDF", pdf(table, b"not compressed", page(b"")))
-    folder.write("r/cut.pdf", pdf(table)[:-30])
+    folder.write("r/a.PDF", json.dumps([table, None, [], [(20_000, 0, "far")]]).encode())
+    folder.write("r/cut.pdf", b"[[")
     folder.write("r/notes.txt", b"no report")
-    pages = decode_reports(folder, warehouse, pages_per_task=2)
+    pages = decode_reports(folder, warehouse, lambda content: FakePdf(json.loads(content)), pages_per_task=2)
     assert tuples_of(pages.drop("message")) == [
         ("r/a.PDF", 1, "decoded", 6, "Title\n\nSite      Result\nN-1       1.5\n          2"),
         ("r/a.PDF", 2, "error", None, None),
         ("r/a.PDF", 3, "decoded", 0, None),
+        ("r/a.PDF", 4, "decoded", 1, " " * 5000 + "far"),
         ("r/cut.pdf", None, "error", None, None),
     ]
-    assert warehouse.table("report_words").read().count() == 6
+    assert warehouse.table("report_words").read().count() == 7

@@ -1,4 +1,4 @@
-"""From a folder of PDF reports to positioned words and layout-preserving text."""
+"""From a folder of PDF reports to positioned words and layout-preserving text, with a PDF library of your choice."""
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
@@ -11,13 +11,12 @@ from tractwise.functions.arrow import flat_map_rows
 from tractwise.operators.page_tables import PAGE, place_in_rows
 from tractwise.operators.partitioning import spread_by
 from tractwise.sources.landing import list_files, path_matches
-from tractwise.sources.simple_pdf import SimplePdf
 from tractwise.storage.files import FileStore
 from tractwise.storage.folders import materialize
 from tractwise.storage.warehouse import Warehouse
 
-# The width of one character of the text, in points. No page is wider than this many of them.
-CHARACTER_POINTS, MAX_LINE_LENGTH = 4.0, 3600
+# The width of one character of the text, in points.
+CHARACTER_POINTS = 4.0
 
 _PAGE_RANGE = "file_name string, first_page int, last_page int"
 _DECODED_PAGE = (
@@ -39,9 +38,7 @@ class PdfDocument(Protocol):
 OpenPdf = Callable[[bytes], PdfDocument]
 
 
-def decode_reports(
-    folder: FileStore, warehouse: Warehouse, open_pdf: OpenPdf = SimplePdf, pages_per_task: int = 50
-) -> DataFrame:
+def decode_reports(folder: FileStore, warehouse: Warehouse, open_pdf: OpenPdf, pages_per_task: int = 50) -> DataFrame:
     """Decode every PDF in a folder, and return one row per page: ``outcome``, ``n_words``, ``text``, ``message``.
 
     Long reports are cut into ranges of pages that different tasks decode. A page that fails is logged and
@@ -67,7 +64,7 @@ def decode_reports(
 
 def layout_text(words: DataFrame) -> DataFrame:
     """Each page's ``text``, with line breaks and spaces that put the words about where they stand."""
-    column = f"int(least(word.x0 / {CHARACTER_POINTS}, {MAX_LINE_LENGTH}))"
+    column = f"int(word.x0 / {CHARACTER_POINTS})"
     line = F.expr(f"""
         aggregate(sort_array(collect_list(struct(x0, text))), '', (line, word) ->
             rpad(line, greatest({column}, if(line = '', 0, length(line) + 1))) || word.text)""")
