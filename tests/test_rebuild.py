@@ -1,3 +1,5 @@
+import re
+from configparser import ConfigParser
 from functools import partial
 from pathlib import Path
 
@@ -9,6 +11,7 @@ from tests.support import rows_of, sql_rows, tuples_of
 from tractwise.cli import main
 from tractwise.concurrency import run_together
 from tractwise.jobs import all_jobs
+from tractwise.plans.dictionary import PROFILED
 from tractwise.plans import rebuild
 from tractwise.plans.geography import GEOGRAPHY_TABLES
 
@@ -68,15 +71,19 @@ def test_a_job_can_be_listed_run_and_its_index_searched(spark, awkward_dir, rebu
     assert "reports/b/fits.pdf" in capsys.readouterr().out
 
 
-def test_every_job_copes_with_empty_tables(spark, make_data):
-    data, jobs = make_data(), all_jobs()
+def test_every_job_copes_with_empty_tables_and_returns_its_declared_columns(spark, make_data):
+    data, jobs, declared = make_data(), all_jobs(), ConfigParser()
+    declared.read(Path(__file__).with_name("result_columns.ini"))
 
-    def count(job):
+    def count(name):
         try:
-            return len(rows_of(job(spark, data)))
+            result = jobs[name](spark, data)
+            assert ", ".join(map(" ".join, result.dtypes)) == declared["columns"][name].replace("\n", " ")
+            return len(rows_of(result))
         except Exception as error:
             return str(error)
 
-    counts = dict(zip(jobs, run_together(spark, (partial(count, job) for job in jobs.values()))))
+    counts = dict(zip(jobs, run_together(spark, (partial(count, name) for name in jobs))))
     with_rows = {name: count for name, count in counts.items() if count}
+    assert with_rows.pop("dataset_dictionary") == sum(len(re.split(r",\s", declared["columns"][n])) for n in PROFILED) - 3
     assert with_rows == {"eligible_zip_radon": 21, "rebuild_all_datasets": 15}

@@ -103,3 +103,26 @@ def test_county_filter_reaches_the_scan(spark, awkward_dir, configure):
 )
 def test_job_shuffles_the_estimates_once(spark, awkward_dir, job):
     assert plan_of(job(spark, awkward_dir)).count(" Exchange") == 1
+
+
+def test_results_worked_out_by_hand(spark, make_data):
+    old, new, tract, group = date(2020, 12, 31), date(2023, 12, 31), "geoId/01001000100", "censusBlockGroup/01001000100"
+    labels = {"B02001_1_5YR": "Total", "B02001_2_5YR": "Hill", "B02001_3_5YR": "Coast", "B02001_4_5YR": "Hill | North"}
+    labels = {code: f"Heritage | {levels}, 5yr Estimate" for code, levels in labels.items()}
+    series = [("geoId/01", *line, new, value) for line, value in zip(labels.items(), (100.0, 60.0, 20.0, 60.0))]
+    people = [(tract, old, 200.0), (tract, date(2021, 12, 31), None), (tract, new, 250.0)]
+    people += [(f"{group}1", new, 100.0), (f"{group}2", new, 140.0), (f"{group}1", old, 200.5)]
+    series += [(geo_id, survey.POPULATION, None, day, value) for geo_id, day, value in people]
+    links = [("zip/00001", tract, "Overlaps"), (tract, "zip/00001", "Overlaps"), (tract, "zip/00002", "Overlaps")]
+    data = make_data(survey_series=series * 2, survey_attributes=list(labels.items()), geography_relationships=links)
+    expected = {
+        survey_checks.survey_label_check: [("geoId/01", "B02001_1_5YR", new, 100, 80, 2)],
+        survey_checks.survey_rollup_check: [(tract, survey.POPULATION, new, 250, 240, 2)],
+        survey.category_shares: [("geoId/01", new, 2, 80, "hill", 0.75)],
+        survey.survey_yearly_change: [
+            (f"{group}1", survey.POPULATION, new, 100, old, 200.5, -100.5, pytest.approx(-50.1247, abs=1e-4)),
+            (tract, survey.POPULATION, new, 250, old, 200, 50, 25),
+        ],
+        survey.zip_population: [(f"zip/0000{n}", day, 1, half) for n in (1, 2) for day, half in ((old, 100), (new, 125))],
+    }
+    assert {job: tuples_of(job(spark, data)) for job in expected} == expected

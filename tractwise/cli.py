@@ -8,10 +8,17 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from tractwise.jobs import all_jobs
+from tractwise.plans import ingest
+from tractwise.plans.features import load_features
 from tractwise.plans.rebuild import DATASETS, FIRST_RUN, rebuild_all_datasets
 from tractwise.plans.report_search import DEFAULT_HITS, search
 from tractwise.session import build_session
+from tractwise.sources.downloads import HttpDownloads
+from tractwise.sources.feature_service import HttpPages
+from tractwise.sources.inputs import literal_rows
 from tractwise.sources.shapefile import register_shapefile_reader
+from tractwise.storage.files import FileStore
+from tractwise.storage.folders import qualify
 from tractwise.storage.warehouse import Warehouse
 
 
@@ -44,6 +51,18 @@ def _parser() -> argparse.ArgumentParser:
     run = add_command(_run, "--input", "--output")
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
 
+    services = add_command(_services, "--output")
+    services.add_argument("addresses", nargs="+", metavar="URL", help="the query address of a map service layer")
+    services.add_argument("--dataset", choices=ingest.FEATURE_DATASETS, help="type the features as this dataset")
+
+    links = add_command(_links, "--output")
+    links.add_argument("addresses", nargs="+", metavar="URL", help="the address of an index page")
+
+    load = add_command(_load, "--output")
+    load.add_argument("dataset", choices=ingest.JSON_DATASETS)
+    load.add_argument("folder")
+    load.add_argument("--pattern", default=r".*\.(geo)?json(\.gz)?", help="a regular expression for the whole path")
+
     sql = add_command(_sql, "--output")
     sql.add_argument("statement")
     sql.add_argument("--rows", type=int, default=50, help="how many rows to show")
@@ -79,6 +98,30 @@ def _run(arguments: argparse.Namespace) -> None:
     warehouse.table(f"result_{arguments.job}").replace(result).show()
 
 
+def _services(arguments: argparse.Namespace) -> None:
+    """Fetch all features of map services into a table."""
+    warehouse, listed = Warehouse(_session(), arguments.output), [(arguments.dataset, url) for url in arguments.addresses]
+    addresses = literal_rows(warehouse.spark, listed, "dataset string, service_url string")
+    if arguments.dataset:
+        load_features(ingest.FEATURE_DATASETS[arguments.dataset], addresses, HttpPages(), warehouse).show()
+    else:
+        ingest.ingest_services(addresses, HttpPages(), warehouse).show()
+
+
+def _links(arguments: argparse.Namespace) -> None:
+    """Fetch index pages, and download and load the life expectancy files that they link to."""
+    warehouse = Warehouse(_session(), arguments.output)
+    addresses = literal_rows(warehouse.spark, [(url,) for url in arguments.addresses], "url string")
+    ingest.ingest_linked_files(addresses, HttpDownloads(), warehouse).show()
+
+
+def _load(arguments: argparse.Namespace) -> None:
+    """Load the JSON files of a folder into a dataset's typed table."""
+    warehouse = Warehouse(_session(), arguments.output)
+    folder = FileStore(qualify(warehouse.spark, arguments.folder))
+    ingest.load_json_folder(folder, arguments.pattern, arguments.dataset, warehouse).show()
+
+
 def _sql(arguments: argparse.Namespace) -> None:
     """Run a Spark SQL statement over the stored tables."""
     warehouse = Warehouse(_session(), arguments.output)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tractwise.functions.arrow import python_rows
-from tractwise.functions.numbers import array_sum
 from tractwise.functions.plane import along_ring
 
 _POINTS_AT_ONCE = 50_000
@@ -29,8 +28,14 @@ def convex_hulls(points: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def hull_area(hull: str) -> Column:
-    x, y = f"{hull}[0].x", f"{hull}[0].y"
-    return array_sum(F.expr(along_ring(hull, f"(a.x - {x}) * (b.y - {y}) - (a.y - {y}) * (b.x - {x})"))) / 2
+    return F.expr(ring_area(hull))
+
+
+def ring_area(ring: str) -> str:
+    """SQL for the area of a ring, which is negative if it runs clockwise."""
+    x, y = f"{ring}[0].x", f"{ring}[0].y"
+    crosses = along_ring(ring, f"(a.x - {x}) * (b.y - {y}) - (a.y - {y}) * (b.x - {x})")
+    return f"aggregate({crosses}, 0D, (twice, term) -> twice + term) / 2"
 
 
 def hull_wkt(hull: Column) -> Column:

@@ -2,7 +2,8 @@
 
 Words are ``(file_name, page_number, x0, x1, top, text)``. After repeats are dropped they are shuffled once,
 by page; every window and grouping here keeps to that partitioning. No group is larger than what fits on
-one sheet of paper, however long a report is.
+one sheet of paper, however long a report is. Where a function takes ``keys``, they name what it treats as a page:
+``STACKED_TABLE`` makes it read each numbered table of a page on its own.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,12 +14,13 @@ from tractwise.functions.text import has_text, strip
 from tractwise.operators.partitioning import spread_by
 
 PAGE = ["file_name", "page_number"]
+STACKED_TABLE = [*PAGE, "table_index"]
 # Words this many points apart, or less, are in one line or one column.
 SNAP_POINTS = 4
 # A page with fewer rows holds no table. The title and the header are looked for in this many rows.
 MIN_ROWS = 10
-# A gap of more than this many usual line distances is a blank row.
-BLANK_GAP = 1.5
+# A gap of more than this many usual line distances is a blank row, or the start of another table.
+BLANK_GAP, TABLE_GAP = 1.5, 3
 MAX_NAME_LENGTH = 80
 
 
@@ -28,25 +30,32 @@ def is_misplaced() -> Column:
     return ~((x0 <= x1) & _is_finite(x0) & _is_finite(x1) & _is_finite(top)).eqNullSafe(True)
 
 
-def place_in_rows(words: DataFrame) -> DataFrame:
+def number_tables(words: DataFrame) -> DataFrame:
+    """The words of the pages that don't fail, with a ``table_index`` that rises from 1 at each wide gap."""
+    page = Window.partitionBy(*PAGE)
+    return (
+        _with_line_gaps(words, PAGE)
+        .withColumn("starts_table", F.col("gap") > TABLE_GAP * F.median("gap").over(page))
+        .withColumn("table_index", (F.count_if("starts_table").over(page.orderBy("top")) + 1).cast("int"))
+        .withColumn("failed", F.bool_or(is_misplaced()).over(page))
+        .where(~F.col("failed"))
+    )
+
+
+def place_in_rows(words: DataFrame, keys: list[str] = PAGE) -> DataFrame:
     """The distinct, non-blank words with their ``row_idx`` and facts about their page.
 
     These are ``failed`` (some word is misplaced), ``n_rows`` (lines and blank rows) and
     ``header_start`` (the row after the blank one that ends the title, or 0).
     """
-    page, downwards = Window.partitionBy(*PAGE), Window.partitionBy(*PAGE).orderBy("top")
-    top = F.col("top")
-    starts_line = F.coalesce(top - F.lag(top).over(downwards) > SNAP_POINTS, F.lit(True))
-    previous_line = F.last("line_top", ignorenulls=True).over(downwards.rowsBetween(Window.unboundedPreceding, -1))
+    page, downwards = Window.partitionBy(*keys), Window.partitionBy(*keys).orderBy("top")
     ends_title = F.col("after_blank") & (F.col("row_idx") <= MIN_ROWS)
     return (
-        spread_by(words.where(has_text(F.col("text"))).select(*PAGE, "x0", "x1", "top", "text").distinct(), *PAGE)
-        .withColumn("line_top", F.when(starts_line, top))
-        .withColumn("gap", F.col("line_top") - previous_line)
+        _with_line_gaps(words, keys)
         .withColumn("after_blank", F.col("gap") > BLANK_GAP * F.median("gap").over(page))
         .withColumn("row_idx", F.count("line_top").over(downwards) + F.count_if("after_blank").over(downwards) - 1)
         .select(
-            *PAGE,
+            *keys,
             "x0",
             "x1",
             "top",
@@ -59,33 +68,33 @@ def place_in_rows(words: DataFrame) -> DataFrame:
     )
 
 
-def table_grid(words: DataFrame) -> DataFrame:
+def table_grid(words: DataFrame, keys: list[str] = PAGE) -> DataFrame:
     """The non-empty cells ``(row_idx, col_idx, value)`` of each page's table, with its ``header_start``.
 
     A column starts where a word begins clear of all words to its left. The title would bridge those gaps,
     so it takes no part and is put in column 0.
     """
-    rightwards = Window.partitionBy(*PAGE).orderBy("x0")
+    rightwards = Window.partitionBy(*keys).orderBy("x0")
     in_table = F.col("row_idx") >= F.col("header_start")
     reach = F.max(F.when(in_table, F.col("x1"))).over(rightwards.rowsBetween(Window.unboundedPreceding, -1))
     col_idx = F.when(in_table, F.count_if("starts_column").over(rightwards)).otherwise(0)
     return (
-        place_in_rows(words)
+        place_in_rows(words, keys)
         .where(~F.col("failed") & (F.col("n_rows") >= MIN_ROWS))
         .withColumn("starts_column", in_table & (F.col("x0") - reach > SNAP_POINTS))
         .withColumn("col_idx", col_idx.cast("int"))
-        .groupBy(*PAGE, "header_start", "row_idx", "col_idx")
+        .groupBy(*keys, "header_start", "row_idx", "col_idx")
         .agg(F.array_join(_in_order(F.struct("x0", "top", "text")).text, " ").alias("value"))
     )
 
 
-def page_tables(words: DataFrame) -> DataFrame:
+def page_tables(words: DataFrame, keys: list[str] = PAGE) -> DataFrame:
     """One row per page with a table: ``last_header_row``, ``headers``, ``column_names`` and the body's ``rows``.
 
     A header runs down to its first row with a cell in column 0. A body row is an array with a text for every
     column, empty where the page has none.
     """
-    page, row, start = Window.partitionBy(*PAGE), F.col("row_idx"), F.col("header_start")
+    page, row, start = Window.partitionBy(*keys), F.col("row_idx"), F.col("header_start")
     first_label = F.min(F.when(F.array_contains("filled", 0), row)).over(page)
     texts = F.expr(
         "transform(sequence(0, last_column), col -> coalesce(get(texts, int(array_position(filled, col)) - 1), ''))"
@@ -97,20 +106,20 @@ def page_tables(words: DataFrame) -> DataFrame:
         return F.array_join(F.array_remove(F.transform(lines, lambda line: line[col_idx]), ""), " ")
 
     return (
-        table_grid(words)
+        table_grid(words, keys)
         .where(row >= start)
-        .groupBy(*PAGE, start, row)
+        .groupBy(*keys, start, row)
         # Neither column has nulls, so the two lists line up.
         .agg(F.collect_list("col_idx").alias("filled"), F.collect_list("value").alias("texts"))
         .withColumn("last_column", F.max(F.array_max("filled")).over(page))
         .withColumn("last_header_row", F.greatest(start, F.least(first_label, F.lit(MIN_ROWS - 1))))
         .withColumn("line", F.struct(row, texts.alias("texts")))
-        .groupBy(*PAGE, "last_header_row")
+        .groupBy(*keys, "last_header_row")
         .agg(
             _in_order(F.when(~in_body, F.col("line"))).alias("header_lines"),
             _in_order(F.when(in_body, F.col("line"))).texts.alias("rows"),
         )
-        .select(*PAGE, "last_header_row", "rows", once(F.transform(lines[0], header)).alias("headers"))
+        .select(*keys, "last_header_row", "rows", once(F.transform(lines[0], header)).alias("headers"))
         .withColumn("names", F.transform("headers", _usable_name))
         .withColumn("column_names", _distinct_names(F.col("names")))
         .drop("names")
@@ -145,6 +154,18 @@ def wide_table(cells: DataFrame) -> DataFrame:
     return wide.orderBy("row_no").drop("row_no").toDF(*(name for _, name in columns))
 
 
+def _with_line_gaps(words: DataFrame, keys: list[str]) -> DataFrame:
+    """The distinct, non-blank words. The first of each line has the ``line_top`` and the ``gap`` to the line above."""
+    top, downwards = F.col("top"), Window.partitionBy(*keys).orderBy("top")
+    starts_line = F.coalesce(top - F.lag(top).over(downwards) > SNAP_POINTS, F.lit(True))
+    previous_line = F.last("line_top", ignorenulls=True).over(downwards.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spread_by(words.where(has_text(F.col("text"))).select(*keys, "x0", "x1", "top", "text").distinct(), *keys)
+        .withColumn("line_top", F.when(starts_line, top))
+        .withColumn("gap", F.col("line_top") - previous_line)
+    )
+
+
 def _usable_name(header: Column, col_idx: Column) -> Column:
     cleaned = F.substring(strip(on_one_line(header)), 1, MAX_NAME_LENGTH)
     return F.when(has_text(header), cleaned).otherwise(F.format_string("COL%03d", col_idx))

@@ -12,7 +12,9 @@ from tractwise.operators.ordered import OrderedGroups
 from tractwise.operators.page_tables import (
     MIN_ROWS,
     PAGE,
+    STACKED_TABLE,
     is_misplaced,
+    number_tables,
     on_one_line,
     page_tables,
     place_in_rows,
@@ -70,12 +72,16 @@ def report_tables(
     All page tables share that one long table; ``read_report_table`` gives any of them in wide form.
     """
     words = report_words(spark, data_dir, pages)
-    cells = table_cells(page_tables(words).withColumn("table_name", _table_name()))
-    cells = cells.select("file_name", "table_name", "page_number", "row_no", "col_idx", "column_name", "value")
-    failed = words.where(is_misplaced() & has_text(F.col("text"))).select(*PAGE).distinct()
-    errors = failed.withColumn("message", F.lit(PAGE_ERROR))
-    stored, _ = Warehouse(spark, output_dir).replace_all({"report_cells": cells, "report_errors": errors})
-    return stored
+    return _store_cells(words, page_tables(words), PAGE, _table_name(), Warehouse(spark, output_dir))
+
+
+def extract_stacked_tables(words: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Like ``report_tables``, for any positioned words, and with any number of tables one below the other on a page.
+
+    Each has its own ``table_index``, title, header and columns. One that is too short gives no cells but uses its index.
+    """
+    tables = page_tables(number_tables(words), STACKED_TABLE)
+    return _store_cells(words, tables, STACKED_TABLE, _table_name(F.col("table_index")), warehouse)
 
 
 def read_report_table(warehouse: Warehouse, file_name: str, table_name: str) -> DataFrame:
@@ -198,6 +204,14 @@ def report_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _table_name() -> Column:
-    """The page and the table's number on it. A page is taken to hold one table."""
-    return F.format_string("TABLE_%03d_001", "page_number")
+def _store_cells(words: DataFrame, tables: DataFrame, keys: list[str], name: Column, warehouse: Warehouse) -> DataFrame:
+    cells = table_cells(tables.withColumn("table_name", name))
+    cells = cells.select(keys[0], "table_name", *keys[1:], "row_no", "col_idx", "column_name", "value")
+    failed = words.where(is_misplaced() & has_text(F.col("text"))).select(*PAGE).distinct()
+    errors = failed.withColumn("message", F.lit(PAGE_ERROR))
+    stored, _ = warehouse.replace_all({"report_cells": cells, "report_errors": errors})
+    return stored
+
+
+def _table_name(table_index: Column | int = 1) -> Column:
+    return F.format_string("TABLE_%03d_%03d", "page_number", F.lit(table_index))

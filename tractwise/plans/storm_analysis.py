@@ -20,6 +20,8 @@ from tractwise.plans.storms import (
 from tractwise.storage.folders import materialize
 from tractwise.storage.warehouse import Warehouse
 
+SWATH = ["event_id", "min_ef"]
+
 
 def ef_number() -> Column:
     """The digit of a rating from EF0 to EF5; null for any other rating."""
@@ -63,16 +65,19 @@ def storm_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@job
-def storm_swaths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ground that each storm damaged: the convex hull of its points at or above each rating."""
+def swath_hulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The convex ``hull`` of each storm's points at or above each rating, and their number."""
     rated = current_points(spark, data_dir).where(F.col("event_id") != "")
     rated = rated.select("event_id", "lon", "lat", ef_number()).toDF("event_id", "x", "y", "ef").dropna()
     spots = rated.groupBy("event_id", "x", "y").agg(F.max("ef").alias("ef"))
-    hulls = convex_hulls(spots.withColumn("min_ef", F.explode(F.sequence(F.lit(0), "ef"))), ["event_id", "min_ef"])
-    return hulls.select(
-        "event_id",
-        "min_ef",
+    return convex_hulls(spots.withColumn("min_ef", F.explode(F.sequence(F.lit(0), "ef"))), SWATH)
+
+
+@job
+def storm_swaths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ground that each storm damaged: the convex hull of its points at or above each rating."""
+    return swath_hulls(spark, data_dir).select(
+        *SWATH,
         F.col("n_points").alias("n_spots"),
         hull_area("hull").alias("area_sq_degrees"),
         hull_wkt(F.col("hull")).alias("outline_wkt"),

@@ -167,9 +167,9 @@ def published_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.where(F.col("value").isNotNull()).select("geo_id", "variable", "date", "value")
 
 
-def tract_populations(series: DataFrame) -> DataFrame:
+def tract_populations(series: DataFrame, variable: str = POPULATION) -> DataFrame:
     """``(geo_id, date, value)`` for the known populations of tracts, repeats included."""
-    wanted = (F.col("variable") == POPULATION) & F.col("value").isNotNull() & is_tract(F.col("geo_id"))
+    wanted = (F.col("variable") == variable) & F.col("value").isNotNull() & is_tract(F.col("geo_id"))
     return series.where(wanted).select("geo_id", "date", "value")
 
 

@@ -4,13 +4,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.functions.arrow import flat_map_rows, per_value
 from tractwise.functions.urls import without_fragment
 from tractwise.operators.partitioning import spread_by
-from tractwise.sources.http import TIMEOUT_SECONDS, Get, http_get
+from tractwise.sources.http import PAUSES, TIMEOUT_SECONDS, Get, Response, http_get, with_retries
 from tractwise.storage.files import FileStore
 from tractwise.storage.folders import materialize
 
@@ -19,7 +19,7 @@ MAX_MESSAGE_LENGTH = 200
 
 class DownloadTransport(Protocol):
     def get(self, requests: DataFrame, timeout: float) -> DataFrame:
-        """Add ``http_status``, a binary ``body`` and ``error_text`` for each row's ``address``."""
+        """Add ``http_status``, a binary ``body``, ``error_text`` and ``content_type`` for each row's ``address``."""
 
 
 @dataclass(frozen=True)
@@ -30,25 +30,27 @@ class RecordedDownloads:
 
     def get(self, requests: DataFrame, timeout: float) -> DataFrame:
         answers = self.responses.select(
-            F.col("url").alias("address"), "http_status", F.col("body").cast("binary"), "error_text"
+            F.col("url").alias("address"), "http_status", F.col("body").cast("binary"), "error_text", "content_type"
         )
         return spread_by(requests, "address").join(answers, "address", "left")
 
 
 @dataclass(frozen=True)
 class HttpDownloads:
-    """Answers from the network, over at most ``connections`` at a time."""
+    """Answers from the network, over at most ``connections`` at a time. A busy server is asked again."""
 
     connections: int = 32
     fetch: Get = http_get
+    pauses: tuple[float, ...] = PAUSES
 
     def get(self, requests: DataFrame, timeout: float) -> DataFrame:
-        fetch, address_at = self.fetch, requests.columns.index("address")
+        address_at = requests.columns.index("address")
 
         def answer(*request) -> Iterator[tuple]:
-            yield *request, *fetch(request[address_at], timeout)
+            response, _ = with_retries(lambda: self.fetch(request[address_at], timeout), _is_not_busy, self.pauses)
+            yield *request, *response
 
-        schema = f"{requests.schema.toDDL()}, http_status int, body binary, error_text string"
+        schema = f"{requests.schema.toDDL()}, http_status int, body binary, error_text string, content_type string"
         return flat_map_rows(requests.repartition(self.connections, "address"), answer, schema)
 
 
@@ -62,13 +64,22 @@ def download(
     """
     answers = transport.get(requests.withColumn("address", without_fragment(F.col("url"))), timeout)
     status = F.col("http_status")
-    message = F.when(status.isNull(), F.coalesce(F.nullif("error_text", F.lit("")), F.lit("no answer")))
-    message = message.when(status >= 400, F.concat(F.lit("HTTP status "), status))
 
     def save(relative_path: str, body: bytes | None) -> int:
         store.write(relative_path, body or b"")
         return len(body or b"")
 
     size = per_value(save, "bigint", F.when(status < 400, F.col("relative_path")), "body")
-    outcome = size.alias("size_bytes"), F.substring(message, 1, MAX_MESSAGE_LENGTH).alias("message")
+    outcome = size.alias("size_bytes"), failure_message().alias("message")
     return materialize(answers.select(*requests.columns, *outcome))
+
+
+def failure_message() -> Column:
+    """Why a transport's answer is a failure; null if it isn't."""
+    status = F.col("http_status")
+    message = F.when(status.isNull(), F.coalesce(F.nullif("error_text", F.lit("")), F.lit("no answer")))
+    return F.substring(message.when(status >= 400, F.concat(F.lit("HTTP status "), status)), 1, MAX_MESSAGE_LENGTH)
+
+
+def _is_not_busy(response: Response) -> bool:
+    return response.http_status not in (429, 500, 502, 503, 504)

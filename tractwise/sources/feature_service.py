@@ -5,10 +5,11 @@ page, a transport reads ahead and the pages that really follow one another are p
 """
 
 import gzip
+import json
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from functools import reduce
+from functools import partial, reduce
 from typing import ClassVar, Protocol
 from urllib.parse import urlencode
 
@@ -16,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.functions.arrow import flat_map_rows, per_value
-from tractwise.functions.documents import count_features, member_of, parse_document
+from tractwise.functions.documents import FEATURES, with_document
 from tractwise.operators.chains import follow_chains
-from tractwise.operators.ranking import latest
-from tractwise.sources.http import TIMEOUT_SECONDS, Get, http_get
+from tractwise.operators.ranking import first_per_group, latest, top_per_group
+from tractwise.sources.http import PAUSES, TIMEOUT_SECONDS, Get, Response, http_get, with_retries
 from tractwise.sources.landing import read_texts, write_files
 from tractwise.storage.files import FileStore
 from tractwise.storage.folders import materialize
@@ -28,8 +29,11 @@ SERVICE = ["dataset", "service_url"]
 PAGE_SIZE = 2000
 # The query that asks a feature service for all features, with every attribute and the geometry.
 QUERY_PARAMETERS = {"where": "1=1", "outFields": "*", "returnGeometry": "true", "f": "json"}
+# The query that asks only for the name of its id field, and the name to assume if it won't tell.
+ID_FIELD_PARAMETERS, USUAL_ID_FIELD = {"where": "1=0", "returnIdsOnly": "true"}, "OBJECTID"
 
 _REQUEST = [*SERVICE, "result_offset"]
+_ANSWER_ORDER = ["fetched_at", "fetch_id"]
 
 
 class PageTransport(Protocol):
@@ -39,8 +43,8 @@ class PageTransport(Protocol):
     def fetch(self, cursors: DataFrame) -> DataFrame:
         """Answer each service's cursor ``(result_offset, page_no, page_length)`` and any later offsets.
 
-        Answers are ``(dataset, service_url, result_offset, fetch_id, fetched_at, body)`` and must be the same
-        each time they are read. Of several for one offset the latest counts.
+        Answers are ``(dataset, service_url, result_offset, fetch_id, fetched_at, attempts, body)`` and must be the
+        same each time they are read. Of several for one offset the latest counts.
         """
 
 
@@ -53,14 +57,30 @@ class RecordedPages:
 
     def fetch(self, cursors: DataFrame) -> DataFrame:
         answers = self.log.join(cursors.select(*SERVICE, F.col("result_offset").alias("cursor")), SERVICE)
-        return answers.where(F.col("result_offset") >= F.col("cursor")).drop("cursor")
+        return answers.where(F.col("result_offset") >= F.col("cursor")).drop("cursor").withColumn("attempts", F.lit(1))
+
+
+@dataclass(frozen=True)
+class RecordedAttempts:
+    """Answers from a log in which each attempt at an offset gets the next entry, until one is a page."""
+
+    log: DataFrame
+    max_attempts: int = len(PAUSES)
+    exhaustive: ClassVar[bool] = True
+
+    def fetch(self, cursors: DataFrame) -> DataFrame:
+        request = ["service_url", "result_offset"]
+        tried = top_per_group(self.log.drop("dataset"), request, _ANSWER_ORDER, self.max_attempts, "attempts")
+        pages = with_document(tried, "body", FEATURES).where(F.col("document.features").isNotNull()).drop("document")
+        return materialize(first_per_group(pages, request, ["attempts"]).join(cursors.select(*SERVICE), "service_url"))
 
 
 @dataclass(frozen=True)
 class HttpPages:
     """Answers from the network. It reads ahead as many pages as a service has given so far.
 
-    ``parameters`` are added to the query; name the id in ``orderByFields`` to keep pages from overlapping.
+    Pages are sorted by the field that the service names as its id, so that they can't overlap. ``parameters`` are added
+    to the query and may give other ``orderByFields``. A request that yields no page is repeated after each of ``pauses``.
     """
 
     page_size: int = PAGE_SIZE
@@ -68,27 +88,41 @@ class HttpPages:
     timeout: float = TIMEOUT_SECONDS
     connections: int = 32
     get: Get = http_get
+    pauses: tuple[float, ...] = PAUSES
     exhaustive: ClassVar[bool] = False
 
     def fetch(self, cursors: DataFrame) -> DataFrame:
-        ahead = cursors.withColumn("ahead", F.explode(F.sequence(F.lit(0), "page_no")))
-        requests = ahead.select(*SERVICE, F.col("result_offset") + F.col("ahead") * F.col("page_length"))
-        schema = "dataset string, service_url string, result_offset bigint, fetched_at timestamp, body string"
+        order = per_value(self._order, "string", "service_url")
+        ahead = materialize(cursors.repartition(self.connections).withColumn("order", order))
+        ahead = ahead.withColumn("ahead", F.explode(F.sequence(F.lit(0), "page_no")))
+        requests = ahead.select(*SERVICE, F.col("result_offset") + F.col("ahead") * F.col("page_length"), "order")
+        schema = "dataset string, service_url string, result_offset bigint, fetched_at timestamp, attempts int, body string"
         answers = flat_map_rows(requests.repartition(self.connections), self._request, schema)
         return materialize(answers.withColumn("fetch_id", F.xxhash64(*_REQUEST, "fetched_at")))
 
-    def _request(self, dataset: str, service_url: str, offset: int) -> Iterator[tuple]:
-        query = {**QUERY_PARAMETERS, **self.parameters, "resultRecordCount": self.page_size, "resultOffset": offset}
-        response = self.get(f"{service_url}?{urlencode(query)}", self.timeout)
+    def _order(self, service_url: str) -> str:
+        if "orderByFields" in self.parameters:
+            return self.parameters["orderByFields"]
+        query = {**QUERY_PARAMETERS, **self.parameters, **ID_FIELD_PARAMETERS}
+        response, _ = self._ask(service_url, query, "objectIdFieldName")
+        return str(_member(response, "objectIdFieldName") or USUAL_ID_FIELD)
+
+    def _request(self, dataset: str, service_url: str, offset: int, order: str) -> Iterator[tuple]:
+        paging = {"orderByFields": order, "resultRecordCount": self.page_size, "resultOffset": offset}
+        response, attempts = self._ask(service_url, {**QUERY_PARAMETERS, **self.parameters, **paging}, "features")
         body = response.body.decode(errors="replace") if response.http_status == 200 else None
-        yield dataset, service_url, offset, datetime.now(UTC), body
+        yield dataset, service_url, offset, datetime.now(UTC), attempts, body
+
+    def _ask(self, service_url: str, query: dict, wanted: str) -> tuple[Response, int]:
+        request = partial(self.get, f"{service_url}?{urlencode(query)}", self.timeout)
+        return with_retries(request, lambda response: _member(response, wanted) is not None, self.pauses)
 
 
 def land_pages(services: DataFrame, transport: PageTransport, store: FileStore) -> DataFrame:
     """Read each ``(dataset, service_url)`` from offset 0 and store every page as a gzip JSON file.
 
-    Returns one row per request: ``page_no``, ``result_offset``, ``fetch_id``, ``n_features``, the file's
-    ``relative_path`` and the ``outcome``, which is ``more``, ``complete`` or ``failed``. A failure ends only
+    Returns one row per request: ``page_no``, ``result_offset``, ``fetch_id``, ``n_features``, ``attempts``, the
+    file's ``relative_path`` and the ``outcome``, which is ``more``, ``complete`` or ``failed``. A failure ends only
     its own service. Files are named by service and offset, so running again replaces them.
     """
     zero = F.lit(0).cast("bigint")
@@ -114,13 +148,20 @@ def read_landed_pages(requests: DataFrame, store: FileStore) -> DataFrame:
     return read_texts(landed, store).drop("relative_path")
 
 
-def _requests_in_sequence(cursors: DataFrame, answers: DataFrame) -> DataFrame:
-    document, n_features, offset = F.col("document"), F.col("n_features"), F.col("result_offset")
-    truncated = F.to_json(member_of(document, "exceededTransferLimit")) == "true"
-    summaries = answers.withColumn("document", parse_document(F.col("body"))).select(
-        *_REQUEST, "fetch_id", "fetched_at", count_features(document).alias("n_features"), truncated.alias("truncated")
+def _summaries(answers: DataFrame) -> DataFrame:
+    """Each answer's ``n_features``, null if it is no page, and whether it says that it is ``truncated``."""
+    return with_document(answers, "body", f"{FEATURES}, exceededTransferLimit: variant").select(
+        *_REQUEST,
+        *_ANSWER_ORDER,
+        "attempts",
+        F.array_size("document.features").alias("n_features"),
+        (F.to_json("document.exceededTransferLimit") == "true").alias("truncated"),
     )
-    summaries = materialize(latest(summaries, _REQUEST, ["fetched_at", "fetch_id"]))
+
+
+def _requests_in_sequence(cursors: DataFrame, answers: DataFrame) -> DataFrame:
+    n_features, offset = F.col("n_features"), F.col("result_offset")
+    summaries = materialize(latest(_summaries(answers), _REQUEST, _ANSWER_ORDER))
 
     chain, has_more = F.struct(*SERVICE), F.col("truncated") & (n_features > 0)
     visits = follow_chains(
@@ -135,6 +176,7 @@ def _requests_in_sequence(cursors: DataFrame, answers: DataFrame) -> DataFrame:
         "result_offset",
         "fetch_id",
         "n_features",
+        "attempts",
         F.when(n_features.isNull(), "failed").when(has_more, "more").otherwise("complete").alias("outcome"),
         F.when(n_features.isNotNull(), file_name).alias("relative_path"),
     )
@@ -151,5 +193,13 @@ def _open_cursors(requests: DataFrame) -> DataFrame:
     return ends.where("is_open").drop("is_open")
 
 
+def _member(response: Response, name: str) -> object:
+    """A member of the JSON object that was answered. Services also report their errors with status 200."""
+    try:
+        return json.loads(response.body)[name] if response.http_status == 200 else None
+    except (ValueError, TypeError, KeyError, RecursionError):
+        return None
+
+
 def _compress(body: str) -> bytes:
     return gzip.compress(body.encode(), compresslevel=1, mtime=0)

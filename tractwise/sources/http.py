@@ -1,19 +1,23 @@
 """One HTTP request, with failure as a value. Transports take any function of this shape."""
 
+import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from http.client import HTTPException
 from typing import NamedTuple
 from urllib.parse import quote
 
 TIMEOUT_SECONDS = 30.0
+# The seconds to wait before each attempt at a request.
+PAUSES = (0.0, 1.0, 4.0)
 
 
 class Response(NamedTuple):
     http_status: int | None
     body: bytes | None = None
     error_text: str | None = None
+    content_type: str | None = None
 
 
 Get = Callable[[str, float], Response]
@@ -26,8 +30,19 @@ def http_get(url: str, timeout: float = TIMEOUT_SECONDS) -> Response:
         return Response(None, error_text="not an HTTP address")
     try:
         with urllib.request.urlopen(quote(url, safe="%/:?#[]@!$&'()*+,;="), timeout=timeout) as answer:
-            return Response(answer.status, answer.read())
+            return Response(answer.status, answer.read(), content_type=answer.headers.get_content_type())
     except urllib.error.HTTPError as error:
         return Response(error.code)
     except (OSError, HTTPException, ValueError) as error:
         return Response(None, error_text=f"{type(error).__name__}: {error}")
+
+
+def with_retries(
+    request: Callable[[], Response], is_final: Callable[[Response], bool], pauses: Sequence[float]
+) -> tuple[Response, int]:
+    """The first final response, or else the last one, and the number of attempts made."""
+    for attempts, pause in enumerate(pauses, 1):
+        time.sleep(pause)
+        if is_final(response := request()):
+            break
+    return response, attempts
