@@ -68,13 +68,14 @@ def test_the_plan_on_counts_equals_best_fit_on_pieces(lengths):
             places.append((run.first_sequence + sequence, run.first_offset + earlier * run.length, run.length))
             ranks.append((run.length, run.first_rank + slot))
     assert gapless_sizes(places) == best_fit_decreasing(lengths, 20)
-    assert sorted(ranks) == sorted((length, rank) for length, count in Counter(lengths).items() for rank in range(count))
+    assert sorted(ranks) == sorted((length, lengths[:at].count(length)) for at, length in enumerate(lengths))
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_word_by_word_changes_no_id(name):
     tokenizer, encoder = Tokenizer.from_str(definition(name)), Encoder(definition(name))
-    parts = [*" \n\t\r\x0b\x1c\x85\xa0 　a1.é߿中\0", "  ", "'s", "'", "<|endoftext|>", "\U0001f600", "The"]
+    parts = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000a1.,é\u07ff中\0"]
+    parts += ["  ", "'s", "'", "<|endoftext|>", "\U0001f600", "The"]
 
     @settings(max_examples=500, deadline=None)
     @given(st.lists(st.lists(st.sampled_from(parts), max_size=20).map("".join), min_size=1, max_size=4))

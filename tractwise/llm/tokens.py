@@ -1,23 +1,25 @@
 """Token ids from a ``tokenizers`` file, cut into pieces that fit a training sequence."""
 
-import json
 import os
+import re
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tractwise.llm.arrays import Ragged, bounded_slices, in_word
 from tractwise.llm.frames import text_blocks, whole_text
 
 _BLOCK_BYTES = 4 << 20
-_REMEMBERED_WORDS, _REMEMBERED_BYTES = 500_000, 64
+_REMEMBERED_BYTES = 12 << 20
+_BYTES_PER_CALL = 1 << 13
 _PIECES = "piece int, start long, length long, ids binary"
 
 
@@ -32,10 +34,12 @@ def token_pieces(docs: DataFrame, max_tokens: int, end_id: int, tokenizer_file:
     columns are ignored, and an empty table gives no pieces.
     """
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    definition = docs.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": path.read_text(encoding="utf-8")})
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition.value)
+        # Spark already runs a task on every core. A worker keeps a broadcast value, and so its encoder, between tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        encoder = shared.value["encoder"] = shared.value.get("encoder") or Encoder(shared.value["definition"])
         for batch in batches:
             done = 0
             for texts in text_blocks(batch["text"], _BLOCK_BYTES):
@@ -55,48 +59,77 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_before_spaces(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._token_bytes = _token_sizes(self._tokenizer) if _splits_into_words(self._tokenizer) else None
+        self._words = self._ids = pa.array([], pa.binary())
 
     def encode(self, texts: Ragged) -> Ragged:
-        cuts = _word_cuts(texts) if self._by_word else np.unique(texts.offsets)
+        if self._token_bytes is None:
+            strings = texts.to_binary().cast(pa.string()).to_pylist()
+            ids = (self._tokenizer.encode(string, add_special_tokens=False).ids for string in strings)
+            return _as_ids(pa.array([np.array(own, "<u4").tobytes() for own in ids]))
+        cuts = _word_cuts(texts)
         words = Ragged(texts.values, cuts).to_binary().dictionary_encode()
-        vocabulary = Ragged.of_bytes(pa.array(self._ids_of(words.dictionary.to_numpy(False).tolist()), pa.binary()))
-        used = words.indices.to_numpy()
-        places = Ragged.ranges((vocabulary.offsets // 4)[used], (vocabulary.sizes // 4)[used])
-        return Ragged(vocabulary.values.view("<u4")[places.values], places.offsets[np.searchsorted(cuts, texts.offsets)])
-
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        found = list(map(self._known.get, words))
-        new = [place for place, ids in enumerate(found) if ids is None]
-        for part in bounded_slices(np.array([len(words[place]) for place in new]), 1 << 16):
-            strings = [words[place].decode() for place in new[part]]
-            lists = [each.ids for each in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            packed, end = np.fromiter(chain.from_iterable(lists), "<u4").tobytes(), 0
-            for place, ids in zip(new[part], lists):
-                found[place] = packed[end : (end := end + 4 * len(ids))]
-        self._known.update((words[place], found[place]) for place in new if len(words[place]) <= _REMEMBERED_BYTES)
-        return found
-
-
-def _splits_before_spaces(definition: dict) -> bool:
-    """Whether no token can reach from a visible character into the white space after it."""
-    splitter = definition["pre_tokenizer"] or {}
-    plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
-    spaced = any(token["rstrip"] or token["content"].split() != [token["content"]] for token in definition["added_tokens"])
-    return plain and not spaced and not definition["normalizer"]
+        ids = _as_ids(self._ids_of(words.dictionary).take(words.indices))
+        return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, texts.offsets)])
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words. The words seen first are mostly the frequent ones, and are remembered."""
+        wanted = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        parts = bounded_slices(pc.binary_length(new).to_numpy(), _BYTES_PER_CALL)
+        ids = pa.concat_arrays([self._ids, *(self._encode_words(new[part]) for part in parts)])
+        if self._words.nbytes + new.nbytes <= _REMEMBERED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(places)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """One call encodes them all, and the sizes of the tokens tell where each word's ids end."""
+        strings = words.cast(pa.string()).to_numpy(False).tolist()
+        (encoded,) = self._tokenizer.encode_batch_fast([strings], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoded.ids, "<u4")
+        token_starts = np.cumulative_sum(self._token_bytes[ids], include_initial=True)
+        return Ragged(ids, np.searchsorted(token_starts, Ragged.of_bytes(words).offsets)).to_binary()
+
+
+def _as_ids(packed: pa.Array) -> Ragged:
+    data = Ragged.of_bytes(packed)
+    return Ragged(data.values.view("<u4"), data.offsets // 4)
+
+
+def _splits_into_words(tokenizer: Tokenizer) -> bool:
+    """Whether it encodes every byte as it is, and none of its tokens can reach across one of the ``_word_cuts``."""
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    plain = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+    reaching = any(t.lstrip or t.rstrip or t.single_word or re.search(r"[\s.,]", t.content) for t in added)
+    every_byte = None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
+    return plain and every_byte and not reaching and tokenizer.normalizer is None
+
+
+def _token_sizes(tokenizer: Tokenizer) -> np.ndarray:
+    """The bytes that each id stands for. A byte-level token is spelled with one character for each."""
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    sizes |= {number: len(token.content.encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
 
 
 def _word_cuts(texts: Ragged) -> np.ndarray:
-    """The edges of the texts, and white space that follows a character which is surely none."""
+    """The edges of the texts, and places inside where the byte-level pattern is sure to split.
+
+    These are before white space that follows a visible character, after a lone line break between two such
+    characters, and between a letter and a comma or full stop.
+    """
     data = texts.values
-    visible = (data > ord(" ")) & (data < 0x7F)
+    visible = data - np.uint8(ord("!")) <= ord("~") - ord("!")
     # Unicode has no white space from U+00C0 to U+07FF, whose two bytes start with these.
-    visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    leads = data - np.uint8(0xC3) <= 0xDF - 0xC3
+    visible |= leads | np.roll(leads, 1)
+    letter = (data | np.uint8(32)) - np.uint8(ord("a")) < 26
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = visible[:-1] & ~in_word(data[1:])
+    cut[1:-1] = visible[:-1] & ~in_word(data[1:]) | letter[:-1] & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
+    cut[2:-1] |= visible[:-2] & (data[1:-1] == ord("\n")) & visible[2:]
     cut[texts.offsets] = True
     return np.flatnonzero(cut)
 
