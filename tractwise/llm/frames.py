@@ -17,7 +17,12 @@ from tractwise.storage.folders import hadoop_path, new_folder
 BLOCK_BYTES = 1 << 20
 # Together these name a text, even where ids are null or repeated.
 KEY = ["doc_id", "text_hash"]
-_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    # Nothing reads the shuffle files of a stored table again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Each batch for Python is held several times over outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -121,14 +126,15 @@ def working_tables() -> Iterator[Store]:
 
 
 def _write(rows: DataFrame, folder: str) -> DataFrame:
-    """Nothing reads the shuffle files of a stored table again, so Spark is told to free them at once."""
     spark = rows.sparkSession
-    before = spark.conf.get(_DROP_SHUFFLES, "false")
-    spark.conf.set(_DROP_SHUFFLES, "true")
+    before = {name: spark.conf.get(name) for name in _WHILE_STORING}
     try:
+        for name, value in _WHILE_STORING.items():
+            spark.conf.set(name, value)
         rows.write.parquet(folder, compression="zstd")
     finally:
-        spark.conf.set(_DROP_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     file_system, path = hadoop_path(spark, folder)
     file_system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)
