@@ -116,7 +116,8 @@ def rule_statistics(docs):
         windows = ngrams(words, 8)
         counts = Counter(windows)
         repeated = {at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(8)}
-        symbols, failed = len(re.findall("[#*$%&|<>]", text or "")), len(words) < 20 or 10 * len(repeated) > 3 * len(words)
+        symbols = len(re.findall("[#*$%&|<>]", text or ""))
+        failed = len(words) < 20 or 10 * len(repeated) > 3 * len(words)
         yield doc_id, len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
 
 

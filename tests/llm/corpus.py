@@ -41,7 +41,7 @@ def odd_documents():
         (52, " \t\r\n\x0b\x0c "),
         (53, "one"),
         (54, "ONE"),
-        (55, "École ΣΟΦΟΣ İ K   x y \U0001f600 nul\0byte #*$%&|<> it's  <|endoftext|>  \n\n  end  "),
+        (55, "École ΣΟΦΟΣ İ K \u00a0 x\u2003y \U0001f600 nul\0byte #*$%&|<> it's  <|endoftext|>  \n\n  end  "),
         (56, "a" * 3000),
         (57, "ab " * 700),
         (62, f"{prose('before', 30)} {'xyz' * 80} {prose('after', 30)}"),

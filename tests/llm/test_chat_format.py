@@ -27,12 +27,14 @@ def digests(rows):
     for conv_id, turns in conversations.items():
         spoken = [turn[2:] for turn in sorted(turns)]
         loss = "".join(text for role, text in spoken if role == "assistant")
-        yield conv_id, len(turns), sha256("".join(f"{role}\n{text}\n" for role, text in spoken)), len(loss), sha256(loss)
+        listed = "".join(f"{role}\n{text}\n" for role, text in spoken)
+        yield conv_id, len(turns), sha256(listed), len(loss), sha256(loss)
 
 
 def test_report_reads_back_the_source(spark, corpus):
     report = chat_digests(spark, corpus)
-    assert_rows(report.drop("formatted_chars"), digests(read_rows(corpus, "conversations", "conv_id", "turn", "role", "text")))
+    rows = read_rows(corpus, "conversations", "conv_id", "turn", "role", "text")
+    assert_rows(report.drop("formatted_chars"), digests(rows))
     assert report.schema.simpleString() == (
         "struct<conv_id:bigint,n_turns:bigint,turns_sha256:string,loss_chars:bigint,loss_sha256:string,"
         "formatted_chars:bigint>"

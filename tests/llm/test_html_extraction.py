@@ -66,11 +66,12 @@ def test_markup_removes_unique_furniture_and_odd_pages_have_a_text(spark):
         <p>One <b>bo</b>ld\n\t<a href="x>y">link</a><br>more<button>Like</button><p>&#84;wo &lt;p&gt;<!-- <p>no -->
         <div class="ad-slot">Buy</div><ul><li>x<li>y</ul><form><p>Sign up</p></form><p hidden>No</p>
         <section class="comments"><article><p>First!</p></article></section><footer>Tags</footer></article>
-        <div>Outside</div></main><aside>Side</aside></div><footer>End""": "A & B\n\nOne bold link more\n\nTwo <p>\n\nx\n\ny",
+        <div>Outside</div></main><aside>Side</aside></div>
+        <footer>End""": "A & B\n\nOne bold link more\n\nTwo <p>\n\nx\n\ny",
         "<form><div><a href=/>Home</a></div><article>In a form</article></form>": "In a form",
         "<nav>Only a menu</nav>": "",
         "plain 1 < 2": "plain 1 < 2",
-        f"<![foo]><p>a&#{'9' * 5000};b<i": "a�b",
+        f"<![foo]><p>a&#{'9' * 5000};b<i": "a\ufffdb",
         f"<p>{long}": long,
         "": "",
         None: "",

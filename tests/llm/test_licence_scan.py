@@ -19,7 +19,7 @@ def test_notices_are_found_in_lines_sentences_and_wrapped_comments(spark):
     header = textwrap.indent(textwrap.fill(next(text for name, text in TEMPLATES if name == "GPL-2.0"), 60), " * ")
     cases = {
         f"{prose(1, 50)}\nLICENCED under the Apache Licence - Version 2.0\n{prose(2, 50)}": ["Apache-2.0"],
-        f"{prose(3, 50)}. Released under the MIT License. All rights reserved.": ["LicenseRef-All-Rights-Reserved", "MIT"],
+        "A tool. Released under the MIT License. All rights reserved.": ["LicenseRef-All-Rights-Reserved", "MIT"],
         f"/* A tool.\n *\n{header}\n */\n{prose(4, 200)}": ["GPL-2.0"],
         "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
         "The dog is licensed, and sleeps under the MIT banner.": [],

@@ -28,11 +28,13 @@ def test_scores_equal_the_recursive_definition_with_any_head(spark, depth, head_
 
 def test_unseen_text_in_the_language_of_the_corpus_is_cheaper_than_its_mirror_image(spark):
     docs = [*((number, prose(number, 300)) for number in range(20)), (-1, prose(-99, 200)), (-2, prose(-99, 200)[::-1])]
-    bits = dict(score_documents(documents(spark, docs), F.expr("doc_id >= 0")).select("doc_id", "bits_per_byte").collect())
+    scored = score_documents(documents(spark, docs), F.expr("doc_id >= 0"))
+    bits = dict(scored.select("doc_id", "bits_per_byte").collect())
     assert bits[-1] < 2.5 and bits[-2] > 2 * bits[-1]
 
 
 def test_without_training_a_byte_costs_eight_bits_and_other_columns_pass(spark):
     docs = documents(spark, [(1, "some text")])
-    assert_rows(score_documents(docs, F.lit(False), 1).select("n_known", "base_score", "bits_per_byte"), [(0, 0.0, 8.0)])
+    untrained = score_documents(docs, F.lit(False), 1)
+    assert_rows(untrained.select("n_known", "base_score", "bits_per_byte"), [(0, 0.0, 8.0)])
     assert_ignores_other_columns(lambda rows: score_documents(rows, F.lit(True), 0), docs, "key", "training", "rare")

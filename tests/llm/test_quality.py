@@ -57,7 +57,8 @@ def test_ordinal_fit_recovers_the_weights_and_thresholds_of_its_data():
 
 
 @pytest.mark.parametrize(
-    ("ratings", "verdict"), [([], (None, None, True)), ([(1, 2), (1, None)], (2.0, 1.0, True)), ([(1, 0)], (0.0, 0.0, False))]
+    ("ratings", "verdict"),
+    [([], (None, None, True)), ([(1, 2), (1, None)], (2.0, 1.0, True)), ([(1, 0)], (0.0, 0.0, False))],
 )
 def test_classifier_without_two_grades_to_tell_apart(spark, ratings, verdict):
     docs = documents(spark, [(1, "some text"), (2, None)])

@@ -45,7 +45,7 @@ def format_conversations(turns: DataFrame, loss_role: str = "assistant", part_ch
     """``(conv_id, part, text, loss_spans)`` from rows of ``(conv_id, turn, role, text)``.
 
     ``loss_spans`` are the code points of ``text`` in which ``loss_role`` speaks. A conversation is one row, unless it
-    passes ``part_chars``; then it goes on, from the next turn, in further numbered parts. Turns are rendered and checked
+    passes ``part_chars``; then it goes on, from the next turn, in further parts. Turns are rendered and checked
     before any shuffle and then only streamed, so no conversation is ever held in memory. The parts of a conversation
     come out side by side and in order.
 

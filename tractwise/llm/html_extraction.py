@@ -115,7 +115,8 @@ def _padded(data: bytes, min_bytes: int) -> bytes:
     return data + (xxhash.xxh3_128_digest(data) * min_bytes)[: max(0, min_bytes - len(data))]
 
 
-def _covered_blocks(blocks: list[Block], streams: Iterator[tuple[list[int], bytes]], repeats: list[int]) -> Iterator[int]:
+def _covered_blocks(blocks: list[Block], streams: Iterator[tuple], repeats: list[int]) -> Iterator[int]:
+    """The numbers of the template blocks. ``repeats`` has the stream's first block, start and end of each span."""
     spans: dict[int, list] = {}
     for first_block, start, end in zip(repeats[::3], repeats[1::3], repeats[2::3]):
         spans.setdefault(first_block, []).append((start, end))

@@ -71,7 +71,8 @@ def _byte_grams(depth: int, texts: Ragged) -> Ragged:
     """For each coded byte, a number with that byte lowest and the ``depth`` bytes before it above."""
     spaced = Ragged.of_sizes(np.insert(lower_ascii(texts).values, texts.offsets[1:], ord(" ")), texts.sizes + 1)
     inside = in_word(spaced.values)
-    coded = Ragged(np.where(inside, spaced.values, np.uint8(ord(" "))), spaced.offsets).where(inside | np.roll(inside, 1))
+    blanked = Ragged(np.where(inside, spaced.values, np.uint8(ord(" "))), spaced.offsets)
+    coded = blanked.where(inside | np.roll(inside, 1))
     padded = np.insert(coded.values, np.repeat(coded.offsets, depth + 1), _BOUNDARY)
     grams = eight_bytes(padded)[: len(padded) - depth].byteswap() >> 8 * (7 - depth)
     between_texts = coded.offsets + (depth + 1) * np.arange(len(coded.offsets))

@@ -30,6 +30,7 @@ from tractwise.llm.sketches import band_buckets, parities, set_digests, shingle_
 from tractwise.operators.graph import connected_components
 from tractwise.operators.ranking import top_per_group
 
+_SKETCH = "n_shingles long, digest binary, buckets array<long>"
 _TILE = ["bucket", "low_block", "high_block"]
 _PAIRS_AT_ONCE = 20_000
 
@@ -60,7 +61,7 @@ def group_near_duplicates(
 
     texts = keyed_texts(docs)
     with working_tables() as store:
-        sketched = store(with_measures(texts, sketch, "n_shingles long, digest binary, buckets array<long>").drop("text"))
+        sketched = store(with_measures(texts, sketch, _SKETCH).drop("text"))
         distinct = store(_distinct_sets(sketched))
         entries = distinct.select("node", F.explode("buckets").alias("bucket"))
         members = store(look_up(entries, entries.groupBy("bucket").count().where("count > 1"), ["bucket"]))
@@ -192,7 +193,7 @@ def _search_tiles(percent: int, quota: int, batches: Iterator[pa.RecordBatch]) -
             close = close[np.lexsort((node[right[close]], distance[close], left[close]))]
             best = close[Ragged.ranges(0, run_sizes(left[close])).values < quota]
             if len(best):
-                yield pa.record_batch({"node": node[left[best]], "partner": node[right[best]], "distance": distance[best]})
+                yield pa.record_batch(dict(node=node[left[best]], partner=node[right[best]], distance=distance[best]))
 
 
 def _pairs_in_tiles(column: dict[str, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -14,7 +14,7 @@ _MIN_EVIDENCE = 6.0
 
 
 class OrdinalModel(NamedTuple):
-    """Weights of hashed ``features``, shared by all ``grades``, and a rising threshold for each grade but the lowest."""
+    """Weights of hashed ``features``, shared by all ``grades``, and a rising threshold for each but the lowest."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -66,7 +66,8 @@ def _fit_chosen(rows, columns, amounts, level_of, importance, weights, gaps) ->
         likelihood = np.maximum(below - above, 1e-300)
         by_weight = np.bincount(columns, (importance * (below + above - 1))[rows] * amounts, len(weights))
         as_lower, as_upper = (
-            np.bincount(level_of, importance * tail * (1 - tail) / likelihood, len(steps) + 1) for tail in (below, above)
+            np.bincount(level_of, importance * tail * (1 - tail) / likelihood, len(steps) + 1)
+            for tail in (below, above)
         )
         by_step = np.cumsum((as_lower[1:] - as_upper[:-1])[::-1])[::-1] * np.append(1, np.exp(steps[1:]))
         loss = _RIDGE / 2 * shared @ shared - importance @ np.log(likelihood)

@@ -30,7 +30,7 @@ def fit_quality_model(docs: DataFrame, ratings: DataFrame, max_examples: int = 2
     """Learn from ``(doc_id, grade)`` ratings, where greater is better, on at most ``max_examples`` whole documents.
 
     The examples are chosen by a hash and fitted on the submitting machine. Copies and near copies among them share one
-    vote. Ratings with a null or without a document are ignored, a repeated one counts once, and differing ones all count.
+    vote. Ratings with a null or without a document are ignored, a repeated one counts once, and differing ones each do.
     """
     ratings = ratings.select("doc_id", F.col("grade").cast("double")).dropna().distinct()
     draw = [F.xxhash64("doc_id"), "doc_id", "grade"]
@@ -65,7 +65,8 @@ def grade_documents(
         tails = model.tail_probabilities(features.sums(weights[index.get_indexer(features.values)] * amounts))
         tail = np.pad(tails, ((0, 0), (0, 1)))[:, wanted]
         expected = tails @ np.diff(model.grades, prepend=0)
-        return {"expected_grade": expected, "tail_probability": tail, "kept": (tail >= min_probability) & (words.sizes > 0)}
+        kept = (tail >= min_probability) & (words.sizes > 0)
+        return {"expected_grade": expected, "tail_probability": tail, "kept": kept}
 
     return with_measures(docs, grade, "expected_grade double, tail_probability double, kept boolean")
 
@@ -101,7 +102,8 @@ def _features(texts: Ragged, needed: Callable | None = None) -> tuple[Ragged, np
     shapes = cells >> 10 << 32 | (mix((cells & 1023).view(np.uint64)) % _SHAPES).view(np.int64)
 
     data = lower_ascii(texts).values
-    starts, lengths = runs_of(texts, (data >= 0x80) | (data - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10))
+    in_term = (data >= 0x80) | (data - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10)
+    starts, lengths = runs_of(texts, in_term)
     hashed = np.maximum(hash_spans(data, starts.values, lengths) >> 33, _SHAPES).view(np.int64)
     terms = Ragged(hashed, starts.offsets)
     terms = terms.where(needed(hashed)) if needed else terms

@@ -1,4 +1,4 @@
-"""Filtering by how much more likely a text's hashed n-grams are in trusted text than in the corpus (Xie et al. 2023)."""
+"""Filtering by how much likelier a text's hashed n-grams are in trusted text than in the corpus (Xie et al. 2023)."""
 
 from collections.abc import Iterator
 from functools import partial

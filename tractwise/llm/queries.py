@@ -74,7 +74,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability under a context tree and under word counts, with a seventh held out of training."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", held_out.eqNullSafe(True).alias("held_out"))
+    docs = read_table(spark, data_dir, "documents")
+    docs = docs.select("doc_id", "text", held_out.eqNullSafe(True).alias("held_out"))
     return score_documents(docs, ~F.col("held_out")).drop("text")
 
 

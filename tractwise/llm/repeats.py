@@ -63,7 +63,8 @@ class RepeatSearch:
         if len(anchor_sizes) == 1 or crowded.isEmpty():
             found = self._search(passages)
         else:
-            recut = passages.join(crowded, "anchor", "left_semi").withColumnsRenamed(dict(anchor="scope", digest="part"))
+            recut = passages.join(crowded, "anchor", "left_semi")
+            recut = recut.withColumnsRenamed({"anchor": "scope", "digest": "part"})
             found = self._spans(recut, ["scope", "part"], anchor_sizes[1:], store)
             found = self._search(passages.join(crowded, "anchor", "left_anti")).union(found)
         placed = look_up(uses.select(*keys, *_PASSAGE, F.col("start").alias("origin")), found, _PASSAGE)

@@ -27,23 +27,33 @@ def super_minhash(sets: Ragged, size: int) -> np.ndarray:
     """
     unset = np.iinfo(np.uint64).max
     signatures = np.full((len(sets.sizes), size), unset, np.uint64)
-    elements, rows, states = np.arange(len(sets.values)), sets.rows, sets.values
-    shuffles = np.tile(np.arange(size, dtype=np.min_scalar_type(size - 1)), len(elements))
-    unfinished = sets.sizes > 0
+    rows, states, unfinished = sets.rows, sets.values, sets.sizes > 0
+    shuffles = starts = None
     for rank in range(size):
         states = mix(states)
         # One step of a Fisher-Yates shuffle. The low bits choose the swap, and the others are the fraction.
-        swaps = elements * size + rank + ((states & 0xFFFFFF) * (size - rank) >> 24).view(np.int64)
-        places, shuffles[swaps] = shuffles[swaps], shuffles[elements * size + rank]
+        places = rank + ((states & 0xFFFFFF) * (size - rank) >> 24).view(np.int64)
+        if rank:
+            shuffles[starts + places], places = shuffles[starts + rank], shuffles[starts + places]
         np.minimum.at(signatures.ravel(), rows * size + places, states >> 24 | rank << 40)
         unfinished[unfinished] = (signatures[unfinished] == unset).any(axis=1)
         if not unfinished.any():
             break
         going_on = unfinished[rows]
-        elements, rows, states = elements[going_on], rows[going_on], states[going_on]
+        rows, states = rows[going_on], states[going_on]
+        # A large set is done after the first step, so only the elements of small ones need to keep their shuffles.
+        shuffles, starts = (shuffles, starts[going_on]) if rank else _after_first_swap(places[going_on], size)
     return signatures
 
 
+def _after_first_swap(places: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """One shuffle after the other in a flat array, and where each starts."""
+    shuffles = np.tile(np.arange(size, dtype=np.min_scalar_type(size - 1)), len(places))
+    starts = np.arange(len(places)) * size
+    shuffles[starts + places] = 0
+    return shuffles, starts
+
+
 def band_buckets(signatures: np.ndarray, bands: int) -> Ragged:
     """A hash of each band of each signature, different for each band."""
     count, size = signatures.shape
