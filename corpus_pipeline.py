@@ -7,6 +7,7 @@ return the columns that they were given.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tractwise.functions.evaluation import all_once
 from tractwise.llm.decontamination import find_contamination
 from tractwise.llm.frames import keep, working_tables
 from tractwise.llm.near_dedup import group_near_duplicates
@@ -31,7 +32,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Null and wordless texts are like no other, and only lose their repeated rows.
     """
     least = group_near_duplicates(_boxed(docs), min_percent=80).where("kept")
-    return first_per_group(least, ["group_key"], ["text", F.to_json("rest")]).select(_unboxed(docs))
+    # Only repeated ids can tie. Looking for them is far cheaper than shuffling all texts once more.
+    if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        least = first_per_group(least, ["group_key"], ["text", F.to_json("rest")])
+    return least.select(_unboxed(docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,11 +43,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Rows that lose nothing, such as null and empty texts, stay as they are.
     """
-    touched = F.size("removed") > 0
+    touched = F.col("touched")
+    outcome = all_once((F.size("removed") > 0).alias("touched"), "kept_text")
+    cut = remove_repeats(_boxed(docs)).select("text", "rest", outcome)
     changes = {"text": F.when(touched, F.col("kept_text")).otherwise(F.col("text"))}
     if "n_chars" in docs.columns:
         changes["n_chars"] = F.when(touched, F.length("kept_text")).otherwise(F.col("rest.n_chars"))
-    return remove_repeats(_boxed(docs)).where(~touched | (F.col("kept_text") != "")).select(_unboxed(docs, **changes))
+    return cut.where(~touched | (F.col("kept_text") != "")).select(_unboxed(docs, **changes))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
