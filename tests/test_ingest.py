@@ -2,7 +2,6 @@ import gzip
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.brute_force import services, storms
 from tests.brute_force.common import by, grouped, member, parse_json, table
@@ -21,7 +20,7 @@ def paged_with_retries(data_dir):
     attempts = grouped(services.log(data_dir), by("service_url", "result_offset"))
     for url in {url for url, _ in attempts}:
         offset, page_no = 0, 0
-        while pages := [(n, entry) for n, entry in enumerate(attempts[url, offset][:3], 1) if entry["features"] is not None]:
+        while pages := [pair for pair in enumerate(attempts[url, offset][:3], 1) if pair[1]["features"] is not None]:
             number, page = pages[0]
             for pos, feature in enumerate(page["features"]):
                 yield {"service_url": url, "page_no": page_no, "pos": pos, "attempts": number, "feature": feature}
@@ -46,7 +45,8 @@ def test_service_geometries_become_binary_or_null(spark, make_data):
         ({"x": 1, "y": 2e-7}, wkb_hex("Point", (1, 2e-7))),
         ({"rings": [[(*point, 5) for point in outer]]}, wkb_hex("Polygon", [outer])),
         ({"rings": [hole, island, outer]}, wkb_hex("MultiPolygon", [[island], [outer, hole]])),
-        *(({"rings": rings}, None) for rings in ([], [island, hole], [outer[:-1]], [[["0", 0], *outer[1:-1], ["0", 0]]])),
+        *(({"rings": rings}, None) for rings in ([], [island, hole], [outer[:-1]])),
+        ({"rings": [[["0", 0], *outer[1:-1], ["0", 0]]]}, None),
         *((geometry, None) for geometry in ({"x": "1", "y": 2}, None, 7)),
     ]
     data = make_data(feature_pages=[(1, "any", "s", 0, at(), page_body([{"geometry": shape} for shape, _ in cases]))])
@@ -70,7 +70,8 @@ def test_linked_files_load_once_from_addresses_alone(spark, warehouse):
 
     def loaded():
         starts = literal_rows(spark, [(f"http://h/{name}",) for name in "abc"], "url string")
-        rows = ingest.ingest_linked_files(starts, HttpDownloads(2, lambda url, _: web.get(url, Response(404))), warehouse)
+        transport = HttpDownloads(2, lambda url, _: web.get(url, Response(404)))
+        rows = ingest.ingest_linked_files(starts, transport, warehouse)
         return tuples_of(rows.select("page_url", "line_no", "life_expectancy"))
 
     assert loaded() == [("http://h/a", 3, 71)]

@@ -28,7 +28,7 @@ def test_exposure_worked_out_by_hand(spark, make_data):
     corners = [(0, 0, "EF1"), (6, 0, "EF0"), (0, 6, "EF0")]
     points = (markup(Point_ID=n, Event_ID="E", EF_Rating=ef, Lon=x, Lat=y) for n, (x, y, ef) in enumerate(corners))
     # Inside the triangle lie 13 of the first tract's 15, half of the second, and all of the third.
-    shapes = [polygon_json(square(0, 0, 4), square(1, 1, 1)), polygon_json(square(4, 0, 2)), polygon_json(square(0, 4, 1))]
+    shapes = [polygon_json(square(0, 0, 4), square(1, 1, 1)), *map(polygon_json, (square(4, 0, 2), square(0, 4, 1)))]
     tracts = [f"geoId/{number:011d}" for number in range(3)]
     values = [(0, POPULATION, 2020, 1.0), (0, POPULATION, 2021, 150.0), (0, POPULATION, 2022, None)]
     values += [(1, POPULATION, 2020, 40.0), (0, POOR, 2020, 30.0), (2, POOR, 2020, 7.0)]

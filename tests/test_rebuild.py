@@ -85,5 +85,7 @@ def test_every_job_copes_with_empty_tables_and_returns_its_declared_columns(spar
 
     counts = dict(zip(jobs, run_together(spark, (partial(count, name) for name in jobs))))
     with_rows = {name: count for name, count in counts.items() if count}
-    assert with_rows.pop("dataset_dictionary") == sum(len(re.split(r",\s", declared["columns"][n])) for n in PROFILED) - 3
+    profiled = [column for name in PROFILED for column in re.split(r",\s", declared["columns"][name])]
+    raw = ("geometry_data", "raw_metadata")
+    assert with_rows.pop("dataset_dictionary") == sum(not column.startswith(raw) for column in profiled)
     assert with_rows == {"eligible_zip_radon": 21, "rebuild_all_datasets": 15}

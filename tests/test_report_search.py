@@ -70,7 +70,8 @@ def test_many_small_request_blocks_get_the_same_hits(spark, data_dir, as_if_larg
     )
     assert_same_rows(best_matches(chunks, requests, block_requests=2), brute_force.batch_search(data_dir))
     shards = materialize(build_shards(chunks, shard_chunks=40, cluster_chunks=2))
-    assert_same_rows(approximate_matches(shards, requests, block_requests=2), rows_of(approximate_matches(shards, requests)))
+    in_one_block = rows_of(approximate_matches(shards, requests))
+    assert_same_rows(approximate_matches(shards, requests, block_requests=2), in_one_block)
 
 
 @pytest.mark.also_larger

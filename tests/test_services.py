@@ -90,7 +90,8 @@ def test_http_paging_gets_every_feature_once_despite_short_pages_and_failures(sp
     names = literal_rows(
         spark, [("d", name) for name in ("empty", "exact", "long", "broken")], "dataset string, service_url string"
     )
-    requests = land_pages(names, HttpPages(page_size=10, connections=2, get=get, pauses=(0, 0, 0)), warehouse.files("pages"))
+    transport = HttpPages(page_size=10, connections=2, get=get, pauses=(0, 0, 0))
+    requests = land_pages(names, transport, warehouse.files("pages"))
     ends = requests.where("outcome != 'more'").select("service_url", "page_no", "result_offset", "outcome", "attempts")
     assert tuples_of(ends) == [
         ("broken", 1, 10, "failed", 3),
@@ -111,6 +112,12 @@ def test_replaying_pages_in_other_batches_changes_nothing(spark, awkward_dir, wa
         )
 
 
+def test_an_analysis_can_start_from_the_merged_table_instead_of_the_log(spark, awkward_dir, make_data, warehouse):
+    buildings.building_merge(spark, awkward_dir, warehouse.root, batches=1)
+    from_table = damage.damage_grid(spark, make_data(), merged_dir=warehouse.root)
+    assert_same_rows(from_table, brute_force.damage_grid(awkward_dir))
+
+
 def test_zip_lookup_has_the_same_rows_after_a_second_run(spark, awkward_dir, warehouse):
     for _ in range(2):
         radon.eligible_zip_radon(spark, awkward_dir, warehouse.root)

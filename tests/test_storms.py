@@ -65,7 +65,7 @@ def test_markup_is_parsed_once_and_numbering_needs_no_single_partition(spark, aw
 def test_an_export_beyond_the_size_of_a_variant_gives_all_its_features(spark):
     feature = F.lit(json.dumps(storm_feature("x" * 9700)) + ",")
     body = F.concat(F.lit('{"features": ['), F.repeat(feature, F.col("id").cast("int")), F.lit("null]}"))
-    files = spark.range(14_000, 14_001, numPartitions=1).select(F.lit("large").alias("relative_path"), body.alias("body"))
+    files = spark.range(14_000, 14_001, numPartitions=1).select(F.lit("large"), body).toDF("relative_path", "body")
     assert storms.export_features(files).where(F.length("description_str") == 9700).count() == 14_000
 
 

@@ -38,7 +38,7 @@ def arrive(spark, tmp_path):
 
 
 @pytest.mark.parametrize("job", STREAMS)
-def test_stream_follows_a_growing_input_and_resumes_after_a_stop(spark, data_dir, tmp_path, warehouse, monkeypatch, job):
+def test_stream_follows_a_growing_input_and_survives_a_stop(spark, data_dir, tmp_path, warehouse, monkeypatch, job):
     (brute_force, name), write = STREAMS[job], Table._write
     rows, live = pq.read_table(f"{data_dir}/{name}.parquet"), tmp_path / "live"
 
@@ -89,7 +89,8 @@ def test_index_embeds_only_newer_uploads_and_forgets_removed_files(spark, wareho
 
 def test_the_timed_stream_rewrites_only_the_bucket_of_a_new_upload(warehouse, arrive):
     uploads = arrive("report_texts", *((number, f"reports/{number}", at(), "soil") for number in range(40)))
-    query, index = search_index.start_index_refresh(uploads, warehouse, "1 second"), warehouse.table("report_live_index")
+    index = warehouse.table(search_index.INDEX_TABLE)
+    query = search_index.start_index_refresh(uploads, warehouse, "1 second")
     try:
         query.processAllAvailable()
         before = set(index.folders())

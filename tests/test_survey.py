@@ -123,6 +123,6 @@ def test_results_worked_out_by_hand(spark, make_data):
             (f"{group}1", survey.POPULATION, new, 100, old, 200.5, -100.5, pytest.approx(-50.1247, abs=1e-4)),
             (tract, survey.POPULATION, new, 250, old, 200, 50, 25),
         ],
-        survey.zip_population: [(f"zip/0000{n}", day, 1, half) for n in (1, 2) for day, half in ((old, 100), (new, 125))],
+        survey.zip_population: [(f"zip/0000{n}", *rest) for n in (1, 2) for rest in ((old, 1, 100), (new, 1, 125))],
     }
     assert {job: tuples_of(job(spark, data)) for job in expected} == expected

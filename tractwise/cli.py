@@ -100,7 +100,8 @@ def _run(arguments: argparse.Namespace) -> None:
 
 def _services(arguments: argparse.Namespace) -> None:
     """Fetch all features of map services into a table."""
-    warehouse, listed = Warehouse(_session(), arguments.output), [(arguments.dataset, url) for url in arguments.addresses]
+    warehouse = Warehouse(_session(), arguments.output)
+    listed = [(arguments.dataset, url) for url in arguments.addresses]
     addresses = literal_rows(warehouse.spark, listed, "dataset string, service_url string")
     if arguments.dataset:
         load_features(ingest.FEATURE_DATASETS[arguments.dataset], addresses, HttpPages(), warehouse).show()

@@ -12,7 +12,7 @@ _PAIR, _END = "pair_5f0c1b7e", "end_5f0c1b7e"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 # A variant holds a number with an exponent or 38 digits as a double. To keep its digits, such a member is turned into
 # a string that starts with this noncharacter before it is parsed. The functions below read that as a number.
-_NUMBER_MARK = "﷐"
+_NUMBER_MARK = "\ufdd0"
 _INEXACT = r"(?=-?[0-9.]++[eE]|-?[0-9.]{38})-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _UP_TO_INEXACT = rf'\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?!\s*+{_INEXACT}))*+:\s*+)({_INEXACT})'
 # A string or boolean in the first or second place of a position. A cast would turn it into a number.
@@ -44,7 +44,8 @@ def explode_features(answers: DataFrame, feature_type: str) -> DataFrame:
     ``n_features`` is null too if it is no object with such an array.
     """
     kept, features = answers.drop("body").columns, F.col("document.features")
-    listed = with_document(answers, "body", FEATURES).select(*kept, features, F.array_size(features).alias("n_features"))
+    listed = with_document(answers, "body", FEATURES)
+    listed = listed.select(*kept, features, F.array_size(features).alias("n_features"))
     exploded = listed.select(*kept, "n_features", F.posexplode_outer("features").alias("pos", "feature"))
     return exploded.withColumn("feature", F.try_variant_get("feature", "$", feature_type))
 

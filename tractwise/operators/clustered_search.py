@@ -44,7 +44,7 @@ def approximate_matches(
 ) -> DataFrame:
     """Hits with their true scores, from about ``probed_share`` of the chunks under each request's prefix.
 
-    Where those hold too few matches the rest of the shard is searched too, so no request gets fewer hits than it should.
+    Where those hold too few matches the rest of the shard is searched too, so no request gets too few hits.
     """
     return answer_requests(shards, requests, partial(_probe, probed_share), block_requests)
 

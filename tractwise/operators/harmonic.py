@@ -15,9 +15,8 @@ from tractwise.operators.lookups import attach
 from tractwise.operators.partitioning import in_blocks
 from tractwise.storage.folders import materialize
 
-# Residuals, relative to the first one, at which the solvers stop.
-_BLOCK_TOLERANCE = 1e-13
-_GLOBAL_TOLERANCE = 1e-10
+# The residual, relative to the first one, at which the solvers stop.
+_TOLERANCE = 1e-12
 
 
 def fill_from_neighbors(links: DataFrame, known: DataFrame, block_nodes: int = 100_000) -> DataFrame:
@@ -63,7 +62,7 @@ def _solve_across_blocks(nodes: DataFrame, arcs: DataFrame) -> DataFrame:
         error = state.agg(F.sum(F.col("load") * F.col("solution"))).first()[0]
         carried = error / errors[-1] if errors else 0.0
         errors.append(error)
-        if not error > errors[0] * _GLOBAL_TOLERANCE**2:
+        if not error > errors[0] * _TOLERANCE**2:
             return state.select("node", F.col("estimate").alias("solution"))
         state = state.withColumn("direction", F.col("solution") + carried * direction)
         around = arcs.join(state.select(F.col("node").alias("neighbor"), "direction"), "neighbor")
@@ -87,7 +86,7 @@ def _solve_block(nodes: pa.Table, arcs: pa.Table) -> pa.Table:
     degree, residual = nodes["degree"].to_numpy(), nodes["load"].to_numpy().copy()
     solution, direction = np.zeros(len(nodes)), residual / degree
     error = first_error = residual @ direction
-    while error > first_error * _BLOCK_TOLERANCE**2:
+    while error > first_error * _TOLERANCE**2:
         effect = degree * direction - np.bincount(sources, direction[targets], len(nodes))
         step = error / (direction @ effect)
         solution += step * direction

@@ -25,17 +25,19 @@ _CELLS_AT_ONCE = 1 << 21
 
 
 def covered_shares(shapes: DataFrame, areas: DataFrame, band_edges: int = 2000) -> DataFrame:
-    """``(shape_id, share)`` for the shapes with area whose box meets that of an area. Both need ``edges`` and ``box``."""
+    """``(shape_id, share)`` for the shapes with area whose box meets an area's. Both need ``edges`` and ``box``."""
     nearby = edges_between("b.edges", "a.box.south", "a.box.north").alias("edges")
     covers = materialize(box_join(shapes.select("shape_id", "box"), areas).select("a.shape_id", "a.box", nearby))
-    outlines = covers.withColumn("own", F.lit(False)).unionByName(shapes.select(*covers.columns, F.lit(True).alias("own")))
-    counts = outlines.groupBy("shape_id").agg(F.ceil(F.sum(F.size("edges")) / band_edges).alias("bands"), F.min("own"))
+    outlines = covers.withColumn("own", F.lit(False)).union(shapes.select(*covers.columns, F.lit(True)))
+    counts = outlines.groupBy("shape_id").agg(
+        F.ceil(F.sum(F.size("edges")) / band_edges).alias("bands"), F.bool_and("own").alias("alone")
+    )
 
     def border(band: str) -> str:
         return f"box.south + (box.north - box.south) * ({band}) / bands"
 
     bands = (
-        attach(outlines, counts.where("NOT `min(own)`").select("shape_id", "bands"), ["shape_id"])
+        attach(outlines, counts.where("NOT alone"), ["shape_id"])
         .withColumn("band", F.explode(F.sequence(F.lit(0), F.col("bands") - 1)))
         .selectExpr("*", f"{border('band')} AS south", f"{border('band + 1')} AS north")
         .select("shape_id", "band", "own", "south", "north", edges_between("edges", "south", "north").alias("edges"))
@@ -56,14 +58,16 @@ def _measure_band(outlines: pa.Table) -> pa.Table:
 
     bottoms, tops, settled = levels[:-1], levels[1:], np.zeros(2)
     while len(bottoms):
-        parts = np.array_split(np.arange(len(bottoms)), min(len(bottoms), 1 + len(bottoms) * len(edges) // _CELLS_AT_ONCE))
+        step = max(1, _CELLS_AT_ONCE // (1 + len(edges)))
+        parts = (slice(start, start + step) for start in range(0, len(bottoms), step))
         slabs = np.concatenate([_measure_slabs(edges, outline, bottoms[part], tops[part]) for part in parts])
         middles, errors = (bottoms + tops) / 2, slabs[:, 2]
         too_rough = errors.sum() > TOLERANCE / 3 * max(settled[0] + slabs[:, 0].sum(), trace)
         halved = too_rough & (errors > 0) & (bottoms < middles) & (middles < tops)
         settled += slabs[~halved, :2].sum(axis=0)
         bottoms, tops = np.append(bottoms[halved], middles[halved]), np.append(middles[halved], tops[halved])
-    return pa.table({"shape_id": outlines["shape_id"][:1], "area": settled[:1], "covered": settled[1:], "trace": [trace]})
+    area, covered = settled
+    return pa.table({"shape_id": outlines["shape_id"][:1], "area": [area], "covered": [covered], "trace": [trace]})
 
 
 def _measure_slabs(edges: np.ndarray, outline: np.ndarray, bottoms: np.ndarray, tops: np.ndarray) -> np.ndarray:

@@ -10,6 +10,7 @@ from tractwise.operators.partitioning import in_batches
 from tractwise.operators.ranking import latest
 from tractwise.plans.features import FEATURE_VERSION, Attribute, FeatureDataset, load_logged_features, page_log
 from tractwise.sources.feature_service import PageTransport
+from tractwise.storage.tables import MergedTable
 from tractwise.storage.warehouse import Warehouse
 
 
@@ -53,8 +54,10 @@ def building_versions(log: DataFrame) -> DataFrame:
     return BUILDINGS.features(log).where(F.col("id").isNotNull())
 
 
-def current_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest version of each building, straight from the log."""
+def current_buildings(spark: SparkSession, data_dir: str, merged_dir: str | None = None) -> DataFrame:
+    """The latest version of each building: as ``building_merge`` has stored it in ``merged_dir``, else from the log."""
+    if merged_dir:
+        return _current_table(Warehouse(spark, merged_dir)).read()
     return latest(building_versions(page_log(spark, data_dir)), ["id"], FEATURE_VERSION)
 
 
@@ -64,15 +67,11 @@ def building_merge(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     The table keeps the least and greatest verdict ever seen, which a replayed batch can't alter.
     """
-
-    def merge(rows: DataFrame) -> DataFrame:
-        return latest(rows, ["id"], FEATURE_VERSION, min_verdict=F.min("min_verdict"), max_verdict=F.max("max_verdict"))
-
-    table = Warehouse(spark, output_dir).merged_table("damage_current", merge)
+    table = _current_table(Warehouse(spark, output_dir))
     versions = building_versions(page_log(spark, data_dir))
     versions = versions.withColumns({"min_verdict": F.col("damaged"), "max_verdict": F.col("damaged")})
     for batch in in_batches(versions, F.col("fetch_id"), batches):
-        table.upsert(merge(batch))
+        table.upsert(_merge(batch))
     changed = ~F.col("min_verdict").eqNullSafe(F.col("max_verdict"))
     return table.compact().select(
         "service_url", *BUILDINGS.columns, "lon", "lat", "fetch_id", changed.alias("verdict_changed")
@@ -83,3 +82,11 @@ def footprints(buildings: DataFrame) -> DataFrame:
     """The buildings that have a centre, with the first ring of their outline as ``polygons``."""
     positions = F.try_variant_get(F.parse_json("geometry_data"), "$.rings[0]", "array<array<double>>")
     return buildings.where(F.col("lon").isNotNull()).withColumn("polygons", F.array(F.array(ring_of(positions))))
+
+
+def _current_table(warehouse: Warehouse) -> MergedTable:
+    return warehouse.merged_table("damage_current", _merge)
+
+
+def _merge(rows: DataFrame) -> DataFrame:
+    return latest(rows, ["id"], FEATURE_VERSION, min_verdict=F.min("min_verdict"), max_verdict=F.max("max_verdict"))

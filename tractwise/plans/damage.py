@@ -34,17 +34,19 @@ def damage_per_tract(buildings: DataFrame, tracts: TractLocator) -> DataFrame:
 
 
 @job
-def damage_by_tract(spark: SparkSession, data_dir: str) -> DataFrame:
+def damage_by_tract(spark: SparkSession, data_dir: str, merged_dir: str | None = None) -> DataFrame:
     """Place every assessed building in its tract by its centre, and measure the damage per tract."""
-    return damage_per_tract(current_buildings(spark, data_dir), TractLocator(tract_shapes(spark, data_dir)))
+    return damage_per_tract(current_buildings(spark, data_dir, merged_dir), TractLocator(tract_shapes(spark, data_dir)))
 
 
 @job
-def damage_grid(spark: SparkSession, data_dir: str, cells_per_degree: Sequence[int] = (16, 128, 1024)) -> DataFrame:
+def damage_grid(
+    spark: SparkSession, data_dir: str, cells_per_degree: Sequence[int] = (16, 128, 1024), merged_dir: str | None = None
+) -> DataFrame:
     """Assessed and damaged buildings per map cell at several zoom levels, for a heat map."""
     zoom = F.col("cells_per_degree")
     return (
-        current_buildings(spark, data_dir)
+        current_buildings(spark, data_dir, merged_dir)
         .where(F.col("lon").isNotNull())
         .withColumn("cells_per_degree", F.explode(F.lit(list(cells_per_degree))))
         .groupBy(zoom, F.floor(F.col("lon") * zoom).alias("cell_x"), F.floor(F.col("lat") * zoom).alias("cell_y"))
@@ -57,10 +59,10 @@ def damage_grid(spark: SparkSession, data_dir: str, cells_per_degree: Sequence[i
 
 
 @job
-def damage_clusters(spark: SparkSession, data_dir: str, link_m: float = 50) -> DataFrame:
+def damage_clusters(spark: SparkSession, data_dir: str, link_m: float = 50, merged_dir: str | None = None) -> DataFrame:
     """Connected areas of damaged buildings for recovery crews, each named after its smallest building id."""
-    damaged = materialize(current_buildings(spark, data_dir).where(is_damaged()).select("id", "lon", "lat").dropna())
-    members = linked_groups(damaged, link_m)
+    damaged = current_buildings(spark, data_dir, merged_dir).where(is_damaged())
+    members = linked_groups(materialize(damaged.select("id", "lon", "lat").dropna()), link_m)
     clusters = members.dropna().groupBy("group").agg(F.min("id").alias("first_id"), F.count("*").alias("size"))
     return attach(members, clusters, ["group"], "left").select(
         "id", F.coalesce("first_id", "id").alias("cluster_id"), F.coalesce("size", F.lit(1)).alias("cluster_size")
@@ -68,13 +70,15 @@ def damage_clusters(spark: SparkSession, data_dir: str, link_m: float = 50) -> D
 
 
 @job
-def nearest_storm_point(spark: SparkSession, data_dir: str, radius_m: float = 100) -> DataFrame:
+def nearest_storm_point(
+    spark: SparkSession, data_dir: str, radius_m: float = 100, merged_dir: str | None = None
+) -> DataFrame:
     """Each building with the nearest point rated on the ground, to compare the two kinds of assessment."""
     site = ["point_id", "ef_rating", F.col("lon").alias("site_lon"), F.col("lat").alias("site_lat")]
     buildings, sites = run_together(
         spark,
         [
-            lambda: materialize(current_buildings(spark, data_dir).select("id", "damaged", "lon", "lat")),
+            lambda: materialize(current_buildings(spark, data_dir, merged_dir).select("id", "damaged", "lon", "lat")),
             lambda: materialize(current_points(spark, data_dir).select(*site)),
         ],
     )
@@ -83,14 +87,16 @@ def nearest_storm_point(spark: SparkSession, data_dir: str, radius_m: float = 10
 
 
 @job
-def damage_inspection_sample(spark: SparkSession, data_dir: str, per_stratum: int = 20, seed: int = 0) -> DataFrame:
+def damage_inspection_sample(
+    spark: SparkSession, data_dir: str, per_stratum: int = 20, seed: int = 0, merged_dir: str | None = None
+) -> DataFrame:
     """A random sample of buildings per service and verdict, weighted to stand for all of them.
 
     The draw is a hash of the building's id and the seed, so it is the same on any cluster.
     """
     stratum = ["service_url", "damaged"]
     buildings = materialize(
-        current_buildings(spark, data_dir).where(F.col("damaged").isin(0, 1)).select("id", *stratum)
+        current_buildings(spark, data_dir, merged_dir).where(F.col("damaged").isin(0, 1)).select("id", *stratum)
     )
     drawn = top_per_group(buildings, stratum, [F.xxhash64(F.lit(seed), "id"), "id"], per_stratum)
     size = F.col("stratum_size")

@@ -142,7 +142,8 @@ def merge_deliveries(dataset: CsvDataset, files: DataFrame, warehouse: Warehouse
     table = current_table(dataset, warehouse)
     checked = CheckedFiles(dataset, _not_loaded(files, table))
     delivery = delivery_of(F.col("relative_path"))
-    for report, records in zip(*(in_batches(rows, delivery, batches) for rows in (checked.report(), checked.records()))):
+    reports = in_batches(checked.report(), delivery, batches)
+    for report, records in zip(reports, in_batches(checked.records(), delivery, batches)):
         LoadLog(table).announce(report)
         table.upsert(current_records(records, dataset, counted=True))
 

@@ -65,7 +65,8 @@ def dataset_dictionary(spark: SparkSession, data_dir: str, output_dir: str | Non
 def _cell(field: StructField) -> str:
     column, kind = f"`{field.name}`", field.dataType.typeName()
     value = {"double": "NULL", "timestamp": f"unix_micros({column})", "binary": f"hex({column})"}.get(kind, column)
-    number, length = column if isinstance(field.dataType, NumericType) else "NULL", column if kind == "string" else "NULL"
+    number = column if isinstance(field.dataType, NumericType) else "NULL"
+    length = column if kind == "string" else "NULL"
     return (
         f"struct('{field.name}' AS column_name, string({value}) AS value, {column} IS NULL AS is_null, "
         f"double({number}) AS number, length({length}) AS length)"

@@ -33,7 +33,7 @@ def storm_population_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = box_join(swaths.where("area > 0").withColumn("box", box_of("hull")), rings)
     inside = F.col("b.sign") * F.arrow_udf(_areas_inside, "double")("b.ring", "a.hull")
     totals = pairs.withColumn("inside", inside).groupBy(*(f"a.{name}" for name in SWATH)).agg(
-        *(F.sum(F.expr(f"if(b.area > 0, inside / b.area, 0) * b.{name}")).alias(name) for name in ("population", "poor")),
+        *(F.expr(f"sum(if(b.area > 0, inside / b.area, 0) * b.{name}) AS {name}") for name in ("population", "poor")),
         F.sum(F.when(F.col("b.population").isNotNull(), F.col("inside"))).alias("covered"),
     )
     return swaths.join(totals, SWATH, "left").select(
@@ -51,7 +51,8 @@ def _settled_rings(spark: SparkSession, data_dir: str) -> DataFrame:
         counts = tract_populations(read_input(spark, data_dir, "survey_series"), variable)
         return counts.groupBy("geo_id").agg(F.max_by("value", "date").alias(name))
 
-    signed = "flatten(transform(polygons, rings -> transform(rings, (ring, at) -> struct(ring, if(at = 0, 1, -1) AS sign))))"
+    signed = """flatten(transform(polygons, rings ->
+        transform(rings, (ring, at) -> struct(ring, if(at = 0, 1, -1) AS sign))))"""
     area = F.expr(f"aggregate(rings, 0D, (total, part) -> total + part.sign * abs({ring_area('part.ring')}))")
     return (
         tract_shapes(spark, data_dir)
@@ -74,7 +75,7 @@ def _points(lists: pa.ListArray) -> list[np.ndarray]:
 
 
 def _area_inside(ring: np.ndarray, hull: np.ndarray) -> float:
-    """Clip a ring by each edge of a counter-clockwise convex hull (Sutherland and Hodgman). Points are complex numbers."""
+    """Clip a ring of complex numbers by each edge of a counter-clockwise convex hull (Sutherland and Hodgman)."""
     ring, hull = ring - ring[0], hull - ring[0]
     for start, end in zip(hull, np.roll(hull, -1)):
         side = ((ring - start) * np.conj(end - start)).imag

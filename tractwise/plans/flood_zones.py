@@ -100,9 +100,10 @@ def flood_zone_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def buildings_in_flood_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def buildings_in_flood_zones(spark: SparkSession, data_dir: str, merged_dir: str | None = None) -> DataFrame:
     """The buildings whose footprint shares any point with a flood hazard area, and the zones they meet."""
-    buildings = polygon_parts(footprints(current_buildings(spark, data_dir)).select("id", "damaged", "polygons"))
+    outlines = footprints(current_buildings(spark, data_dir, merged_dir))
+    buildings = polygon_parts(outlines.select("id", "damaged", "polygons"))
     # Archives repeat areas. Each distinct one is tested once and counts for all its copies.
     areas = staged_flood_zones(spark, data_dir).groupBy(F.sha2("wkb", 256).alias("outline"), "fld_zone", "sfha_tf")
     areas = polygon_parts(areas.agg(F.count("*").alias("copies"), F.any_value("polygons").alias("polygons")))
@@ -136,7 +137,8 @@ def tract_flood_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
         ],
     )
     hazards = zones.where(F.col("sfha_tf") == HIGH_HAZARD).groupBy(F.sha2("wkb", 256).alias("outline"))
-    shares = covered_shares(tracts, polygon_parts(hazards.agg(F.any_value("polygons").alias("polygons")).drop("outline")))
+    hazards = hazards.agg(F.any_value("polygons").alias("polygons")).drop("outline")
+    shares = covered_shares(tracts, polygon_parts(hazards))
     return tracts.join(shares, "shape_id", "left").select(
         F.col("shape_id").alias("geo_id"), F.zeroifnull("share").alias("flood_share")
     )

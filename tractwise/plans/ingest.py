@@ -80,7 +80,8 @@ def ingest_linked_files(addresses: DataFrame, transport: DownloadTransport, ware
     html = pages.where(is_html_page()).withColumn("body", F.make_valid_utf8(F.col("body").cast("string")))
     downloads = harvest(extract_links(html), LIFE_TABLE_NAMES, LIFE_TABLE_EXTENSIONS, transport, store)
     message = F.coalesce(failure_message(), F.lit("not an HTML page")).alias("message")
-    failed = pages.where(~is_html_page().eqNullSafe(True)).select("url", F.lit("FAILED").alias("upload_status"), message)
+    failed = pages.where(~is_html_page().eqNullSafe(True))
+    failed = failed.select("url", F.lit("FAILED").alias("upload_status"), message)
     audit = warehouse.table("download_audit").replace(downloads.unionByName(failed, allowMissingColumns=True))
 
     wanted = audit.where(F.col("filename").rlike(LIFE_EXPECTANCY.path_pattern))
@@ -101,7 +102,7 @@ def ingest_linked_files(addresses: DataFrame, transport: DownloadTransport, ware
 
 @job
 def linked_files_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Go from the addresses of index pages to a typed life expectancy table. Recorded responses stand in for the web."""
+    """Go from the addresses of index pages to a typed life expectancy table, with recorded responses as the web."""
     responses = read_input(spark, data_dir, "web_responses")
     starts = responses.where(F.col("url").endswith(".html"))
     return ingest_linked_files(starts, RecordedDownloads(responses), Warehouse(spark, output_dir))
@@ -133,7 +134,7 @@ def load_json_folder(folder: FileStore, pattern: str, dataset: str, warehouse: W
 def import_geometries(rows: DataFrame, column: str, warehouse: Warehouse, name: str = "geometries") -> DataFrame:
     """Validate a column of WKB from any system, and return every row with its verdict instead; see ``normalize_wkb``.
 
-    The table ``name`` is replaced by the rows that are ``ok``, and ``<name>_quarantine`` by the others with their bytes.
+    The rows that are ``ok`` replace the table ``name``, and the others, with their bytes, ``<name>_quarantine``.
     """
     others = rows.drop(column, "status", "geometry_type", "n_points", "wkb", "given_wkb").columns
     judged = rows.select(F.struct(*others).alias("row"), normalize_wkb(F.col(column)).alias("verdict"), column)

@@ -54,7 +54,8 @@ def stage_listing(
 @job
 def csv_load_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of all CSV loads: each file's records and faults, and whether its delivery would abort."""
-    loads = F.array_compact(F.array(*(F.when(path_matches(each.path_pattern), load) for load, each in CSV_LOADS.items())))
+    matches = (F.when(path_matches(dataset.path_pattern), load) for load, dataset in CSV_LOADS.items())
+    loads = F.array_compact(F.array(*matches))
     # One scan sorts the files by the loads that take them. Each load then reads only its own.
     files = materialize(read_input(spark, data_dir, "staged_files").withColumn("load", F.explode(loads)), "load")
     findings = [

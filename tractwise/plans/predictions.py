@@ -25,12 +25,12 @@ UNINFORMED_PROBABILITY, UNINFORMED_RATING, UNINFORMED_YEARS = 0.5, "EF0", 78.0
 
 
 @job
-def damage_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def damage_classifier(spark: SparkSession, data_dir: str, merged_dir: str | None = None) -> DataFrame:
     """The chance that a building is damaged, by logistic regression on its size and its surroundings."""
     shares = [_clipped(name, 1) for name in ("damage_pct_10m", "damage_pct_20m", "unknown_pct")]
     inputs = [*shares, _magnitude("shape_area"), _magnitude("shape_length")]
     trains = F.col("damaged").isin(0, 1) & (F.col("id") % 5 != 0)
-    training, scored = _split(current_buildings(spark, data_dir), ["id", "damaged"], inputs, trains)
+    training, scored = _split(current_buildings(spark, data_dir, merged_dir), ["id", "damaged"], inputs, trains)
     if training.isEmpty():
         probability = F.lit(UNINFORMED_PROBABILITY)
     else:

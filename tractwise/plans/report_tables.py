@@ -78,7 +78,7 @@ def report_tables(
 def extract_stacked_tables(words: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Like ``report_tables``, for any positioned words, and with any number of tables one below the other on a page.
 
-    Each has its own ``table_index``, title, header and columns. One that is too short gives no cells but uses its index.
+    Each has its own ``table_index``, title, header and columns. A short one gives no cells but uses up its index.
     """
     tables = page_tables(number_tables(words), STACKED_TABLE)
     return _store_cells(words, tables, STACKED_TABLE, _table_name(F.col("table_index")), warehouse)

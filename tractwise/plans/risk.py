@@ -28,7 +28,11 @@ def tract_profiles(spark: SparkSession, data_dir: str, release: date = LATEST_RE
 
 @job
 def tract_risk_profile(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, release: date = LATEST_RELEASE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    release: date = LATEST_RELEASE,
+    merged_dir: str | None = None,
 ) -> DataFrame:
     """Store one row per tract with its poverty, life expectancy, flood exposure, radon level and storm damage."""
     life, exposure, locator = run_together(
@@ -45,7 +49,7 @@ def tract_risk_profile(
         life,
         exposure.select(place_id(F.col("tract_id")).alias("geo_id"), "people_1pct"),
         radon_per_tract(valid_tests(spark, data_dir), locator),
-        damage_per_tract(current_buildings(spark, data_dir), locator),
+        damage_per_tract(current_buildings(spark, data_dir, merged_dir), locator),
     ):
         tracts = tracts.join(measures, "geo_id", "left")
     # Six digits number a county's tracts, which bounds this window.

@@ -31,7 +31,7 @@ def feature_attribute_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which attributes and JSON types the logged pages hold, and since when, to spot drift before typing."""
     return (
         explode_features(page_log(spark, data_dir), "struct<attributes: map<string, variant>>")
-        .select("dataset", "service_url", "fetched_at", F.explode_outer("feature.attributes").alias("attribute", "value"))
+        .select("*", F.explode_outer("feature.attributes").alias("attribute", "value"))
         .where(F.col("attribute").isNotNull())
         .groupBy("dataset", "attribute", json_type(F.col("value")).alias("json_type"))
         .agg(

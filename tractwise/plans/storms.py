@@ -1,6 +1,6 @@
 """Storm damage points rated on the ground, from GeoJSON exports that keep their fields in a markup table."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.functions.documents import explode_features, plain_text
@@ -174,7 +174,7 @@ def load_exports(files: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, Dat
     points = numbered(rows)
     accepted, *_ = warehouse.replace_all(
         {
-            "storm_points": points.where(F.col("reason").isNull()).select("item_number", "relative_path", "pos", *typed),
+            "storm_points": points.where("reason IS NULL").select("item_number", "relative_path", "pos", *typed),
             "storm_quarantine": _rejects(points),
             "storm_unreadable_files": rows.where(F.col("n_features").isNull()).select("relative_path", "modified_at"),
         }

@@ -33,6 +33,7 @@ QUERY_PARAMETERS = {"where": "1=1", "outFields": "*", "returnGeometry": "true",
 ID_FIELD_PARAMETERS, USUAL_ID_FIELD = {"where": "1=0", "returnIdsOnly": "true"}, "OBJECTID"
 
 _REQUEST = [*SERVICE, "result_offset"]
+_ANSWER = "dataset string, service_url string, result_offset bigint, fetched_at timestamp, attempts int, body string"
 _ANSWER_ORDER = ["fetched_at", "fetch_id"]
 
 
@@ -80,7 +81,7 @@ class HttpPages:
     """Answers from the network. It reads ahead as many pages as a service has given so far.
 
     Pages are sorted by the field that the service names as its id, so that they can't overlap. ``parameters`` are added
-    to the query and may give other ``orderByFields``. A request that yields no page is repeated after each of ``pauses``.
+    to the query and may give other ``orderByFields``. A request gets one attempt for each of ``pauses``.
     """
 
     page_size: int = PAGE_SIZE
@@ -96,8 +97,7 @@ class HttpPages:
         ahead = materialize(cursors.repartition(self.connections).withColumn("order", order))
         ahead = ahead.withColumn("ahead", F.explode(F.sequence(F.lit(0), "page_no")))
         requests = ahead.select(*SERVICE, F.col("result_offset") + F.col("ahead") * F.col("page_length"), "order")
-        schema = "dataset string, service_url string, result_offset bigint, fetched_at timestamp, attempts int, body string"
-        answers = flat_map_rows(requests.repartition(self.connections), self._request, schema)
+        answers = flat_map_rows(requests.repartition(self.connections), self._request, _ANSWER)
         return materialize(answers.withColumn("fetch_id", F.xxhash64(*_REQUEST, "fetched_at")))
 
     def _order(self, service_url: str) -> str:

@@ -124,7 +124,13 @@ def _read_exactly(stream: BinaryIO, size: int) -> bytes:
 
 
 def _records(
-    with_polygons: bool, first: int, encoding: str, descriptors: bytes, shape_ends: list[int], shapes: bytes, rows: bytes
+    with_polygons: bool,
+    first: int,
+    encoding: str,
+    descriptors: bytes,
+    shape_ends: list[int],
+    shapes: bytes,
+    rows: bytes,
 ) -> Iterator[tuple]:
     """The records of a block, less those without a shape or marked as deleted."""
     fields, row_bytes = list(_fields(descriptors, encoding)), len(rows) // len(shape_ends)

@@ -26,7 +26,8 @@ class BucketedTable(Table):
     def rewrite(self, rows: DataFrame, version: int) -> DataFrame:
         """Make ``rows`` the whole content of their buckets, and return them as read back. Other buckets stay."""
         stored = self._buckets(self._live_writes(before=version))
-        written = self._write(rows.withColumn("bucket", self._bucket(stored)).hint("rebalance", "bucket"), BUCKETS, version)
+        placed = rows.withColumn("bucket", self._bucket(stored)).hint("rebalance", "bucket")
+        written = self._write(placed, BUCKETS, version)
         # Until there is a bucket, an empty file has to hold the schema.
         return written if self.folders() else self.replace(written, version)
 

@@ -39,7 +39,8 @@ def start_index_refresh(
             newer = _newer_versions(arrived, indexed)
             # An upload without chunks keeps one row of nulls, so that a late, older one can't bring the file back.
             chunks = chunk_texts(arrived.join(newer.select("upload_id"), "upload_id", "left_semi"), keep_empty=True)
-            chunks, unchanged = with_vectors(chunks, "chunk_text", embedder), indexed.join(newer, "file_name", "left_anti")
+            chunks = with_vectors(chunks, "chunk_text", embedder)
+            unchanged = indexed.join(newer, "file_name", "left_anti")
             index.rewrite(chunks.unionByName(unchanged, allowMissingColumns=True), batch_id)
 
     return start_stream(report_uploads(uploads), refresh, warehouse.checkpoint(INDEX_TABLE), interval)
