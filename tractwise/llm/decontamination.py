@@ -19,21 +19,21 @@ from tractwise.llm.frames import (
     working_tables,
 )
 
-# Digits, small letters and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# The ASCII characters that are no letter or digit. Listed one by one they become a lookup table in Java's patterns,
+# which is several times quicker than ranges.
+_SEPARATORS = "[" + "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def find_contamination(
-    docs: DataFrame, items: DataFrame, window_words: int = 10, shingle_words: int = 3, broadcast_rows: int = 300_000
+    docs: DataFrame, items: DataFrame, window_words: int = 10, shingle_words: int = 3, broadcast_rows: int = 5_000_000
 ) -> DataFrame:
     """Mark the words of each document that lie in an occurrence of a window of any ``(item_id, text)``.
 
     A window is ``window_words`` consecutive words of an item, or all of a shorter one. A-Z are lower-cased, and
     all other ASCII characters but digits separate words. Adds ``n_words``, ``hit_words`` (their positions, from 0),
-    the sorted ``item_ids`` and ``contaminated``. Up to ``broadcast_rows`` windows are broadcast, and more are joined
-    by a shuffle, with the same result. Ties in rarity don't affect it either.
+    the sorted ``item_ids`` and ``contaminated``. Up to ``broadcast_rows`` shingle hashes are broadcast, and more are
+    joined by a shuffle, with the same result. Ties in rarity don't affect it either.
 
     A null or wordless text matches nothing, on either side. A repeated item counts once, and one with a null id
     marks words without being listed. Otherwise the rules of ``tractwise.llm`` hold.
@@ -45,17 +45,17 @@ def find_contamination(
         widths = [row.width for row in shingles.select("width").distinct().collect()] or [shingle_words]
         places = _document_shingles(texts, widths, window_words)
 
-        known = broadcast_if_few(shingles.select("shingle"), broadcast_rows * window_words)
+        known = broadcast_if_few(shingles.select("shingle").distinct(), broadcast_rows)
         frequencies = places.join(known, "shingle", "left_semi").groupBy("shingle").count()
         rarest = F.min(F.struct(F.zeroifnull("count"), "shingle", "offset")).alias("rarest")
         prefixes = look_up(shingles, frequencies, ["shingle"], "left").groupBy("window").agg(rarest)
-        prefixes = store(prefixes.select("window", "rarest.shingle", "rarest.offset"))
+        prefixes = store(prefixes.select("window", F.col("rarest.shingle").alias("prefix"), "rarest.offset"))
 
-        occurrences = _verify(places.join(broadcast_if_few(prefixes, broadcast_rows), "shingle"))
-        hits = keep(_per_document(occurrences, windows))
+        found = store(_occurrences(places, prefixes, broadcast_rows))
+        hits = _per_document(found.where(F.col("window").isNotNull()), windows)
+        facts = keep(look_up(found.select(*KEY, "n_words").distinct(), hits, KEY, "left"))
 
-    counted = docs.withColumn("n_words", F.regexp_count(whole_text(), F.lit(_WORD_IN_ANY_CASE)).cast("long"))
-    marked = look_up(counted, hits, document_key(), "left")
+    marked = look_up(docs, facts, document_key(), "left")
     lists = {name: F.coalesce(name, F.array()) for name in ("hit_words", "item_ids")}
     return marked.withColumns({**lists, "contaminated": F.col("hit_words").isNotNull()})
 
@@ -64,7 +64,7 @@ def _words(text: Column) -> Column:
     # ``lower`` is far quicker than ``translate``, but would also change letters beyond ASCII.
     only_ascii = F.octet_length(text) == F.length(text)
     lowered = F.when(only_ascii, F.lower(text)).otherwise(F.translate(text, _CAPITALS, _CAPITALS.lower()))
-    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
+    return F.array_remove(F.split(lowered, _SEPARATORS), "")
 
 
 def _shingle(words: str, start: Column, width: int) -> Column:
@@ -101,12 +101,21 @@ def _document_shingles(texts: DataFrame, widths: list[int], window_words: int) -
     )
 
 
-def _verify(candidates: DataFrame) -> DataFrame:
-    """The candidates whose window fits the document at the place that its prefix implies, and stands there."""
+def _occurrences(places: DataFrame, prefixes: DataFrame, broadcast_rows: int) -> DataFrame:
+    """The windows that fit a document at the ``start`` that their prefix implies, and stand there.
+
+    Each document's first place stays even without a window, to carry its ``n_words``.
+    """
+    hashes = broadcast_if_few(prefixes.select(F.col("prefix").alias("match")).distinct(), broadcast_rows)
+    is_first = F.zeroifnull("position") == 0
+    candidates = places.join(hashes, F.expr("shingle = match"), "left").where(F.col("match").isNotNull() | is_first)
+
     start, size = F.col("position") - F.col("offset"), F.size("window")
     fits = (start >= 0) & (start + size <= F.col("n_words"))
     contained = F.slice("nearby", start - F.col("first_nearby") + 1, size) == F.col("window")
-    return candidates.where(F.when(fits, contained)).select(*KEY, "window", start.alias("start"))
+    verified = candidates.join(prefixes, F.expr("shingle = prefix") & F.when(fits, contained), "left")
+    verified = verified.where(F.col("offset").isNotNull() | is_first)
+    return verified.select(*KEY, F.col("n_words").cast("long"), "window", start.alias("start"))
 
 
 def _per_document(occurrences: DataFrame, windows: DataFrame) -> DataFrame:
