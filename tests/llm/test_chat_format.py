@@ -8,11 +8,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.brute_force import sha256
-from tests.llm.corpus import assert_rows, prose, read_rows
+from tests.llm.corpus import SCHEMAS, assert_rows, prose, read_rows
 from tests.support import rows_of, tuples_of
 from tractwise.llm.chat_format import format_conversations, parse_transcript, read_back, render_turn
-from tractwise.llm.queries import chat_digests
-from tractwise.llm.tables import SCHEMAS
+from tractwise.llm.queries import chat_digests, round_trip_digests
 from tractwise.sources.inputs import literal_rows
 
 HOSTILE = st.lists(
@@ -61,7 +60,9 @@ def test_odd_rows_and_a_conversation_in_many_parts(spark):
     rows += [(2, None, "assistant", "last"), (2, 0, None, None), (2, 1, "assistant", "b"), (2, 1, "assistant", "a")]
     rows += [(None, 0, "assistant", "\U0001f600 <|im_end|>\n&lt;")] * 2 + [(3, 0, "assistant", prose("long", 50_000))]
     turns = literal_rows(spark, rows, SCHEMAS["conversations"]).repartition(4)
-    parts = format_conversations(turns.withColumns(dict.fromkeys(["rendered", "part"], F.lit("extra"))), part_chars=500)
+    crowded = turns.withColumns(dict.fromkeys(["rendered", "section", "part"], F.lit("extra")))
+    parts = format_conversations(crowded, section_turns=64, part_chars=500)
+    assert {row["section"] for row in rows_of(parts) if row["conv_id"] == 1} == set(range(7))
     assert sum(row["conv_id"] == 1 and len(row["text"]) < 700 for row in rows_of(parts)) > 40
     assert_rows(read_back(parts.repartition(5)).drop("formatted_chars"), digests(rows))
-    assert tuples_of(read_back(parts, in_order=True)) == tuples_of(read_back(format_conversations(turns)))
+    assert tuples_of(read_back(parts)) == tuples_of(round_trip_digests(turns))

@@ -7,11 +7,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import assert_ignores_other_columns, assert_rows, prose, read_rows
+from tests.llm.corpus import SCHEMAS, assert_ignores_other_columns, assert_rows, prose, read_rows
 from tractwise.llm.html_blocks import split_blocks
 from tractwise.llm.html_extraction import extract_main_text
 from tractwise.llm.queries import page_texts
-from tractwise.llm.tables import SCHEMAS
 from tractwise.sources.inputs import literal_rows
 
 

@@ -31,6 +31,10 @@ _ESCAPE = re.compile("|".join(_MEANINGS))
 # What is escaped at each attempt: nothing, then control strings, then also whatever looks like an escape.
 _CONFLICTS = [re.compile(pattern) for pattern in (r"(?!)", r"<(?=\|)", r"<(?=\|)|&(?=lt;|#10;|amp;)")]
 
+_LAST_SECTION = (1 << 63) - 1
+_PART = "section long, part int, text string, loss_spans array<struct<start: long, end: long>>"
+_DIGESTS = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+
 
 class Turn(NamedTuple):
     """A parsed turn, with the code points of the transcript that its escaped text takes."""
@@ -41,34 +45,36 @@ class Turn(NamedTuple):
     end: int
 
 
-def format_conversations(turns: DataFrame, loss_role: str = "assistant", part_chars: int = 1 << 20) -> DataFrame:
-    """``(conv_id, part, text, loss_spans)`` from rows of ``(conv_id, turn, role, text)``.
+def format_conversations(
+    turns: DataFrame, loss_role: str = "assistant", section_turns: int | None = 4096, part_chars: int = 1 << 20
+) -> DataFrame:
+    """``(conv_id, section, part, text, loss_spans)`` from rows of ``(conv_id, turn, role, text)``.
 
-    ``loss_spans`` are the code points of ``text`` in which ``loss_role`` speaks. A conversation is one row, unless it
-    passes ``part_chars``; then it goes on, from the next turn, in further parts. Turns are rendered and checked
-    before any shuffle and then only streamed, so no conversation is ever held in memory. The parts of a conversation
-    come out side by side and in order.
+    ``loss_spans`` are the code points of ``text`` in which ``loss_role`` speaks. An ordinary conversation is one row.
+    A long one is never held in memory: each ``section_turns`` turn numbers are a section for a task of its own, and a
+    section that passes ``part_chars`` goes on in a further part. With None, each conversation is one section.
 
     A null role or text is empty. Null turn numbers come last, ties are ordered by role and text, and a repeated row is
     a repeated turn. Rows with a null id form one conversation. Other columns are ignored, and no rows give no rows.
     """
     role, text = (F.make_valid_utf8(whole_text(name)) for name in ("role", "text"))
-    rendered = turns.select("conv_id", "turn", per_value(render_turn, "string", role, text).alias("rendered"))
-    ordered = rendered.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "rendered")
-    schema = f"{_id_field(turns)}, part int, text string, loss_spans array<struct<start: long, end: long>>"
-    return map_row_stream(ordered.drop("turn"), partial(_assemble, loss_role, part_chars), schema)
+    section = F.expr(f"coalesce(long(turn) DIV {section_turns}, {_LAST_SECTION})" if section_turns else "0L")
+    rendered = per_value(render_turn, "string", role, text).alias("rendered")
+    sections = turns.select("conv_id", section.alias("section"), "turn", rendered).repartition("conv_id", "section")
+    ordered = sections.sortWithinPartitions("conv_id", "section", F.asc_nulls_last("turn"), "rendered").drop("turn")
+    return map_row_stream(ordered, partial(_assemble, loss_role, part_chars), f"{_id_field(turns)}, {_PART}")
 
 
 def read_back(parts: DataFrame, in_order: bool = False) -> DataFrame:
     """Per conversation, what a reader finds in the formatted parts, to be held against the source.
 
     ``turns_sha256`` covers each role and text with a line break after it, and ``loss_chars`` and ``loss_sha256`` the
-    unescaped text under the loss spans. Parts that come straight from ``format_conversations`` are ``in_order``.
+    unescaped text under the loss spans. SHA-256 can't be computed in pieces, so the parts of a conversation stream
+    through one task. Those that come straight from ``format_conversations`` in one section are already ``in_order``.
     """
     if not in_order:
-        parts = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    digests = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    return map_row_stream(parts.select("conv_id", "text", "loss_spans"), _digest, f"{_id_field(parts)}, {digests}")
+        parts = parts.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
+    return map_row_stream(parts.select("conv_id", "text", "loss_spans"), _digest, f"{_id_field(parts)}, {_DIGESTS}")
 
 
 def render_turn(role: str, text: str) -> str:
@@ -105,9 +111,9 @@ def _id_field(rows: DataFrame) -> str:
 
 
 def _assemble(loss_role: str, part_chars: int, rows: Iterable[tuple]) -> Iterator[tuple]:
-    for conv_id, turns in groupby(rows, itemgetter(0)):
-        for part, text in enumerate(_joined(map(itemgetter(1), turns), part_chars)):
-            yield conv_id, part, text, [turn[2:] for turn in parse_transcript(text) if turn.role == loss_role]
+    for section, turns in groupby(rows, itemgetter(0, 1)):
+        for part, text in enumerate(_joined(map(itemgetter(2), turns), part_chars)):
+            yield *section, part, text, [turn[2:] for turn in parse_transcript(text) if turn.role == loss_role]
 
 
 def _joined(turns: Iterable[str], part_chars: int) -> Iterator[str]:

@@ -1,9 +1,10 @@
 """Grouping near copies: SuperMinHash signatures, banding, verification on full sets, and union-find.
 
 Any two sets that share a band's bucket end up in one group or are shown not to be similar, yet the pairs of a bucket
-are never listed. Equal sets count as one. A set with too many shingles that no other candidate has is set aside, which
+never become rows. Equal sets count as one. A set with too many shingles that no other candidate has is set aside, which
 empties the buckets that a common passage fills. Each set is then verified against one central neighbour, which joins
-a large group of copies in linear work. Only buckets that still span several groups are searched, in bounded tiles.
+a large group of copies in linear work. Only buckets that still span several groups are searched, in bounded tiles:
+there each set outside the bucket's largest group is compared with the others by 128 bytes of parities.
 """
 
 from collections.abc import Iterator

@@ -101,7 +101,8 @@ def chat_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def round_trip_digests(turns: DataFrame) -> DataFrame:
-    return read_back(format_conversations(turns), in_order=True)
+    """The digests need each conversation in one stream, so cutting it into sections first would only add a shuffle."""
+    return read_back(format_conversations(turns, section_turns=None), in_order=True)
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:

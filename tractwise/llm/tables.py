@@ -1,4 +1,11 @@
-"""The corpus tables, each a Parquet file or folder named ``<table>.parquet`` in one data folder."""
+"""The corpus tables, each a Parquet file or folder named ``<table>.parquet`` in one data folder.
+
+- ``documents``: doc_id, text, and any others, such as lang, source and n_chars
+- ``labels``: doc_id, and quality and toxic as 0 or 1
+- ``benchmark``: item_id, text
+- ``pages``: page_id, url, html
+- ``conversations``: conv_id, turn, role, text
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,20 +15,13 @@ from tractwise.storage.folders import hadoop_path
 
 _MIN_TASK_BYTES, _MAX_TASK_BYTES = 1 << 19, 32 << 20
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "benchmark": "item_id bigint, text string",
-    "pages": "page_id bigint, url string, html string",
-    "conversations": "conv_id bigint, turn bigint, role string, text string",
-}
 BEST_GRADE = 2
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table with its declared schema. A small one in few files is dealt out, since its rows are costly."""
+    """A whole table. A small one in few files is dealt out, since its rows are costly."""
     location = input_path(data_dir, table)
-    rows = spark.read.schema(SCHEMAS[table]).parquet(location)
+    rows = spark.read.parquet(location)
     file_system, path = hadoop_path(spark, location)
     content, cores = file_system.getContentSummary(path), spark.sparkContext.defaultParallelism
     tasks = min(cores, content.getLength() // _MIN_TASK_BYTES)
