@@ -58,7 +58,7 @@ def format_conversations(
     a repeated turn. Rows with a null id form one conversation. Other columns are ignored, and no rows give no rows.
     """
     role, text = (F.make_valid_utf8(whole_text(name)) for name in ("role", "text"))
-    section = F.expr(f"coalesce(long(turn) DIV {section_turns}, {_LAST_SECTION})" if section_turns else "0L")
+    section = F.expr(f"coalesce(bigint(turn) DIV {section_turns}, {_LAST_SECTION})" if section_turns else "0L")
     rendered = per_value(render_turn, "string", role, text).alias("rendered")
     sections = turns.select("conv_id", section.alias("section"), "turn", rendered).repartition("conv_id", "section")
     ordered = sections.sortWithinPartitions("conv_id", "section", F.asc_nulls_last("turn"), "rendered").drop("turn")
