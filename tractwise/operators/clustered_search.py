@@ -19,10 +19,12 @@ from tractwise.operators.retrieval import (
     BLOCK_REQUESTS,
     CHUNK,
     VECTOR,
+    Candidates,
     answer_requests,
     dense,
     pack,
     prefix_masks,
+    score_floors,
 )
 
 _KMEANS_PASSES = 6
@@ -61,31 +63,41 @@ def _cluster(rows: pa.Table, cluster_chunks: int) -> pa.Table:
     return pa.table({"block": [pack(clustered)]})
 
 
-def _probe(share: float, chunks: pa.RecordBatch, requests: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def _probe(share: float, chunks: pa.RecordBatch, requests: pa.RecordBatch) -> Candidates:
     dimensions, limits = requests["dimensions"].flatten().unique(), requests["max_hits"].to_numpy().astype(np.int64)
-    wanted, vectors = dense(requests, dimensions), dense(chunks, dimensions)
-    _, starts, sizes = np.unique(chunks["cluster"].to_numpy(), return_index=True, return_counts=True)
-    clusters = np.split(vectors, starts[1:])
-    means, variances = (np.array([summary(members, axis=0) for members in clusters]) for summary in (np.mean, np.var))
+    wanted, (masks, prefix) = dense(requests, dimensions), prefix_masks(requests, chunks)
+    _, starts = np.unique(chunks["cluster"].to_numpy(), return_index=True)
+    clusters, allowed = np.split(dense(chunks, dimensions), starts[1:]), np.split(masks, starts[1:], axis=1)
+    offered = np.add.reduceat(masks, starts, axis=1)[prefix]
+    best, matches, scored = np.zeros(offered.shape), np.zeros(len(requests), int), []
+
+    def visit(probes: np.ndarray) -> None:
+        for number in np.flatnonzero(probes.any(axis=0)):
+            asking = np.flatnonzero(probes[:, number])
+            scores = clusters[number] @ wanted[asking].T * allowed[number][prefix[asking]].T
+            best[asking, number] = scores.max(axis=0)
+            matches[asking] += (scores > 0).sum(axis=0)
+            scored.append((asking, starts[number], scores))
+
+    routed = _route(wanted, clusters, offered, np.maximum(share * offered.sum(axis=1), _CANDIDATES_PER_HIT * limits))
+    visit((offered > 0) & routed)
+    visit((offered > 0) & ~routed & (matches < limits)[:, None])
+
+    floors, found = score_floors(best, limits), [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
+    for asking, first, scores in scored:
+        member, column = np.nonzero(scores > floors[asking])
+        found.append((asking[column], first + member, scores[member, column]))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _route(wanted: np.ndarray, clusters: list[np.ndarray], offered: np.ndarray, enough: np.ndarray) -> np.ndarray:
+    """Which clusters each request visits: the most promising ones, until they have ``offered`` it enough chunks."""
+    sizes = np.array([len(members) for members in clusters])
+    means = np.array([members.sum(axis=0) for members in clusters]) / sizes[:, None]
+    squares = np.array([np.einsum("ij,ij->j", members, members) for members in clusters]) / sizes[:, None]
     # The greatest of n normal values lies about sqrt(2 ln n) deviations above their mean.
-    promise = wanted @ means.T + np.sqrt(2 * np.log(sizes) * (wanted**2 @ variances.T))
-    route = np.argsort(-promise.round(9), axis=1, kind="stable")
-
-    masks, prefix = prefix_masks(requests, chunks)
-    allowed = np.take_along_axis(np.add.reduceat(masks, starts, axis=1)[prefix], route, axis=1)
-    enough = np.maximum(share * allowed.sum(axis=1), _CANDIDATES_PER_HIT * limits)
-
-    def score(candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        probed = np.empty(route.shape, bool)
-        np.put_along_axis(probed, route, (allowed > 0) & (allowed.cumsum(axis=1) - allowed < candidates[:, None]), 1)
-        ends = (probed * sizes).cumsum(axis=1)
-        scores, chunk_nos = (np.zeros((len(requests), max(ends.max(), 1)), kind) for kind in (float, np.int32))
-        for number, members in enumerate(clusters):
-            asking, own = np.flatnonzero(probed[:, number]), starts[number] + np.arange(len(members))
-            places = asking[:, None], ends[asking, number, None] + np.arange(-len(members), 0)
-            scores[places], chunk_nos[places] = wanted[asking] @ members.T * masks[:, own][prefix[asking]], own
-        return scores, chunk_nos
-
-    scores, chunk_nos = score(enough)
-    short = ((scores > 0).sum(axis=1) < limits) & (enough < allowed.sum(axis=1)) & (promise.max(axis=1) > 0)
-    return score(np.where(short, np.inf, enough)) if short.any() else (scores, chunk_nos)
+    promise = wanted @ means.T + np.sqrt(2 * np.log(sizes) * (wanted**2 @ np.maximum(squares - means**2, 0).T))
+    order = np.argsort(-promise.round(6), axis=1, kind="stable")
+    in_order, routed = np.take_along_axis(offered, order, axis=1), np.empty(order.shape, bool)
+    np.put_along_axis(routed, order, in_order.cumsum(axis=1) - in_order < enough[:, None], axis=1)
+    return routed

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.functions.numbers import array_sum
-from tractwise.operators.partitioning import tasks_for
+from tractwise.operators.partitioning import spread, tasks_for
 from tractwise.operators.ranking import top_per_group
 from tractwise.storage.folders import materialize
 
@@ -31,8 +31,9 @@ BLOCK_REQUESTS, BLOCK_CHUNKS = 1024, 4096
 _SCORED = "request_id bigint, max_hits int, file_name string, pos int, score double"
 _MATRIX_CELLS = 1 << 22
 
-#: Gives a matrix of scores with a row for each request, and for each score the number of its chunk.
-BlockScorer = Callable[[pa.RecordBatch, pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
+#: The numbers of requests and of chunks in their blocks, and their scores.
+Candidates = tuple[np.ndarray, np.ndarray, np.ndarray]
+BlockScorer = Callable[[pa.RecordBatch, pa.RecordBatch], Candidates]
 
 
 def best_matches(chunks: DataFrame, requests: DataFrame, block_requests: int = BLOCK_REQUESTS) -> DataFrame:
@@ -58,6 +59,7 @@ def answer_requests(blocks: DataFrame, requests: DataFrame, scorer: BlockScorer,
     lanes = math.ceil(tasks_for(blocks) / (len(groups) or 1))
     visits = blocks.select("block", F.pmod(F.hash("block"), F.lit(lanes)).alias("lane"))
     visits = visits.withColumn("group", F.explode(F.lit(np.array(groups, np.int64))))
+    visits = spread(visits) if len(groups) > 1 else visits
     pairs = visits.join(packed.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))), ["group", "lane"])
     scored = pairs.select("block", "asked").mapInArrow(partial(_score_pairs, scorer), _SCORED)
     ranked = top_per_group(scored, ["request_id"], hit_order(), most_hits or 1, "hit_no")
@@ -104,6 +106,13 @@ def dense(vectors: pa.RecordBatch, dimensions: pa.Array) -> np.ndarray:
     return matrix
 
 
+def score_floors(scores: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """For each row, a bound that its ``limit`` best positive scores exceed, however ``hit_order`` rounds them."""
+    kept = min(limits.max(), scores.shape[1])
+    best = np.sort(np.partition(scores, -kept)[:, -kept:])
+    return np.maximum(best[np.arange(len(best)), -np.minimum(limits, kept)] * (limits <= kept) - 2e-6, 0)
+
+
 def _slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     return (batch.slice(start, size) for batch in batches for start in range(0, len(batch), size))
 
@@ -120,29 +129,28 @@ def _pack_requests(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 def _score_pairs(scorer: BlockScorer, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for pair in (pair for batch in batches for pair in zip(batch["block"], batch["asked"])):
         chunks, requests = (pa.ipc.open_stream(packed.as_py()).read_next_batch() for packed in pair)
-        yield _best_hits(chunks, requests, *scorer(chunks, requests))
+        yield _best_hits(chunks, requests, scorer(chunks, requests))
 
 
-def _all_scores(chunks: pa.RecordBatch, requests: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def _all_scores(chunks: pa.RecordBatch, requests: pa.RecordBatch) -> Candidates:
     masks, prefix = prefix_masks(requests, chunks)
     parts = _slices([requests["dimensions"].flatten().unique()], _MATRIX_CELLS // max(len(chunks), len(requests)))
     scores = sum(dense(requests, part) @ dense(chunks, part).T for part in parts) * masks[prefix]
-    return scores, np.broadcast_to(np.arange(len(chunks)), scores.shape)
+    asked, found = np.nonzero(scores > score_floors(scores, requests["max_hits"].to_numpy())[:, None])
+    return asked, found, scores[asked, found]
 
 
-def _best_hits(chunks: pa.RecordBatch, requests: pa.RecordBatch, scores: np.ndarray, chunk_nos: np.ndarray):
-    """Each request's first ``max_hits`` positive scores in ``hit_order``."""
-    limits, order = requests["max_hits"].to_numpy(), -np.floor(scores * 1e6 + 0.5)
-    last = min(limits.max(), order.shape[1]) - 1
-    asked, place = np.nonzero((order <= np.partition(order, last)[:, last, None]) & (scores > 0))
-    found = chunk_nos[asked, place]
+def _best_hits(chunks: pa.RecordBatch, requests: pa.RecordBatch, candidates: Candidates) -> pa.RecordBatch:
+    """Each request's first ``max_hits`` candidates in ``hit_order``."""
+    asked, found, scores = candidates
     by_name = np.argsort(pc.sort_indices(chunks, [(name, "ascending") for name in CHUNK]).to_numpy())
-    ranking = np.lexsort((by_name[found], order[asked, place], asked))
-    best = ranking[np.arange(len(asked)) - np.searchsorted(asked, asked) < limits[asked]]
+    ranking = np.lexsort((by_name[found], -np.floor(scores * 1e6 + 0.5), asked))
+    earlier = np.arange(len(asked)) - np.searchsorted(asked[ranking], asked[ranking])
+    best = ranking[earlier < requests["max_hits"].to_numpy()[asked[ranking]]]
     return pa.record_batch(
         {
             **{name: requests[name].take(asked[best]) for name in ("request_id", "max_hits")},
             **{name: chunks[name].take(found[best]) for name in CHUNK},
-            "score": scores[asked, place][best],
+            "score": scores[best],
         }
     )
