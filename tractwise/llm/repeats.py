@@ -177,7 +177,10 @@ def _anchor_changes(data: np.ndarray, origin: int, length: int, anchor_size: int
         step = min(covered, choices - covered)
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
     changes = np.flatnonzero(run_starts(least))
-    return origin + changes, hashes[least[changes] % (1 << _TILE_BITS)]
+    anchors = hashes[least[changes] % (1 << _TILE_BITS)]
+    # Periodic text changes to an equal anchor again and again. The first two of such a run show that.
+    telling = run_starts(anchors) | np.roll(run_starts(anchors), 1)
+    return origin + changes[telling], anchors[telling]
 
 
 def _copy_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
