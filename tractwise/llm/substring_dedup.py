@@ -25,9 +25,11 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, shard_passages: int =
     with working_tables() as store:
         spans = RepeatSearch(min_bytes, shard_passages=shard_passages).spans(streams, KEY, store)
         found = keep(spans.groupBy(*KEY).agg(F.collect_list(F.array("start", "end")).alias("removed")))
-    cut = per_value(_cut, _CUT, whole_text().cast("binary"), F.flatten("removed"))
-    docs = with_fields(look_up(docs, found, document_key(), "left"), cut, ["removed", "kept_bytes"])
-    return docs.withColumn("kept_text", per_value(lambda kept: kept.decode(errors="ignore"), "string", "kept_bytes"))
+    # Two functions of the same columns share a Python worker. One that read the other's result would need its own.
+    inputs = whole_text().cast("binary"), F.flatten("removed")
+    kept_text = per_value(lambda *row: _cut(*row)[1].decode(errors="ignore"), "string", *inputs)
+    docs = look_up(docs, found, document_key(), "left").withColumn("kept_text", kept_text)
+    return with_fields(docs, per_value(_cut, _CUT, *inputs), ["removed", "kept_bytes"])
 
 
 def _cut(data: bytes, edges: list[int] | None) -> tuple[list[tuple[int, int]], bytes]:
