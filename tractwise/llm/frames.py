@@ -6,7 +6,7 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -17,12 +17,8 @@ from tractwise.storage.folders import hadoop_path, new_folder
 BLOCK_BYTES = 1 << 20
 # Together these name a text, even where ids are null or repeated.
 KEY = ["doc_id", "text_hash"]
-_WHILE_STORING = {
-    # Nothing reads the shuffle files of a stored table again.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # Each batch for Python is held several times over outside the heap.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
-}
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -74,6 +70,7 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Rag
 
 def with_measures(docs: DataFrame, measure: Callable[[Ragged], Mapping], schema: str) -> DataFrame:
     """Add the columns that ``measure`` computes from a block of texts. Only the text travels to Python."""
+    _prefer_small_batches(docs.sparkSession)
     struct = DataType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 
@@ -125,16 +122,22 @@ def working_tables() -> Iterator[Store]:
             file_system.delete(path, True)
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Each batch of texts for Python is held several times over outside the heap. A size that the user set stays."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+
+
 def _write(rows: DataFrame, folder: str) -> DataFrame:
+    """Nothing reads the shuffle files of a stored table again, so Spark is told to free them at once."""
     spark = rows.sparkSession
-    before = {name: spark.conf.get(name) for name in _WHILE_STORING}
+    _prefer_small_batches(spark)
+    before = spark.conf.get(_DROP_SHUFFLES)
+    spark.conf.set(_DROP_SHUFFLES, "true")
     try:
-        for name, value in _WHILE_STORING.items():
-            spark.conf.set(name, value)
         rows.write.parquet(folder, compression="zstd")
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        spark.conf.set(_DROP_SHUFFLES, before)
     file_system, path = hadoop_path(spark, folder)
     file_system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -17,7 +17,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from tractwise.llm.arrays import Ragged, bounded_slices, in_word
 from tractwise.llm.frames import text_blocks, whole_text
 
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 2 << 20
 _REMEMBERED_BYTES = 12 << 20
 _BYTES_PER_CALL = 1 << 13
 _PIECES = "piece int, start long, length long, ids binary"
@@ -47,6 +47,7 @@ def token_pieces(docs: DataFrame, max_tokens: int, end_id: int, tokenizer_file:
                 ended = Ragged.of_sizes(np.insert(ids.values, ids.offsets[1:], end_id), ids.sizes + 1)
                 yield _pieces(batch["doc_id"][done:], ended, max_tokens)
                 done += len(ids.sizes)
+            pa.default_memory_pool().release_unused()
 
     texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
     return texts.mapInArrow(tokenize, StructType([texts.schema["doc_id"], *StructType.fromDDL(_PIECES)]))
