@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 
-from tractwise.llm.arrays import Ragged
+from tractwise.llm.arrays import Ragged, bounded_slices
 
 _RIDGE = 0.02
 # A feature joins the model when its score test, which is about chi-square with one degree of freedom, exceeds this.
@@ -35,18 +35,26 @@ def fit_ordinal(
     still gets wrong. That leaves the weight with the few words that matter, so long texts gather no noise.
     """
     levels, level_of = np.unique(grades, return_inverse=True)
-    columns, features = pd.factorize(examples.values)
+    features = np.unique(examples.values)
     if len(levels) < 2:
         return OrdinalModel(features[:0], np.zeros(0), levels, np.zeros(0))
-    rows, chosen = examples.rows.astype(np.int32), features < always_below
+    index, chosen = pd.Index(features), features < always_below
+    parts = [(rows, examples.offsets[rows.start : rows.stop + 1]) for rows in bounded_slices(examples.sizes, 1 << 20)]
+    columns = np.concatenate([index.get_indexer(examples.values[at[0] : at[-1]]).astype(np.int32) for _, at in parts])
+
+    def per_feature(per_example: np.ndarray) -> np.ndarray:
+        spread_out = ((columns[at[0] : at[-1]], per_example[rows].repeat(np.diff(at))) for rows, at in parts)
+        return sum(np.bincount(*part, len(features)) for part in spread_out)
+
     weights, gaps, admitted = np.zeros(len(features)), np.zeros(len(levels) - 1), 32
     while True:
         used = chosen[columns]
-        matrix = rows[used].astype(np.int64), (np.cumsum(chosen) - 1)[columns[used]], amounts[used].astype(np.float64)
+        active = Ragged(columns, examples.offsets).where(used)
+        matrix = active.rows, (np.cumsum(chosen) - 1)[active.values], amounts[used]
         weights[chosen], gaps, scores = _fit_chosen(*matrix, level_of, importance, weights[chosen], gaps)
         below, above = _bracket(scores, _thresholds(gaps), level_of)
-        pull = np.bincount(columns, (importance * (below + above - 1))[rows], len(features))
-        spread = np.bincount(columns, (importance * (below * (1 - below) + above * (1 - above)))[rows], len(features))
+        pull = per_feature(importance * (below + above - 1))
+        spread = per_feature(importance * (below * (1 - below) + above * (1 - above)))
         evidence = np.where(chosen, 0, pull**2 / (spread + 1))
         strongest = np.argsort(-evidence, kind="stable")[:admitted]
         if not len(joining := strongest[evidence[strongest] > _MIN_EVIDENCE]):

@@ -4,6 +4,8 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from tractwise.llm.ordinal import OrdinalModel, fit_ordinal
 
 # Shapes hash to the features below this number, and words to those from it on.
 _SHAPES = 1 << 16
-_EXAMPLE = "features array<int>, amounts array<float>, family long"
+_EXAMPLE = "features array<int>, shares array<float>, family long"
 
 
 def _byte_class(byte: int) -> int:
@@ -36,12 +38,17 @@ def fit_quality_model(docs: DataFrame, ratings: DataFrame, max_examples: int = 2
     draw = [F.xxhash64("doc_id"), "doc_id", "grade"]
     rated = keyed_texts(docs).join(F.broadcast(ratings.orderBy(*draw).limit(max_examples)), "doc_id")
     examples = keep(with_measures(rated, _describe_examples, _EXAMPLE).drop("text"))
-    sample = examples.orderBy(*draw, "text_hash").limit(max_examples).toArrow()
-
-    features, amounts = (sample[name].combine_chunks() for name in ("features", "amounts"))
+    if examples.count() > max_examples:
+        # Only repeated document ids can give more examples than ratings.
+        examples = examples.orderBy(*draw, "text_hash").limit(max_examples)
+    sample = examples.toArrow().sort_by([(name, "ascending") for name in ("doc_id", "text_hash", "grade")])
+
+    features = Ragged.of_sizes(pc.list_flatten(sample["features"]).to_numpy(), pc.list_value_length(sample["features"]))
+    amounts = np.ones(len(features.values), np.float32)
+    amounts[features.values < _SHAPES] = pc.list_flatten(sample["shares"])
     _, family, relatives = np.unique(sample["family"].to_numpy(), return_inverse=True, return_counts=True)
-    rows = Ragged.of_sizes(features.flatten().to_numpy(), features.value_lengths().to_numpy())
-    return fit_ordinal(rows, amounts.flatten().to_numpy(), sample["grade"].to_numpy(), 1 / relatives[family], _SHAPES)
+    pa.default_memory_pool().release_unused()
+    return fit_ordinal(features, amounts, sample["grade"].to_numpy(), 1 / relatives[family], _SHAPES)
 
 
 def grade_documents(
@@ -78,7 +85,7 @@ def _describe_examples(texts: Ragged) -> dict:
     np.minimum.at(family, shingles.rows, shingles.values)
     return {
         "features": Ragged(features.values.astype(np.int32), features.offsets).to_lists(),
-        "amounts": Ragged(amounts.astype(np.float32), features.offsets).to_lists(),
+        "shares": Ragged(amounts.astype(np.float32), features.offsets).where(features.values < _SHAPES).to_lists(),
         "family": family.view(np.int64),
     }
 
