@@ -69,18 +69,19 @@ def connected_components(links: DataFrame, block_links: int = BLOCK_LINKS) -> Da
     """``(node, component)`` for every linked node. A component is named after an arbitrary member.
 
     Each block of links collapses into one root per local component. A node seen in several blocks links
-    their roots, and those links are the much smaller graph of the next pass.
+    their roots, and those links are the much smaller graph of the next pass, until one block holds them all.
     """
+    links, levels = materialize(links.select("source", "target")), []
     schema = links.select(F.col("source").alias("node"), F.col("source").alias("root")).schema
-    levels = []
-    while True:
-        blocks = links.select("source", "target").repartitionByRange("source").sortWithinPartitions("source")
-        roots = materialize(blocks.mapInArrow(partial(_collapse_blocks, block_links=block_links), schema))
+    collapse = partial(_collapse_blocks, block_links=block_links)
+    while links.count() > block_links:
+        blocks = links.repartitionByRange("source").sortWithinPartitions("source")
+        roots = materialize(blocks.mapInArrow(collapse, schema))
         levels.append(roots.groupBy("node").agg(F.min("root").alias("component")))
         links = roots.join(levels[-1], "node").select("component", "root").toDF("source", "target")
-        links = links.where(F.col("source") != F.col("target")).distinct()
-        if links.isEmpty():
-            return reduce(_relabel, reversed(levels))
+        links = materialize(links.where(F.col("source") != F.col("target")).distinct())
+    last = materialize(links.coalesce(1).mapInArrow(collapse, schema)).toDF("node", "component")
+    return reduce(_relabel, reversed(levels), last)
 
 
 def _relabel(coarse: DataFrame, fine: DataFrame) -> DataFrame:
