@@ -64,12 +64,8 @@ def group_near_duplicates(
     with working_tables() as store:
         sketched = store(with_measures(texts, sketch, _SKETCH).drop("text"))
         distinct = store(_distinct_sets(sketched))
-        entries = distinct.select("node", F.explode("buckets").alias("bucket"))
-        members = store(look_up(entries, entries.groupBy("bucket").count().where("count > 1"), ["bucket"]))
-        candidates = distinct.join(members.select("node").distinct(), "node").select(*KEY, "node")
-        sets = store(_full_sets(look_up(texts, candidates, KEY).select("node", "text").distinct(), shingle_words))
-
-        labels = _link_buckets(members, sets, min_percent, block_sets, store)
+        sets = store(_candidate_sets(texts, distinct, shingle_words))
+        labels = _link_buckets(sets, min_percent, block_sets, store)
         found = keep(_named_groups(sketched, distinct, labels))
     return look_up(docs, found, document_key(), "left").withColumn("kept", F.expr("doc_id <=> component_id"))
 
@@ -82,12 +78,18 @@ def _distinct_sets(sketched: DataFrame) -> DataFrame:
     return firsts.select("digest", *fields, F.monotonically_increasing_id().alias("node"))
 
 
-def _full_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
+def _candidate_sets(texts: DataFrame, distinct: DataFrame, shingle_words: int) -> DataFrame:
+    """The sets that share ``buckets``, in full. ``centrality`` is how many members those buckets have in all."""
+
     def describe(block: Ragged) -> dict:
         sets = shingle_sets(block, shingle_words)
         return {"size": sets.sizes, "shingles": sets.to_lists(), "parity": parities(sets).to_binary()}
 
-    return with_measures(texts, describe, "size long, shingles array<long>, parity binary").drop("text")
+    entries = distinct.select(*KEY, "node", F.explode("buckets").alias("bucket"))
+    shared = look_up(entries, entries.groupBy("bucket").count().where("count > 1"), ["bucket"]).groupBy(*KEY, "node")
+    candidates = shared.agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("centrality"))
+    described = look_up(texts, candidates, KEY).dropDuplicates(["node"])
+    return with_measures(described, describe, "size long, shingles array<long>, parity binary").drop(*KEY, "text")
 
 
 def _named_groups(sketched: DataFrame, distinct: DataFrame, labels: DataFrame) -> DataFrame:
@@ -99,28 +101,28 @@ def _named_groups(sketched: DataFrame, distinct: DataFrame, labels: DataFrame) -
     return named.select(*KEY, "n_shingles", first[0].alias("component_id"), F.struct(*first).alias("group_key"))
 
 
-def _link_buckets(members: DataFrame, sets: DataFrame, percent: int, block_sets: int, store: Store) -> DataFrame:
+def _link_buckets(sets: DataFrame, percent: int, block_sets: int, store: Store) -> DataFrame:
     """``(node, component)`` for the linked sets.
 
     In each pass a set offers only its few closest partners from other groups. The quota grows until no set fills
     it, so every possible link is tried, but most are made needless by the groups that have merged before.
     """
-    profiles = store(_linkable(sets, percent))
-    members = store(members.join(profiles, "node", "left_semi"))
+    members = store(_linkable(sets, percent)).withColumn("bucket", F.explode("buckets")).drop("buckets")
     tried = store(_verify(_central_pairs(members), sets, percent))
     labels = store(connected_components(tried.where("similar")))
     quota = 8
-    while not (members := store(_unsettled(members, labels, block_sets))).isEmpty():
-        offers = store(_closest_pairs(members.join(profiles, "node"), percent, quota))
+    while True:
+        offers = store(_closest_pairs(_unsettled(members, labels, block_sets), percent, quota))
+        if offers.isEmpty():
+            return labels
         pairs = offers.select(F.least("node", "partner").alias("source"), F.greatest("node", "partner").alias("target"))
         verdicts = store(_verify(pairs.distinct().join(tried, ["source", "target"], "left_anti"), sets, percent))
         tried = tried.union(verdicts)
         if not verdicts.where("similar").isEmpty():
             labels = store(connected_components(tried.where("similar")))
         if offers.where(F.col("rank") == quota).isEmpty():
-            break
+            return labels
         quota *= 8
-    return labels
 
 
 def _linkable(sets: DataFrame, percent: int) -> DataFrame:
@@ -134,9 +136,7 @@ def _linkable(sets: DataFrame, percent: int) -> DataFrame:
 
 def _central_pairs(members: DataFrame) -> DataFrame:
     """Pair each set with the one, among those in its buckets, whose own buckets are fullest."""
-    centrality = members.groupBy("node").agg(F.sum("count").alias("centrality"))
-    centre = F.max(F.struct("centrality", "node")).alias("centre")
-    centres = members.join(centrality, "node").groupBy("bucket").agg(centre)
+    centres = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("centre"))
     chosen = look_up(members, centres, ["bucket"]).groupBy("node").agg(F.max("centre")["node"].alias("centre"))
     ends = F.least("node", "centre").alias("source"), F.greatest("node", "centre").alias("target")
     return chosen.where("node != centre").select(*ends)
@@ -155,8 +155,7 @@ def _unsettled(members: DataFrame, labels: DataFrame, block_sets: int) -> DataFr
 
     The blocks of a bucket's largest group come last, and need not meet each other.
     """
-    members = members.select("bucket", "node").join(labels, "node", "left")
-    members = members.withColumn("component", F.coalesce("component", "node"))
+    members = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     shares = members.groupBy("bucket", "component").count().groupBy("bucket")
     buckets = shares.agg(F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("total"))
     members = look_up(members, buckets.where("total > largest.count"), ["bucket"])
@@ -167,7 +166,7 @@ def _unsettled(members: DataFrame, labels: DataFrame, block_sets: int) -> DataFr
     draw = F.xxhash64("node")
     block = F.when(inside, outer_blocks + F.pmod(draw, inner_blocks)).otherwise(F.pmod(draw, outer_blocks))
     meets = outer_blocks + F.when(inside, 0).otherwise(inner_blocks)
-    return members.select("bucket", "node", "component", block.alias("block"), meets.alias("meets"))
+    return members.withColumns({"block": block, "meets": meets}).drop("largest", "total", "centrality")
 
 
 def _closest_pairs(members: DataFrame, percent: int, quota: int) -> DataFrame:
