@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.brute_force import report_search as brute_force
 from tests.brute_force.common import by, grouped, known, table
 from tests.samples.builders import at
-from tests.support import assert_matches, assert_same_rows, rows_of, tuples_of
+from tests.support import assert_matches, assert_same_rows, plan_of, rows_of, tuples_of
 from tractwise.models.answering import NO_ANSWER
 from tractwise.models.embedding import HashingEmbedder
 from tractwise.models.topics import fit_topics
@@ -74,6 +74,18 @@ def test_many_small_request_blocks_get_the_same_hits(spark, data_dir, as_if_larg
     assert_same_rows(approximate_matches(shards, requests, block_requests=2), in_one_block)
 
 
+@pytest.mark.parametrize(("threshold", "broadcast"), [("10m", True), ("20k", False)])
+def test_requests_are_broadcast_once_or_copied_to_lanes_but_never_both(spark, configure, threshold, broadcast):
+    # These requests take about 50 kB in memory and far less on disk.
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    vector = "array(1, 2) AS dimensions", "array(1D, 1D) AS weights"
+    chunks = spark.range(3).selectExpr("'a' AS file_name", "int(id) AS pos", *vector)
+    requests = spark.range(0, 1000, 1, 1).selectExpr("id AS request_id", "'' AS path_prefix", "1 AS max_hits", *vector)
+    hits = best_matches(chunks, requests)
+    assert tuples_of(hits) == [(request_id, 1, "a", 0, 2.0) for request_id in range(1000)]
+    assert ("BroadcastExchange" in plan_of(hits), "lane" in plan_of(hits)) == (broadcast, not broadcast)
+
+
 @pytest.mark.also_larger
 def test_approximate_search_gives_true_scores_and_most_of_the_best_hits(spark, data_dir):
     exact = grouped(brute_force.batch_search(data_dir), by("request_id"))

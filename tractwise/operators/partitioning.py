@@ -1,6 +1,6 @@
 """Ways to divide rows among tasks, blocks and batches."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.storage.folders import materialize
@@ -36,6 +36,11 @@ def tasks_for(rows: DataFrame) -> int:
     return max(cores, min(configured, input_bytes // _TASK_BYTES))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session broadcasts by itself; negative if it never does."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def count_input_files(rows: DataFrame) -> int:
     """The length of ``inputFiles()`` without fetching each name from the JVM; 0 for a stream."""
     return 0 if rows.isStreaming else len(rows._jdf.inputFiles())

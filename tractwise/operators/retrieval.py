@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.functions.numbers import array_sum
-from tractwise.operators.partitioning import spread, tasks_for
+from tractwise.operators.partitioning import broadcast_limit, spread, tasks_for
 from tractwise.operators.ranking import top_per_group
 from tractwise.storage.folders import materialize
 
@@ -47,20 +47,24 @@ def best_matches(chunks: DataFrame, requests: DataFrame, block_requests: int = B
 def answer_requests(blocks: DataFrame, requests: DataFrame, scorer: BlockScorer, block_requests: int) -> DataFrame:
     """Rank what ``scorer`` finds in each packed ``block`` of chunks for each block of requests.
 
-    The request blocks are stored, so Spark knows their size. It broadcasts them if they are small and leaves the chunks
-    where they lie. Otherwise each is copied to enough ``lanes`` to give every task a share of the chunks.
+    The request blocks are measured. Within the session's broadcast threshold they go to every executor once, and the
+    chunks stay where they lie. Otherwise each is shuffled to enough ``lanes`` to give every task a share of the chunks.
     """
     asking = requests.where((F.col("max_hits") > 0) & (F.array_size("dimensions") > 0))
     asking = asking.select("request_id", "path_prefix", "max_hits", *VECTOR)
     packed = asking.mapInArrow(partial(_pack_requests, block_requests), "asked binary, most_hits long")
     packed = materialize(packed.withColumn("group", F.monotonically_increasing_id()))
-    groups, most_hits = packed.agg(F.collect_list("group"), F.max("most_hits")).first()
-
-    lanes = math.ceil(tasks_for(blocks) / (len(groups) or 1))
-    visits = blocks.select("block", F.pmod(F.hash("block"), F.lit(lanes)).alias("lane"))
-    visits = visits.withColumn("group", F.explode(F.lit(np.array(groups, np.int64))))
-    visits = spread(visits) if len(groups) > 1 else visits
-    pairs = visits.join(packed.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))), ["group", "lane"])
+    size = F.zeroifnull(F.sum(F.length("asked")))
+    groups, most_hits, asked_bytes = packed.agg(F.collect_list("group"), F.max("most_hits"), size).first()
+
+    visits = blocks.select("block", F.explode(F.lit(np.array(groups, np.int64))).alias("group"))
+    if asked_bytes <= broadcast_limit(blocks.sparkSession):
+        pairs = (spread(visits) if len(groups) > 1 else visits).join(F.broadcast(packed), "group")
+    else:
+        lanes = math.ceil(tasks_for(blocks) / (len(groups) or 1))
+        # Spark would size both sides as they were before they were copied, and might broadcast all the copies.
+        copies = packed.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))).hint("shuffle_hash")
+        pairs = visits.withColumn("lane", F.pmod(F.hash("block"), F.lit(lanes))).join(copies, ["group", "lane"])
     scored = pairs.select("block", "asked").mapInArrow(partial(_score_pairs, scorer), _SCORED)
     ranked = top_per_group(scored, ["request_id"], hit_order(), most_hits or 1, "hit_no")
     return ranked.where(F.col("hit_no") <= F.col("max_hits")).select("request_id", "hit_no", *CHUNK, "score")

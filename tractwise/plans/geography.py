@@ -131,9 +131,10 @@ def tract_neighbors(spark: SparkSession, data_dir: str, crowded: int = 64) -> Da
     tract, neighbor, place = F.col("geo_id"), F.col("neighbor_id"), ["corner", "salt"]
     dealt = shared.select(tract, "corner", F.pmod(F.xxhash64(tract), "salts").alias("salt"))
     copied = shared.select(tract.alias("neighbor_id"), "corner", F.expr("explode(sequence(0, salts - 1)) AS salt"))
+    # Spark's size estimate leaves out the copies, so it must not choose a broadcast.
     return (
         spread_by(dealt, *place)
-        .join(copied, place)
+        .join(copied.hint("merge"), place)
         .where(tract < neighbor)
         .groupBy(tract, neighbor)
         .agg(F.count("*").alias("shared_points"))
