@@ -16,6 +16,7 @@ from tests.samples.builders import square
 from tests.support import plan_of, tuples_of
 from tractwise.functions.plane import polygons_meet
 from tractwise.functions.wkb import POLYGONS_TYPE
+from tractwise.operators import graph
 from tractwise.operators.chains import follow_chains
 from tractwise.operators.graph import connected_components, shortest_depths
 from tractwise.operators.harmonic import fill_from_neighbors
@@ -27,6 +28,7 @@ from tractwise.operators.proximity import linked_groups, nearest_within, within_
 from tractwise.operators.ranking import latest, top_per_group
 from tractwise.operators.spatial_join import PolygonIndex, box_join, in_bands, polygon_parts
 from tractwise.sources.inputs import literal_rows
+from tractwise.storage.folders import materialize
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -157,6 +159,19 @@ def test_depths_are_least_across_blocks(frame, rng):
     assert dict(tuples_of(result)) == depths
 
 
+def test_the_plan_of_a_depth_search_does_not_grow_from_pass_to_pass(frame, monkeypatch):
+    scans = []
+
+    def counting(rows):
+        scans.append(plan_of(rows).count("Scan"))
+        return materialize(rows)
+
+    monkeypatch.setattr(graph, "materialize", counting)
+    chain = frame([(n, n + 1) for n in range(4)], "source int, target int")
+    assert tuples_of(shortest_depths(frame([(0,)], "node int"), chain, block_links=1)) == [(n, n) for n in range(5)]
+    assert len(scans) == 4 and len(set(scans[1:])) == 1
+
+
 def test_a_gap_too_large_for_one_task_is_solved_across_the_cluster(frame, configure):
     configure({"spark.sql.shuffle.partitions": "1"})
     links = [(n, n + 1) for n in range(11)] + [(1, 3), (0, 20), (20, 21), (30, 31)]
