@@ -35,7 +35,24 @@ def kept_shares(judged, labels):
 def test_classifier_sorts_held_out_documents(rated):
     docs, ratings, labels = rated
     shares = kept_shares(grade_documents(docs, fit_quality_model(docs, ratings)), labels)
-    assert shares["clean"] > 0.98 and shares["junk"] < 0.1 and shares["toxic"] < 0.2
+    assert shares["clean"] > 0.98 and shares["junk"] < 0.1 and shares["toxic"] < 0.05
+
+
+def test_classifier_knows_a_stem_in_new_inflections_however_many_copies_crowd_the_vocabulary(spark):
+    # The insult is made up for the test, and no two documents have it with the same ending.
+    texts = {number: prose(number, 60) + f" blorg{number}" * (number % 2) for number in range(70)}
+    texts |= dict.fromkeys(range(100, 200), f"{prose('copy', 60)} blorg0 some other words that only the copies have")
+    ratings = [(doc_id, int("blorg" not in text)) for doc_id, text in texts.items() if not 60 <= doc_id < 70]
+    docs = documents(spark, list(texts.items()))
+    model = fit_quality_model(docs, literal_rows(spark, ratings, "doc_id long, grade int"), max_terms=1)
+    verdicts = grade_documents(docs, model).select("doc_id", "kept")
+    assert_rows(verdicts, [(doc_id, "blorg" not in text) for doc_id, text in texts.items()])
+
+
+def test_repeated_ids_do_not_lift_the_bound_on_examples(spark):
+    docs = documents(spark, [(number % 2, prose(number, 30)) for number in range(20)])
+    ratings = literal_rows(spark, [(0, 0), (1, 1)], "doc_id long, grade int")
+    assert len(fit_quality_model(docs, ratings, max_examples=1).grades) == 1
 
 
 def test_classifier_grades_every_row(spark, corpus):

@@ -1,6 +1,6 @@
 """Grading documents with an ordinal regression on hashed text, learned from rated examples."""
 
-from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -9,13 +9,24 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractwise.llm.arrays import Ragged, hash_spans, in_word, lower_ascii, mix, ngram_hashes, run_starts, runs_of
-from tractwise.llm.frames import keep, keyed_texts, with_measures
+from tractwise.llm.arrays import (
+    Ragged,
+    eight_bytes,
+    hash_spans,
+    in_word,
+    lower_ascii,
+    mix,
+    ngram_hashes,
+    run_starts,
+    runs_of,
+    word_hashes,
+)
+from tractwise.llm.frames import keyed_texts, with_measures, working_tables
 from tractwise.llm.ordinal import OrdinalModel, fit_ordinal
 
-# Shapes hash to the features below this number, and words to those from it on.
+# Shapes hash to the features below this number, and terms to those from it on.
 _SHAPES = 1 << 16
-_EXAMPLE = "features array<int>, shares array<float>, family long"
+_STEM_BYTES = range(4, 9)
 
 
 def _byte_class(byte: int) -> int:
@@ -28,27 +39,34 @@ def _byte_class(byte: int) -> int:
 _CLASSES = np.array([_byte_class(byte) for byte in range(256)], np.uint8)
 
 
-def fit_quality_model(docs: DataFrame, ratings: DataFrame, max_examples: int = 20_000) -> OrdinalModel:
+def fit_quality_model(
+    docs: DataFrame, ratings: DataFrame, max_examples: int = 20_000, max_terms: int = 10_000
+) -> OrdinalModel:
     """Learn from ``(doc_id, grade)`` ratings, where greater is better, on at most ``max_examples`` whole documents.
 
-    The examples are chosen by a hash and fitted on the submitting machine. Copies and near copies among them share one
-    vote. Ratings with a null or without a document are ignored, a repeated one counts once, and differing ones each do.
+    The examples are chosen by a hash, and copies and near copies among them share one vote. Spark finds the
+    ``max_terms`` words and stems that say most about the grade, and only those reach the fit on the submitting machine.
+    Ratings with a null or without a document are ignored, a repeated one counts once, and differing ones each do.
     """
     ratings = ratings.select("doc_id", F.col("grade").cast("double")).dropna().distinct()
     draw = [F.xxhash64("doc_id"), "doc_id", "grade"]
     rated = keyed_texts(docs).join(F.broadcast(ratings.orderBy(*draw).limit(max_examples)), "doc_id")
-    examples = keep(with_measures(rated, _describe_examples, _EXAMPLE).drop("text"))
-    if examples.count() > max_examples:
-        # Only repeated document ids can give more examples than ratings.
-        examples = examples.orderBy(*draw, "text_hash").limit(max_examples)
-    sample = examples.toArrow().sort_by([(name, "ascending") for name in ("doc_id", "text_hash", "grade")])
+    with working_tables() as store:
+        examples = store(with_measures(rated, _family, "family long"))
+        if examples.count() > max_examples:
+            # Only repeated document ids can give more examples than ratings.
+            examples = store(examples.orderBy(*draw, "text_hash").limit(max_examples))
+        votes = examples.groupBy("family").agg((1 / F.count("*")).alias("vote"))
+        examples = examples.join(F.broadcast(votes), "family")
+        describe = partial(_describe_examples, _telling_terms(examples, max_terms))
+        described = with_measures(examples, describe, "features array<int>, shares array<float>").drop("text")
+        sample = described.toArrow().sort_by([(name, "ascending") for name in ("doc_id", "text_hash", "grade")])
 
     features = Ragged.of_sizes(pc.list_flatten(sample["features"]).to_numpy(), pc.list_value_length(sample["features"]))
     amounts = np.ones(len(features.values), np.float32)
     amounts[features.values < _SHAPES] = pc.list_flatten(sample["shares"])
-    _, family, relatives = np.unique(sample["family"].to_numpy(), return_inverse=True, return_counts=True)
     pa.default_memory_pool().release_unused()
-    return fit_ordinal(features, amounts, sample["grade"].to_numpy(), 1 / relatives[family], _SHAPES)
+    return fit_ordinal(features, amounts, sample["grade"].to_numpy(), sample["vote"].to_numpy(), _SHAPES)
 
 
 def grade_documents(
@@ -65,7 +83,7 @@ def grade_documents(
     index, weights = pd.Index(model.features.astype(np.int64)), np.append(model.weights, 0.0)
 
     def grade(texts: Ragged) -> dict:
-        features, amounts, words = _features(texts, lambda hashed: index.get_indexer(hashed) >= 0)
+        features, amounts, words = _features(texts, index)
         if not len(model.grades):
             unknown = [None] * len(words.sizes)
             return {"expected_grade": unknown, "tail_probability": unknown, "kept": words.sizes > 0}
@@ -78,23 +96,38 @@ def grade_documents(
     return with_measures(docs, grade, "expected_grade double, tail_probability double, kept boolean")
 
 
-def _describe_examples(texts: Ragged) -> dict:
-    features, amounts, words = _features(texts)
-    shingles = ngram_hashes(words, 5)
-    family = words.sums(words.values, np.uint64)
+def _family(texts: Ragged) -> dict:
+    """The least hash of a text's five-word shingles, which its copies and most of its near copies share."""
+    words = word_hashes(texts)
+    shingles, family = ngram_hashes(words, 5), words.sums(words.values, np.uint64)
     np.minimum.at(family, shingles.rows, shingles.values)
+    return {"family": family.view(np.int64)}
+
+
+def _telling_terms(examples: DataFrame, limit: int) -> pd.Index:
+    """The terms whose examples stray furthest from the mean grade, measured against what chance would give."""
+    votes, total = F.sum("vote"), F.sum(F.col("vote") * F.col("grade"))
+    (mean,) = examples.agg(F.zeroifnull(total / votes)).first()
+    listed = with_measures(examples, lambda texts: {"terms": _terms(texts).to_lists()}, "terms array<long>")
+    uses = listed.select("grade", "vote", F.explode_outer("terms").alias("term")).dropna()
+    # Rounding keeps the order of additions from deciding a tie.
+    evidence = uses.groupBy("term").agg(F.rint(1e6 * (total - mean * votes) ** 2 / (votes + 1)).alias("evidence"))
+    return pd.Index(evidence.orderBy(F.desc("evidence"), "term").limit(limit).toArrow()["term"].to_numpy())
+
+
+def _describe_examples(vocabulary: pd.Index, texts: Ragged) -> dict:
+    features, amounts, _ = _features(texts, vocabulary)
     return {
         "features": Ragged(features.values.astype(np.int32), features.offsets).to_lists(),
         "shares": Ragged(amounts.astype(np.float32), features.offsets).where(features.values < _SHAPES).to_lists(),
-        "family": family.view(np.int64),
     }
 
 
-def _features(texts: Ragged, needed: Callable | None = None) -> tuple[Ragged, np.ndarray, Ragged]:
+def _features(texts: Ragged, vocabulary: pd.Index) -> tuple[Ragged, np.ndarray, Ragged]:
     """Each text's distinct features, their amounts, and its word hashes.
 
-    A term, a run of letters and digits, counts 1 if present: one insult matters however long the text. A word's shape
-    (its length, the kinds of its first and last bytes, whether it repeats the word before) counts by its share.
+    A term of the vocabulary counts 1 if present: one insult matters however long the text. A word's shape (its
+    length, the kinds of its first and last bytes, whether it repeats the word before) counts by its share.
     """
     starts, lengths = runs_of(texts, in_word(texts.values))
     words = Ragged(hash_spans(texts.values, starts.values, lengths), starts.offsets)
@@ -108,16 +141,33 @@ def _features(texts: Ragged, needed: Callable | None = None) -> tuple[Ragged, np
     cells, counts = np.unique(cells, return_counts=True)
     shapes = cells >> 10 << 32 | (mix((cells & 1023).view(np.uint64)) % _SHAPES).view(np.int64)
 
+    terms = _terms(texts, vocabulary)
+    keys = np.append(shapes, terms.rows << 32 | terms.values)
+    amounts, order = np.append(np.sqrt(counts / words.sizes[cells >> 10]), np.ones(len(terms.values))), np.argsort(keys)
+    offsets = np.searchsorted(keys[order] >> 32, np.arange(len(texts.offsets)))
+    return Ragged(keys[order] & 0xFFFFFFFF, offsets), amounts[order], words
+
+
+def _terms(texts: Ragged, vocabulary: pd.Index | None = None) -> Ragged:
+    """The distinct hashes of each text's runs of letters and digits, and of their stems.
+
+    A stem is the start of a longer run. It lets the model know a word in an inflection that no example had.
+    """
     data = lower_ascii(texts).values
     in_term = (data >= 0x80) | (data - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10)
     starts, lengths = runs_of(texts, in_term)
-    hashed = np.maximum(hash_spans(data, starts.values, lengths) >> 33, _SHAPES).view(np.int64)
-    terms = Ragged(hashed, starts.offsets)
-    terms = terms.where(needed(hashed)) if needed else terms
-    present = np.sort(terms.rows << 32 | terms.values)
-    present = present[run_starts(present)]
-
-    keys = np.append(shapes, present)
-    amounts, order = np.append(np.sqrt(counts / words.sizes[cells >> 10]), np.ones(len(present))), np.argsort(keys)
-    offsets = np.searchsorted(keys[order] >> 32, np.arange(len(texts.offsets)))
-    return Ragged(keys[order] & 0xFFFFFFFF, offsets), amounts[order], words
+
+    def keys_of(rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        terms = np.maximum(hashes >> 33, _SHAPES).view(np.int64)
+        wanted = slice(None) if vocabulary is None else vocabulary.get_indexer(terms) >= 0
+        return rows[wanted] << 32 | terms[wanted]
+
+    rows, heads = starts.rows, eight_bytes(data)[starts.values]
+    keys = [keys_of(rows, hash_spans(data, starts.values, lengths))]
+    for size in _STEM_BYTES:
+        longer = np.flatnonzero(lengths > size)
+        rows, heads, lengths = rows[longer], heads[longer], lengths[longer]
+        keys.append(keys_of(rows, mix(heads << 8 * (8 - size))))
+    keys = np.sort(np.concatenate(keys))
+    keys = keys[run_starts(keys)]
+    return Ragged(keys & 0xFFFFFFFF, np.searchsorted(keys >> 32, np.arange(len(texts.offsets))))
