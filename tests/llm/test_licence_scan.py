@@ -30,6 +30,22 @@ def test_notices_are_found_in_lines_sentences_and_wrapped_comments(spark):
     assert {row.dice for row in scanned.collect()} == {1.0, None}
 
 
+def test_close_relatives_are_told_apart(spark):
+    def licence_file(name):
+        # The holder is made up for the test.
+        text = next(text for licence, text in TEMPLATES if licence == name).replace("copyright holder", "Example Ltd")
+        return f"Copyright (c) 2020 Example Ltd\n\n{text.upper()}"
+
+    cases = {
+        licence_file("BSD-2-Clause"): ["BSD-2-Clause", "LicenseRef-BSD-Style"],
+        licence_file("BSD-3-Clause"): ["BSD-3-Clause", "LicenseRef-BSD-Style"],
+        f"{licence_file('BSD-3-Clause')}\n\n{prose(1, 500)}": ["LicenseRef-BSD-Style"],
+        "This work is licensed under CC BY-NC-SA 4.0.": ["CC-BY-NC-SA-4.0"],
+        "Released under the GNU Lesser General Public License, version 2.1.": ["LGPL-2.1"],
+    }
+    assert_rows(scan_licences(documents(spark, list(enumerate(cases)))).select("text", "licences"), cases.items())
+
+
 def test_own_templates_by_shuffle_at_the_threshold_and_with_ties(spark, as_if_large):
     rows = [("B", "a b c"), ("A", "a b c"), ("A", "A, b c"), ("C", "word"), ("D", None), (None, "x y")]
     templates = literal_rows(spark, rows, "licence string, text string")

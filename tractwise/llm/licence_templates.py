@@ -12,14 +12,25 @@ _NAMES = {
     "Apache-2.0": ["the Apache License, Version 2.0", "the Apache 2.0 License"],
     "BSD-2-Clause": ["the BSD 2-Clause License"],
     "BSD-3-Clause": ["the BSD 3-Clause License"],
+    "BSL-1.0": ["the Boost Software License, Version 1.0"],
     "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
     "CC-BY-NC-4.0": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "CC-BY-NC-ND-4.0": [
+        "CC BY-NC-ND 4.0",
+        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+    ],
+    "CC-BY-NC-SA-4.0": [
+        "CC BY-NC-SA 4.0",
+        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    ],
     "CC-BY-ND-4.0": ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC0-1.0": ["CC0 1.0 Universal"],
+    "EPL-2.0": ["the Eclipse Public License 2.0"],
     "GPL-2.0": ["the GNU General Public License, version 2"],
     "GPL-3.0": ["the GNU General Public License, version 3"],
     "ISC": ["the ISC License"],
+    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
     "MIT": ["the MIT License"],
     "MPL-2.0": ["the Mozilla Public License, version 2.0"],
@@ -43,6 +54,7 @@ _HEADERS = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."
     ),
+    "LGPL-2.1": _GNU_HEADER.format("Lesser General", "2.1"),
     "LGPL-3.0": _GNU_HEADER.format("Lesser General", 3),
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
     "MIT": (
@@ -59,8 +71,40 @@ _HEADERS = {
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
+# The BSD licences differ in one clause, so only their whole texts tell them apart. Their first paragraph alone, as in
+# the comment at the top of a longer file, names the family.
+_BSD_GRANT = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met:"
+)
+_BSD_NOTICES = (
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "conditions and the following disclaimer in the documentation and/or other materials provided with the "
+    "distribution."
+)
+_BSD_NO_ENDORSEMENT = (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission."
+)
+_BSD_DISCLAIMER = (
+    'This software is provided by the copyright holders and contributors "as is" and any express or implied '
+    "warranties, including, but not limited to, the implied warranties of merchantability and fitness for a particular "
+    "purpose are disclaimed. In no event shall the copyright holder or contributors be liable for any direct, "
+    "indirect, incidental, special, exemplary, or consequential damages (including, but not limited to, procurement of "
+    "substitute goods or services; loss of use, data, or profits; or business interruption) however caused and on any "
+    "theory of liability, whether in contract, strict liability, or tort (including negligence or otherwise) arising "
+    "in any way out of the use of this software, even if advised of the possibility of such damage."
+)
+_BSD_TEXTS = {
+    "BSD-2-Clause": "\n\n".join([_BSD_GRANT, _BSD_NOTICES, _BSD_DISCLAIMER]),
+    "BSD-3-Clause": "\n\n".join([_BSD_GRANT, _BSD_NOTICES, _BSD_NO_ENDORSEMENT, _BSD_DISCLAIMER]),
+    "LicenseRef-BSD-Style": _BSD_GRANT,
+}
+
 TEMPLATES: list[tuple[str, str]] = [
     *_HEADERS.items(),
+    *_BSD_TEXTS.items(),
     *((licence, notice.format(name)) for licence, names in _NAMES.items() for name in names for notice in _NOTICES),
     *((licence, f"SPDX-License-Identifier: {licence}") for licence in _NAMES),
 ]
