@@ -6,7 +6,7 @@ Chunks are ``(file_name, pos, dimensions, weights)`` and requests are
 to six decimals, then by file name and position.
 
 Both sides are packed into bounded blocks. Each pair of blocks is scored as a matrix product, and only a request's
-best hits in a block are shuffled. The plan is the same for any number of requests.
+best hits in a block are shuffled. The scoring is the same for any number of requests.
 """
 
 import math
