@@ -3,7 +3,9 @@ from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.corpus import assert_ignores_other_columns, assert_rows, documents, prose, read_rows
-from tractwise.llm.lm_scoring import score_documents
+from tests.support import plan_of
+from tractwise.llm.frames import keep
+from tractwise.llm.lm_scoring import _context_tree_scores, score_documents
 from tractwise.llm.queries import model_scores
 
 
@@ -38,3 +40,15 @@ def test_without_training_a_byte_costs_eight_bits_and_other_columns_pass(spark):
     untrained = score_documents(docs, F.lit(False), 1)
     assert_rows(untrained.select("n_known", "base_score", "bits_per_byte"), [(0, 0.0, 8.0)])
     assert_ignores_other_columns(lambda rows: score_documents(rows, F.lit(True), 0), docs, "key", "training", "rare")
+
+
+def test_no_table_that_grows_with_the_corpus_is_broadcast(spark):
+    plans = []
+
+    def store(rows):
+        plans.append(plan_of(rows))
+        return keep(rows)
+
+    store(_context_tree_scores(documents(spark, [(1, prose(1, 40))]), F.lit(True), 1, 5, store))
+    assert not any("BroadcastExchange" in plan for plan in plans)
+    assert sum(plan.count("SortMergeJoin") for plan in plans) == 3

@@ -58,7 +58,8 @@ def sum_weights(docs: DataFrame, keys_of: KeysOf, table: DataFrame, head_keys: i
 
     schema = ", ".join(["n_keys long", "rare array<long>", *(f"{name} double" for name in names)])
     partial = store(with_measures(keyed_texts(docs), sum_head, schema).drop("text").dropDuplicates(KEY))
-    rare = look_up(partial.select(*KEY, F.explode("rare").alias("key")), table, ["key"])
+    # Spark would size the rare keys as the compressed lists that they come from, and might broadcast them all.
+    rare = look_up(partial.select(*KEY, F.explode("rare").alias("key")), table.hint("merge"), ["key"])
     parts = partial.drop("rare").unionByName(rare.select(*KEY, *names), allowMissingColumns=True)
     return parts.groupBy(*KEY).agg(*(F.sum(name).alias(name) for name in ("n_keys", *names)))
 

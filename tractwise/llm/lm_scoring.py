@@ -96,11 +96,13 @@ def _gram_scores(grams: DataFrame, depth: int, store: Store) -> DataFrame:
     for context_bytes in reversed(range(depth)):
         levels.append(store(_parents(levels[-1], context_bytes)))
 
+    # Spark would size these joins by the compressed files, blind to the eight decisions of each gram, and broadcast.
     mixture = _mix_in(levels.pop().withColumns({"zero": F.lit(0.0), "one": F.lit(0.0), "rest": F.lit(1.0)}))
     for context_bytes in range(depth):
-        mixture = _mix_in(look_up(levels.pop(), mixture, {"node": _ancestor(context_bytes)}))
+        mixture = _mix_in(look_up(levels.pop(), mixture.hint("merge"), {"node": _ancestor(context_bytes)}))
     probability = F.when(F.col("bit") == 1, F.col("one")).otherwise(F.col("zero"))
-    return decisions.join(mixture, "node").groupBy("key", "seen").agg(F.sum(F.log10(probability)).alias("score"))
+    coded = decisions.join(mixture.hint("merge"), "node")
+    return coded.groupBy("key", "seen").agg(F.sum(F.log10(probability)).alias("score"))
 
 
 def _ancestor(context_bytes: int) -> Column:
