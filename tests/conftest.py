@@ -1,6 +1,7 @@
 import os
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from tests.samples.awkward import awkward_tables
@@ -85,3 +86,18 @@ def configure(spark):
 def as_if_large(configure):
     """Keeps Spark from broadcasting small inputs or gathering them in one partition."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+@pytest.fixture
+def wide_rows(spark):
+    """12 MB of ``text`` in one partition. ``batch_bytes`` is the size of the batch in which Python is sent each row."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name, None)
+    spark.conf.unset(name)
+
+    def with_sizes(batches):
+        return (batch.append_column("batch_bytes", pa.array([batch.nbytes] * len(batch))) for batch in batches)
+
+    texts = spark.range(120, numPartitions=1).selectExpr("id", "repeat('soil ', 20000) AS text")
+    yield texts.mapInArrow(with_sizes, "id long, text string, batch_bytes long")
+    spark.conf.unset(name) if before is None else spark.conf.set(name, before)
