@@ -27,3 +27,10 @@ def test_a_batch_size_that_is_set_already_stays(spark, wide_rows):
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "32m")
     found = tuples_of(wide_rows.select("batch_bytes", arrow.per_value(len, "int", "text")))
     assert min(size for size, _ in found) > 12_000_000
+
+
+def test_wide_results_leave_the_worker_in_small_batches():
+    rows = [(number, b"x" * 100_000) for number in range(120)]
+    batches = list(arrow._bounded_batches(rows))
+    assert [row for batch in batches for row in batch] == rows
+    assert max(sum(len(content) for _, content in batch) for batch in batches) < SMALL_BATCH
