@@ -2,6 +2,7 @@
 
 from tests.support import tuples_of
 from tractwise.functions import arrow
+from tractwise.sources import landing
 
 SMALL_BATCH = 2 << 20
 
@@ -34,3 +35,12 @@ def test_wide_results_leave_the_worker_in_small_batches():
     batches = list(arrow._bounded_batches(rows))
     assert [row for batch in batches for row in batch] == rows
     assert max(sum(len(content) for _, content in batch) for batch in batches) < SMALL_BATCH
+
+
+def test_pages_are_landed_a_small_batch_at_a_time(spark, wide_rows, warehouse):
+    store = warehouse.files("pages")
+    pages = wide_rows.selectExpr("concat(batch_bytes, '/', id) AS relative_path", "binary(text) AS content")
+    landing.write_files(pages, store)
+    landed = tuples_of(landing.list_files(spark, store).select("relative_path", "size_bytes"))
+    assert [size for _, size in landed] == [100_000] * 120
+    assert max(int(path.partition("/")[0]) for path, _ in landed) < SMALL_BATCH
