@@ -44,3 +44,13 @@ def test_pages_are_landed_a_small_batch_at_a_time(spark, wide_rows, warehouse):
     landed = tuples_of(landing.list_files(spark, store).select("relative_path", "size_bytes"))
     assert [size for _, size in landed] == [100_000] * 120
     assert max(int(path.partition("/")[0]) for path, _ in landed) < SMALL_BATCH
+
+
+def test_a_folder_is_read_in_small_batches_and_a_larger_file_whole(wide_rows, warehouse):
+    store = warehouse.files("json")
+    store.write("small.json", b"[]")
+    store.write("large.json", b"[" + b" " * 3 * SMALL_BATCH + b"]")
+    listing = wide_rows.selectExpr("*", "if(id = 60, 'large.json', 'small.json') AS relative_path")
+    found = tuples_of(landing.read_texts(listing, store).selectExpr("length(body)", "batch_bytes"))
+    assert [length for length, _ in found] == [2] * 119 + [3 * SMALL_BATCH + 2]
+    assert max(size for _, size in found) < SMALL_BATCH
