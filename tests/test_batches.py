@@ -2,6 +2,7 @@
 
 from tests.support import tuples_of
 from tractwise.functions import arrow
+from tractwise.plans.report_index import DEFAULT_EMBEDDER, with_vectors
 from tractwise.sources import landing
 
 SMALL_BATCH = 2 << 20
@@ -54,3 +55,7 @@ def test_a_folder_is_read_in_small_batches_and_a_larger_file_whole(wide_rows, wa
     found = tuples_of(landing.read_texts(listing, store).selectExpr("length(body)", "batch_bytes"))
     assert [length for length, _ in found] == [2] * 119 + [3 * SMALL_BATCH + 2]
     assert max(size for _, size in found) < SMALL_BATCH
+
+
+def test_texts_are_embedded_a_small_batch_at_a_time(wide_rows):
+    assert_whole_and_in_small_batches(with_vectors(wide_rows, "text", DEFAULT_EMBEDDER), "weights", [1.0])
