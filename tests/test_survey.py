@@ -1,10 +1,13 @@
+import re
 from bisect import bisect_left, bisect_right
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from tests.brute_force.common import by, distinct, grouped, known, table
 from tests.support import assert_same_rows, plan_of, rows_of, sql_rows, tuples_of
+from tractwise.operators import partitioning
 from tractwise.plans import survey, survey_checks
 from tractwise.sources.inputs import read_input
 
@@ -126,3 +129,26 @@ def test_results_worked_out_by_hand(spark, make_data):
         survey.zip_population: [(f"zip/0000{n}", *rest) for n in (1, 2) for rest in ((old, 1, 100), (new, 1, 125))],
     }
     assert {job: tuples_of(job(spark, data)) for job in expected} == expected
+
+
+@pytest.fixture
+def many_tracts(make_data, monkeypatch):
+    """Estimates that count as a large input. Each comes twice, and only the first tract differs from its groups."""
+    monkeypatch.setattr(partitioning, "_GROUPING_BYTES", 100, raising=False)
+    places = [(f"geoId/{tract:011d}", 4.0 * tract + 1 + (tract == 0)) for tract in range(50)]
+    places += [(f"censusBlockGroup/{number // 2:011d}{number % 2}", float(number)) for number in range(100)]
+    series = [(geo_id, survey.POPULATION, None, date(2020, 12, 31), value) for geo_id, value in places]
+    return make_data(survey_series=series * 2)
+
+
+def assert_groups_in_bounded_tasks(result, data_dir):
+    up_to_first_shuffle = plan_of(result).rpartition(" Exchange")[2]
+    assert "Aggregate" not in up_to_first_shuffle
+    tasks = int(re.search(r", (\d+)\)", up_to_first_shuffle)[1])
+    assert tasks >= Path(data_dir, "survey_series.parquet").stat().st_size / 100
+
+
+def test_class_breaks_of_a_large_input_drop_repeats_in_bounded_tasks(spark, many_tracts):
+    breaks = survey_checks.survey_class_breaks(spark, many_tracts)
+    assert_groups_in_bounded_tasks(breaks, many_tracts)
+    assert [row[2:] for row in tuples_of(breaks)] == [(1, 100, 19), (2, 100, 39), (3, 100, 59), (4, 100, 79)]

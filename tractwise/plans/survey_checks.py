@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tractwise.functions.places import BLOCK_GROUP_NAMESPACE, TRACT_DIGITS, code_of, is_block_group, is_tract, place_id
 from tractwise.jobs import job
-from tractwise.operators.partitioning import distinct_within
+from tractwise.operators.partitioning import distinct_within, in_bounded_tasks
 from tractwise.plans.survey import ENDING_SEPARATOR, LEVEL_SEPARATOR, published_values
 from tractwise.sources.inputs import read_input
 from tractwise.storage.folders import materialize
@@ -96,7 +96,8 @@ def survey_class_breaks(spark: SparkSession, data_dir: str, classes: int = 5) ->
     values = published_values(spark, data_dir).where(F.col("geo_id").startswith(BLOCK_GROUP_NAMESPACE))
     breaks = F.percentile_approx("value", [number / classes for number in range(1, classes)], 500)
     return (
-        values.distinct()
+        in_bounded_tasks(values, "geo_id", "variable", "date")
+        .distinct()
         .groupBy("variable", "date")
         .agg(F.count("*").alias("n_places"), breaks.alias("breaks"))
         .select("*", F.posexplode("breaks").alias("pos", "break_value"))
