@@ -152,3 +152,10 @@ def test_class_breaks_of_a_large_input_drop_repeats_in_bounded_tasks(spark, many
     breaks = survey_checks.survey_class_breaks(spark, many_tracts)
     assert_groups_in_bounded_tasks(breaks, many_tracts)
     assert [row[2:] for row in tuples_of(breaks)] == [(1, 100, 19), (2, 100, 39), (3, 100, 59), (4, 100, 79)]
+
+
+def test_rollup_of_a_large_input_sums_in_bounded_tasks_after_one_shuffle(spark, many_tracts):
+    faults = survey_checks.survey_rollup_check(spark, many_tracts)
+    assert_groups_in_bounded_tasks(faults, many_tracts)
+    assert plan_of(faults).count(" Exchange") == 1
+    assert len(assert_same_rows(faults, sql_rows(many_tracts, "survey_rollup_check"))) == 1

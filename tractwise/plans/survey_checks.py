@@ -31,7 +31,8 @@ def survey_rollup_check(spark: SparkSession, data_dir: str) -> DataFrame:
     # A tract has ten block groups at most. One column for each drops repeats and sums in a single shuffle.
     groups = [F.max(F.when(F.col("digit") == number, value)) for number in range(10)]
     tracts = series.withColumns({"digit": digit, "geo_id": place_id(code_of(geo_id, TRACT_DIGITS))})
-    sums = tracts.groupBy("geo_id", "variable", "date").agg(
+    key = ["geo_id", "variable", "date"]
+    sums = in_bounded_tasks(tracts.select(*key, "digit", "value"), *key).groupBy(*key).agg(
         F.max(F.when(F.col("digit").isNull(), value)).alias("published"),
         reduce(operator.add, map(F.zeroifnull, groups)).alias("summed"),
         reduce(operator.add, (group.isNotNull().cast("bigint") for group in groups)).alias("n_groups"),
