@@ -213,6 +213,15 @@ def test_boxes_of_very_different_sizes_meet_exactly_once(frame, rng):
     assert tuples_of(pairs) == meeting
 
 
+def test_boxes_that_were_copied_to_their_cells_are_never_broadcast(frame, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    schema = "id int, box struct<west: double, south: double, east: double, north: double>"
+    boxes = frame([(1, (0.0, 0.0, 3.5, 3.5))], schema)
+    pairs = box_join(boxes, boxes).selectExpr("a.id AS a", "b.id AS b")
+    assert "BroadcastExchange" not in plan_of(pairs)
+    assert tuples_of(pairs) == [(1, 1)]
+
+
 def test_intricate_polygons_are_matched_exactly_through_their_bands(frame, rng):
     def star(radius, corners):
         ring = [(rng.uniform(0.6, 1) * radius, number * math.tau / corners) for number in range(corners)]

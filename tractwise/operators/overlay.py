@@ -26,8 +26,11 @@ _CELLS_AT_ONCE = 1 << 21
 
 def covered_shares(shapes: DataFrame, areas: DataFrame, band_edges: int = 2000) -> DataFrame:
     """``(shape_id, share)`` for the shapes with area whose box meets an area's. Both need ``edges`` and ``box``."""
-    nearby = edges_between("b.edges", "a.box.south", "a.box.north").alias("edges")
-    covers = materialize(box_join(shapes.select("shape_id", "box"), areas).select("a.shape_id", "a.box", nearby))
+    # Only boxes are copied to the cells of the grid. The edges follow once the pairs are known.
+    areas = materialize(areas.select(F.monotonically_increasing_id().alias("area_id"), "box", "edges"))
+    pairs = box_join(shapes.select("shape_id", "box"), areas.drop("edges")).select("a.shape_id", "a.box", "b.area_id")
+    nearby = edges_between("edges", "box.south", "box.north").alias("edges")
+    covers = materialize(pairs.join(areas.drop("box"), "area_id").select("shape_id", "box", nearby))
     outlines = covers.withColumn("own", F.lit(False)).union(shapes.select(*covers.columns, F.lit(True)))
     counts = outlines.groupBy("shape_id").agg(
         F.ceil(F.sum(F.size("edges")) / band_edges).alias("bands"), F.bool_and("own").alias("alone")

@@ -87,7 +87,8 @@ def box_join(left: DataFrame, right: DataFrame, condition: Column | None = None)
     # Of all the cells that two boxes share, only the one with the corner of their overlap reports them.
     corner = _cell("a_cell.level", "greatest(a.box.west, b.box.west)", "greatest(a.box.south, b.box.south)")
     matched = F.expr("a_cell = b_cell AND a_role = b_role") & boxes_meet("a.box", "b.box") & (corner == F.col("a_cell"))
-    return left.join(right, matched if condition is None else matched & condition).select("a", "b")
+    # Spark would size each side as it was before it was copied to its cells, and might broadcast all the copies.
+    return left.join(right.hint("merge"), matched if condition is None else matched & condition).select("a", "b")
 
 
 def _filed(rows: DataFrame, side: str, meetings: set[tuple[int, int, bool]]) -> DataFrame:
