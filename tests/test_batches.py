@@ -1,7 +1,11 @@
 """A Python worker holds a bounded batch, however many wide rows its partition has."""
 
+import pyarrow as pa
+
 from tests.support import tuples_of
 from tractwise.functions import arrow
+from tractwise.operators import retrieval
+from tractwise.operators.clustered_search import approximate_matches, build_shards
 from tractwise.plans.report_index import DEFAULT_EMBEDDER, with_vectors
 from tractwise.sources import landing
 
@@ -59,3 +63,17 @@ def test_a_folder_is_read_in_small_batches_and_a_larger_file_whole(wide_rows, wa
 
 def test_texts_are_embedded_a_small_batch_at_a_time(wide_rows):
     assert_whole_and_in_small_batches(with_vectors(wide_rows, "text", DEFAULT_EMBEDDER), "weights", [1.0])
+
+
+def test_an_index_is_searched_in_small_batches(spark, wide_rows):
+    vector = "array(0) AS dimensions", "array(1D) AS weights"
+    chunks = spark.range(3).selectExpr("'a.pdf' AS file_name", "int(id) AS pos", *vector)
+    requests = spark.range(1).selectExpr("id AS request_id", "'' AS path_prefix", "1 AS max_hits", *vector)
+    assert tuples_of(approximate_matches(build_shards(chunks), requests)) == [(0, 1, "a.pdf", 0, 1.0)]
+    assert max(tuples_of(wide_rows.select("batch_bytes"))) < (SMALL_BATCH,)
+
+
+def test_small_batches_are_packed_into_full_blocks():
+    batches = pa.table({"pos": range(25)}).to_batches(3)
+    blocks = [pa.ipc.open_stream(row["block"][0].as_py()).read_all() for row in retrieval._pack_batches(10, batches)]
+    assert [block["pos"].to_pylist() for block in blocks] == [[*range(10)], [*range(10, 20)], [*range(20, 25)]]

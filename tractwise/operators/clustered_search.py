@@ -38,7 +38,7 @@ def build_shards(chunks: DataFrame, shard_chunks: int = BLOCK_CHUNKS, cluster_ch
     """
     shard = F.pmod(F.xxhash64(*CHUNK), F.lit(math.ceil(chunks.count() / shard_chunks) or 1))
     members = chunks.select(*CHUNK, *VECTOR, shard.alias("shard")).groupBy("shard")
-    return members.applyInArrow(lambda rows: _cluster(rows.drop("shard"), cluster_chunks), "block binary")
+    return members.applyInArrow(lambda rows: _shard(rows.drop("shard"), cluster_chunks), "block binary")
 
 
 def approximate_matches(
@@ -51,16 +51,22 @@ def approximate_matches(
     return answer_requests(shards, requests, partial(_probe, probed_share), block_requests)
 
 
-def _cluster(rows: pa.Table, cluster_chunks: int) -> pa.Table:
+def _shard(rows: pa.Table, cluster_chunks: int) -> pa.Table:
+    block = pack(_cluster(rows, cluster_chunks))
+    # Workers are reused, and Arrow's pool would keep the working copies of a shard in each of them.
+    pa.default_memory_pool().release_unused()
+    return pa.table({"block": [block]})
+
+
+def _cluster(rows: pa.Table, cluster_chunks: int) -> pa.RecordBatch:
     (chunks,) = rows.sort_by([(name, "ascending") for name in CHUNK]).combine_chunks().to_batches()
-    vectors = dense(chunks, chunks["dimensions"].flatten().unique()).astype(np.float32)
+    vectors = dense(chunks, chunks["dimensions"].flatten().unique(), np.float32)
     centres = vectors[::cluster_chunks]
     for _ in range(_KMEANS_PASSES):
         cluster = (vectors @ centres.T).argmax(axis=1)
         sums = (cluster == np.arange(len(centres))[:, None]) @ vectors
         centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
-    clustered = chunks.append_column("cluster", pa.array(cluster)).take(np.argsort(cluster, kind="stable"))
-    return pa.table({"block": [pack(clustered)]})
+    return chunks.append_column("cluster", pa.array(cluster)).take(np.argsort(cluster, kind="stable"))
 
 
 def _probe(share: float, chunks: pa.RecordBatch, requests: pa.RecordBatch) -> Candidates:

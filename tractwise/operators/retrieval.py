@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tractwise.functions.arrow import prefer_small_batches
 from tractwise.functions.numbers import array_sum
 from tractwise.operators.partitioning import broadcast_limit, spread, tasks_for
 from tractwise.operators.ranking import top_per_group
@@ -30,6 +31,7 @@ BLOCK_REQUESTS, BLOCK_CHUNKS = 1024, 4096
 
 _SCORED = "request_id bigint, max_hits int, file_name string, pos int, score double"
 _MATRIX_CELLS = 1 << 22
+_ROWS_AT_ONCE = 256
 
 #: The numbers of requests and of chunks in their blocks, and their scores.
 Candidates = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -50,6 +52,7 @@ def answer_requests(blocks: DataFrame, requests: DataFrame, scorer: BlockScorer,
     The request blocks are measured. Within the session's broadcast threshold they go to every executor once, and the
     chunks stay where they lie. Otherwise each is shuffled to enough ``lanes`` to give every task a share of the chunks.
     """
+    prefer_small_batches(blocks.sparkSession)
     asking = requests.where((F.col("max_hits") > 0) & (F.array_size("dimensions") > 0))
     asking = asking.select("request_id", "path_prefix", "max_hits", *VECTOR)
     packed = asking.mapInArrow(partial(_pack_requests, block_requests), "asked binary, most_hits long")
@@ -101,12 +104,15 @@ def prefix_masks(requests: pa.RecordBatch, chunks: pa.RecordBatch) -> tuple[np.n
     return np.array(masks), prefixes.indices.to_numpy()
 
 
-def dense(vectors: pa.RecordBatch, dimensions: pa.Array) -> np.ndarray:
+def dense(vectors: pa.RecordBatch, dimensions: pa.Array, dtype: type = np.float64) -> np.ndarray:
     """The vectors as rows of a matrix that has only the given dimensions."""
-    rows = np.repeat(np.arange(len(vectors)), vectors["dimensions"].value_lengths().to_numpy())
-    columns = pc.index_in(vectors["dimensions"].flatten(), dimensions).fill_null(-1).to_numpy()
-    matrix, kept = np.zeros((len(vectors), len(dimensions))), columns >= 0
-    matrix[rows[kept], columns[kept]] = vectors["weights"].flatten().to_numpy()[kept]
+    matrix = np.zeros((len(vectors), len(dimensions)), dtype)
+    for start in range(0, len(vectors), _ROWS_AT_ONCE):
+        part = vectors.slice(start, _ROWS_AT_ONCE)
+        rows = np.repeat(start + np.arange(len(part)), part["dimensions"].value_lengths().to_numpy())
+        columns = pc.index_in(part["dimensions"].flatten(), dimensions).fill_null(-1).to_numpy()
+        kept = columns >= 0
+        matrix[rows[kept], columns[kept]] = part["weights"].flatten().to_numpy()[kept]
     return matrix
 
 
@@ -121,12 +127,25 @@ def _slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
     return (batch.slice(start, size) for batch in batches for start in range(0, len(batch), size))
 
 
+def _full_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The rows ``size`` at a time, in whatever batches they arrive."""
+    pending = []
+    for batch in _slices(batches, size):
+        pending.append(batch)
+        if sum(map(len, pending)) >= size:
+            rows = pa.concat_batches(pending)
+            yield rows[:size]
+            pending = [rows[size:]]
+    if sum(map(len, pending)):
+        yield pa.concat_batches(pending)
+
+
 def _pack_batches(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (pa.record_batch({"block": [pack(rows)]}) for rows in _slices(batches, size))
+    return (pa.record_batch({"block": [pack(rows)]}) for rows in _full_blocks(batches, size))
 
 
 def _pack_requests(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in _slices(batches, size):
+    for rows in _full_blocks(batches, size):
         yield pa.record_batch({"asked": [pack(rows)], "most_hits": [pc.max(rows["max_hits"]).as_py()]})
 
 
