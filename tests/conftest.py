@@ -94,10 +94,19 @@ def wide_rows(spark):
     name = "spark.sql.execution.arrow.maxBytesPerBatch"
     before = spark.conf.get(name, None)
     spark.conf.unset(name)
+    yield _wide_rows(spark)
+    spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
+@pytest.fixture
+def wide_rows_elsewhere(spark):
+    """``wide_rows`` in a new session, which is not the active one."""
+    return _wide_rows(spark.newSession())
+
 
+def _wide_rows(spark):
     def with_sizes(batches):
         return (batch.append_column("batch_bytes", pa.array([batch.nbytes] * len(batch))) for batch in batches)
 
     texts = spark.range(120, numPartitions=1).selectExpr("id", "repeat('soil ', 20000) AS text")
-    yield texts.mapInArrow(with_sizes, "id long, text string, batch_bytes long")
-    spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+    return texts.mapInArrow(with_sizes, "id long, text string, batch_bytes long")

@@ -1,5 +1,8 @@
 """A Python worker holds a bounded batch, however many wide rows its partition has."""
 
+import gzip
+from types import SimpleNamespace
+
 import pyarrow as pa
 
 from tests.support import tuples_of
@@ -8,6 +11,8 @@ from tractwise.operators import retrieval
 from tractwise.operators.clustered_search import approximate_matches, build_shards
 from tractwise.plans.report_index import DEFAULT_EMBEDDER, with_vectors
 from tractwise.sources import landing
+from tractwise.sources.downloads import download
+from tractwise.sources.inputs import literal_rows
 
 SMALL_BATCH = 2 << 20
 
@@ -51,6 +56,30 @@ def test_pages_are_landed_a_small_batch_at_a_time(spark, wide_rows, warehouse):
     assert max(int(path.partition("/")[0]) for path, _ in landed) < SMALL_BATCH
 
 
+def test_files_are_landed_in_small_batches_in_any_session(spark, wide_rows_elsewhere, warehouse):
+    store, path = warehouse.files("pages"), "concat(batch_bytes, '/', id) AS relative_path"
+    landing.write_files(wide_rows_elsewhere.selectExpr(path, "binary(text) AS content"), store)
+    landed = tuples_of(landing.list_files(spark, store).select("relative_path", "size_bytes"))
+    assert [size for _, size in landed] == [100_000] * 120
+    assert max(int(path.partition("/")[0]) for path, _ in landed) < SMALL_BATCH
+
+
+def test_downloads_are_saved_in_small_batches_in_any_session(wide_rows_elsewhere, warehouse):
+    answer = "200 AS http_status", "binary(text) AS body", "'' AS error_text"
+    transport = SimpleNamespace(get=lambda requests, timeout: requests.selectExpr("*", *answer))
+    requests = wide_rows_elsewhere.selectExpr("*", "string(id) AS url", "string(id) AS relative_path")
+    saved = tuples_of(download(requests, transport, warehouse.files("downloads")).select("size_bytes", "batch_bytes"))
+    assert [size for size, _ in saved] == [100_000] * 120
+    assert max(size for _, size in saved) < SMALL_BATCH
+
+
+def test_texts_are_gzipped_if_their_name_says_so(spark, warehouse):
+    store, texts = warehouse.files("pages"), [("a.json", "Peña"), ("b.json.gz", "Peña"), ("c.json.gz", "")]
+    landing.write_texts(literal_rows(spark, texts, "relative_path string, body string"), store)
+    assert store.read("a.json") == gzip.decompress(store.read("b.json.gz")) == "Peña".encode()
+    assert store.read("c.json.gz") == gzip.compress(b"", compresslevel=1, mtime=0)
+
+
 def test_a_folder_is_read_in_small_batches_and_a_larger_file_whole(wide_rows, warehouse):
     store = warehouse.files("json")
     store.write("small.json", b"[]")
