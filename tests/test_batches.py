@@ -8,6 +8,7 @@ import pyarrow as pa
 from tests.support import tuples_of
 from tractwise.functions import arrow
 from tractwise.operators import retrieval
+from tractwise.operators.chunking import chunk_texts
 from tractwise.operators.clustered_search import approximate_matches, build_shards
 from tractwise.plans.report_index import DEFAULT_EMBEDDER, with_vectors
 from tractwise.sources import landing
@@ -90,6 +91,11 @@ def test_a_folder_is_read_in_small_batches_and_a_larger_file_whole(wide_rows, wa
     assert max(size for _, size in found) < SMALL_BATCH
 
 
+def test_texts_are_split_in_small_batches_in_any_session(wide_rows_elsewhere):
+    chunks = chunk_texts(wide_rows_elsewhere, size=100_000)
+    assert_whole_and_in_small_batches(chunks, "pos", 0)
+
+
 def test_texts_are_embedded_a_small_batch_at_a_time(wide_rows):
     assert_whole_and_in_small_batches(with_vectors(wide_rows, "text", DEFAULT_EMBEDDER), "weights", [1.0])
 
