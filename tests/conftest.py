@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.samples.awkward import awkward_tables
 from tests.support import write_tables
@@ -67,6 +68,19 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def files_scanned(monkeypatch):
+    """The names of the files that writes read during one test, once for each write."""
+    names, write = [], DataFrameWriter.parquet
+
+    def recording_write(writer, *arguments, **options):
+        names.extend(Path(file).name for file in writer._df.inputFiles())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    return names
+
+
 @pytest.fixture
 def configure(spark):
     """Changes session settings for the length of one test."""

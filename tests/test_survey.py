@@ -63,6 +63,16 @@ def test_region_extract_stores_a_table_per_county_and_doubles_nothing(spark, awk
     assert warehouse.table_names() == ["survey_03901", "survey_03903"]
 
 
+def test_region_extract_scans_the_estimates_once_and_keeps_odd_rows(spark, make_data, warehouse, files_scanned):
+    places = ["geoId/01001", "geoId/01001", "censusBlockGroup/010030001001", "geoId/02001", "zip/01001", None]
+    series = [(geo_id, survey.POPULATION, None, date(2020, 12, 31), None) for geo_id in places]
+    expected = {"01001": series[:2], "01003": series[2:3], "01": series[:3], "09999": []}
+    extract = survey.survey_region_extract(spark, make_data(survey_series=series), warehouse.root, list(expected))
+    assert tuples_of(extract) == sorted((county, *row) for county, rows in expected.items() for row in rows)
+    assert warehouse.table("survey_09999").read().columns == extract.columns[1:]
+    assert files_scanned.count("survey_series.parquet") == 1
+
+
 @pytest.mark.also_larger
 def test_coverage_estimates_are_close(spark, data_dir):
     valued = [row for row in table(data_dir, "survey_series") if row["value"] is not None]
