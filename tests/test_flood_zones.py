@@ -9,7 +9,7 @@ from tests.brute_force import flood_zones as brute_force
 from tests.brute_force.common import by, grouped, known, table
 from tests.brute_force.shapes import wkb_hex
 from tests.samples.builders import at, shape_record, shapefile_zip, square
-from tests.support import assert_matches, assert_same_rows, rows_of, tuples_of
+from tests.support import assert_matches, assert_same_rows, plan_of, rows_of, tuples_of
 from tractwise.plans import flood_zones
 from tractwise.sources.inputs import read_input
 from tractwise.sources.shapefile import layer_records, read_layer
@@ -27,6 +27,12 @@ def test_job_matches_brute_force(spark, data_dir, job):
     assert_matches(job, brute_force, spark, data_dir, ignore=["raw_metadata"])
 
 
+def test_edges_of_buildings_and_areas_are_neither_copied_to_cells_nor_broadcast(spark, awkward_dir):
+    plan = plan_of(flood_zones.buildings_in_flood_zones(spark, awkward_dir))
+    assert not [line for line in plan.splitlines() if "Generate" in line and "edges" in line]
+    assert "BroadcastExchange" not in plan
+
+
 @pytest.mark.also_larger
 def test_flood_shares_are_close_to_the_exact_ones(spark, data_dir):
     exact, estimated = (

@@ -26,7 +26,7 @@ from tractwise.operators.ordered import OrderedGroups, exact_medians, with_offse
 from tractwise.operators.overlay import TOLERANCE, covered_shares
 from tractwise.operators.proximity import linked_groups, nearest_within, within_distance
 from tractwise.operators.ranking import latest, top_per_group
-from tractwise.operators.spatial_join import PolygonIndex, box_join, in_bands, polygon_parts
+from tractwise.operators.spatial_join import PolygonIndex, box_join, in_bands, polygon_join, polygon_parts
 from tractwise.sources.inputs import literal_rows
 from tractwise.storage.folders import materialize
 
@@ -238,6 +238,28 @@ def test_intricate_polygons_are_matched_exactly_through_their_bands(frame, rng):
     assert tuples_of(met) == [(number,) for number, ring in enumerate(squares) if shapes.polygons_meet([ring], polygon)]
 
 
+def test_polygon_join_finds_each_pair_across_tiles_sizes_and_odd_rows(frame, rng):
+    def pairs_of(joined):
+        return tuples_of(joined.selectExpr("a.shape_id AS a", "b.shape_id AS b", "b.box.south"))
+
+    corners = [(rng.uniform(0.6, 1), number * math.tau / 300) for number in range(300)]
+    star = [(reach * math.cos(angle), reach * math.sin(angle)) for reach, angle in corners]
+    # Tiles of every size have a corner at the origin, where a crowd of squares lies.
+    points = scatter(rng, 150, 0, 0, 1.1) + scatter(rng, 50, 0, 0, 0.002)
+    small = [(number, [[square(*point, rng.choice([0, 0.001, 0.03, 3]))]]) for number, point in enumerate(points)]
+    large = [(number, [[square(*point, rng.choice([0, 0.0005, 0.2]))]]) for number, point in enumerate(points[::5])]
+    large += [(-1, [[star, square(-0.3, -0.3, 0.2)], [square(2, 2, 1)]])]
+    odd = [(None, [[square(0, 0, 0.001)]]), (-2, None), (-3, []), (-4, [[[]]])]
+    schema = f"shape_id int, polygons {POLYGONS_TYPE}"
+    parts, areas = (polygon_parts(frame(rows + rows[-3:] + odd, schema)) for rows in (small, large))
+
+    found = pairs_of(polygon_join(parts, in_bands(areas)))
+    assert found == pairs_of(box_join(parts, in_bands(areas), polygons_meet("a", "b")))
+    meeting = {(a, b) for a, (own,) in small for b, many in large for other in many if shapes.polygons_meet(own, other)}
+    assert {(a, b) for a, b, _ in found if None not in (a, b)} == meeting
+    assert pairs_of(polygon_join(parts.limit(0), areas)) == pairs_of(polygon_join(parts, areas.limit(0))) == []
+
+
 @pytest.mark.parametrize("band_edges", [30, 2000])
 def test_thin_crossing_strips_and_an_intricate_shape_get_their_true_shares(frame, band_edges):
     def outline(shape_id, *corners):

buildings_in_flood_zones: shuffle each footprint once, by tile

Symptom: The job shuffled 294 MB for 0.04 GB of input.
Evidence: 248 MB of that fed the grid join, which copied 194,534 footprints to 1,536,163 rows and 28,388 pieces of flood areas to 265,425, each with all its edges.
Fix: Each building is filed in one tile, only the boxes of tiles and areas go through the grid, and an area sends a tile just the edges at its latitude; nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 838 -> 751 s, shuffle 3.84 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.25 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 246 -> 140 MB; at 6 GB of input CPU 3177 -> 2409 s, shuffle 23.26 -> 8.06 GB, spill 0.00 -> 0.00 GB, read 6.76 -> 7.35 GB, longest task 51 -> 49 s, peak JVM execution memory of a task 422 -> 261 MB; with hot keys, at 1 GB of input CPU 950 -> 783 s, shuffle 3.84 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.25 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 246 -> 140 MB.

@@ -5,11 +5,13 @@ river across a state nor a city block makes many rows or crowds a cell. A spot t
 of the rows is an ordinary skewed join key, which adaptive execution splits.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.concurrency import run_together
-from tractwise.functions.plane import box_of, boxes_meet, covers, edges_between, edges_of
+from tractwise.functions.plane import box_of, boxes_meet, covers, edges_between, edges_of, polygons_meet
 from tractwise.operators.partitioning import spread
 from tractwise.operators.ranking import first_per_group
 from tractwise.storage.folders import materialize
@@ -17,6 +19,8 @@ from tractwise.storage.folders import materialize
 # The cells of level n are 4 ** n degrees wide. The finest are about 1.7 m.
 _FINEST_LEVEL = -8
 _EDGES_PER_BAND, _MAX_BANDS = 48, 256
+# A shape's tile is a cell this many levels above its own, and so 16 to 64 times as wide as the shape.
+_TILE_LEVELS = 3
 
 
 def polygon_parts(shapes: DataFrame) -> DataFrame:
@@ -91,6 +95,29 @@ def box_join(left: DataFrame, right: DataFrame, condition: Column | None = None)
     return left.join(right.hint("merge"), matched if condition is None else matched & condition).select("a", "b")
 
 
+def polygon_join(small: DataFrame, large: DataFrame) -> DataFrame:
+    """Each pair of ``polygon_parts`` that share a point, once, as the structs ``a`` and ``b`` without their edges.
+
+    Edges are too bulky to copy to the cells of every grid. So each small part is filed in one tile, with its
+    neighbours of like size, and only the boxes of the tiles and of the large parts go through ``box_join``. A large
+    part, or band, is then sent to the tiles that it reaches, with just the edges at their latitude.
+    """
+    tile = _cell(f"level + {_TILE_LEVELS}", "box.west", "box.south")
+    a, b = F.struct(*small.columns).alias("a"), F.struct(*large.columns).alias("b")
+    keyed = _with_level(small).withColumn("tile", tile), large.withColumn("part_id", F.monotonically_increasing_id())
+    small, large = run_together(small.sparkSession, (partial(materialize, rows) for rows in keyed))
+
+    # Parts may stick out of their tile, so its box is the one around them.
+    around = "min(box.west) AS west, min(box.south) AS south, max(box.east) AS east, max(box.north) AS north"
+    tiles = small.groupBy("tile").agg(F.expr(f"struct({around})").alias("box"))
+    reached = box_join(tiles, large.select("part_id", "box")).select("a.tile", "a.box.*", "b.part_id")
+    # Both kinds of parts grow with the input, so neither is broadcast.
+    nearby = reached.join(large.hint("merge"), "part_id").withColumn("edges", edges_between("edges", "south", "north"))
+    pairs = small.select("tile", a).join(nearby.select("tile", b).hint("merge"), "tile")
+    met = pairs.where(boxes_meet("a.box", "b.box") & polygons_meet("a", "b"))
+    return met.select(*(F.col(side).dropFields("edges").alias(side) for side in "ab"))
+
+
 def _filed(rows: DataFrame, side: str, meetings: set[tuple[int, int, bool]]) -> DataFrame:
     """The rows in the cells of each grid on which rows of their own level can meet the other side."""
     listed = ", ".join(f"struct({own}, {level}, {role})" for own, level, role in sorted(meetings))

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.concurrency import run_together
-from tractwise.functions.plane import box_of, edges_of, polygons_meet
+from tractwise.functions.plane import box_of, edges_of
 from tractwise.functions.sphere import area_km2
 from tractwise.functions.wkb import has_type
 from tractwise.jobs import job
 from tractwise.operators.overlay import covered_shares
 from tractwise.operators.partitioning import spread, spread_by
-from tractwise.operators.spatial_join import box_join, in_bands, polygon_parts
+from tractwise.operators.spatial_join import in_bands, polygon_join, polygon_parts
 from tractwise.plans.buildings import current_buildings, footprints
 from tractwise.plans.geography import tract_shapes
 from tractwise.sources.inputs import read_input
@@ -108,7 +108,7 @@ def buildings_in_flood_zones(spark: SparkSession, data_dir: str, merged_dir: str
     areas = staged_flood_zones(spark, data_dir).groupBy(F.sha2("wkb", 256).alias("outline"), "fld_zone", "sfha_tf")
     areas = polygon_parts(areas.agg(F.count("*").alias("copies"), F.any_value("polygons").alias("polygons")))
     return (
-        box_join(buildings, in_bands(areas), polygons_meet("a", "b"))
+        polygon_join(buildings, in_bands(areas))
         .select("a.id", "a.damaged", "b.outline", "b.fld_zone", "b.sfha_tf", "b.copies")
         .distinct()
         .groupBy("id", "damaged")
