@@ -169,3 +169,21 @@ def test_rollup_of_a_large_input_sums_in_bounded_tasks_after_one_shuffle(spark,
     assert_groups_in_bounded_tasks(faults, many_tracts)
     assert plan_of(faults).count(" Exchange") == 1
     assert len(assert_same_rows(faults, sql_rows(many_tracts, "survey_rollup_check"))) == 1
+
+
+def test_yearly_change_of_a_large_input_is_sorted_once_in_bounded_tasks(spark, many_tracts, monkeypatch):
+    monkeypatch.setattr(partitioning, "_MAX_SORTING_BYTES", 100, raising=False)
+    changes = survey.survey_yearly_change(spark, many_tracts)
+    assert_groups_in_bounded_tasks(changes, many_tracts)
+    plan = plan_of(changes)
+    assert plan.count(" Exchange") == plan.count(" Sort ") == 1 and "ObjectHashAggregate" not in plan
+
+
+def test_yearly_change_counts_repeats_once_and_keeps_null_keys(spark, make_data):
+    first, second, third = (date(year, 12, 31) for year in (2020, 2021, 2022))
+    keys = [(None, None), (None, "a"), ("geoId/01", None), ("geoId/01", "a")]
+    series = [(*key, None, day, value) for key in keys for day, value in ((third, 5.0), (second, None), (first, 0.0))]
+    series += [("geoId/02", "a", None, first, 1.0), ("geoId/02", "a", None, None, 2.0)]
+    changes = survey.survey_yearly_change(spark, make_data(survey_series=series * 500))
+    assert tuples_of(changes) == [(*key, third, 5, first, 0, 5, None) for key in keys]
+    assert tuples_of(survey.survey_yearly_change(spark, make_data())) == []

survey_yearly_change: sort once, in tasks of bounded size

Symptom: On 0.3 GB of estimates (59 million rows) a local run spilled 1,114 MB.
Evidence: Collecting each series into a set made Spark sort on both sides of the shuffle and again for the window, yet 56 million rows still went to the session's 30 partitions, which spilled.
Fix: Rows are dealt out by place and variable to a number of tasks that grows with the input, where repeats are dropped by hashing and the rest is sorted once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 714 -> 518 s, shuffle 0.99 -> 1.07 GB, spill 1.56 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 33 -> 10 s, peak JVM execution memory of a task 470 -> 126 MB; at 6 GB of input CPU 3465 -> 2487 s, shuffle 5.97 -> 6.60 GB, spill 13.14 -> 0.00 GB, read 1.60 -> 1.60 GB, longest task 42 -> 13 s, peak JVM execution memory of a task 470 -> 738 MB; with hot keys, at 1 GB of input CPU 705 -> 560 s, shuffle 0.99 -> 1.07 GB, spill 1.56 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 35 -> 11 s, peak JVM execution memory of a task 470 -> 126 MB.

@@ -8,6 +8,8 @@ from tractwise.storage.folders import materialize
 _TASK_BYTES = 1 << 20
 # Narrow rows take some thirty times their stored size in a hash table.
 _GROUPING_BYTES = 4 << 20
+# A task that goes on to sort such rows holds them once more, and so gets fewer.
+_MIN_SORTING_BYTES, _MAX_SORTING_BYTES = 1 << 19, 2 << 20
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -56,12 +58,17 @@ def count_input_files(rows: DataFrame) -> int:
     return 0 if rows.isStreaming else len(rows._jdf.inputFiles())
 
 
-def distinct_within(rows: DataFrame, keys: list[str]) -> DataFrame:
+def distinct_within(rows: DataFrame, keys: list[str], few_per_key: bool = False) -> DataFrame:
     """The distinct rows, left partitioned by the keys, so that later steps per key need no second shuffle.
 
     Repeats are dropped before the shuffle. A key may have any number of them, but its distinct rows must be
     bounded, for example by the number of releases or of variables.
+
+    If a scan has ``few_per_key``, that would sort each whole split only to pass on nearly as many rows. They are
+    then dealt out first, to tasks of bounded size. A key's repeats all pass through one task, but take no memory there.
     """
+    if few_per_key:
+        return rows.repartition(_sorting_tasks(rows), *keys).distinct()
     groups = rows.groupBy(*keys).agg(F.collect_set(F.struct(*rows.drop(*keys).columns)).alias("_rows"))
     return groups.select(*keys, F.inline_outer("_rows")).select(*rows.columns)
 
@@ -81,6 +88,13 @@ def in_batches(rows: DataFrame, key: Column, batches: int) -> list[DataFrame]:
     return [stored.where(F.col("batch_no") == number).drop("batch_no") for number in range(batches)]
 
 
+def _sorting_tasks(scan: DataFrame) -> int:
+    """Small tasks, as long as Spark can shuffle to that many without buffering. Then they grow, up to a bound."""
+    context, size = scan.sparkSession.sparkContext, _input_bytes(scan)
+    unbuffered = int(context.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    return max(context.defaultParallelism, min(size // _MIN_SORTING_BYTES, unbuffered), 1 + size // _MAX_SORTING_BYTES)
+
+
 def _input_bytes(rows: DataFrame) -> int:
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(inputs.apply(number).stats().sizeInBytes())) for number in range(inputs.size()))

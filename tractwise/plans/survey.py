@@ -141,7 +141,7 @@ def survey_yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
     releases = Window.partitionBy("geo_id", "variable").orderBy("date")
     previous = {"previous_date": F.lag("date").over(releases), "previous_value": F.lag("value").over(releases)}
     return (
-        distinct_within(published_values(spark, data_dir), ["geo_id", "variable"])
+        distinct_within(published_values(spark, data_dir), ["geo_id", "variable"], few_per_key=True)
         .withColumns(previous)
         .where(F.col("previous_date").isNotNull())
         .withColumn("change", F.col("value") - F.col("previous_value"))
